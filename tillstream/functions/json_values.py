@@ -1,6 +1,6 @@
 """Reading and writing the JSON that events travel in. No input makes these functions raise."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,51 +18,51 @@ def decode_value(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_json_permissive(text: Column, fields: Mapping[str, str]) -> Column:
-    """A struct of ``fields`` (name to SQL type) from the JSON object that ``text`` starts with.
+def sent_fields(text: Column, fields: Mapping[str, str]) -> Column:
+    """A struct of ``fields`` (name to SQL type) as JSON ``text`` has them, for ``typed_fields``.
 
-    A missing or mistyped field is null and leaves the others intact. Text that doesn't start
-    with a complete object gives a null struct.
-
-    Fields other than text are read as variants and typed afterwards. Typing them inside
-    ``from_json`` would make a mistyped value look like a syntax error, and would let a repeated
-    name keep an earlier value when its last one doesn't fit.
+    Fields other than text are read as variants. Typing them inside ``from_json`` would make a
+    mistyped value look like a syntax error, and would let a repeated name keep an earlier value
+    when its last one doesn't fit.
     """
     untyped = {
         name: "string" if sql_type in _READ_AS_TEXT else "variant"
         for name, sql_type in fields.items()
     }
-    parsed = F.from_json(
+    return F.from_json(
         text, ddl(untyped | {_MALFORMED: "string"}), {"columnNameOfCorruptRecord": _MALFORMED}
     )
 
-    def typed(raw: Column) -> Column:
-        values = [_typed_field(raw[name], sql_type).alias(name) for name, sql_type in fields.items()]
-        return F.when(raw[_MALFORMED].isNull(), F.struct(*values))
 
-    return _once(parsed, typed)
+def typed_fields(sent: Column, fields: Mapping[str, str]) -> Column:
+    """The result of ``sent_fields`` in its SQL types; a null struct if the JSON was malformed."""
+
+    def typed(value: Column, sql_type: str) -> Column:
+        if sql_type in ("string", "variant"):
+            return value
+        return parse_event_time(value) if sql_type == "timestamp" else strict_cast(value, sql_type)
 
+    values = [typed(sent[name], sql_type).alias(name) for name, sql_type in fields.items()]
+    return F.when(is_well_formed(sent), F.struct(*values))
 
-def _typed_field(raw: Column, sql_type: str) -> Column:
-    if sql_type in ("string", "variant"):
-        return raw
-    if sql_type == "timestamp":
-        return parse_event_time(raw)
-    return strict_cast(raw, sql_type)
+
+def is_well_formed(sent: Column) -> Column:
+    """Whether the result of ``sent_fields`` is free of syntax errors, and so not partial."""
+    return sent[_MALFORMED].isNull()
 
 
 def strict_cast(value: Column, sql_type: str) -> Column:
     """A JSON value (variant) as ``sql_type``, or null unless it was written as that type."""
-    if sql_type == "timestamp":
-        return parse_event_time(value.try_cast("string"))
     if sql_type in ("int", "bigint"):
         fits = is_integer_literal(value)
     elif sql_type == "double":
-        fits = json_kind(value) == "number"
-    elif sql_type in ("string", "boolean"):
-        fits = F.schema_of_variant(value) == sql_type.upper()
+        fits = is_number(value)
+    elif sql_type == "string":
+        fits = is_string(value)
+    elif sql_type == "boolean":
+        fits = F.schema_of_variant(value) == "BOOLEAN"
     elif sql_type.startswith("struct<"):
-        fits = json_kind(value) == "object"
+        fits = F.schema_of_variant(value).startswith("OBJECT")
     else:
         raise ValueError(f"event fields can't have the type {sql_type}")
     return F.when(fits, value.try_cast(sql_type))
@@ -70,18 +70,25 @@ def strict_cast(value: Column, sql_type: str) -> Column:
 
 def json_kind(value: Column) -> Column:
     """What a JSON value (variant) is: string, number, boolean, object, array or null."""
-    kinds = {
-        "STRI": "string",
-        "BIGI": "number",
-        "DECI": "number",
-        "DOUB": "number",
-        "BOOL": "boolean",
-        "OBJE": "object",
-        "ARRA": "array",
-        "VOID": "null",
-    }
-    by_type_prefix = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    return by_type_prefix[F.substring(F.schema_of_variant(value), 1, 4)]
+    written_as = F.schema_of_variant(value)
+    return (
+        F.when(written_as == "STRING", "string")
+        .when(written_as == "BOOLEAN", "boolean")
+        .when(written_as == "VOID", "null")
+        .when(written_as.startswith("OBJECT"), "object")
+        .when(written_as.startswith("ARRAY"), "array")
+        .when(value.isNotNull(), "number")
+    )
+
+
+def is_string(value: Column) -> Column:
+    """Whether a JSON value (variant) is a string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def is_number(value: Column) -> Column:
+    """Whether a JSON value (variant) is an unquoted number."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
 def is_integer_literal(value: Column) -> Column:
@@ -126,11 +133,6 @@ def sole_json_object(text: Column) -> Column:
     return F.when(values_in_brackets == 1, in_braces[""])
 
 
-def repeats_a_name(members: Column) -> Column:
-    """Whether a parsed JSON object has some name more than once."""
-    return F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
-
-
 def last_value_wins(members: Column) -> Column:
     """A parsed JSON object with only the last value of each name."""
 
@@ -140,9 +142,11 @@ def last_value_wins(members: Column) -> Column:
             return ~F.array_contains(later_names, entry["key"])
 
         last_entries = F.map_from_entries(F.filter(F.map_entries(parsed), is_last))
-        return F.when(repeats_a_name(parsed), last_entries).otherwise(parsed)
+        has_repeats = F.size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed)
+        return F.when(has_repeats, last_entries).otherwise(parsed)
 
-    return _once(members, without_repeats)
+    # Passing the object as a lambda argument evaluates it once, however often it is mentioned.
+    return F.transform(F.array(members), without_repeats)[0]
 
 
 def replace_member(text: Column, name: str, new_json: Column) -> Column:
@@ -166,8 +170,3 @@ def replace_member(text: Column, name: str, new_json: Column) -> Column:
         member_json,
     )
     return F.concat(F.lit("{"), F.array_join(F.map_values(members), ","), F.lit("}"))
-
-
-def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(costly)``, with ``costly`` evaluated once however often ``use`` mentions it."""
-    return F.transform(F.array(costly), use)[0]

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.json_values import (
     is_integer_literal,
+    is_string,
     json_kind,
     last_value_wins,
-    repeats_a_name,
     replace_member,
     sole_json_object,
     strict_cast,
     whole_number,
 )
-from tillstream.operators.parsing import flatten_event
+from tillstream.operators.parsing import with_computed
 from tillstream.schema import ENVELOPE
 
 _QUOTED_USER_ID = r" *[+-]?[0-9]+ *"
@@ -31,63 +31,60 @@ def validate_envelope(requests: DataFrame) -> DataFrame:
     request. ``members`` holds all of the body's fields as variants, and ``repeats_names`` tells
     whether the body gave one of them twice.
     """
-    # Each step goes through a generator, so that later filters reuse its result.
-    parsed = flatten_event(
-        requests, F.struct(sole_json_object(F.col("body")).alias("parsed")), requests.columns
-    )
-    members = flatten_event(
-        parsed,
-        F.struct(
-            last_value_wins(F.col("parsed")).alias("members"),
-            repeats_a_name(F.col("parsed")).alias("repeats_names"),
-        ),
-        requests.columns,
-    )
-    envelope = F.struct(*[_envelope_value(name).alias(name) for name in ENVELOPE])
-    return flatten_event(members, envelope, members.columns).withColumn("errors", _errors())
-
-
-def _envelope_value(name: str) -> Column:
-    sent = F.col("members")[name]
-    return whole_number(sent, _QUOTED_USER_ID) if name == "user_id" else strict_cast(sent, "string")
+    parsed, members = F.col("parsed"), F.col("members")
+    rows = with_computed(requests, parsed=sole_json_object(F.col("body")))
+    rows = with_computed(rows, members=last_value_wins(parsed))
+    rows = with_computed(rows, user_id=whole_number(members["user_id"], _QUOTED_USER_ID))
+    rows = with_computed(rows, errors=_errors())
+    text_fields = {
+        name: strict_cast(members[name], "string") for name in ENVELOPE if name != "user_id"
+    }
+    repeats_names = F.size(members) < F.size(parsed)
+    return rows.withColumns({**text_fields, "repeats_names": repeats_names}).drop("parsed")
 
 
 def _errors() -> Column:
+    members = F.col("members")
+
     def error(name: str, problem: Column) -> Column:
         return F.struct(F.lit(name).alias("field_name"), problem.alias("problem"))
 
     def field_error(name: str) -> Column:
-        problem = F.when(F.map_contains_key("members", name), "wrong_type").otherwise("missing")
-        return F.when(F.col(name).isNull(), error(name, problem))
+        fits = F.col(name).isNotNull() if name == "user_id" else is_string(members[name])
+        return F.when(members[name].isNull(), error(name, F.lit("missing"))).when(
+            ~fits, error(name, F.lit("wrong_type"))
+        )
 
-    return F.when(F.col("members").isNull(), F.array(error("body", F.lit("malformed")))).otherwise(
+    return F.when(members.isNull(), F.array(error("body", F.lit("malformed")))).otherwise(
         F.array_compact(F.array(*[field_error(name) for name in ENVELOPE]))
     )
 
 
+def is_accepted() -> Column:
+    """Whether a validated request has no errors."""
+    return F.size("errors") == 0
+
+
 def accepted_requests(requests: DataFrame) -> DataFrame:
-    """The validated requests that have no errors."""
-    return validate_envelope(requests).drop("errors").dropna(subset=list(ENVELOPE))
+    """The requests that pass ``validate_envelope``, with the columns that it adds."""
+    return validate_envelope(requests).where(is_accepted())
 
 
 def validation_errors(validated: DataFrame) -> DataFrame:
     """One row per request and failed check."""
-    return flatten_event(validated, F.struct("errors"), ["request_id"]).select(
-        "request_id", F.inline("errors")
-    )
+    return validated.select("request_id", F.inline("errors"))
 
 
 def ingest_outcomes(validated: DataFrame) -> DataFrame:
     """Count validated requests by outcome, and the rejected ones by their first error."""
-    first = flatten_event(validated, F.get("errors", 0))
-    problem = F.col("problem")
+    first = F.get("errors", 0)
+    outcome = F.when(is_accepted(), "accepted").otherwise("rejected")
     reason = (
-        F.when(problem.isNull(), "ok")
-        .when(problem == "malformed", problem)
-        .otherwise(F.concat_ws("_", problem, "field_name"))
+        F.when(is_accepted(), "ok")
+        .when(first["problem"] == "malformed", "malformed")
+        .otherwise(F.concat_ws("_", first["problem"], first["field_name"]))
     )
-    outcome = F.when(problem.isNull(), "accepted").otherwise("rejected")
-    return first.groupBy(outcome.alias("outcome"), reason.alias("reason")).agg(
+    return validated.groupBy(outcome.alias("outcome"), reason.alias("reason")).agg(
         F.count("*").alias("event_count")
     )
 

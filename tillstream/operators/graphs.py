@@ -1,0 +1,125 @@
+"""Iterative graph algorithms. Each pass is written to the shared working space, so that losing an
+executor costs at most that pass.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.operators.windows import Measure, with_group_totals
+from tillstream.sources.scratch import PassStore, materialize
+
+_STEPS_PER_PASS = 12
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the lowest node of its component, for edges ``(a, b)``.
+
+    Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014): the edges never grow in number, and
+    even a long chain needs only about log n passes.
+    """
+    passes = PassStore(edges.sparkSession)
+    links = passes.advance(_downward(edges))
+    while not _is_set_of_stars(links):
+        links = passes.advance(_small_star(_large_star(links)))
+    return links.toDF("node", "root")
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its higher node ``a`` to its lower node ``b``."""
+    ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
+
+
+def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
+    return with_group_totals(edges, ["a"], {"lowest": Measure(F.min, F.least("a", "b"))}, "b")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link the higher neighbours of every node to the lowest node around it."""
+    both_ways = links.union(links.select("b", "a"))
+    higher = _with_lowest_neighbour(both_ways).where(F.col("b") > F.col("a"))
+    return higher.select(F.col("b").alias("a"), F.col("lowest").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its lower neighbours to the lowest of them."""
+    moved = F.when(F.col("b") == F.col("lowest"), F.col("a")).otherwise(F.col("b"))
+    return _downward(
+        _with_lowest_neighbour(links).select(moved.alias("a"), F.col("lowest").alias("b"))
+    )
+
+
+def _is_set_of_stars(links: DataFrame) -> bool:
+    """Whether every node that links downward has no other link."""
+    ends = links.select(F.posexplode(F.array("a", "b")).alias("side", "node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.min("side").alias("side"))
+    return degrees.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """``node`` and PageRank ``score`` for edges ``(source, target, weight)``.
+
+    Every node must occur as a source; one without edges does so with a null target and weight 0.
+    The scores sum to 1, and their errors sum to at most ``tolerance``.
+
+    The scores are proportional to the solution of ``rank = 1 + damping * inflow(rank)``. A pass
+    pushes the residual of this equation along the edges several times, and then takes the mix of
+    these steps that leaves the least residual (restarted GMRES). That needs a fraction of the
+    shuffles of plain power iteration.
+    """
+    outflow = with_group_totals(edges, ["source"], {"out": Measure(F.sum, F.col("weight"))}, "target")
+    flows = outflow.where(F.col("weight") > 0).select(
+        "source", "target", (damping * F.col("weight") / F.col("out")).alias("share")
+    )
+    # A loop without a share carries each node's earlier values through the shuffle of a step.
+    loops = edges.select("source", F.col("source").alias("target")).distinct()
+    links = materialize(flows.unionByName(loops, allowMissingColumns=True))
+
+    passes = PassStore(edges.sparkSession)
+    state = links.where(F.isnull("share")).select(
+        F.col("source").alias("node"), F.lit(0.0).alias("rank"), F.lit(1.0).alias("r0")
+    )
+    while True:
+        pushed = passes.advance(_push_residual(state, links))
+        state, total, residual = _best_mix(pushed)
+        if 2 * residual / (1 - damping) <= tolerance * total:
+            return state.select("node", F.try_divide("rank", F.lit(total)).alias("score"))
+
+
+def _push_residual(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``r1``, ``r2``, ...: the residual ``r0`` after one, two, ... steps along the edges."""
+    is_loop = F.isnull("share")
+    for step in range(_STEPS_PER_PASS):
+        carried = [f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in state.columns[1:]]
+        state = (
+            links.join(state.hint("shuffle_hash"), F.col("source") == F.col("node"))
+            .groupBy(F.col("target").alias("node"))
+            .agg(*map(F.expr, carried), F.expr(f"coalesce(sum(share * r{step}), 0) AS r{step + 1}"))
+        )
+    return state
+
+
+def _best_mix(pushed: DataFrame) -> tuple[DataFrame, float, float]:
+    """The next state, with its summed rank and summed absolute residual.
+
+    Adding step ``k`` to the rank takes ``r(k) - r(k+1)`` off the residual. The weights come from a
+    least-squares fit; should plain power iteration (all weights 1) do better, it is taken, which
+    guarantees convergence.
+    """
+    steps = range(_STEPS_PER_PASS)
+    gains = [f"(r{k} - r{k + 1})" for k in steps]
+    products = [f"sum({a} * {b})" for a in gains for b in [*gains, "r0"]]
+    sums = np.array([value or 0.0 for value in pushed.selectExpr(*products).first()])
+    sums = sums.reshape(len(gains), -1)
+    fitted = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=None)[0]
+
+    def mixed(weights) -> tuple[DataFrame, float, float]:
+        added = " + ".join(f"{weights[k]:.17e} * r{k}" for k in steps)
+        removed = " + ".join(f"{weights[k]:.17e} * {gains[k]}" for k in steps)
+        state = pushed.selectExpr("node", f"rank + {added} AS rank", f"r0 - ({removed}) AS r0")
+        total, residual = state.agg(F.sum("rank"), F.sum(F.abs("r0"))).first()
+        return state, total or 0.0, residual or 0.0
+
+    return min(mixed(fitted), mixed(np.ones(len(gains))), key=lambda outcome: outcome[2])

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import derive_event_date, parse_event_time
-from tillstream.functions.json_values import decode_value, parse_json_permissive
+from tillstream.functions.json_values import decode_value, sent_fields, typed_fields
 from tillstream.functions.values import is_type
 from tillstream.operators.quality import drop_missing_required
 from tillstream.schema import REQUIRED_FIELDS, STORED_FIELDS, TABLE_SCHEMA, field_types, quoted
 
 
-def flatten_event(rows: DataFrame, event: Column, keep: Sequence[Column | str] = ()) -> DataFrame:
+def flatten_event(rows: DataFrame, event: Column, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns followed by one column per field of the struct ``event``.
 
     A generator does the expanding because Catalyst pushes filters through ``select("event.*")``
@@ -23,25 +23,40 @@ def flatten_event(rows: DataFrame, event: Column, keep: Sequence[Column | str] =
     return rows.select(*keep, F.inline(F.array(event)))
 
 
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that later filters reuse their values instead of recomputing them."""
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return flatten_event(rows, values, ["*"])
+
+
+def parse_json_permissive(
+    rows: DataFrame, text: Column, fields: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``keep`` columns, and ``fields`` (name to SQL type) read from the JSON in ``text``.
+
+    A missing or mistyped field is null and leaves the others intact, and the last value of a
+    repeated name counts. Text that doesn't start with a complete object gives nulls throughout.
+    """
+    sent = with_computed(rows, _sent=sent_fields(text, fields))
+    return flatten_event(sent, typed_fields(F.col("_sent"), fields), keep)
+
+
 def parse_messages(
-    messages: DataFrame,
-    fields: Mapping[str, str] = STORED_FIELDS,
-    keep: Sequence[Column | str] = (),
+    messages: DataFrame, fields: Mapping[str, str] = STORED_FIELDS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per message, with ``fields`` read from its value and null where they can't be."""
-    event = parse_json_permissive(decode_value(F.col("value")), fields)
-    return flatten_event(messages, event, keep)
+    return parse_json_permissive(messages, decode_value(F.col("value")), fields, keep)
 
 
 def valid_events(messages: DataFrame, *fields: str, types: Sequence[str] = ()) -> DataFrame:
-    """The messages that would land: offset, publish time, the required fields and ``fields``.
+    """The messages that would land, each with its required fields and ``fields`` read.
 
     With ``types``, only events of those types, and most other messages are never parsed.
     """
     if types:
         messages = messages.where(_may_spell(types))
     wanted = field_types(*REQUIRED_FIELDS, *fields)
-    events = drop_missing_required(parse_messages(messages, wanted, ["msg_offset", "published_at"]))
+    events = drop_missing_required(parse_messages(messages, wanted, messages.columns))
     return events.where(is_type(*types)) if types else events
 
 
@@ -52,11 +67,15 @@ def _may_spell(words: Sequence[str]) -> Column:
 
 
 def landing_rows(
-    messages: DataFrame, schema: Mapping[str, str] = TABLE_SCHEMA, keep: Sequence[Column | str] = ()
+    messages: DataFrame, schema: Mapping[str, str] = TABLE_SCHEMA, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One unchecked row per message, with the columns of a table that has ``schema``."""
-    fields = {name: sql_type for name, sql_type in schema.items() if name != "event_date"}
-    return with_event_date(parse_messages(messages, fields, keep))
+    return with_event_date(parse_messages(messages, event_fields(schema), keep))
+
+
+def event_fields(schema: Mapping[str, str]) -> dict[str, str]:
+    """The columns of a table that are read from the event: all but the derived ``event_date``."""
+    return {name: sql_type for name, sql_type in schema.items() if name != "event_date"}
 
 
 def valid_backfill_rows(backfill: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ def filter_invalid(events: DataFrame, identity: Sequence[str] = IDENTITY_FIELDS)
     return events.where(lacks_any(identity))
 
 
-def raw_message() -> Column:
-    """The whole message as one column, to carry through parsing for ``quarantine_rows``."""
-    return F.struct(*MESSAGE_SCHEMA).alias(RAW_MESSAGE)
+def with_raw_message(messages: DataFrame) -> DataFrame:
+    """Add the whole message as one column, to carry through parsing for ``quarantine_rows``."""
+    return messages.withColumn(RAW_MESSAGE, F.struct(*MESSAGE_SCHEMA))
 
 
 def keep_raw_of_rejects(events: DataFrame) -> DataFrame:

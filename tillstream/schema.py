@@ -1,5 +1,6 @@
 """The event format, stated once. Parsing, table definitions and column order all follow from it."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 LOGIN = "login"
@@ -17,6 +18,7 @@ EVENT_TYPES = (LOGIN, PRODUCT_VIEW, *CART_TYPES)
 DEVICES = ("desktop", "mobile", "tablet")
 CATEGORIES = ("electronics", "clothing", "books", "home")
 REFERRERS = ("homepage", "search", "email", "ads")
+PAYMENT_METHODS = ("credit_card", "paypal", "apple_pay")
 
 # The fields of every event, in the order in which the gate checks them.
 ENVELOPE = {
@@ -143,6 +145,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def ddl(schema: dict[str, str]) -> str:
+def sql_text(text: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ddl(schema: Mapping[str, str]) -> str:
     """A mapping of names to SQL types as a column list."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in schema.items())
