@@ -21,14 +21,17 @@ from tillstream.sources.event_table import EventTable
 from tillstream.sources.scratch import materialize
 
 
-def deduplicate(events: DataFrame, target: EventTable) -> None:
-    """Make ``target`` hold the earliest row of each event id in ``events``, and nothing else.
+def without_repeats(events: DataFrame) -> DataFrame:
+    """The earliest row of each event id, and every row with an empty id."""
+    return first_per_event_id(events, [F.asc("timestamp"), *smallest_row_first(events)])
 
-    ``events`` may be the target's own rows; ``target.recover()`` must then precede reading them.
-    """
-    target.recover()
-    cleaned = first_per_event_id(events, [F.asc("timestamp"), *smallest_row_first(events)])
-    target.rewrite(target.partitions(), lambda replaced: cleaned)
+
+def deduplicate(table: EventTable) -> None:
+    """Apply ``without_repeats`` in place. Only partitions with a repeated id are rewritten."""
+    ids = table.read().where(non_empty("event_id")).groupBy("event_id").count()
+    repeated = materialize(ids.where(F.col("count") > 1).select("event_id"))
+    copies = table.read().join(repeated, "event_id", "left_semi")
+    table.rewrite(table.partitions_of(copies), without_repeats)
 
 
 def merge_messages(messages: DataFrame, table: EventTable) -> None:
@@ -37,7 +40,6 @@ def merge_messages(messages: DataFrame, table: EventTable) -> None:
     This is the way back after a lost checkpoint. Messages with an empty id can't be matched, so
     they are skipped.
     """
-    table.recover()
     events = drop_missing_required(landing_rows(messages, table.schema(), keep=["msg_offset"]))
     first = first_per_group(events.where(non_empty("event_id")), ["event_id"], [F.asc("msg_offset")])
     table.append(without_keys(first, table.read(), "event_id"))
@@ -49,7 +51,6 @@ def upsert_backfill(backfill: DataFrame, table: EventTable) -> None:
     A scan of the id column finds the partitions that lose a row. Only those, and the ones that
     gain a row, are rewritten.
     """
-    table.recover()
     changes = conform_to_table(valid_backfill_rows(backfill), table.schema())
     latest_first = [F.desc("timestamp"), *smallest_row_first(changes)]
     winners = materialize(
@@ -64,7 +65,6 @@ def upsert_backfill(backfill: DataFrame, table: EventTable) -> None:
 
 def rebuild_days(messages: DataFrame, table: EventTable, days: Sequence[str]) -> None:
     """Replace everything stored under ``days`` by the valid messages of those UTC days."""
-    table.recover()
     events = drop_missing_required(landing_rows(messages, table.schema()))
     table.rewrite(
         [partition for partition in table.partitions() if partition.event_date in days],
@@ -77,7 +77,6 @@ def repair_dates(table: EventTable) -> DataFrame:
 
     Returns the moves made: ``event_type``, ``from_date``, ``to_date`` and ``row_count``.
     """
-    table.recover()
     dates = table.read().select(
         "event_type",
         F.col("event_date").alias("from_date"),

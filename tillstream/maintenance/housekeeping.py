@@ -27,7 +27,6 @@ def file_counts(table: EventTable) -> DataFrame:
 
 def compact(table: EventTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition that has more files than its size needs. Others aren't even read."""
-    table.recover()
     needed = {}
     for label, date, files, size in file_counts(table).where(F.col("files") > 1).collect():
         if files > (enough := math.ceil(size / target_file_bytes)):
@@ -38,7 +37,6 @@ def compact(table: EventTable, target_file_bytes: int = TARGET_FILE_BYTES) -> No
 
 def compaction_report(table: EventTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a table, and describe each partition: its rows, and its files before and after."""
-    table.recover()
     before = materialize(file_counts(table))
     compact(table, target_file_bytes)
 
@@ -70,8 +68,6 @@ def expire(table: EventTable, archive: EventTable, cutoff: str) -> None:
     came from, which lets a run after a stop replace its earlier copies without touching equal rows
     that an earlier expiry archived.
     """
-    table.recover()
-    archive.recover()
     archive.add_columns(table.added_columns() | {SOURCE_FILE: "string"})
     expired = [partition for partition in table.partitions() if partition.event_date < cutoff]
     for step in batched(expired, PARTITIONS_PER_STEP):

@@ -21,7 +21,7 @@ from tillstream.sources.warehouse import Warehouse
 def dedupe_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the landed events with one row per event id."""
     table = Warehouse.scratch(spark).event_table()
-    corrections.deduplicate(landed_events(spark, data_dir), table)
+    table.append(corrections.without_repeats(landed_events(spark, data_dir)))
     return table.read()
 
 

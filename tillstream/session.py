@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small batch can span hundreds of partitions, and opening their files needs every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 

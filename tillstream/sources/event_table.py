@@ -32,7 +32,7 @@ class EventTable(ABC):
         self.location = location
 
     @abstractmethod
-    def create(self) -> Self:
+    def open(self) -> Self:
         """Create the table if it is absent. An existing one keeps its rows and columns."""
 
     @abstractmethod
@@ -51,11 +51,10 @@ class EventTable(ABC):
         change: Callable[[DataFrame], DataFrame],
         files: FilePlan | None = None,
     ) -> None:
-        """Replace the rows of ``partitions`` by ``change(those rows)``. No other file changes."""
+        """Replace the rows of ``partitions`` by ``change(those rows)``. No other file is read.
 
-    @abstractmethod
-    def recover(self) -> None:
-        """Finish a rewrite that was stopped. Every job that rewrites calls this first."""
+        A stop leaves the old rows or the new ones. The old files stay in storage.
+        """
 
     @abstractmethod
     def data_files(self) -> DataFrame:

@@ -26,7 +26,7 @@ def iceberg_settings(catalog: str, warehouse: str) -> dict[str, str]:
 class IcebergEventTable(EventTable):
     """An Iceberg table. Each append or rewrite is one atomic snapshot."""
 
-    def create(self) -> Self:
+    def open(self) -> Self:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(TABLE_SCHEMA)})"
             f" USING iceberg PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})"
@@ -58,9 +58,6 @@ class IcebergEventTable(EventTable):
             writer = writer.option("validate-from-snapshot-id", str(current["snapshot_id"]))
         writer.overwrite(is_among(partitions, F.col("event_type"), F.col("event_date")))
 
-    def recover(self) -> None:
-        """A stopped rewrite has committed nothing, so there is nothing to finish."""
-
     def data_files(self) -> DataFrame:
         return self._metadata("data_files").select(
             F.col("partition.event_type").alias("type_label"),

@@ -1,5 +1,13 @@
 """The event table on plain Parquet and Spark's own catalog, which needs no connector.
 
+Every load is an ordinary partitioned write into a new folder. A receipt then commits it, and
+``ALTER TABLE`` points the catalog at its folders and away from those that it replaces. No file is
+ever moved, changed or deleted, so writers can't disturb each other or a running query::
+
+    data/_load=<id>/event_type=<type>/event_date=<day>/   the rows
+    receipts/<name>.json                                  the folders that a load added and retired
+    columns/<number>.json                                 columns added since the table was created
+
 Clients choose event types freely, but a folder name can't be empty, long or (everywhere) told
 apart by case. A type that doesn't make a safe folder name is therefore filed under a hash, with
 its text in a side column. The table's public name is a view that undoes this; filters on type and
@@ -8,62 +16,101 @@ day pass through it and prune partitions.
 
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping
-from typing import Self
-from urllib.parse import unquote
+from itertools import batched
+from typing import NamedTuple, Self
+from urllib.parse import quote, unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.parsing import conform_to_table
 from tillstream.schema import PARTITION_COLUMNS, TABLE_SCHEMA, ddl, quoted, sql_text
-from tillstream.session import overriding
 from tillstream.sources.event_table import EventTable, FilePlan, Partition
-from tillstream.sources.loads import STAGING, by_folder, data_files, load_files, move_staged
 from tillstream.sources.paths import StorePath
 
-_DEPTH = len(PARTITION_COLUMNS)
+_LOAD = "_load"
+_TYPE_TEXT = "_event_type_text"
+_SIDE_COLUMNS = {_TYPE_TEXT: "string", _LOAD: "string"}
+_CATALOG_LEVELS = (*PARTITION_COLUMNS, _LOAD)
+# The columns of Spark's binaryFile source, which opens a file only if its content is selected.
+_FILE_LISTING = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+
 _SAFE_FOLDER_NAME = r"^[a-z][a-z0-9_-]{0,63}\z"
 _HASHED = "~"
-_TYPE_TEXT = "_event_type_text"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_PIECES_PER_STATEMENT = 1000
+
+
+class ConcurrentRewriteError(RuntimeError):
+    """Another rewrite of the table finished first. Nothing was changed; run this one again."""
+
 
-_ADDED_COLUMNS = "_added_columns"
-# Files next to the staged rows of a rewrite that tell how far it has got.
-_PLAN, _OLD_ROWS_DROPPED, _FINISHED = "_plan.json", "_old_rows_dropped", "_finished"
+class _Piece(NamedTuple):
+    """What one load wrote to one partition. Each level is ``name=value``, escaped as Spark does."""
 
-# Opening files costs more than filling them when a batch has few rows for each of many partitions.
-_KEEP_WRITERS_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    type_level: str
+    date_level: str
+    load_level: str
 
+    @classmethod
+    def named(cls, catalog_name: str) -> Self:
+        return cls(*catalog_name.split("/"))
 
-class ConcurrentWriteError(RuntimeError):
-    """An append and a rewrite met in one partition. Nothing was changed; try again later."""
+    @property
+    def folder(self) -> str:
+        return f"{self.load_level}/{self.type_level}/{self.date_level}"
+
+    @property
+    def values(self) -> list[str]:
+        return [unquote(level.partition("=")[2]) for level in self]
+
+    @property
+    def partition(self) -> Partition:
+        label, date, _ = self.values
+        return Partition(label, "" if date == _NO_VALUE else date)
+
+    @property
+    def spec(self) -> str:
+        pairs = zip(_CATALOG_LEVELS, self.values, strict=True)
+        return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"
 
 
 class ParquetEventTable(EventTable):
-    """A partitioned Parquet table.
+    """An external, partitioned Parquet table.
 
-    Appends may overlap freely. Rewrites must run one at a time and should keep to partitions that
-    nobody is appending to: a clash is detected and refused, but there is no lock to rule it out.
+    Appends may overlap with each other and with a rewrite, which leaves their rows as they are.
+    Of two overlapping rewrites, the later one is refused.
     """
 
     def __init__(self, name: str, location: StorePath):
         super().__init__(name, location)
         self._stored = f"{name}_stored"
-
-    def create(self) -> Self:
-        if not self.spark.catalog.tableExists(self.name):
-            schema = TABLE_SCHEMA | self._recorded_columns()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._stored} ({ddl({_TYPE_TEXT: 'string'} | schema)})"
-                f" USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})"
-            )
-            has_files = self.location.exists()
-            self.location.make_folder()
-            # Set afterwards, the location leaves the table managed: a dropped partition is gone.
-            self.spark.sql(f"ALTER TABLE {self._stored} SET LOCATION {sql_text(self.location.uri)}")
-            if has_files:
-                self.spark.catalog.recoverPartitions(self._stored)
-            self._define_view(schema)
+        self._data = location / "data"
+        self._receipts = location / "receipts"
+        self._column_records = location / "columns"
+
+    def open(self) -> Self:
+        if self.spark.catalog.tableExists(self.name):
+            self._finish_last_rewrite()
+            return self
+        self._data.make_folder()
+        schema = dict(TABLE_SCHEMA)
+        for name in self._column_records.find("*.json"):
+            schema |= json.loads((self._column_records / name).read_text())
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._stored} ({ddl(schema | _SIDE_COLUMNS)})"
+            f" USING parquet PARTITIONED BY ({', '.join(_CATALOG_LEVELS)})"
+            f" LOCATION {sql_text(self._data.uri)}"
+        )
+        if self._receipts.exists():
+            self._catch_up(self._catalogued(), self._receipts)
+        self._define_view(schema)
         return self
 
     def type_label(self, event_type: Column) -> Column:
@@ -73,11 +120,11 @@ class ParquetEventTable(EventTable):
     def append(
         self, rows: DataFrame, load_id: str | None = None, files: FilePlan | None = None
     ) -> None:
-        def stage(path: str) -> None:
-            self._write(rows, files, path)
-            self._refuse_partitions_in_rewrite(StorePath(self.spark, path))
-
-        self._register(load_files(self.location, stage, _DEPTH, load_id))
+        receipt = self._receipts / f"append-{quote(load_id or uuid4().hex, safe='')}.json"
+        if receipt.exists():
+            self._catch_up(self._catalogued(), self._receipts)
+        else:
+            self._commit(receipt, self._write(rows, files), retired=[])
 
     def rewrite(
         self,
@@ -85,55 +132,47 @@ class ParquetEventTable(EventTable):
         change: Callable[[DataFrame], DataFrame],
         files: FilePlan | None = None,
     ) -> None:
-        """Stage the new rows in full, record the plan, and only then drop the old rows."""
-        old_files = self._files_now(partitions)
-        staged = (self.location / STAGING).new_folder()
-        self._write(change(self.read_partitions(partitions)), files, staged.uri)
-        plan = {"drop": list(partitions), "add": list(by_folder(data_files(staged, _DEPTH)))}
-        (staged / _PLAN).write_text(json.dumps(plan | {"old_files": old_files}))
-        completed = self._complete(staged)
-        staged.discard()
-        if not completed:
-            raise ConcurrentWriteError(f"{self.name} gained rows while they were being rewritten")
-
-    def recover(self) -> None:
-        for staged in self._open_rewrites():
-            self._complete(staged)
+        receipt = self._receipts / f"rewrite-{self._finish_last_rewrite():08d}.json"
+        wanted = set(partitions)
+        retired = [piece for piece in self._pieces() if piece.partition in wanted]
+        schema = self.schema()
+        rows = self._load(retired, "parquet", schema | _SIDE_COLUMNS).selectExpr(*_restored(schema))
+        added = self._write(change(rows), files)
+        try:
+            self._commit(receipt, added, retired)
+        except FileExistsError as error:
+            raise ConcurrentRewriteError(f"{self.name} was rewritten meanwhile") from error
+
+    def partitions(self) -> list[Partition]:
+        return sorted({piece.partition for piece in self._pieces()})
 
     def data_files(self) -> DataFrame:
-        listing = self.spark.read.format("binaryFile").schema(
-            "path string, modificationTime timestamp, length bigint, content binary,"
-            " event_type string, event_date string"
-        )
-        if not self.location.find("event_type=*"):
-            empty = "NULL AS path", "0L AS length", "'' AS event_type", "'' AS event_date"
-            files = self.spark.range(0).selectExpr(*empty)
-        else:
-            files = listing.load(self.location.uri)
-        return files.select(
+        listed = _FILE_LISTING | dict.fromkeys(_CATALOG_LEVELS, "string")
+        return self._load(self._pieces(), "binaryFile", listed).select(
             F.col("event_type").alias("type_label"),
             F.coalesce("event_date", F.lit("")).alias("event_date"),
             "path",
             F.col("length").alias("bytes"),
         )
 
+    def retired_folders(self) -> DataFrame:
+        """Each ``folder`` that rewrites have taken out of the table, for its owner to delete."""
+        levels = F.split("partition", "/")
+        folder = F.concat_ws("/", F.lit(self._data.uri), levels[2], levels[0], levels[1])
+        self._receipts.make_folder()
+        return self._entries(self._receipts).where("retired").select(folder.alias("folder"))
+
     def _widen(self, columns: Mapping[str, str]) -> None:
-        # The record lets a catalog that doesn't outlive the session rebuild the wider table.
-        records = self.location / _ADDED_COLUMNS
-        (records / f"{len(records.find('*.json')):06d}.json").write_text(json.dumps(columns))
+        if reserved := [name for name in columns if name.lower() in _SIDE_COLUMNS]:
+            raise ValueError(f"{self.name} keeps the column names {reserved} for itself")
         stored = self.spark.table(self._stored).columns
-        absent = {name: sql_type for name, sql_type in columns.items() if name not in stored}
-        if absent:
+        if absent := {name: kind for name, kind in columns.items() if name not in stored}:
             self.spark.sql(f"ALTER TABLE {self._stored} ADD COLUMNS ({ddl(absent)})")
+        # The record lets a catalog that doesn't outlive the session rebuild the wider table.
+        number = len(self._column_records.find("*.json"))
+        (self._column_records / f"{number:06d}.json").write_text(json.dumps(columns))
         self._define_view(self.schema() | dict(columns))
 
-    def _recorded_columns(self) -> dict[str, str]:
-        records = self.location / _ADDED_COLUMNS
-        columns = {}
-        for name in records.find("*.json"):
-            columns |= json.loads((records / name).read_text())
-        return columns
-
     def _define_view(self, schema: Mapping[str, str]) -> None:
         # Two branches keep the usual one free of expressions that would stop partition pruning.
         is_usual = f"event_type < '{_HASHED}' AND event_date IS NOT NULL"
@@ -149,56 +188,76 @@ class ParquetEventTable(EventTable):
         wanted = is_wanted(label, date) | (date.isNull() & is_wanted(label, F.lit("")))
         return self.spark.table(self._stored).where(wanted).selectExpr(*_restored(self.schema()))
 
-    def _write(self, rows: DataFrame, files: FilePlan | None, path: str) -> None:
+    def _load(self, pieces: list[_Piece], file_format: str, schema: dict[str, str]) -> DataFrame:
+        """Exactly these pieces, whatever is appended to their partitions meanwhile."""
+        folders = [(self._data / piece.folder).uri for piece in pieces]
+        return self.spark.read.load(folders, file_format, ddl(schema), basePath=self._data.uri)
+
+    def _write(self, rows: DataFrame, files: FilePlan | None) -> list[_Piece]:
         clustered = self._cluster(conform_to_table(rows, self.schema()), files)
         event_type = F.col("event_type")
         label = self.type_label(event_type)
         filed = clustered.withColumns(
             {_TYPE_TEXT: F.when(label != event_type, event_type), "event_type": label}
         )
-        with overriding(rows.sparkSession, _KEEP_WRITERS_PARALLEL):
-            filed.write.partitionBy(*PARTITION_COLUMNS).parquet(path)
-
-    def _register(self, folders: Collection[str]) -> None:
-        if folders:
-            specs = " ".join(_specs(map(_partition_in, folders)))
-            self.spark.sql(f"ALTER TABLE {self._stored} ADD IF NOT EXISTS {specs}")
-        self.spark.catalog.refreshTable(self._stored)
-
-    def _complete(self, staged: StorePath) -> bool:
-        """Swap staged rows in, from wherever it stopped; False if they are out of date."""
-        plan = json.loads((staged / _PLAN).read_text())
-        partitions = [Partition(*partition) for partition in plan["drop"]]
-        if not (staged / _OLD_ROWS_DROPPED).exists():
-            if not set(self._files_now(partitions)) <= set(plan["old_files"]):
-                (staged / _FINISHED).write_text()
-                return False
-            if partitions:
-                specs = ", ".join(_specs(partitions))
-                self.spark.sql(f"ALTER TABLE {self._stored} DROP IF EXISTS {specs}")
-            (staged / _OLD_ROWS_DROPPED).write_text()
-        move_staged(staged, self.location, _DEPTH)
-        self._register(plan["add"])
-        (staged / _FINISHED).write_text()
-        return True
-
-    def _files_now(self, partitions: Collection[Partition]) -> list[str]:
-        self.spark.catalog.refreshTable(self._stored)
-        return self.read_partitions(partitions).inputFiles()
-
-    def _open_rewrites(self) -> list[StorePath]:
-        staging = self.location / STAGING
-        planned = [staging / name for name in by_folder(staging.find(f"*/{_PLAN}"))]
-        return [staged for staged in planned if not (staged / _FINISHED).exists()]
-
-    def _refuse_partitions_in_rewrite(self, incoming: StorePath) -> None:
-        for staged in self._open_rewrites():
-            plan = json.loads((staged / _PLAN).read_text() or '{"drop": []}')
-            targets = map(_partition_in, by_folder(data_files(incoming, _DEPTH)))
-            if not {tuple(partition) for partition in plan["drop"]}.isdisjoint(targets):
-                raise ConcurrentWriteError(
-                    f"a rewrite of {self.name} is under way; if it was stopped, run it again"
-                )
+        load = self._data.new_folder(f"{_LOAD}=")
+        filed.write.partitionBy(*PARTITION_COLUMNS).parquet(load.uri)
+        return [_Piece(*folder.split("/"), load.name) for folder in load.find("*=*/*=*")]
+
+    def _commit(self, receipt: StorePath, added: list[_Piece], retired: list[_Piece]) -> None:
+        entries = [
+            json.dumps({"partition": "/".join(piece), "retired": is_retired})
+            for pieces, is_retired in ((added, False), (retired, True))
+            for piece in pieces
+        ]
+        receipt.write_text("\n".join(entries))
+        self._register(added, retired)
+
+    def _register(self, added: list[_Piece], retired: list[_Piece]) -> None:
+        """Adding comes first, so that a stop in between never hides a row."""
+        for pieces in batched(added, _PIECES_PER_STATEMENT):
+            specs = [f"{p.spec} LOCATION {sql_text((self._data / p.folder).uri)}" for p in pieces]
+            self.spark.sql(f"ALTER TABLE {self._stored} ADD IF NOT EXISTS {' '.join(specs)}")
+        for pieces in batched(retired, _PIECES_PER_STATEMENT):
+            specs = [piece.spec for piece in pieces]
+            self.spark.sql(f"ALTER TABLE {self._stored} DROP IF EXISTS {', '.join(specs)}")
+
+    def _finish_last_rewrite(self) -> int:
+        """Register the last rewrite if it stopped after its receipt. Returns how many there were."""
+        catalogued = self._catalogued()
+        rewrites = self._receipts.find("rewrite-*.json")
+        if rewrites:
+            self._catch_up(catalogued, self._receipts / rewrites[-1])
+        return len(rewrites)
+
+    def _catch_up(self, catalogued: DataFrame, receipts: StorePath) -> None:
+        """Apply what ``receipts`` record and the catalog doesn't show yet.
+
+        The catalog must be listed before the receipts, or a piece that a rewrite retires in
+        between would look forgotten and come back.
+        """
+        behind = (
+            self._entries(receipts)
+            .groupBy("partition")
+            .agg(F.bool_or("retired").alias("retired"))
+            .join(catalogued.withColumn("listed", F.lit(True)), "partition", "left")
+            .where(F.col("retired") == F.isnotnull("listed"))
+            .collect()
+        )
+        self._register(
+            added=[_Piece.named(row.partition) for row in behind if not row.retired],
+            retired=[_Piece.named(row.partition) for row in behind if row.retired],
+        )
+
+    def _entries(self, receipts: StorePath) -> DataFrame:
+        columns = "partition string, retired boolean"
+        return self.spark.read.json(receipts.uri, columns, pathGlobFilter="*.json")
+
+    def _catalogued(self) -> DataFrame:
+        return self.spark.sql(f"SHOW PARTITIONS {self._stored}")
+
+    def _pieces(self) -> list[_Piece]:
+        return [_Piece.named(name) for (name,) in self._catalogued().collect()]
 
 
 def _restored(schema: Iterable[str]) -> list[str]:
@@ -208,16 +267,3 @@ def _restored(schema: Iterable[str]) -> list[str]:
         "event_date": "coalesce(event_date, '') AS event_date",
     }
     return [values.get(name, quoted(name)) for name in schema]
-
-
-def _partition_in(folder: str) -> Partition:
-    """The partition that Spark has written to ``event_type=.../event_date=...``."""
-    values = [unquote(level.partition("=")[2]) for level in folder.split("/")]
-    return Partition(*["" if value == _NO_VALUE else value for value in values])
-
-
-def _specs(partitions: Iterable[Partition]) -> list[str]:
-    return [
-        f"PARTITION (event_type = {sql_text(label)}, event_date = {sql_text(date or _NO_VALUE)})"
-        for label, date in partitions
-    ]

@@ -51,7 +51,9 @@ class StorePath:
             stream.close()
 
     def write_text(self, text: str = "") -> None:
-        """Create a small file that appears with its whole content or not at all."""
+        """Create a small, new file that appears with its whole content or not at all."""
+        if self.exists():
+            raise FileExistsError(self.uri)
         draft = StorePath(self.spark, f"{self.uri}.{uuid4().hex}.draft") if text else self
         stream = self._fs.create(draft._path, False)
         try:

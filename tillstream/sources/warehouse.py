@@ -69,7 +69,7 @@ class Warehouse:
         """An event table, created together with its database if either is absent."""
         kind = IcebergEventTable if self.iceberg_catalog else ParquetEventTable
         full_name = f"{self.create_namespace()}.{_plain_name(name)}"
-        return kind(full_name, self._database_folder() / name).create()
+        return kind(full_name, self._database_folder() / name).open()
 
     def attach_events(self, files: StorePath, name: str = EVENTS) -> str:
         """Give existing Parquet files of events a catalog name, without copying or owning them."""
