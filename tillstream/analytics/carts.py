@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.event_time import DAY, shifted, utc_day
 from tillstream.functions.values import added_units, added_value, is_finite, is_type, non_empty
 from tillstream.operators.repeats import first_sends
-from tillstream.operators.windows import Measure, with_running
+from tillstream.operators.windows import Measure, totals_as_of
 from tillstream.schema import (
     ADD_TO_CART,
     CART_TYPES,
@@ -17,6 +17,7 @@ from tillstream.schema import (
     PAYMENT_SUCCESS,
     PRODUCT_VIEW,
 )
+from tillstream.sources.scratch import materialize
 
 HALF_A_CENT = 0.005
 
@@ -31,15 +32,10 @@ def value_by_category(events: DataFrame) -> DataFrame:
         .distinct()
         .select("product_id", "timestamp", added_units().alias("units"), added_value().alias("value"))
     )
-    views = events.where(
-        is_type(PRODUCT_VIEW) & non_empty("product_id") & non_empty("category")
-    ).select("product_id", "timestamp", "category")
+    views = events.where(is_type(PRODUCT_VIEW) & non_empty("product_id") & non_empty("category"))
     latest_then_smallest = F.struct(-F.unix_micros("timestamp"), "category")
-    shown = Measure(F.min, F.when(F.isnotnull("category"), latest_then_smallest))
-    timeline = additions.unionByName(views, allowMissingColumns=True)
     return (
-        with_running(timeline, ["product_id"], {"shown": shown})
-        .where(F.isnotnull("units"))
+        totals_as_of(additions, views, "product_id", {"shown": Measure(F.min, latest_then_smallest)})
         .groupBy(utc_day("timestamp").alias("day"), F.col("shown.category").alias("category"))
         .agg(
             F.count("*").alias("cart_add_count"),
@@ -78,13 +74,17 @@ def checkout_mismatches(messages: DataFrame) -> DataFrame:
     """The checkouts whose stated totals differ from what was in their cart at the time."""
     fields = "cart_id", "quantity", "price", "total_items", "total_value"
     events = first_sends(messages, *fields, types=[ADD_TO_CART, CHECKOUT])
-    lines = {"line_items": Measure(F.sum, added_units()), "line_value": Measure(F.sum, added_value())}
+    events = materialize(events.where(non_empty("cart_id")))
+    lines = {
+        "line_items": Measure(F.sum, added_units()),
+        "line_value": Measure(F.sum, added_value()),
+    }
     items_differ = F.col("total_items") != F.col("line_items")
     value_differs = is_finite("total_value") & (
         F.abs(F.col("total_value") - F.col("line_value")) > HALF_A_CENT
     )
     return (
-        with_running(events.where(non_empty("cart_id")), ["cart_id"], lines)
-        .where(is_type(CHECKOUT) & (items_differ | value_differs))
+        totals_as_of(events.where(is_type(CHECKOUT)), events, "cart_id", lines)
+        .where(items_differ | value_differs)
         .select("msg_offset", "cart_id", "total_items", "line_items", "total_value", "line_value")
     )

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.event_time import utc_week
 from tillstream.functions.values import added_units, is_finite, is_type, non_empty
 from tillstream.operators.baskets import recurring_pairs
-from tillstream.operators.graphs import page_rank
+from tillstream.operators.page_rank import page_rank
 from tillstream.operators.ranking import top_overall, top_per_group
 from tillstream.operators.repeats import first_sends
 from tillstream.operators.windows import time_slice, with_next
 from tillstream.schema import ADD_TO_CART, PRODUCT_VIEW
-from tillstream.sources.scratch import materialize
 
 
 def product_performance(events: DataFrame) -> DataFrame:
@@ -149,9 +148,5 @@ def navigation_rank(events: DataFrame) -> DataFrame:
         F.col("product_id").alias("source"),
         F.nullif("next.product_id", "product_id").alias("target"),
     )
-    edges = materialize(moves.groupBy("source", "target").agg(F.count("target").alias("weight")))
-    return (
-        edges.groupBy(F.col("source").alias("product_id"))
-        .agg(F.sum("weight").alias("out_weight"))
-        .join(page_rank(edges).toDF("product_id", "score"), "product_id")
-    )
+    edges = moves.groupBy("source", "target").agg(F.count("target").alias("weight"))
+    return page_rank(edges).withColumnRenamed("node", "product_id")

@@ -9,7 +9,7 @@ from tillstream.functions.event_time import shifted, utc_day
 from tillstream.functions.values import finite_or_zero, is_type, non_empty
 from tillstream.operators.quantiles import with_quantile_scores
 from tillstream.operators.repeats import first_per_event_id, first_sends
-from tillstream.operators.windows import Measure, with_running
+from tillstream.operators.windows import Measure, totals_as_of
 from tillstream.schema import (
     CHECKOUT,
     PAYMENT_FAILURE,
@@ -17,6 +17,7 @@ from tillstream.schema import (
     PAYMENT_TYPES,
     PRODUCT_VIEW,
 )
+from tillstream.sources.scratch import materialize
 
 LARGEST_CREDIBLE_AMOUNT = 1e9
 
@@ -144,9 +145,10 @@ def _payments_with_latest(
     events: DataFrame, key: str, is_candidate: Column, *columns: str
 ) -> DataFrame:
     """Successful payments, each with ``latest``: its key's last candidate event until then."""
-    candidate = F.when(is_candidate, F.struct("timestamp", "msg_offset", *columns))
-    timeline = with_running(events, [key], {"latest": Measure(F.max, candidate)})
-    return timeline.where(is_type(PAYMENT_SUCCESS))
+    events = materialize(events)
+    latest = {"latest": Measure(F.max, F.struct("timestamp", "msg_offset", *columns))}
+    payments = events.where(is_type(PAYMENT_SUCCESS))
+    return totals_as_of(payments, events.where(is_candidate), key, latest)
 
 
 def _revenue(payments: GroupedData) -> DataFrame:

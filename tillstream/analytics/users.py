@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import utc_day, utc_week
 from tillstream.functions.values import is_type, non_empty
-from tillstream.operators.graphs import connected_components
+from tillstream.operators.components import connected_components
 from tillstream.operators.windows import Measure, with_group_totals
 from tillstream.schema import LOGIN
 from tillstream.sources.scratch import materialize

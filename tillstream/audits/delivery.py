@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import DAY, HOUR, parse_event_time, seconds_between, utc_day
-from tillstream.functions.values import non_empty
 from tillstream.operators.gate import accepted_requests, is_accepted, validate_envelope
 from tillstream.operators.joins import without_keys
 from tillstream.operators.parsing import parse_json_permissive, parse_messages, valid_events
 from tillstream.operators.quality import lacks_any
+from tillstream.operators.repeats import with_repeated_id
 from tillstream.schema import PARTITION_COLUMNS, REQUIRED_FIELDS, field_types, quoted
 
 # Each band takes the delays strictly below its bound that no earlier band took.
@@ -86,7 +86,7 @@ def gate_disagreements(requests: DataFrame) -> DataFrame:
 def repeated_ids(events: DataFrame) -> DataFrame:
     """Event ids that landed more than once. One version means retries; more mean a conflict."""
     versions = (
-        events.where(non_empty("event_id"))
+        with_repeated_id(events)
         .groupBy(*map(quoted, events.columns))
         .agg(F.count("*").alias("_copies"))
     )

@@ -1,0 +1,16 @@
+"""Turning a long list of days into a short filter that Parquet statistics can skip by."""
+
+from collections.abc import Collection
+
+MAX_RANGES = 16
+
+
+def covering_ranges(numbers: Collection[int], most: int = MAX_RANGES) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that hold all ``numbers``, leaving out the widest gaps."""
+    ordered = sorted(numbers)
+    if not ordered:
+        return []
+    by_gap = sorted(range(1, len(ordered)), key=lambda i: ordered[i - 1] - ordered[i])
+    cuts = sorted(i for i in by_gap[: most - 1] if ordered[i] - ordered[i - 1] > 1)
+    starts, ends = [0, *cuts], [*cuts, len(ordered)]
+    return [(ordered[start], ordered[end - 1]) for start, end in zip(starts, ends, strict=True)]

@@ -1,11 +1,21 @@
 """The rules for dirty values that all reports share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.schema import ADD_TO_CART
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR, as a balanced tree so that thousands don't nest too deeply."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def is_type(*event_types: str) -> Column:
     """Whether the row's event type is exactly one of these."""
     return F.col("event_type").isin(*event_types)

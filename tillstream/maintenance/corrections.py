@@ -16,7 +16,7 @@ from tillstream.operators.parsing import (
 )
 from tillstream.operators.quality import drop_missing_required
 from tillstream.operators.ranking import first_per_group
-from tillstream.operators.repeats import first_per_event_id, smallest_row_first
+from tillstream.operators.repeats import first_per_event_id, smallest_row_first, with_repeated_id
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.scratch import materialize
 
@@ -28,10 +28,7 @@ def without_repeats(events: DataFrame) -> DataFrame:
 
 def deduplicate(table: EventTable) -> None:
     """Apply ``without_repeats`` in place. Only partitions with a repeated id are rewritten."""
-    ids = table.read().where(non_empty("event_id")).groupBy("event_id").count()
-    repeated = materialize(ids.where(F.col("count") > 1).select("event_id"))
-    copies = table.read().join(repeated, "event_id", "left_semi")
-    table.rewrite(table.partitions_of(copies), without_repeats)
+    table.rewrite(table.partitions_of(with_repeated_id(table.read())), without_repeats)
 
 
 def merge_messages(messages: DataFrame, table: EventTable) -> None:

@@ -9,7 +9,7 @@ from tillstream.functions.event_time import HOUR, shifted
 from tillstream.functions.values import is_type
 from tillstream.models.classifier import log_size, one_hot, train, with_probability
 from tillstream.operators.repeats import first_sends
-from tillstream.operators.windows import SLICE_LENGTH, Measure, time_slice, with_running
+from tillstream.operators.windows import SLICE_LENGTH, Measure, time_slice, totals_as_of
 from tillstream.schema import PAYMENT_FAILURE, PAYMENT_METHODS, PAYMENT_TYPES
 from tillstream.sources.scratch import materialize
 
@@ -37,12 +37,8 @@ def _with_previous_attempt(attempts: DataFrame) -> DataFrame:
         shifted("timestamp", timedelta(microseconds=1)).alias("timestamp"),
         F.struct("timestamp", "failed").alias("outcome"),
     )
-    timeline = attempts.unionByName(outcomes, allowMissingColumns=True)
-    return (
-        with_running(timeline, ["user_id"], {"previous": Measure(F.max, F.col("outcome"))})
-        .where(F.isnull("outcome"))
-        .drop("outcome")
-    )
+    previous = {"previous": Measure(F.max, F.col("outcome"))}
+    return totals_as_of(attempts, outcomes, "user_id", previous)
 
 
 def _with_shop_failure_rate(attempts: DataFrame) -> DataFrame:

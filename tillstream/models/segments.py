@@ -1,6 +1,9 @@
 """Clustering users by how much they log in, browse, cart and pay."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +46,11 @@ def segment_users(
     point = array_to_vector(F.array(*map(F.log1p, COUNTED_TYPES)))
     points = materialize(users.groupBy(*COUNTED_TYPES).count()).withColumn("features", point)
 
-    fits = [
-        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment").fit(points)
-        for seed in range(starts)
-    ]
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    @inheritable_thread_target(events.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment").fit(points)
+
+    with ThreadPoolExecutor(starts) as pool:
+        model = min(pool.map(fit, range(starts)), key=lambda fitted: fitted.summary.trainingCost)
     model.save(model_path)
     return model.transform(users.withColumn("features", point)).drop("features")

@@ -1,15 +1,13 @@
 """From topic messages to typed event rows. Everything here works on batches and streams alike."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import derive_event_date, parse_event_time
 from tillstream.functions.json_values import decode_value, sent_fields, typed_fields
-from tillstream.functions.values import is_type
+from tillstream.functions.values import any_of, is_type
 from tillstream.operators.quality import drop_missing_required
 from tillstream.schema import REQUIRED_FIELDS, STORED_FIELDS, TABLE_SCHEMA, field_types, quoted
 
@@ -63,7 +61,7 @@ def valid_events(messages: DataFrame, *fields: str, types: Sequence[str] = ()) -
 def _may_spell(words: Sequence[str]) -> Column:
     """False only if the value can't hold any of ``words``, plainly or through JSON escapes."""
     text = decode_value(F.col("value"))
-    return reduce(or_, [text.contains(word) for word in (*words, "\\")])
+    return any_of([text.contains(word) for word in (*words, "\\")])
 
 
 def landing_rows(

@@ -1,12 +1,11 @@
 """The null checks that decide whether a parsed event lands, is logged or is quarantined."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.values import any_of
 from tillstream.schema import IDENTITY_FIELDS, MESSAGE_SCHEMA, REQUIRED_FIELDS
 
 RAW_MESSAGE = "_raw_message"
@@ -15,7 +14,7 @@ QUARANTINE_SCHEMA = MESSAGE_SCHEMA | {"event_id": "string", "missing_fields": "a
 
 def lacks_any(names: Sequence[str]) -> Column:
     """Whether any of the named columns is null."""
-    return reduce(or_, [F.col(name).isNull() for name in names])
+    return any_of([F.isnull(name) for name in names])
 
 
 def drop_missing_required(

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillstream.functions.values import is_type
+from tillstream.functions.values import is_type, non_empty
 from tillstream.operators.parsing import valid_events
 from tillstream.operators.ranking import first_per_group
 from tillstream.schema import quoted
+from tillstream.sources.scratch import materialize
 
 
 def first_sends(messages: DataFrame, *fields: str, types: Sequence[str]) -> DataFrame:
@@ -35,6 +36,13 @@ def by_event_identity(events: DataFrame) -> GroupedData:
     return events.groupBy("event_id", alone.alias("_alone"))
 
 
+def with_repeated_id(events: DataFrame) -> DataFrame:
+    """The rows whose non-empty event id is on another row too, found from the id column alone."""
+    copies = events.where(non_empty("event_id")).groupBy("event_id").count()
+    repeated = materialize(copies.where(F.col("count") > 1).select("event_id"))
+    return events.join(repeated, "event_id", "left_semi")
+
+
 def first_per_event_id(events: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The first row in ``order`` for each non-empty event id, and all rows with an empty one."""
     winners = first_per_group(events.where(F.col("event_id") != ""), ["event_id"], order)

@@ -33,20 +33,41 @@ def time_slice(time: str = "timestamp") -> Column:
     return period_number(time, SLICE_LENGTH)
 
 
+def totals_as_of(
+    rows: DataFrame, history: DataFrame, key: str, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Add to ``rows`` each measure over their key's ``history`` up to and at their ``timestamp``.
+
+    With ``F.max`` over a struct that starts with the time, this is an as-of join. A measure is null
+    without such history. Both sides are first reduced to one row per key and instant, so neither
+    copies nor a client whose clock is stuck can crowd a slice.
+    """
+    instant = [key, "timestamp"]
+    changes = history.select(*instant, *[m.value.alias(name) for name, m in measures.items()])
+    asked = rows.select(*instant, F.lit(True).alias("_asked"))
+    summed = {name: Measure(m.combine, F.col(name)) for name, m in measures.items()}
+    instants = _totals(
+        changes.unionByName(asked, allowMissingColumns=True).where(F.isnotnull(key)),
+        instant,
+        summed | {"_asked": Measure(F.max, F.col("_asked"))},
+    )
+    answers = with_running(instants, [key], summed, "timestamp", time_slice()).where("_asked")
+    return rows.join(answers.drop("_asked"), instant, "left")
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     measures: Mapping[str, Measure],
-    order: str = "timestamp",
-    slices: Column | None = None,
+    order: str,
+    slices: Column,
 ) -> DataFrame:
     """Add each measure over the key's rows up to this one in ``order``, ties included.
 
-    With ``F.max`` over a struct that starts with the time, this is an as-of join. ``order`` must
-    never be null, and ``slices`` (by default slices of time) must never fall as it rises.
+    ``order`` must never be null, and ``slices`` must never fall as it rises.
     """
     values = {name: measure.value for name, measure in measures.items()}
-    sliced = rows.withColumns({"_slice": time_slice(order) if slices is None else slices, **values})
+    sliced = rows.withColumns({"_slice": slices, **values})
 
     earlier_slices = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

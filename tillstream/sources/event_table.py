@@ -7,6 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.values import any_of
 from tillstream.schema import PARTITION_COLUMNS, TABLE_SCHEMA
 from tillstream.sources.literals import literal_rows
 from tillstream.sources.paths import StorePath
@@ -155,18 +156,10 @@ def is_among(partitions: Collection[Partition], type_label: Column, event_date:
     dates_by_label: dict[str, list[str]] = {}
     for label, date in partitions:
         dates_by_label.setdefault(label, []).append(date)
-    return _any_of(
+    return any_of(
         [(type_label == label) & event_date.isin(dates) for label, dates in dates_by_label.items()]
     )
 
 
-def _any_of(conditions: list[Column]) -> Column:
-    """The conditions joined by OR, as a balanced tree so that thousands don't nest too deeply."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    middle = len(conditions) // 2
-    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
-
-
 def _collect_partitions(labelled: DataFrame) -> list[Partition]:
     return sorted(Partition(*row) for row in labelled.select(*Partition._fields).distinct().collect())

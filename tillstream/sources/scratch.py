@@ -1,6 +1,8 @@
 """Working space that outlives any executor: the shared folder named in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,18 @@ def materialize(rows: DataFrame, folder: StorePath | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block that uses them more than once.
+
+    The lineage stays, so what a lost executor held is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class PassStore:
     """Holds the latest pass of an iterative job in the working space, and frees the one before."""
 

@@ -118,14 +118,5 @@ def running(jobs: Sequence[StreamJob], every: str | None = None) -> Iterator[lis
             query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for the length of a block that uses it more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _upstream_of(jobs: Sequence[StreamJob]) -> list[StreamJob]:
     return list({job.upstream.checkpoint.uri: job.upstream for job in jobs if job.upstream}.values())

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from tillstream.operators.quality import drop_missing_required, filter_invalid, quarantine_rows
 from tillstream.sources.loads import Appendable, Batch
 from tillstream.sources.paths import StorePath
+from tillstream.sources.scratch import cached
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.jobs import LiveView, StreamJob, cached
+from tillstream.streaming.jobs import LiveView, StreamJob
 
 
 class Route(NamedTuple):

@@ -2,18 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import HOUR, period_start, shifted, utc_day
-from tillstream.functions.values import finite_or_zero, non_empty
+from tillstream.functions.ranges import covering_ranges
+from tillstream.functions.values import any_of, finite_or_zero, non_empty
 from tillstream.operators.parsing import parse_messages, valid_events
 from tillstream.operators.quality import lacks_any
 from tillstream.operators.ranking import top_per_group
 from tillstream.schema import IDENTITY_FIELDS, PRODUCT_VIEW, REQUIRED_FIELDS, field_types
 from tillstream.sources.loads import Batch
+from tillstream.sources.scratch import cached
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.jobs import LiveView, StreamJob, cached
+from tillstream.streaming.jobs import LiveView, StreamJob
 from tillstream.streaming.sinks import Route, keep_current, stream_route
 
 
@@ -76,7 +78,7 @@ def closed_window_counts(
 def trending_products(messages: DataFrame, warehouse: Warehouse, places: int = 10) -> LiveView:
     """For each day, the products whose views grew most since the day before.
 
-    A micro-batch ranks again only the days whose counts it changed.
+    A micro-batch ranks again only the stretches of days in which it changed counts.
     """
     counted = "product_id string, view_count bigint, previous_count bigint"
     rising = warehouse.result("rising_products", f"day date, {counted}", ["day", "product_id"])
@@ -88,10 +90,10 @@ def trending_products(messages: DataFrame, warehouse: Warehouse, places: int = 1
     def write(changes: DataFrame, batch: Batch) -> None:
         with cached(changes):
             rising.upsert(changes, batch, withdraw=growth <= 0)
-            days = [row["day"] for row in changes.select("day").distinct().collect()]
-        candidates = rising.read().where(F.col("day").isin(days))
+            is_affected = _covers_days_of(changes)
+        candidates = rising.read().where(is_affected)
         top = top_per_group(candidates, ["day"], [growth.desc(), F.asc("product_id")], places)
-        ranked_before = ranking.read().where(F.col("day").isin(days)).select(*ranking.key)
+        ranked_before = ranking.read().where(is_affected).select(*ranking.key)
         ranking.upsert(
             top.join(ranked_before, ranking.key, "full"), batch, withdraw=F.isnull("product_id")
         )
@@ -100,6 +102,16 @@ def trending_products(messages: DataFrame, warehouse: Warehouse, places: int = 1
     return LiveView([job], ranking.read)
 
 
+def _covers_days_of(changes: DataFrame) -> Column:
+    days = [number for (number,) in changes.select(F.unix_date("day")).distinct().collect()]
+    return any_of(
+        [
+            F.col("day").between(*[F.date_from_unix_date(F.lit(end)) for end in ends])
+            for ends in covering_ranges(days)
+        ]
+    )
+
+
 def _daily_views(messages: DataFrame) -> DataFrame:
     """Views by day and product. Each view also counts as a previous one for the next day."""
     views = valid_events(messages, "product_id", types=[PRODUCT_VIEW]).where(non_empty("product_id"))

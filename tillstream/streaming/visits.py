@@ -5,27 +5,25 @@ later. Here the stored visits are the state: a micro-batch is reduced to short s
 which are merged with the visits of the same users around the same days.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import DAY, period_number, shifted
-from tillstream.functions.values import is_type
+from tillstream.functions.ranges import covering_ranges
+from tillstream.functions.values import any_of, is_type
 from tillstream.operators.parsing import valid_events
 from tillstream.schema import PAYMENT_SUCCESS
 from tillstream.sources.loads import Batch
+from tillstream.sources.scratch import cached
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.jobs import LiveView, StreamJob, cached
+from tillstream.streaming.jobs import LiveView, StreamJob
 
 _KEY = ["start_time", "end_time", "user_id"]
 _COLUMNS = (
     "user_id int, start_time timestamp, end_time timestamp, event_count bigint, purchased boolean"
 )
-_MAX_DAY_RANGES = 16
 
 
 def user_visits(
@@ -101,17 +99,6 @@ def _near(spans: DataFrame, gap: timedelta) -> Column:
     overlaps = [
         (F.col("end_time") >= instant(first * DAY - gap))
         & (F.col("start_time") <= instant((last + 1) * DAY + gap))
-        for first, last in covering_ranges(days, _MAX_DAY_RANGES)
+        for first, last in covering_ranges(days)
     ]
-    return reduce(or_, overlaps, F.lit(False))
-
-
-def covering_ranges(numbers: Sequence[int], most: int) -> list[tuple[int, int]]:
-    """At most ``most`` ranges that hold all ``numbers``, leaving out the widest gaps."""
-    ordered = sorted(numbers)
-    if not ordered:
-        return []
-    by_gap = sorted(range(1, len(ordered)), key=lambda i: ordered[i - 1] - ordered[i])
-    cuts = sorted(i for i in by_gap[: most - 1] if ordered[i] - ordered[i - 1] > 1)
-    starts, ends = [0, *cuts], [*cuts, len(ordered)]
-    return [(ordered[start], ordered[end - 1]) for start, end in zip(starts, ends, strict=True)]
+    return any_of(overlaps)
