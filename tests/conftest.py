@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_data import odd_datasets
+from tests.rows import read_data, write_data
 from tillstream.session import build_session
+from tillstream.sources.paths import StorePath
+from tillstream.sources.topics import FileTopic
 from tillstream.sources.warehouse import Warehouse
 
 
@@ -13,8 +17,10 @@ def spark(tmp_path_factory):
     return build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.log.level": "ERROR",
+            "spark.driver.memory": "4g",
+            # Each generated class runs on a few rows only, so optimising it would not pay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.log.level": "FATAL",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, to show that no result depends on it.
@@ -31,6 +37,32 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root, tmp_path_factory) -> Path:
+    """A data folder of the smallest sample with awkward rows added to each dataset."""
+    folder, sample = tmp_path_factory.mktemp("odd"), data_root / "sf0.001"
+    write_data(folder, **{n: read_data(sample, n) + rows for n, rows in odd_datasets().items()})
+    return folder
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def table(warehouse):
+    return warehouse.event_table()
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    """The folder of the fixture ``topic``, to deliver messages to."""
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def topic(spark, inbox) -> FileTopic:
+    return FileTopic(StorePath(spark, str(inbox)))

@@ -30,12 +30,13 @@ def value_by_category(events: DataFrame) -> DataFrame:
     additions = (
         events.where(is_type(ADD_TO_CART))
         .distinct()
-        .select("product_id", "timestamp", added_units().alias("units"), added_value().alias("value"))
+        .withColumns({"units": added_units(), "value": added_value()})
+        .select("product_id", "timestamp", "units", "value")
     )
     views = events.where(is_type(PRODUCT_VIEW) & non_empty("product_id") & non_empty("category"))
-    latest_then_smallest = F.struct(-F.unix_micros("timestamp"), "category")
+    latest_then_smallest = Measure(F.min, F.struct(-F.unix_micros("timestamp"), "category"))
     return (
-        totals_as_of(additions, views, "product_id", {"shown": Measure(F.min, latest_then_smallest)})
+        totals_as_of(additions, views, "product_id", {"shown": latest_then_smallest})
         .groupBy(utc_day("timestamp").alias("day"), F.col("shown.category").alias("category"))
         .agg(
             F.count("*").alias("cart_add_count"),
@@ -46,12 +47,14 @@ def value_by_category(events: DataFrame) -> DataFrame:
 
 
 def abandoned_carts(messages: DataFrame, idle_for: timedelta = DAY) -> DataFrame:
-    """The filled, unpaid carts that had been idle for a time when the last message was published."""
+    """The filled, unpaid carts that had long been idle when the last message was published."""
 
     def has(event_type: str):
         return F.bool_or(is_type(event_type))
 
-    stage = F.when(has(PAYMENT_FAILURE), "payment").when(has(CHECKOUT), "checkout").otherwise("cart")
+    stage = (
+        F.when(has(PAYMENT_FAILURE), "payment").when(has(CHECKOUT), "checkout").otherwise("cart")
+    )
     carts = (
         first_sends(messages, "cart_id", "quantity", "price", types=CART_TYPES)
         .where(non_empty("cart_id"))

@@ -123,7 +123,7 @@ def _join_equal_prices(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def carted_together(events: DataFrame) -> DataFrame:
-    """The product pairs that go into the cart in at least two sessions, with confidence and lift."""
+    """The product pairs carted together in at least two sessions, with confidence and lift."""
     contents = events.where(
         is_type(ADD_TO_CART) & non_empty("session_id") & non_empty("product_id")
     ).select(F.col("session_id").alias("basket"), F.col("product_id").alias("item"))
@@ -138,7 +138,7 @@ def carted_together(events: DataFrame) -> DataFrame:
 
 
 def navigation_rank(events: DataFrame) -> DataFrame:
-    """The PageRank of each viewed product in the graph of moves from one product page to the next."""
+    """Each viewed product's PageRank in the graph of moves between product pages."""
     views = (
         events.where(is_type(PRODUCT_VIEW) & non_empty("session_id") & non_empty("product_id"))
         .select("session_id", "timestamp", "product_id")

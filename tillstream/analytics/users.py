@@ -69,10 +69,9 @@ def linked_accounts(events: DataFrame) -> DataFrame:
     """
     logins = events.where(is_type(LOGIN) & non_empty("ip_address"))
     lowest_user = {"anchor": Measure(F.min, F.col("user_id"))}
+    pairs = logins.select("ip_address", "user_id").distinct()
     used = materialize(
-        with_group_totals(
-            logins.select("ip_address", "user_id").distinct(), ["ip_address"], lowest_user, "user_id"
-        ).select("user_id", "anchor")
+        with_group_totals(pairs, ["ip_address"], lowest_user, "user_id").select("user_id", "anchor")
     )
     roots = connected_components(used.toDF("a", "b")).toDF("user_id", "root")
 

@@ -48,7 +48,9 @@ def distinct_users_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(events: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+def amount_quantiles(
+    events: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """Estimated percentiles of finite payment amounts, by outcome and device."""
     fractions = [percent / 100 for percent in percents]
     return (
@@ -89,8 +91,9 @@ def hot_keys(messages: DataFrame, share: float = 0.001) -> DataFrame:
             F.sum("messages").alias("keyed_messages"),
         )
     )
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {reported})")
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "keyed_messages")
+        merged.select(F.inline(estimates), "keyed_messages")
         .toDF("key_hex", "approx_count", "keyed_messages")
         .where(F.col("approx_count") >= 0.75 * share * F.col("keyed_messages"))
     )

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import parse_event_time, utc_day
-from tillstream.functions.json_values import strict_cast
+from tillstream.functions.json_values import json_kind, strict_cast
 from tillstream.functions.values import is_finite
-from tillstream.operators.parsing import parse_messages
+from tillstream.operators.parsing import parse_messages, sent_members
 from tillstream.schema import CATEGORIES, DEVICES, EVENT_TYPES, FIELD_TYPES, quoted
 
 _STRICTLY_TYPED = {
@@ -39,6 +39,28 @@ def mistyped_fields(messages: DataFrame) -> DataFrame:
     return _counts_as_rows(by_day, "day", counts).where(F.col("sent_count") > 0)
 
 
+def field_drift(messages: DataFrame) -> DataFrame:
+    """Per event type, field and kind of JSON value: since when and how often clients send it.
+
+    A late first day shows a new field or a changed type, and an early last day one that clients
+    dropped. ``share`` is of the valid messages of the event type.
+    """
+    day = utc_day("published_at")
+    seen = (
+        sent_members(messages, "event_type", "published_at")
+        .groupBy("event_type", "field_name", json_kind(F.col("sent")).alias("json_kind"))
+        .agg(
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.count("*").alias("message_count"),
+        )
+    )
+    # Every valid message has a user id, so that field's count is the count of the type.
+    with_user_id = F.when(F.col("field_name") == "user_id", F.col("message_count"))
+    of_type = F.sum(with_user_id).over(Window.partitionBy("event_type"))
+    return seen.withColumn("share", F.col("message_count") / of_type)
+
+
 def value_rules() -> dict[str, Column]:
     """For each rule, whether a row breaks it. A null breaks none."""
 

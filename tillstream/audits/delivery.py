@@ -5,7 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.event_time import DAY, HOUR, parse_event_time, seconds_between, utc_day
+from tillstream.functions.event_time import (
+    DAY,
+    HOUR,
+    parse_event_time,
+    period_start,
+    seconds_between,
+    utc_day,
+)
+from tillstream.functions.values import non_empty
 from tillstream.operators.gate import accepted_requests, is_accepted, validate_envelope
 from tillstream.operators.joins import without_keys
 from tillstream.operators.parsing import parse_json_permissive, parse_messages, valid_events
@@ -58,6 +66,34 @@ def lost_requests(requests: DataFrame, messages: DataFrame) -> DataFrame:
     return without_keys(due.select(*columns), published_ids, "event_id").select(*columns)
 
 
+def publish_delays(
+    requests: DataFrame, messages: DataFrame, slow: timedelta = timedelta(seconds=1)
+) -> DataFrame:
+    """Per hour of receipt: how many accepted events reached the topic, and how long they took.
+
+    An event counts once, from its first request to its first message, so retries on either side
+    don't multiply. A delay below zero means that the gate's and the producer's clocks disagree.
+    """
+    received = accepted_requests(requests).select("event_id", "received_at")
+    published = parse_messages(messages, field_types("event_id"), keep=["published_at"])
+    delay = seconds_between("received_at", "published_at")
+    return (
+        received.unionByName(published, allowMissingColumns=True)
+        .where(non_empty("event_id"))
+        .groupBy("event_id")
+        .agg(F.min("received_at").alias("received_at"), F.min("published_at").alias("published_at"))
+        .where(F.isnotnull("received_at"))
+        .groupBy(period_start("received_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("accepted_events"),
+            F.count(delay).alias("published_events"),
+            F.count_if(delay > slow.total_seconds()).alias("slow_events"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def gate_disagreements(requests: DataFrame) -> DataFrame:
     """Count requests by three verdicts: the gate's, ingest's alone, and ingest's after the gate.
 
@@ -122,3 +158,25 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     return per_band.select(
         "day", "band", "message_count", share.alias("share"), "event_days", "max_delay_seconds"
     )
+
+
+def wrong_clocks(
+    messages: DataFrame, ahead: timedelta = timedelta(minutes=1), behind: timedelta = 365 * DAY
+) -> DataFrame:
+    """The sessions whose clock is wrong, and how many events it files under another day.
+
+    No event is published before it happens, so a session's shortest delay bounds its clock's
+    error. Late delivery explains a delay of days, but not one of ``behind`` on every event.
+    """
+    error = F.col("clock_error_seconds")
+    return (
+        valid_events(messages, "session_id")
+        .where(non_empty("session_id"))
+        .groupBy("session_id")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(utc_day("timestamp") != utc_day("published_at")).alias("on_other_day"),
+            F.max(seconds_between("published_at", "timestamp")).alias("clock_error_seconds"),
+        )
+        .where((error > ahead.total_seconds()) | (error < -behind.total_seconds()))
+    )

@@ -16,6 +16,11 @@ def acknowledged_but_lost_requests(spark: SparkSession, data_dir: str) -> DataFr
     return delivery.lost_requests(api_requests(spark, data_dir), topic_messages(spark, data_dir))
 
 
+def gate_publish_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long accepted events take from the gate to the topic, hour by hour."""
+    return delivery.publish_delays(api_requests(spark, data_dir), topic_messages(spark, data_dir))
+
+
 def gate_disagreement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the gate and the ingest job judge a request differently."""
     return delivery.gate_disagreements(api_requests(spark, data_dir))
@@ -31,6 +36,16 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.arrival_delays(topic_messages(spark, data_dir))
 
 
+def wrong_clock_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose clock runs over a minute ahead or over a year behind."""
+    return delivery.wrong_clocks(topic_messages(spark, data_dir))
+
+
+def field_drift_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each field of each event type appeared, changed its kind of value or went away."""
+    return content.field_drift(topic_messages(spark, data_dir))
+
+
 def mistyped_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sent values permissive parsing turns into nulls, by day and field."""
     return content.mistyped_fields(topic_messages(spark, data_dir))

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import parse_event_time
-from tillstream.schema import ddl
+from tillstream.schema import ddl, working_column
 
-_MALFORMED = "_malformed_json"
+_MALFORMED = working_column("malformed")
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _READ_AS_TEXT = ("string", "timestamp")
 

@@ -38,7 +38,8 @@ def merge_messages(messages: DataFrame, table: EventTable) -> None:
     they are skipped.
     """
     events = drop_missing_required(landing_rows(messages, table.schema(), keep=["msg_offset"]))
-    first = first_per_group(events.where(non_empty("event_id")), ["event_id"], [F.asc("msg_offset")])
+    identified = events.where(non_empty("event_id"))
+    first = first_per_group(identified, ["event_id"], [F.asc("msg_offset")])
     table.append(without_keys(first, table.read(), "event_id"))
 
 

@@ -9,14 +9,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_values import (
-    decode_value,
-    is_integer_literal,
-    json_kind,
-    json_members,
-    last_value_wins,
-)
-from tillstream.operators.parsing import valid_events
+from tillstream.functions.json_values import is_integer_literal, json_kind
+from tillstream.operators.parsing import sent_members
+from tillstream.schema import RESERVED_NAMES
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.scratch import materialize
 
@@ -28,13 +23,11 @@ def discover_fields(messages: DataFrame, known: Collection[str]) -> DataFrame:
 
     ``column_type`` is the narrowest of BOOLEAN, BIGINT, DOUBLE and STRING that holds all values.
     ``usable`` is false where the name differs only by case from a column or another new field,
-    since a catalog couldn't tell them apart.
+    since a catalog couldn't tell them apart, and for the few names that the jobs use themselves.
     """
-    members = last_value_wins(json_members(decode_value(F.col("value"))))
     name, sent, kind = F.col("field_name"), F.col("sent"), F.col("kind")
     sightings = (
-        valid_events(messages)
-        .select(F.explode(members).alias("field_name", "sent"))
+        sent_members(messages)
         .where(~name.isin(*known))
         .groupBy(name, json_kind(sent).alias("kind"), is_integer_literal(sent).alias("is_integer"))
         .count()
@@ -50,7 +43,8 @@ def discover_fields(messages: DataFrame, known: Collection[str]) -> DataFrame:
         .otherwise("STRING")
     )
     spellings = F.count("*").over(Window.partitionBy(F.lower(name)))
-    usable = (spellings == 1) & ~F.lower(name).isin(*[column.lower() for column in known])
+    is_taken = F.lower(name).isin(*[column.lower() for column in known])
+    usable = (spellings == 1) & ~is_taken & ~name.rlike(RESERVED_NAMES)
     return (
         sightings.groupBy(name)
         .agg(column_type.alias("column_type"), F.sum("count").alias("message_count"))

@@ -81,7 +81,8 @@ def _move_to_archive(
         leaving = rows.withColumn(SOURCE_FILE, F.input_file_name())
         its_files = leaving.select(SOURCE_FILE).distinct()
         archive.rewrite(
-            partitions, lambda kept: kept.join(its_files, SOURCE_FILE, "left_anti").unionByName(leaving)
+            partitions,
+            lambda kept: kept.join(its_files, SOURCE_FILE, "left_anti").unionByName(leaving),
         )
         return rows.limit(0)
 

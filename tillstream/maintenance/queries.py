@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.maintenance import corrections, housekeeping
+from tillstream.maintenance import corrections, erasure, housekeeping
 from tillstream.maintenance.evolution import evolve_schema
 from tillstream.maintenance.replay import replay_rejects
 from tillstream.maintenance.summary import DailySummary, partition_counts, side_by_side
@@ -81,6 +81,18 @@ def expire_old_partitions(
     )
 
 
+def erase_dormant_users(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 1, 20, tzinfo=UTC)
+) -> DataFrame:
+    """Rows per partition before and after erasing the users who haven't come back since a time."""
+    table = _landed_table(Warehouse.scratch(spark), data_dir)
+    erasure.erase_users(erasure.dormant_users(table.read(), since), table)
+    return side_by_side(
+        partition_counts(landed_events(spark, data_dir), "rows_before"),
+        partition_counts(table.read(), "rows_after", users_after="user_id"),
+    )
+
+
 def refresh_daily_summary(
     spark: SparkSession, data_dir: str, published_from: datetime = datetime(2025, 3, 3, tzinfo=UTC)
 ) -> DataFrame:

@@ -60,7 +60,8 @@ class DailySummary:
             )
             .withColumn("type_label", self._table.type_label(F.col("event_type")))
         )
-        changes = literal_rows(self._table.spark, stale, _FILE_STATE).join(figures, _PARTITION, "left")
+        file_states = literal_rows(self._table.spark, stale, _FILE_STATE)
+        changes = file_states.join(figures, _PARTITION, "left")
         self._stored.upsert(
             changes.withColumn("refresh_number", F.lit(number)),
             Batch("summary", number),
@@ -69,9 +70,9 @@ class DailySummary:
 
     def read(self) -> DataFrame:
         """The summary. ``refreshed`` marks the groups that the last refresh computed."""
-        refreshed = F.col("refresh_number") == self._stored.version()
+        refreshed = (F.col("refresh_number") == self._stored.version()).alias("refreshed")
         return self._stored.read().select(
-            *PARTITION_COLUMNS, "event_count", "user_count", "last_time", refreshed.alias("refreshed")
+            *PARTITION_COLUMNS, "event_count", "user_count", "last_time", refreshed
         )
 
     def _stale_partitions(self) -> list[tuple]:

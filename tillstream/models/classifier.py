@@ -30,7 +30,8 @@ def with_probability(
     cases: DataFrame, features: Sequence[Column], model_path: str, name: str
 ) -> DataFrame:
     """Add the column ``name``: the probability of yes, by the model saved at ``model_path``."""
-    scored = LogisticRegressionModel.load(model_path).transform(cases.select("*", _vector(features)))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(cases.select("*", _vector(features)))
     return scored.select(*cases.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 

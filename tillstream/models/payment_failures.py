@@ -56,7 +56,8 @@ def _with_shop_failure_rate(attempts: DataFrame) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    is_retry = F.col("previous.failed") & (shifted("previous.timestamp", HOUR) >= F.col("timestamp"))
+    follows_closely = shifted("previous.timestamp", HOUR) >= F.col("timestamp")
+    is_retry = F.col("previous.failed") & follows_closely
     return [
         *one_hot("payment_method", PAYMENT_METHODS),
         log_size("amount"),

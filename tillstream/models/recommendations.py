@@ -64,7 +64,8 @@ def _by_popularity(seen: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
         .withColumn("order", F.struct(tier, "product_id"))
     )
-    return with_running(counted, [], {"rank": Measure(F.sum, F.lit(1))}, "order", tier).drop("order")
+    rank = {"rank": Measure(F.sum, F.lit(1))}
+    return with_running(counted, [], rank, "order", tier).drop("order")
 
 
 def _nearest_neighbours(interactions: DataFrame, products: DataFrame, count: int) -> DataFrame:

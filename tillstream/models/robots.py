@@ -53,7 +53,7 @@ def score_sessions(events: DataFrame) -> DataFrame:
         excess[reason] = F.greatest((signal.value - median) / spread, F.lit(0.0))
     odds = sum(amount * amount for amount in excess.values()) / AUTOMATED_DISTANCE**2
     strongest = F.greatest(
-        *[F.struct(amount.alias("by"), F.lit(name).alias("name")) for name, amount in excess.items()]
+        *[F.struct(by.alias("by"), F.lit(name).alias("name")) for name, by in excess.items()]
     )
     return sessions.select(
         "session_id",

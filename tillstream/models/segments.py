@@ -43,12 +43,16 @@ def segment_users(
         .groupBy("user_id")
         .agg(*[F.count_if(is_type(kind)).alias(name) for name, kind in COUNTED_TYPES.items()])
     )
+    if users.isEmpty():
+        return users.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*map(F.log1p, COUNTED_TYPES)))
     points = materialize(users.groupBy(*COUNTED_TYPES).count()).withColumn("features", point)
 
     @inheritable_thread_target(events.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment").fit(points)
+        # Unlike the block solver, this one copes with fewer different points than segments.
+        k_means = KMeans(k=segments, seed=seed, weightCol="count", solver="row")
+        return k_means.setPredictionCol("segment").fit(points)
 
     with ThreadPoolExecutor(starts) as pool:
         model = min(pool.map(fit, range(starts)), key=lambda fitted: fitted.summary.trainingCost)

@@ -58,7 +58,8 @@ def forecast_week(events: DataFrame, start: datetime, history_weeks: int = 6) ->
 def _hourly_counts(events: DataFrame, start: datetime, history_weeks: int) -> DataFrame:
     """A count per type for every ``hour``, numbered from ``start``, of the history and the week."""
     time = F.col("timestamp")
-    in_range = (time >= start - timedelta(weeks=history_weeks)) & (time < start + timedelta(weeks=1))
+    week = timedelta(weeks=1)
+    in_range = (time >= start - history_weeks * week) & (time < start + week)
     hour = period_number(time, HOUR) - period_number(F.lit(start), HOUR)
     counted = (
         events.where(in_range & is_type(*EVENT_TYPES))

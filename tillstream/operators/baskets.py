@@ -50,11 +50,11 @@ def recurring_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
         }
     )
     both = F.col("listed") + F.isnotnull("size").cast("int")
-    baskets = members.agg(F.count_distinct("basket")).scalar()
+    baskets = members.agg(F.count_distinct("basket")).scalar().alias("baskets")
     return (
         to_look_up.join(members.where(in_large), ["basket", "item"], "left")
         .where(both > 1)
-        .select("item_a", "item_b", both.alias("both"), "with_a", "with_b", baskets.alias("baskets"))
+        .select("item_a", "item_b", both.alias("both"), "with_a", "with_b", baskets)
     )
 
 

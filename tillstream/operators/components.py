@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.windows import Measure, with_group_totals
-from tillstream.sources.scratch import PassStore, materialize
+from tillstream.sources.scratch import PassStore
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ from tillstream.functions.json_values import (
     whole_number,
 )
 from tillstream.operators.parsing import with_computed
-from tillstream.schema import ENVELOPE
+from tillstream.schema import ENVELOPE, REQUEST_SCHEMA
 
+REJECTED_SCHEMA = REQUEST_SCHEMA | {"errors": "array<struct<field_name:string,problem:string>>"}
 _QUOTED_USER_ID = r" *[+-]?[0-9]+ *"
 
 
@@ -106,17 +107,29 @@ def keep_extra_fields(accepted: DataFrame) -> DataFrame:
 
 
 def encode_keyed_json(accepted: DataFrame, key: str = "session_id") -> DataFrame:
-    """Accepted requests as topic messages, in request order and keyed by an envelope field.
+    """Accepted requests as topic messages, in request order and keyed by an envelope field."""
+    return accepted.select(*_message_columns(key))
 
-    A message has each name once and its user id as an integer literal. Nearly every body is
-    written that way already and is passed on byte for byte.
+
+def gate_verdicts(requests: DataFrame, key: str = "session_id") -> DataFrame:
+    """Each request as either the ``message`` to publish or a ``rejected`` request with errors."""
+    return validate_envelope(requests).select(
+        F.when(is_accepted(), F.struct(*_message_columns(key))).alias("message"),
+        F.when(~is_accepted(), F.struct(*REJECTED_SCHEMA)).alias("rejected"),
+    )
+
+
+def _message_columns(key: str) -> list[Column]:
+    """A message has each name once and its user id as an integer literal.
+
+    Nearly every body is written that way already and is passed on byte for byte.
     """
     body = F.col("body")
     as_posted = is_integer_literal(F.col("members")["user_id"]) & ~F.col("repeats_names")
     rewritten = replace_member(body, "user_id", F.col("user_id").cast("string"))
-    return accepted.select(
+    return [
         F.col("request_id").alias("msg_offset"),
         F.col(key).cast("string").cast("binary").alias("key"),
         F.when(as_posted, body).otherwise(rewritten).cast("binary").alias("value"),
         F.col("received_at").alias("published_at"),
-    )
+    ]

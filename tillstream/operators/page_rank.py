@@ -18,6 +18,7 @@ from tillstream.sources.scratch import PassStore, cached, materialize
 
 # At 16 bytes a node, a step sends at most 4 MB to each executor.
 MAX_BROADCAST_NODES = 250_000
+_LINKS_PER_TASK = 1_000_000
 _STEPS_PER_PASS = 6
 _STEPS_REMEMBERED = 32
 
@@ -28,7 +29,7 @@ def page_rank(
     tolerance: float = 1e-8,
     max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
-    """``node``, ``out_weight`` and ``score`` for edges ``(source, target, weight)``, each given once.
+    """``node``, ``out_weight`` and ``score`` for distinct edges ``(source, target, weight)``.
 
     Every node must occur as a source; one without edges does so with a null target and weight 0.
     The scores sum to 1, and their errors sum to at most ``tolerance``.
@@ -39,11 +40,12 @@ def page_rank(
         .agg(F.sum("weight").alias("out_weight"))
         .withColumn("id", F.monotonically_increasing_id())
     )
+    share = damping * F.col("weight") / F.col("out_weight")
     links = (
         edges.where(F.col("weight") > 0)
         .join(nodes.toDF("source", "out_weight", "from_id"), "source")
         .join(nodes.select(F.col("node").alias("target"), F.col("id").alias("to_id")), "target")
-        .select("from_id", "to_id", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
+        .select("from_id", "to_id", share.alias("share"))
     )
     # A residual of this share of the summed rank can't move the scores by more than the tolerance.
     slack = tolerance * (1 - damping) / 2
@@ -75,8 +77,9 @@ def _rank_by_joins(nodes: DataFrame, links: DataFrame, slack: float) -> DataFram
 def _rank_by_broadcast(nodes: DataFrame, links: DataFrame, slack: float) -> DataFrame:
     """``id`` and ``score``, with each step one pass over the cached links."""
     ids = np.sort(nodes.toArrow()["id"].to_numpy())
+    tasks = 1 + links.count() // _LINKS_PER_TASK
     # With all links into a node in one task, the tasks return at most one number per node in all.
-    with cached(links.repartition("to_id")) as by_target:
+    with cached(links.repartition(tasks, "to_id")) as by_target:
         ranks = _fixed_point(lambda values: _inflow(by_target, ids, values), len(ids), slack)
     return nodes.sparkSession.createDataFrame(pa.table({"id": ids, "score": ranks / ranks.sum()}))
 

@@ -6,10 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import derive_event_date, parse_event_time
-from tillstream.functions.json_values import decode_value, sent_fields, typed_fields
+from tillstream.functions.json_values import (
+    decode_value,
+    json_members,
+    last_value_wins,
+    sent_fields,
+    typed_fields,
+)
 from tillstream.functions.values import any_of, is_type
 from tillstream.operators.quality import drop_missing_required
-from tillstream.schema import REQUIRED_FIELDS, STORED_FIELDS, TABLE_SCHEMA, field_types, quoted
+from tillstream.schema import (
+    REQUIRED_FIELDS,
+    STORED_FIELDS,
+    TABLE_SCHEMA,
+    field_types,
+    quoted,
+    working_column,
+)
+
+_SENT = working_column("sent")
 
 
 def flatten_event(rows: DataFrame, event: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,8 +50,8 @@ def parse_json_permissive(
     A missing or mistyped field is null and leaves the others intact, and the last value of a
     repeated name counts. Text that doesn't start with a complete object gives nulls throughout.
     """
-    sent = with_computed(rows, _sent=sent_fields(text, fields))
-    return flatten_event(sent, typed_fields(F.col("_sent"), fields), keep)
+    sent = with_computed(rows, **{_SENT: sent_fields(text, fields)})
+    return flatten_event(sent, typed_fields(F.col(_SENT), fields), keep)
 
 
 def parse_messages(
@@ -64,6 +79,12 @@ def _may_spell(words: Sequence[str]) -> Column:
     return any_of([text.contains(word) for word in (*words, "\\")])
 
 
+def sent_members(messages: DataFrame, *keep: str) -> DataFrame:
+    """One row per valid message and top-level name, known or not: ``field_name`` and ``sent``."""
+    members = last_value_wins(json_members(decode_value(F.col("value"))))
+    return valid_events(messages).select(*keep, F.explode(members).alias("field_name", "sent"))
+
+
 def landing_rows(
     messages: DataFrame, schema: Mapping[str, str] = TABLE_SCHEMA, keep: Sequence[str] = ()
 ) -> DataFrame:

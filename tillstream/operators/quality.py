@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import any_of
-from tillstream.schema import IDENTITY_FIELDS, MESSAGE_SCHEMA, REQUIRED_FIELDS
+from tillstream.schema import IDENTITY_FIELDS, MESSAGE_SCHEMA, REQUIRED_FIELDS, working_column
 
-RAW_MESSAGE = "_raw_message"
+RAW_MESSAGE = working_column("raw_message")
 QUARANTINE_SCHEMA = MESSAGE_SCHEMA | {"event_id": "string", "missing_fields": "array<string>"}
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.schema import working_column
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str = "place"
@@ -19,7 +21,8 @@ def top_per_group(
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group, whole."""
-    return top_per_group(rows, keys, order, 1, place="_place").drop("_place")
+    place = working_column("place")
+    return top_per_group(rows, keys, order, 1, place).drop(place)
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tillstream.operators.gate import accepted_requests, encode_keyed_json
+from tillstream.operators.gate import (
+    REJECTED_SCHEMA,
+    accepted_requests,
+    encode_keyed_json,
+    gate_verdicts,
+)
 from tillstream.operators.parsing import landing_rows
 from tillstream.operators.quality import (
     QUARANTINE_SCHEMA,
@@ -37,6 +42,11 @@ def quarantine_of(warehouse: Warehouse) -> AppendLog:
     return warehouse.log("quarantine", QUARANTINE_SCHEMA)
 
 
+def rejected_requests_of(warehouse: Warehouse) -> AppendLog:
+    """The requests that the gate turned down, whole and with their errors."""
+    return warehouse.log("rejected_requests", REJECTED_SCHEMA)
+
+
 def ingest_job(
     messages: DataFrame,
     warehouse: Warehouse,
@@ -69,7 +79,7 @@ def deduplicating_ingest_job(messages: DataFrame, warehouse: Warehouse) -> Strea
 
 
 def topic_archive(messages: DataFrame, warehouse: Warehouse) -> LiveView:
-    """Copy every message as it is to a log, so that days can be rebuilt after the topic drops them."""
+    """Copy every message to a log, so that days can be rebuilt after the topic drops them."""
     archive = warehouse.log("topic_archive", MESSAGE_SCHEMA)
     copy = Route(lambda batch: batch, archive)
     job = stream_route(messages, [copy], warehouse.checkpoint("topic_archive"))
@@ -81,6 +91,16 @@ def publish_requests(requests: DataFrame, topic: Appendable, load_id: str | None
     topic.append(encode_keyed_json(accepted_requests(requests)), load_id)
 
 
+def gate_job(requests: DataFrame, topic: Appendable, warehouse: Warehouse) -> StreamJob:
+    """The gate on a stream of requests: publish the accepted ones and log all others."""
+
+    def route(verdict: str, target: Appendable) -> Route:
+        return Route(lambda batch: batch.dropna(subset=verdict).select(f"{verdict}.*"), target)
+
+    routes = [route("message", topic), route("rejected", rejected_requests_of(warehouse))]
+    return stream_route(gate_verdicts(requests), routes, warehouse.checkpoint("gate"))
+
+
 def land_requests(
     requests: DataFrame, topic: Topic, warehouse: Warehouse, load_id: str | None = None
 ) -> EventTable:

@@ -9,11 +9,13 @@ from tillstream.operators.parsing import landing_rows, parse_messages
 from tillstream.plans.backfill import load_backfill
 from tillstream.plans.ingest import (
     deduplicating_ingest_job,
+    gate_job,
     ingest_job,
     invalid_log_of,
     land_requests,
     publish_requests,
     quarantine_of,
+    rejected_requests_of,
     topic_archive,
 )
 from tillstream.schema import ENVELOPE, PAYMENT_TYPES
@@ -22,6 +24,7 @@ from tillstream.sources.datasets import (
     backfill_events,
     dataset_path,
     landed_events,
+    request_stream,
     topic_stream,
 )
 from tillstream.sources.topics import FileTopic
@@ -116,6 +119,15 @@ def publish_accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_gate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's log after streaming all requests through it: each rejected body and its errors."""
+    warehouse = Warehouse.scratch(spark)
+    topic = FileTopic(warehouse.root / "topic")
+    run_to_end(gate_job(request_stream(spark, data_dir), topic, warehouse))
+    errors = F.transform("errors", lambda error: F.concat_ws(":", error.field_name, error.problem))
+    return rejected_requests_of(warehouse).read().withColumn("errors", F.array_join(errors, ","))
+
+
 def requests_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after taking all requests through the gate, a topic and the ingest job."""
     warehouse = Warehouse.scratch(spark)

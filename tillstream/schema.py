@@ -134,6 +134,14 @@ MESSAGE_SCHEMA = {
 }
 BACKFILL_SCHEMA = STORED_FIELDS | {"timestamp": "string"}
 
+# Clients choose the names of added columns. These are the ones that the jobs keep for themselves.
+RESERVED_NAMES = r"(?i)^(_till_.*|msg_offset)$"
+
+
+def working_column(name: str) -> str:
+    """A reserved name for a column that a job keeps next to those of a table."""
+    return f"_till_{name}"
+
 
 def field_types(*names: str) -> dict[str, str]:
     """The named event fields with their SQL types."""

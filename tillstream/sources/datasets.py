@@ -13,6 +13,12 @@ def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(dataset_path(spark, data_dir, "api_requests"), REQUEST_SCHEMA)
 
 
+def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posted bodies as a stream."""
+    path = dataset_path(spark, data_dir, "api_requests")
+    return spark.readStream.schema(ddl(REQUEST_SCHEMA)).parquet(path.uri, recursiveFileLookup=True)
+
+
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All retained messages of the topic."""
     return FileTopic(dataset_path(spark, data_dir, "topic_messages")).read()

@@ -1,5 +1,6 @@
 """What every job may do with an event table, whichever format stores it."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple, Self
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import any_of
-from tillstream.schema import PARTITION_COLUMNS, TABLE_SCHEMA
+from tillstream.schema import PARTITION_COLUMNS, RESERVED_NAMES, TABLE_SCHEMA, working_column
 from tillstream.sources.literals import literal_rows
 from tillstream.sources.paths import StorePath
 
@@ -39,8 +40,8 @@ class EventTable(ABC):
     @abstractmethod
     def append(
         self, rows: DataFrame, load_id: str | None = None, files: FilePlan | None = None
-    ) -> None:
-        """Add rows; once only for any ``load_id``. Any number of writers may append at a time.
+    ) -> bool:
+        """Add rows, or return false if ``load_id`` was added before. Writers may overlap.
 
         Without ``files``, Spark gives a small partition one file and splits a large one by size.
         """
@@ -117,6 +118,8 @@ class EventTable(ABC):
 
     def add_columns(self, columns: Mapping[str, str]) -> dict[str, str]:
         """Add the nullable columns that the table lacks, and return them. No row is rewritten."""
+        if reserved := [name for name in columns if re.match(RESERVED_NAMES, name)]:
+            raise ValueError(f"the column names {reserved} are reserved")
         taken = {name.lower() for name in self.schema()}
         new = {name: sql_type for name, sql_type in columns.items() if name.lower() not in taken}
         if new:
@@ -140,15 +143,16 @@ class EventTable(ABC):
         if not split:
             return rows.repartition(tasks, *PARTITION_COLUMNS)
 
-        counts = literal_rows(self.spark, split, "_label string, event_date string, _files int")
-        planned = rows.withColumn("_label", self.type_label(F.col("event_type"))).join(
-            counts, ["_label", "event_date"], "left"
+        label, wanted, slot = map(working_column, ("label", "files", "slot"))
+        counts = literal_rows(self.spark, split, f"{label} string, event_date string, {wanted} int")
+        planned = rows.withColumn(label, self.type_label(F.col("event_type"))).join(
+            counts, [label, "event_date"], "left"
         )
         # The input split is part of the hash so that copies of one event spread out too.
         spread = F.xxhash64("event_id", "timestamp", F.spark_partition_id())
-        slotted = planned.withColumn("_slot", F.pmod(spread, F.coalesce("_files", F.lit(1))))
+        slotted = planned.withColumn(slot, F.pmod(spread, F.coalesce(wanted, F.lit(1))))
         tasks += sum(count for *_, count in split)
-        return slotted.repartition(tasks, *PARTITION_COLUMNS, "_slot").to(rows.schema)
+        return slotted.repartition(tasks, *PARTITION_COLUMNS, slot).to(rows.schema)
 
 
 def is_among(partitions: Collection[Partition], type_label: Column, event_date: Column) -> Column:
@@ -162,4 +166,5 @@ def is_among(partitions: Collection[Partition], type_label: Column, event_date:
 
 
 def _collect_partitions(labelled: DataFrame) -> list[Partition]:
-    return sorted(Partition(*row) for row in labelled.select(*Partition._fields).distinct().collect())
+    distinct = labelled.select(*Partition._fields).distinct()
+    return sorted(Partition(*row) for row in distinct.collect())

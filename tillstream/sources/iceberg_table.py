@@ -16,7 +16,6 @@ _LOAD_ID = "tillstream-load-id"
 def iceberg_settings(catalog: str, warehouse: str) -> dict[str, str]:
     """Session settings for an Iceberg catalog that keeps its tables below ``warehouse``."""
     return {
-        "spark.sql.extensions": "org.apache.iceberg.spark.extensions.IcebergSparkSessionExtensions",
         f"spark.sql.catalog.{catalog}": "org.apache.iceberg.spark.SparkCatalog",
         f"spark.sql.catalog.{catalog}.type": "hadoop",
         f"spark.sql.catalog.{catalog}.warehouse": warehouse,
@@ -35,14 +34,15 @@ class IcebergEventTable(EventTable):
 
     def append(
         self, rows: DataFrame, load_id: str | None = None, files: FilePlan | None = None
-    ) -> None:
+    ) -> bool:
         """Append in a snapshot that carries ``load_id``, unless there is such a snapshot."""
         writer = self._writer(rows, files)
         if load_id is not None:
             if self._metadata("snapshots").where(F.col("summary")[_LOAD_ID] == load_id).head():
-                return
+                return False
             writer = writer.option(f"snapshot-property.{_LOAD_ID}", load_id)
         writer.append()
+        return True
 
     def rewrite(
         self,

@@ -5,10 +5,10 @@ to one folder share a temporary directory. So every writer here has Spark write
 folder of its own, and then moves the finished files in under their unique names.
 """
 
-from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, Protocol
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ from tillstream.operators.parsing import conform_to_table
 from tillstream.schema import ddl
 from tillstream.sources.paths import StorePath
 
-STAGING = "_staging"
+_STAGING = "_staging"
 _RECEIPTS = "_loads"
 _MOVING_THREADS = 16
 
@@ -36,63 +36,39 @@ class Batch(NamedTuple):
 class Appendable(Protocol):
     """Anything that a micro-batch can be appended to."""
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows. Repeating a call with the same ``load_id`` adds none of them twice."""
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+        """Add rows. A repeated ``load_id`` adds none, leaves ``rows`` unread and returns false."""
 
 
 def load_files(
     target: StorePath, write: Callable[[str], None], depth: int, load_id: str | None
-) -> list[str]:
+) -> bool:
     """Add the Parquet files that ``write`` puts ``depth`` partition levels below a given path.
 
-    A receipt for ``load_id`` lists the staged files before the first one moves. A repeated call
-    finds it, writes nothing and moves only what is still there. Returns the partition folders
-    of the load.
+    A receipt for ``load_id`` names the staging folder before the first file moves. A repeated call
+    finds it, writes nothing, moves only what is still there and returns false.
     """
-    receipt = target / _RECEIPTS / load_id if load_id else None
-    recorded = receipt.read_text() if receipt else ""
-    if recorded:
-        staged_name, *files = recorded.split("\n")
-        move_staged(target / STAGING / staged_name, target, depth)
-        return list(by_folder(files))
-
-    staged = (target / STAGING).new_folder()
+    receipt = target / _RECEIPTS / quote(load_id, safe="") if load_id else None
+    if receipt and receipt.exists():
+        _move(target / _STAGING / receipt.read_text(), target, depth)
+        return False
+
+    staged = (target / _STAGING).new_folder()
     write(staged.uri)
-    files = data_files(staged, depth)
     if receipt:
-        receipt.write_text("\n".join([staged.name, *files]))
-    _move(files, staged, target)
+        receipt.write_text(staged.name)
+    _move(staged, target, depth)
     staged.discard()
-    return list(by_folder(files))
-
-
-def data_files(folder: StorePath, depth: int) -> list[str]:
-    """The relative paths of the Parquet files ``depth`` partition levels below a folder."""
-    return folder.find("*=*/" * depth + "part-*.parquet")
-
+    return True
 
-def move_staged(staged: StorePath, target: StorePath, depth: int) -> None:
-    """Move all data files that are still staged to the same place below ``target``."""
-    _move(data_files(staged, depth), staged, target)
 
-
-def by_folder(files: list[str]) -> dict[str, list[str]]:
-    """Relative file paths grouped by their folder."""
-    grouped = defaultdict(list)
-    for file in files:
-        grouped[file.rpartition("/")[0]].append(file)
-    return grouped
-
-
-def _move(files: list[str], staged: StorePath, target: StorePath) -> None:
-    def move_folder(folder: str, its_files: list[str]) -> None:
+def _move(staged: StorePath, target: StorePath, depth: int) -> None:
+    """Move the data files that are still staged to the same place below ``target``."""
+    files = staged.find("*=*/" * depth + "part-*.parquet")
+    for folder in {file.rpartition("/")[0] for file in files}:
         (target / folder).make_folder()
-        for file in its_files:
-            (staged / file).move_to(target / file)
-
-    grouped = by_folder(files)
     with ThreadPoolExecutor(_MOVING_THREADS) as pool:
-        list(pool.map(move_folder, grouped, grouped.values()))
+        list(pool.map(lambda file: (staged / file).move_to(target / file), files))
 
 
 class AppendLog:
@@ -103,10 +79,10 @@ class AppendLog:
         self.schema = schema
         location.make_folder()
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add rows, in files of a sensible size; once only for any ``load_id``."""
         sized = conform_to_table(rows, self.schema).hint("rebalance")
-        load_files(self.location, sized.write.parquet, 0, load_id)
+        return load_files(self.location, sized.write.parquet, 0, load_id)
 
     def read(self) -> DataFrame:
         """All rows so far."""
@@ -120,6 +96,7 @@ class AppendLog:
 class ConsoleLog:
     """Shows the first rows of each batch with their cells uncut, for watching a stream by eye."""
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Print the rows. Nothing is stored, so a replayed batch prints again."""
         rows.show(truncate=False)
+        return True

@@ -4,9 +4,9 @@ Every load is an ordinary partitioned write into a new folder. A receipt then co
 ``ALTER TABLE`` points the catalog at its folders and away from those that it replaces. No file is
 ever moved, changed or deleted, so writers can't disturb each other or a running query::
 
-    data/_load=<id>/event_type=<type>/event_date=<day>/   the rows
-    receipts/<name>.json                                  the folders that a load added and retired
-    columns/<number>.json                                 columns added since the table was created
+    data/_till_load=<id>/event_type=<type>/event_date=<day>/   the rows
+    receipts/<name>.json    the folders that a load added and retired
+    columns/<number>.json   columns added since the table was created
 
 Clients choose event types freely, but a folder name can't be empty, long or (everywhere) told
 apart by case. A type that doesn't make a safe folder name is therefore filed under a hash, with
@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.parsing import conform_to_table
-from tillstream.schema import PARTITION_COLUMNS, TABLE_SCHEMA, ddl, quoted, sql_text
+from tillstream.schema import PARTITION_COLUMNS, TABLE_SCHEMA, ddl, quoted, sql_text, working_column
 from tillstream.sources.event_table import EventTable, FilePlan, Partition
 from tillstream.sources.paths import StorePath
 
-_LOAD = "_load"
-_TYPE_TEXT = "_event_type_text"
+_LOAD = working_column("load")
+_TYPE_TEXT = working_column("event_type")
 _SIDE_COLUMNS = {_TYPE_TEXT: "string", _LOAD: "string"}
 _CATALOG_LEVELS = (*PARTITION_COLUMNS, _LOAD)
 # The columns of Spark's binaryFile source, which opens a file only if its content is selected.
@@ -94,23 +94,19 @@ class ParquetEventTable(EventTable):
         self._data = location / "data"
         self._receipts = location / "receipts"
         self._column_records = location / "columns"
+        self._applied: set[str] = set()
 
     def open(self) -> Self:
-        if self.spark.catalog.tableExists(self.name):
-            self._finish_last_rewrite()
-            return self
-        self._data.make_folder()
-        schema = dict(TABLE_SCHEMA)
-        for name in self._column_records.find("*.json"):
-            schema |= json.loads((self._column_records / name).read_text())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._stored} ({ddl(schema | _SIDE_COLUMNS)})"
-            f" USING parquet PARTITIONED BY ({', '.join(_CATALOG_LEVELS)})"
-            f" LOCATION {sql_text(self._data.uri)}"
-        )
-        if self._receipts.exists():
-            self._catch_up(self._catalogued(), self._receipts)
-        self._define_view(schema)
+        """Create the table if it is absent, and catch up with what other sessions did to it."""
+        if not self.spark.catalog.tableExists(self.name):
+            self._data.make_folder()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._stored} ({ddl(TABLE_SCHEMA | _SIDE_COLUMNS)})"
+                f" USING parquet PARTITIONED BY ({', '.join(_CATALOG_LEVELS)})"
+                f" LOCATION {sql_text(self._data.uri)}"
+            )
+            self._define_view(TABLE_SCHEMA)
+        self._catch_up()
         return self
 
     def type_label(self, event_type: Column) -> Column:
@@ -119,12 +115,13 @@ class ParquetEventTable(EventTable):
 
     def append(
         self, rows: DataFrame, load_id: str | None = None, files: FilePlan | None = None
-    ) -> None:
+    ) -> bool:
         receipt = self._receipts / f"append-{quote(load_id or uuid4().hex, safe='')}.json"
         if receipt.exists():
-            self._catch_up(self._catalogued(), self._receipts)
-        else:
-            self._commit(receipt, self._write(rows, files), retired=[])
+            self._catch_up()
+            return False
+        self._commit(receipt, self._write(rows, files), retired=[])
+        return True
 
     def rewrite(
         self,
@@ -132,7 +129,9 @@ class ParquetEventTable(EventTable):
         change: Callable[[DataFrame], DataFrame],
         files: FilePlan | None = None,
     ) -> None:
-        receipt = self._receipts / f"rewrite-{self._finish_last_rewrite():08d}.json"
+        # Rewrites are numbered, so two that start from the same rows claim the same receipt.
+        earlier = sum(name.startswith("rewrite-") for name in self._catch_up())
+        receipt = self._receipts / f"rewrite-{earlier:08d}.json"
         wanted = set(partitions)
         retired = [piece for piece in self._pieces() if piece.partition in wanted]
         schema = self.schema()
@@ -160,18 +159,21 @@ class ParquetEventTable(EventTable):
         levels = F.split("partition", "/")
         folder = F.concat_ws("/", F.lit(self._data.uri), levels[2], levels[0], levels[1])
         self._receipts.make_folder()
-        return self._entries(self._receipts).where("retired").select(folder.alias("folder"))
+        return self._entries().where("retired").select(folder.alias("folder"))
 
     def _widen(self, columns: Mapping[str, str]) -> None:
-        if reserved := [name for name in columns if name.lower() in _SIDE_COLUMNS]:
-            raise ValueError(f"{self.name} keeps the column names {reserved} for itself")
-        stored = self.spark.table(self._stored).columns
-        if absent := {name: kind for name, kind in columns.items() if name not in stored}:
-            self.spark.sql(f"ALTER TABLE {self._stored} ADD COLUMNS ({ddl(absent)})")
         # The record lets a catalog that doesn't outlive the session rebuild the wider table.
         number = len(self._column_records.find("*.json"))
         (self._column_records / f"{number:06d}.json").write_text(json.dumps(columns))
-        self._define_view(self.schema() | dict(columns))
+        self._declare(columns)
+
+    def _declare(self, columns: Mapping[str, str]) -> None:
+        """Give the catalog's table and view those of ``columns`` that they don't have yet."""
+        stored, shown = self.spark.table(self._stored).columns, self.schema()
+        if absent := {name: kind for name, kind in columns.items() if name not in stored}:
+            self.spark.sql(f"ALTER TABLE {self._stored} ADD COLUMNS ({ddl(absent)})")
+        if not columns.keys() <= shown.keys():
+            self._define_view(shown | dict(columns))
 
     def _define_view(self, schema: Mapping[str, str]) -> None:
         # Two branches keep the usual one free of expressions that would stop partition pruning.
@@ -212,6 +214,7 @@ class ParquetEventTable(EventTable):
         ]
         receipt.write_text("\n".join(entries))
         self._register(added, retired)
+        self._applied.add(receipt.name)
 
     def _register(self, added: list[_Piece], retired: list[_Piece]) -> None:
         """Adding comes first, so that a stop in between never hides a row."""
@@ -222,25 +225,24 @@ class ParquetEventTable(EventTable):
             specs = [piece.spec for piece in pieces]
             self.spark.sql(f"ALTER TABLE {self._stored} DROP IF EXISTS {', '.join(specs)}")
 
-    def _finish_last_rewrite(self) -> int:
-        """Register the last rewrite if it stopped after its receipt. Returns how many there were."""
-        catalogued = self._catalogued()
-        rewrites = self._receipts.find("rewrite-*.json")
-        if rewrites:
-            self._catch_up(catalogued, self._receipts / rewrites[-1])
-        return len(rewrites)
-
-    def _catch_up(self, catalogued: DataFrame, receipts: StorePath) -> None:
-        """Apply what ``receipts`` record and the catalog doesn't show yet.
+    def _catch_up(self) -> list[str]:
+        """Apply what the receipts record and the catalog doesn't show yet. Returns their names.
 
-        The catalog must be listed before the receipts, or a piece that a rewrite retires in
-        between would look forgotten and come back.
+        That completes a load that stopped after its receipt, and adopts those of other sessions.
         """
+        receipts = self._receipts.find("*.json")
+        for record in self._column_records.find("*.json"):
+            self._declare(json.loads((self._column_records / record).read_text()))
+        if self._applied.issuperset(receipts):
+            return receipts
+        # The catalog is listed before the receipts are read, or a piece that a rewrite retires in
+        # between would look forgotten and come back.
+        catalogued = self._catalogued().withColumn("listed", F.lit(True))
         behind = (
-            self._entries(receipts)
+            self._entries()
             .groupBy("partition")
             .agg(F.bool_or("retired").alias("retired"))
-            .join(catalogued.withColumn("listed", F.lit(True)), "partition", "left")
+            .join(catalogued, "partition", "left")
             .where(F.col("retired") == F.isnotnull("listed"))
             .collect()
         )
@@ -248,10 +250,12 @@ class ParquetEventTable(EventTable):
             added=[_Piece.named(row.partition) for row in behind if not row.retired],
             retired=[_Piece.named(row.partition) for row in behind if row.retired],
         )
+        self._applied.update(receipts)
+        return receipts
 
-    def _entries(self, receipts: StorePath) -> DataFrame:
+    def _entries(self) -> DataFrame:
         columns = "partition string, retired boolean"
-        return self.spark.read.json(receipts.uri, columns, pathGlobFilter="*.json")
+        return self.spark.read.json(self._receipts.uri, columns, pathGlobFilter="*.json")
 
     def _catalogued(self) -> DataFrame:
         return self.spark.sql(f"SHOW PARTITIONS {self._stored}")

@@ -36,9 +36,14 @@ class StorePath:
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths below this folder that match a glob pattern, sorted."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # Joining the names in the JVM takes one call; asking for each would take three per match.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        matches = self._fs.globStatus((self / pattern)._path) or []
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
     def read_text(self) -> str:
         """The content of a small file; empty if there is none."""
@@ -77,9 +82,12 @@ class StorePath:
         """A folder inside this one, under a name that nothing has used before."""
         return OwnFolder(self, prefix)
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _fs(self):

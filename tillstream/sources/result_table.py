@@ -48,10 +48,10 @@ class ResultTable:
         stored = self._stored(parts)
         return (self._latest(stored) if len(parts) > 1 else stored).drop("_version", "_withdrawn")
 
-    def upsert(self, rows: DataFrame, batch: Batch, withdraw: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch, withdraw: Column | None = None) -> bool:
         """Insert or replace ``rows``, one per key, and delete the keys where ``withdraw`` holds.
 
-        A batch that the table has already taken changes nothing, so replays are safe.
+        A batch that the table has already taken changes nothing and returns false.
         """
         parts = self._parts()
         if parts and parts[-1].writer != batch.writer:
@@ -60,9 +60,7 @@ class ResultTable:
                 " restore that checkpoint or use a new location"
             )
         if parts and parts[-1].version >= batch.number:
-            # A replayed micro-batch must still be consumed, or its state is not rebuilt.
-            rows.write.format("noop").mode("append").save()
-            return
+            return False
 
         stored = self._stored(parts)
         withdrawn = F.lit(False) if withdraw is None else withdraw
@@ -75,6 +73,7 @@ class ResultTable:
         else:
             self._write(self._latest(changes.unionByName(stored)), batch, _FULL)
             self._discard_own_before(parts[0].version)
+        return True
 
     def _write(self, rows: DataFrame, batch: Batch, kind: str) -> None:
         folder = self.location.new_folder(f"{batch.number:012d}-{kind}-{batch.writer}-")

@@ -3,16 +3,37 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import is_local
 from tillstream.sources.paths import OwnFolder, StorePath
 
+_to_free: ContextVar[list[OwnFolder]] = ContextVar("scratch folders to free")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in the shared working space."""
-    return StorePath(spark, _shared_root(spark)).new_folder(f"{purpose}-")
+    folder = StorePath(spark, _shared_root(spark)).new_folder(f"{purpose}-")
+    _to_free.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove the working folders that a block makes when it ends.
+
+    DataFrames read them lazily, so the block must also write or show its results.
+    """
+    made: list[OwnFolder] = []
+    outer = _to_free.set(made)
+    try:
+        yield
+    finally:
+        _to_free.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame, folder: StorePath | None = None) -> DataFrame:

@@ -13,16 +13,21 @@ from tillstream.schema import MESSAGE_SCHEMA, ddl
 from tillstream.sources.loads import load_files
 from tillstream.sources.paths import StorePath
 
+_KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
 
 
 @dataclass(frozen=True)
 class FileTopic:
-    """Messages in one Parquet file or a folder of them. A stream takes the oldest files first."""
+    """Messages in one Parquet file or a folder of them. A stream takes the oldest files first.
+
+    ``options`` go to the file source as they are. ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``
+    bounds a micro-batch.
+    """
 
     location: StorePath
+    options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 8
-    max_files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -30,12 +35,9 @@ class FileTopic:
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the start."""
-        reader = self.location.spark.readStream
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self._load(reader)
+        return self._load(self.location.spark.readStream.options(**self.options))
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Publish messages, those of one key to one partition; once only for any ``load_id``.
 
         A partition is a folder and not a file, so many tasks can share the work of a hot key.
@@ -44,7 +46,7 @@ class FileTopic:
             *MESSAGE_SCHEMA, F.pmod(F.xxhash64("key"), F.lit(self.partitions)).alias("partition")
         )
         writer = placed.hint("rebalance", "partition").write.partitionBy("partition")
-        load_files(self.location, writer.parquet, 1, load_id)
+        return load_files(self.location, writer.parquet, 1, load_id)
 
     def _load(self, reader) -> DataFrame:
         return reader.schema(ddl(MESSAGE_SCHEMA)).parquet(
@@ -89,12 +91,13 @@ class KafkaTopic:
             self.spark.readStream.load(format="kafka", **self.reader_options())
         )
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Publish messages and wait for the broker, which partitions them by key.
 
         Spark's Kafka sink delivers at least once, so ``load_id`` can't prevent repeats here.
         """
         rows.select("key", "value").write.save(format="kafka", **self.writer_options())
+        return True
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -110,3 +113,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 Topic = FileTopic | KafkaTopic
+
+
+def open_topic(spark: SparkSession, address: str, options: Mapping[str, str]) -> Topic:
+    """The topic at ``kafka://<servers>/<name>``, or in the folder at any other address."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FileTopic(StorePath(spark, address), options)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not name:
+        raise ValueError(f"{address!r} must have the form {_KAFKA_SCHEME}<servers>/<name>")
+    return KafkaTopic(spark, servers, name, options)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.schema import TABLE_SCHEMA, ddl, sql_text
 from tillstream.session import configure
 from tillstream.sources.event_table import EventTable
-from tillstream.sources.iceberg_table import IcebergEventTable
+from tillstream.sources.iceberg_table import IcebergEventTable, iceberg_settings
 from tillstream.sources.loads import AppendLog
 from tillstream.sources.parquet_table import ParquetEventTable
 from tillstream.sources.paths import StorePath
@@ -27,7 +27,8 @@ class Warehouse:
     """Everything that the jobs store, below a root such as ``s3a://bucket/shop``.
 
     Event tables are Parquet tables in the session's catalog, or Iceberg tables if
-    ``iceberg_catalog`` names a catalog. The rest is plain Parquet::
+    ``iceberg_catalog`` names a catalog; one that the session lacks is set up below the root. The
+    rest is plain Parquet::
 
         warehouse/<database>/<table>/   event tables
         logs/<name>/                    invalid records, quarantine, late events
@@ -40,6 +41,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         database: str = DATABASE,
+        table: str = EVENTS,
         iceberg_catalog: str | None = None,
     ):
         if not root:
@@ -47,7 +49,13 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = StorePath(spark, root).qualified()
         self.database = _plain_name(database)
+        self.table = _plain_name(table)
         self.iceberg_catalog = iceberg_catalog and _plain_name(iceberg_catalog)
+        self._tables: dict[str, EventTable] = {}
+        if iceberg_catalog and not spark.conf.get(f"spark.sql.catalog.{iceberg_catalog}", None):
+            folder = self.root / TABLES_FOLDER
+            for key, value in iceberg_settings(iceberg_catalog, folder.uri).items():
+                spark.conf.set(key, value)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -65,15 +73,18 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         return self.database
 
-    def event_table(self, name: str = EVENTS) -> EventTable:
-        """An event table, created together with its database if either is absent."""
-        kind = IcebergEventTable if self.iceberg_catalog else ParquetEventTable
-        full_name = f"{self.create_namespace()}.{_plain_name(name)}"
-        return kind(full_name, self._database_folder() / name).open()
-
-    def attach_events(self, files: StorePath, name: str = EVENTS) -> str:
-        """Give existing Parquet files of events a catalog name, without copying or owning them."""
-        full_name = f"{self.create_namespace()}.{_plain_name(name)}"
+    def event_table(self, name: str | None = None) -> EventTable:
+        """The event table, or another of its kind. It and its database are created if absent."""
+        name = _plain_name(name or self.table)
+        if name not in self._tables:
+            kind = IcebergEventTable if self.iceberg_catalog else ParquetEventTable
+            full_name = f"{self.create_namespace()}.{name}"
+            self._tables[name] = kind(full_name, self._database_folder() / name)
+        return self._tables[name].open()
+
+    def attach_events(self, files: StorePath) -> str:
+        """Give existing Parquet files of events the table's name, without copying them."""
+        full_name = f"{self.create_namespace()}.{self.table}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full_name} ({ddl(TABLE_SCHEMA)})"
             f" USING parquet LOCATION {sql_text(files.qualified().uri)}"

@@ -117,7 +117,7 @@ def checkout_payment_match(
         ["checkout_offset", "payment_offset"],
     )
 
-    def write(rows: DataFrame, batch: Batch) -> None:
+    def write(rows: DataFrame, batch: Batch) -> bool:
         # Every match appears twice: as itself, and as the end of its checkout's waiting row.
         keys = F.array_distinct(F.array("payment_offset", F.lit(None)))
         entries = rows.withColumn("is_match", F.isnotnull("payment_offset")).withColumn(
@@ -125,7 +125,7 @@ def checkout_payment_match(
         )
         values = [name for name in entries.columns if name not in table.key]
         changes = entries.groupBy(*table.key).agg(*[F.max(name).alias(name) for name in values])
-        table.upsert(changes, batch, withdraw=F.col("is_match") & F.isnull("payment_offset"))
+        return table.upsert(changes, batch, withdraw=F.col("is_match") & F.isnull("payment_offset"))
 
     checkpoint = warehouse.checkpoint("checkout_payment_match")
     return LiveView([StreamJob(news, write, checkpoint, upstream, "append")], table.read)
@@ -144,7 +144,8 @@ def _matches(checkouts: DataFrame, events: DataFrame, within: timedelta) -> Data
         F.col("event_type").alias("payment_type"),
         F.col("timestamp").alias("payment_time"),
     )
-    in_time = F.col("payment_time").between(F.col("checkout_time"), shifted("checkout_time", within))
+    checkout_time = F.col("checkout_time")
+    in_time = F.col("payment_time").between(checkout_time, shifted(checkout_time, within))
     return (
         waiting.join(payments, ["cart_id", "period"])
         .where(in_time)

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.repeats import by_event_identity
-from tillstream.schema import quoted
+from tillstream.schema import quoted, working_column
 from tillstream.sources.loads import Appendable
 from tillstream.sources.paths import StorePath
 from tillstream.streaming.jobs import StreamJob
 from tillstream.streaming.sinks import Route, stream_route
 
-_LIFETIME_COUNT = "_lifetime_count"
+_LIFETIME_COUNT = working_column("lifetime_count")
 
 
 def with_lifetime_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,6 +25,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would add a lookup to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Spark plans stateful queries without adaptive execution; what follows the state may use it.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
@@ -36,11 +38,12 @@ class StreamJob:
     """A streaming query that is ready to start.
 
     ``write`` gets each micro-batch. After a stop it gets the last one again, as the same
-    ``Batch``. ``upstream`` is the job that produces this one's input, if there is one.
+    ``Batch``, and returns false if it has no need to read it. ``upstream`` is the job that produces
+    this one's input, if there is one.
     """
 
     rows: DataFrame
-    write: Callable[[DataFrame, Batch], None]
+    write: Callable[[DataFrame, Batch], bool]
     checkpoint: StorePath
     upstream: StreamJob | None = None
     output_mode: str = "update"
@@ -51,7 +54,10 @@ class StreamJob:
 
         def write_batch(rows: DataFrame, number: int) -> None:
             with overriding(rows.sparkSession, _ADAPTIVE):
-                self.write(rows, Batch(writer_id, number))
+                was_read = self.write(rows, Batch(writer_id, number))
+            if not was_read:
+                # Spark commits a batch's state only as its rows are read, and fails without it.
+                rows.write.format("noop").mode("append").save()
             _log.info("%s wrote batch %d", self.checkpoint.name, number)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -119,4 +125,5 @@ def running(jobs: Sequence[StreamJob], every: str | None = None) -> Iterator[lis
 
 
 def _upstream_of(jobs: Sequence[StreamJob]) -> list[StreamJob]:
-    return list({job.upstream.checkpoint.uri: job.upstream for job in jobs if job.upstream}.values())
+    shared = {job.upstream.checkpoint.uri: job.upstream for job in jobs if job.upstream}
+    return list(shared.values())

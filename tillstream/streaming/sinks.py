@@ -43,10 +43,10 @@ def stream_route(rows: DataFrame, routes: Sequence[Route], checkpoint: StorePath
     fail, or fall behind by more than a batch, without the others stopping too.
     """
 
-    def write(batch_rows: DataFrame, batch: Batch) -> None:
+    def write(batch_rows: DataFrame, batch: Batch) -> bool:
         with cached(batch_rows) if len(routes) > 1 else nullcontext(batch_rows) as shared:
-            for route in routes:
-                route.target.append(route.select(shared), batch.load_id)
+            added = [route.target.append(route.select(shared), batch.load_id) for route in routes]
+        return any(added)
 
     return StreamJob(rows, write, checkpoint)
 
@@ -62,7 +62,7 @@ def keep_current(
     """Upsert the rows that a streaming aggregation changes into the result table ``name``."""
     table = warehouse.result(name, changes.schema.toNullable().toDDL(), key)
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        table.upsert(rows, batch, withdraw)
+    def write(rows: DataFrame, batch: Batch) -> bool:
+        return table.upsert(rows, batch, withdraw)
 
     return LiveView([StreamJob(changes, write, warehouse.checkpoint(name), upstream)], table.read)

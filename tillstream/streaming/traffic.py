@@ -87,7 +87,7 @@ def trending_products(messages: DataFrame, warehouse: Warehouse, places: int = 1
     )
     growth = F.col("view_count") - F.col("previous_count")
 
-    def write(changes: DataFrame, batch: Batch) -> None:
+    def write(changes: DataFrame, batch: Batch) -> bool:
         with cached(changes):
             rising.upsert(changes, batch, withdraw=growth <= 0)
             is_affected = _covers_days_of(changes)
@@ -97,6 +97,7 @@ def trending_products(messages: DataFrame, warehouse: Warehouse, places: int = 1
         ranking.upsert(
             top.join(ranked_before, ranking.key, "full"), batch, withdraw=F.isnull("product_id")
         )
+        return True
 
     job = StreamJob(_daily_views(messages), write, warehouse.checkpoint("trending_products"))
     return LiveView([job], ranking.read)
@@ -114,10 +115,11 @@ def _covers_days_of(changes: DataFrame) -> Column:
 
 def _daily_views(messages: DataFrame) -> DataFrame:
     """Views by day and product. Each view also counts as a previous one for the next day."""
-    views = valid_events(messages, "product_id", types=[PRODUCT_VIEW]).where(non_empty("product_id"))
+    views = valid_events(messages, "product_id", types=[PRODUCT_VIEW])
     days_ahead = F.col("days_ahead")
     return (
-        views.withColumn("days_ahead", F.explode(F.lit([0, 1])))
+        views.where(non_empty("product_id"))
+        .withColumn("days_ahead", F.explode(F.lit([0, 1])))
         .groupBy(F.date_add(utc_day("timestamp"), days_ahead).alias("day"), "product_id")
         .agg(
             F.count_if(days_ahead == 0).alias("view_count"),

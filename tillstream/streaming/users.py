@@ -59,7 +59,7 @@ def new_and_known_users(messages: DataFrame, warehouse: Warehouse, history: Data
         ["day", "standing"],
     )
 
-    def write(rows: DataFrame, batch: Batch) -> None:
+    def write(rows: DataFrame, batch: Batch) -> bool:
         per_user = rows.groupBy("day", "user_id").agg(
             batch_count().alias("event_count"),
             is_new_key().cast("bigint").alias("user_count"),
@@ -72,7 +72,7 @@ def new_and_known_users(messages: DataFrame, warehouse: Warehouse, history: Data
             .groupBy(*table.key)
             .agg(*[F.sum(name).alias(name) for name in counts])
         )
-        table.upsert(totals, batch)
+        return table.upsert(totals, batch)
 
     events = valid_events(messages).select(
         utc_day("timestamp").alias("day"), "user_id", is_type(PAYMENT_SUCCESS).alias("is_payment")

@@ -35,11 +35,10 @@ def user_visits(
     """
     table = warehouse.result("user_visits", _COLUMNS, _KEY)
 
-    def write(events: DataFrame, batch: Batch) -> None:
+    def write(events: DataFrame, batch: Batch) -> bool:
         spans = _activity_spans(events, gap)
         if table.version() is None:
-            table.upsert(_merge(spans, gap), batch)
-            return
+            return table.upsert(_merge(spans, gap), batch)
         with cached(spans):
             nearby = table.read().where(_near(spans, gap)).join(spans, "user_id", "left_semi")
             merged = _merge(spans.unionByName(nearby), gap)
@@ -47,7 +46,7 @@ def user_visits(
             changes = merged.join(before, _KEY, "full").where(
                 ~F.col("event_count").eqNullSafe(F.col("count_before"))
             )
-            table.upsert(changes, batch, withdraw=F.isnull("event_count"))
+            return table.upsert(changes, batch, withdraw=F.isnull("event_count"))
 
     events = valid_events(messages).select("user_id", "timestamp", "event_type")
     return LiveView([StreamJob(events, write, warehouse.checkpoint("user_visits"))], table.read)
