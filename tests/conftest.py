@@ -10,6 +10,13 @@ from tillstream.sources.paths import StorePath
 from tillstream.sources.topics import FileTopic
 from tillstream.sources.warehouse import Warehouse
 
+# Tests run many plans on few rows, so starting fast matters more than running fast.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseSerialGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +25,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Each generated class runs on a few rows only, so optimising it would not pay.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.buffer.pageSize": "2m",
             "spark.log.level": "FATAL",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 from tests.rows import at, deliver, event, message_rows, request_rows
 from tillstream.cli.main import main
 from tillstream.cli.menu import REPORTS
+from tillstream.plans.ingest import quarantine_of
 from tillstream.schema import BACKFILL_SCHEMA, REQUEST_SCHEMA
 
 
@@ -54,12 +55,19 @@ def test_correcting_a_table(run, table, inbox, tmp_path):
     assert_same_rows(table.read().select("event_id"), [("twice",), ("rebuilt",), ("9",)])
 
 
-def test_watching_live_views(spark, run, inbox, tmp_path):
+def test_watching_and_showing_live_views(spark, run, inbox, tmp_path):
     deliver(inbox, message_rows([event(), None]))
-    run("watch", "ingest_health", "user_visits", "--topic", inbox, "--output", tmp_path)
-    health = spark.read.parquet(str(tmp_path / "ingest_health"))
+    run("watch", "ingest_health", "user_visits", "--topic", inbox)
+    run("show", "ingest_health", "--topic", inbox, "--output", tmp_path / "health")
+    health = spark.read.parquet(str(tmp_path / "health"))
     assert_same_rows(health.select("landed_count", "logged_count"), [(1, 1)])
-    assert spark.read.parquet(str(tmp_path / "user_visits")).count() == 1
+
+
+def test_landing_an_archived_topic_without_resends(run, warehouse, table, inbox):
+    deliver(inbox, message_rows([event(event_id="twice")] * 2 + [None]))
+    run("archive-topic", "--topic", inbox)
+    run("ingest-unique", "--topic", f"{warehouse.root.uri}/logs/topic_archive")
+    assert (table.read().count(), quarantine_of(warehouse).read().count()) == (1, 1)
 
 
 def test_a_report_names_the_option_that_it_lacks(run):

@@ -11,7 +11,7 @@ from tillstream.sources.warehouse import Warehouse
 
 def test_a_kafka_address_gives_reader_and_writer_options(spark):
     options = {"maxOffsetsPerTrigger": "1000", "kafka.security.protocol": "SSL"}
-    topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/shop", options)
+    topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/shop", **options)
     servers = {"kafka.bootstrap.servers": "a.example:9092,b.example:9092"}
     assert topic.reader_options() == {
         **servers,
@@ -23,9 +23,9 @@ def test_a_kafka_address_gives_reader_and_writer_options(spark):
 
 
 def test_any_other_address_is_a_folder(spark):
-    assert isinstance(open_topic(spark, "s3a://example/topic", {}), FileTopic)
+    assert isinstance(open_topic(spark, "s3a://example/topic"), FileTopic)
     with pytest.raises(ValueError):
-        open_topic(spark, "kafka://a.example:9092", {})
+        open_topic(spark, "kafka://a.example:9092")
 
 
 def test_kafka_offsets_become_unique_and_keep_each_partition_in_order(spark):

@@ -18,9 +18,12 @@ from tillstream.schema import ENVELOPE, REQUEST_SCHEMA, ddl
 from tillstream.streaming.jobs import run_to_end
 
 WHOLE = as_json(event())
+NOT_JSON = ('"raw\nbreak"', '"bad \\x escape"', "'quoted'", "01", "[1,]", '["raw\ttab"]', "tru")
 BODIES = [
     *odd_bodies(),
     *(WHOLE + rest for rest in ("", "", " \n", "}", "]", ",", ', "a": {}', WHOLE, "," + WHOLE)),
+    *(with_members(f'"{name}": {value}') for name in ("device", "note") for value in NOT_JSON),
+    *('{"device": ' + value + ", " + WHOLE[1:] for value in NOT_JSON),
     json.dumps(event(timestamp="soon", extra={"a": [1.0]}), indent=2),
     with_members('"user_id": 1.2e1, "quantity": 2.0, "note": "tab\\t\\u00e9", "none": null'),
     with_members('"user_id": "+0012", "inner": {"a": 1, "a": 2}, "": "no name"'),

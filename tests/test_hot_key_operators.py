@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, event, landed, message_rows, write_data
 from tillstream.analytics.queries import product_navigation_rank, referrer_removal_effect
 from tillstream.functions.ranges import covering_ranges
+from tillstream.operators import windows
 from tillstream.operators.baskets import recurring_pairs
 from tillstream.operators.components import connected_components
 from tillstream.operators.page_rank import page_rank
@@ -41,6 +42,19 @@ def test_next_rows_cross_slices(spark):
     )
 
 
+def test_a_key_with_a_stuck_clock_is_still_cut_up(spark):
+    size = 30_000
+    rows = spark.range(size).select(
+        F.lit("robot").alias("key"), F.lit(at()).alias("timestamp"), F.col("id").alias("number")
+    )
+    slices = windows._sliced(rows, ["key"], ["timestamp", "number"]).groupBy("_slice").count()
+    assert max(count for _, count in slices.collect()) < size / 8
+    assert_same_rows(
+        with_next(rows, ["key"], ["number"], ["number"]).selectExpr("number", "next.number AS n"),
+        pairwise([*range(size), None]),
+    )
+
+
 def test_totals_as_of_include_the_same_instant(spark):
     asked, history = [*timed_rows(2), (None, at(), -1), ("unknown", at(), -2)], timed_rows(3)[:99]
     totals = totals_as_of(
@@ -126,11 +140,12 @@ def test_navigation_rank_is_the_limit_of_the_walk(spark, tmp_path):
         assert out_weight == sum(weights[product, other] for other in expected)
 
 
-def test_page_rank_without_a_broadcast(spark):
+@pytest.mark.parametrize("limit", [{"max_broadcast_nodes": 0}, {"links_per_task": 2}])
+def test_page_rank_beyond_the_size_limits(spark, limit):
     weights = Counter({("a", "b"): 3, ("a", "c"): 1, ("b", "c"): 1, ("b", "a"): 1, ("d", "a"): 2})
     edges = [*[(*edge, weight) for edge, weight in weights.items()], ("c", None, 0)]
     graph = literal_rows(spark, edges, "source string, target string, weight bigint")
-    ranks = page_rank(graph, tolerance=1e-4, max_broadcast_nodes=0).select("node", "score")
+    ranks = page_rank(graph, tolerance=1e-4, **limit).select("node", "score")
     assert dict(rows_of(ranks)) == pytest.approx(exact_ranks(list("abcd"), weights), abs=1e-4)
 
 

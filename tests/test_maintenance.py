@@ -122,6 +122,13 @@ def test_the_summary_follows_appends_and_removals(spark, warehouse, table):
         )
 
 
+def test_an_empty_table_needs_no_upkeep(warehouse, table):
+    summary = DailySummary(warehouse, table)
+    summary.refresh()
+    corrections.deduplicate(table)
+    assert summary.read().isEmpty() and housekeeping.compaction_report(table).isEmpty()
+
+
 def test_too_many_new_fields_must_be_chosen_from(spark, table, monkeypatch):
     monkeypatch.setattr(evolution, "MAX_NEW_COLUMNS", 1)
     topic = messages(spark, [event(first=True, second=1)])

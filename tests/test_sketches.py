@@ -67,3 +67,8 @@ def test_hot_keys_among_more_keys_than_the_sketch_holds(spark, tmp_path):
     for key, estimate, keyed in found:
         assert keyed == counts.total()
         assert abs(estimate - counts[bytes.fromhex(key)]) <= 0.0005 * keyed
+
+
+def test_a_topic_without_keys_has_no_hot_ones(spark, tmp_path):
+    data_dir = write_data(tmp_path, topic_messages=[{"msg_offset": 1, "published_at": NOON}])
+    assert queries.approx_hot_message_keys(spark, data_dir).collect() == []

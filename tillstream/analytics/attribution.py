@@ -11,6 +11,7 @@ from tillstream.operators.repeats import first_sends
 from tillstream.operators.windows import Measure, time_slice, with_group_totals, with_next
 from tillstream.schema import PAYMENT_SUCCESS, PRODUCT_VIEW, REFERRERS
 from tillstream.sources.literals import literal_rows
+from tillstream.sources.scratch import materialize
 
 _PAID, _LOST = "paid", "lost"
 
@@ -44,9 +45,9 @@ def referrer_removal_effect(messages: DataFrame, referrers: Sequence[str] = REFE
 def _step_counts(messages: DataFrame, referrers: Sequence[str]) -> DataFrame:
     """How often each referrer is followed by each referrer, by a payment or by nothing."""
     is_payment = is_type(PAYMENT_SUCCESS)
-    events = first_sends(
-        messages, "session_id", "referrer", types=[PRODUCT_VIEW, PAYMENT_SUCCESS]
-    ).where(non_empty("session_id") & (is_payment | F.col("referrer").isin(*referrers)))
+    sent = first_sends(messages, "session_id", "referrer", types=[PRODUCT_VIEW, PAYMENT_SUCCESS])
+    is_step = non_empty("session_id") & (is_payment | F.col("referrer").isin(*referrers))
+    events = materialize(sent.where(is_step))
 
     position, first_payment = F.struct("timestamp", "msg_offset"), F.col("first_payment")
     paid_at = {"first_payment": Measure(F.min, F.when(is_payment, position))}

@@ -86,6 +86,8 @@ def hot_keys(messages: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(hex(key), {tracked})").alias("sketch"),
             F.count("*").alias("messages"),
         )
+        # A constant key gives no group for no messages, where combining nothing would fail.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("messages").alias("keyed_messages"),

@@ -45,8 +45,14 @@ def ingest(warehouse: Warehouse, topic: Topic, rejects: str, every: str | None)
 
 
 def ingest_unique(warehouse: Warehouse, topic: Topic, every: str | None) -> None:
-    """Stream the topic into the event table, leaving out events that are sent again."""
-    _run([flows.deduplicating_ingest_job(topic.stream(), warehouse)], every)
+    """Stream the topic into the event table and the quarantine, leaving out resent events."""
+    jobs = flows.deduplicating_ingest_job, flows.quarantine_job
+    _run([job(topic.stream(), warehouse) for job in jobs], every)
+
+
+def archive_topic(warehouse: Warehouse, topic: Topic, every: str | None) -> None:
+    """Copy the raw topic to the log topic_archive, which other commands can read as a topic."""
+    _run(flows.topic_archive(topic.stream(), warehouse).jobs, every)
 
 
 def backfill(warehouse: Warehouse, batch: str, max_files: int | None, load_id: str | None) -> None:
@@ -91,14 +97,15 @@ def report(
     _deliver(compute(**arguments), output)
 
 
-def watch(
-    warehouse: Warehouse, names: list[str], topic: Topic, every: str | None, output: str | None
-) -> None:
-    """Keep live views of the topic current, and give each as it stands when they stop."""
-    views = {name: LIVE_VIEWS[name](topic.stream(), warehouse) for name in names}
-    _run([job for view in views.values() for job in view.jobs], every)
-    for name, view in views.items():
-        _deliver(view.read(), output and f"{output}/{name}")
+def watch(warehouse: Warehouse, names: list[str], topic: Topic, every: str | None) -> None:
+    """Keep live views of the topic current."""
+    views = [LIVE_VIEWS[name](topic.stream(), warehouse) for name in names]
+    _run([job for view in views for job in view.jobs], every)
+
+
+def show(warehouse: Warehouse, name: str, topic: Topic, output: str | None) -> None:
+    """Give a live view as it stands, without disturbing the job that keeps it current."""
+    _deliver(LIVE_VIEWS[name](topic.stream(), warehouse).read(), output)
 
 
 def evolve(warehouse: Warehouse, topic: Topic, allow: list[str] | None, output: str | None) -> None:

@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     layout = {name: options.pop(name) for name in ("root", "database", "table", "iceberg_catalog")}
     topic_options = dict(options.pop("topic_options", ()))
     if options.get("topic"):
-        options["topic"] = open_topic(spark, options["topic"], topic_options)
+        options["topic"] = open_topic(spark, options["topic"], **topic_options)
     with freeing_scratch():
         options.pop("run")(Warehouse(spark, **layout), **options)
 
@@ -54,6 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--rejects", choices=("quarantine", "log", "console"), default="quarantine")
 
     command(commands.ingest_unique, topic, trigger)
+    command(commands.archive_topic, topic, trigger)
 
     option = command(commands.backfill)
     option("batch", help="Parquet file or folder of parsed events")
@@ -71,9 +72,12 @@ def build_parser() -> argparse.ArgumentParser:
     option("--model-path", help="new folder to save a model in")
     option("--humans-only", action="store_true", help="leave out the table's automated sessions")
 
-    option = command(commands.watch, topic, trigger, output)
+    option = command(commands.watch, topic, trigger)
     option("names", nargs="+", choices=LIVE_VIEWS, metavar="name", help=", ".join(LIVE_VIEWS))
 
+    option = command(commands.show, topic, output)
+    option("name", choices=LIVE_VIEWS, metavar="name", help=", ".join(LIVE_VIEWS))
+
     option = command(commands.evolve, topic, output)
     option("--allow", nargs="*", metavar="FIELD", help="add only these; with none, only report")
 

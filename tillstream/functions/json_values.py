@@ -1,6 +1,6 @@
 """Reading and writing the JSON that events travel in. No input makes these functions raise."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -112,29 +112,22 @@ def whole_number(value: Column, quoted_form: str) -> Column:
     return F.when(is_whole, value.try_cast("bigint"))
 
 
-def json_members(text: Column) -> Column:
-    """The members of the JSON object that ``text`` starts with, as a map of variants.
-
-    A repeated name occurs repeatedly in the map; see ``last_value_wins``.
-    """
-    return F.from_json(text, "map<string,variant>")
-
-
-def sole_json_object(text: Column) -> Column:
-    """Like ``json_members``, but null unless ``text`` is one standard object and nothing else.
+def sole_json_object(text: Column, names: Iterable[str]) -> Column:
+    """A struct of the named members as variants; null unless ``text`` is one standard object.
 
     Spark's parsers stop at the end of the first value. So the text is parsed inside braces and
     inside brackets: whatever follows the object can't continue or close both.
     """
+    members = f"struct<{ddl(dict.fromkeys(names, 'variant'))}>"
     in_braces = F.from_json(
-        F.concat(F.lit('{"":'), text, F.lit("}")), "map<string,map<string,variant>>", _STRICT
+        F.concat(F.lit('{"":'), text, F.lit("}")), f"map<string,{members}>", _STRICT
     )
     values_in_brackets = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     return F.when(values_in_brackets == 1, in_braces[""])
 
 
-def last_value_wins(members: Column) -> Column:
-    """A parsed JSON object with only the last value of each name."""
+def json_members(text: Column, value_type: str = "variant") -> Column:
+    """A map of all members of the object that ``text`` starts with; a name's last value wins."""
 
     def without_repeats(parsed: Column) -> Column:
         def is_last(entry: Column, index: Column) -> Column:
@@ -142,11 +135,15 @@ def last_value_wins(members: Column) -> Column:
             return ~F.array_contains(later_names, entry["key"])
 
         last_entries = F.map_from_entries(F.filter(F.map_entries(parsed), is_last))
-        has_repeats = F.size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed)
-        return F.when(has_repeats, last_entries).otherwise(parsed)
+        return F.when(has_repeats(F.map_keys(parsed)), last_entries).otherwise(parsed)
 
-    # Passing the object as a lambda argument evaluates it once, however often it is mentioned.
-    return F.transform(F.array(members), without_repeats)[0]
+    # Passing the object as a lambda argument parses it once, however often it is mentioned.
+    return F.transform(F.array(F.from_json(text, f"map<string,{value_type}>")), without_repeats)[0]
+
+
+def has_repeats(names: Column) -> Column:
+    """Whether an array holds any name twice."""
+    return F.size(F.array_distinct(names)) < F.size(names)
 
 
 def replace_member(text: Column, name: str, new_json: Column) -> Column:
@@ -164,9 +161,5 @@ def replace_member(text: Column, name: str, new_json: Column) -> Column:
         )
         return F.concat(F.to_json(key.cast("variant")), F.lit(":"), value_json)
 
-    members = F.map_zip_with(
-        last_value_wins(json_members(text)),
-        last_value_wins(F.from_json(text, "map<string,string>")),
-        member_json,
-    )
+    members = F.map_zip_with(json_members(text), json_members(text, "string"), member_json)
     return F.concat(F.lit("{"), F.array_join(F.map_values(members), ","), F.lit("}"))

@@ -14,6 +14,7 @@ from tillstream.functions.values import is_type, non_empty
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.windows import SALTS, Measure, with_next, with_running
 from tillstream.schema import ADD_TO_CART, PRODUCT_VIEW
+from tillstream.session import shuffle_tasks
 from tillstream.sources.scratch import materialize
 
 _POPULARITY_WEIGHT = 1e-3
@@ -35,6 +36,8 @@ def recommend(
     products = materialize(_by_popularity(seen))
     similar = materialize(_nearest_neighbours(interactions, products, neighbours))
 
+    # Where the model is small enough to broadcast, candidates then never leave their user's task.
+    seen = seen.repartition(shuffle_tasks(events.sparkSession), "user_id")
     by_similarity = seen.join(similar, "product_id").select(
         "user_id", F.col("neighbour").alias("product_id"), "similarity", "rank"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.windows import Measure, with_group_totals
+from tillstream.session import shuffle_tasks
 from tillstream.sources.scratch import materialize
 
 BLOCK_SIZE = 128
@@ -73,13 +74,12 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
 
     split = blocks.where(F.col("block_count") > 1)
     earlier_blocks = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
         split.where(F.col("block") > 0)
         .select("basket", F.col("items").alias("later_items"), earlier_blocks.alias("block"))
         .join(split, ["basket", "block"])
         # A fixed count, or adaptive execution would give these few, explosive rows to one task.
-        .repartition(tasks, "items", "later_items")
+        .repartition(shuffle_tasks(members.sparkSession), "items", "later_items")
         .select("items", F.explode("later_items").alias("x"))
         .select("x", F.explode("items").alias("y"))
     )

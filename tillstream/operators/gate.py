@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.json_values import (
+    has_repeats,
     is_integer_literal,
-    is_string,
     json_kind,
-    last_value_wins,
+    json_members,
     replace_member,
     sole_json_object,
     strict_cast,
     whole_number,
 )
 from tillstream.operators.parsing import with_computed
+from tillstream.operators.quality import lacks_any
 from tillstream.schema import ENVELOPE, REQUEST_SCHEMA
 
 REJECTED_SCHEMA = REQUEST_SCHEMA | {"errors": "array<struct<field_name:string,problem:string>>"}
@@ -26,46 +27,43 @@ _QUOTED_USER_ID = r" *[+-]?[0-9]+ *"
 
 
 def validate_envelope(requests: DataFrame) -> DataFrame:
-    """Add the envelope columns and ``errors`` to rows that have a JSON ``body``.
+    """Add the envelope columns to rows that have a JSON ``body``, each null unless it fits.
 
-    ``errors`` lists ``(field_name, problem)`` in envelope order and is empty for an accepted
-    request. ``members`` holds all of the body's fields as variants, and ``repeats_names`` tells
-    whether the body gave one of them twice.
+    ``envelope`` holds the same fields as they were sent, and is null for a malformed body. Use
+    ``is_accepted`` and ``envelope_errors`` on the result.
     """
-    parsed, members = F.col("parsed"), F.col("members")
-    rows = with_computed(requests, parsed=sole_json_object(F.col("body")))
-    rows = with_computed(rows, members=last_value_wins(parsed))
-    rows = with_computed(rows, user_id=whole_number(members["user_id"], _QUOTED_USER_ID))
-    rows = with_computed(rows, errors=_errors())
-    text_fields = {
-        name: strict_cast(members[name], "string") for name in ENVELOPE if name != "user_id"
-    }
-    repeats_names = F.size(members) < F.size(parsed)
-    return rows.withColumns({**text_fields, "repeats_names": repeats_names}).drop("parsed")
 
+    def checked(name: str) -> Column:
+        sent = F.col("envelope")[name]
+        if name == "user_id":
+            return whole_number(sent, _QUOTED_USER_ID)
+        return strict_cast(sent, "string")
 
-def _errors() -> Column:
-    members = F.col("members")
+    parsed = with_computed(requests, envelope=sole_json_object(F.col("body"), ENVELOPE))
+    return with_computed(parsed, **{name: checked(name) for name in ENVELOPE})
+
+
+def is_accepted() -> Column:
+    """Whether a validated request passes every check."""
+    return ~lacks_any(list(ENVELOPE))
+
+
+def envelope_errors() -> Column:
+    """A validated request's ``(field_name, problem)`` pairs, in envelope order."""
+    envelope = F.col("envelope")
 
     def error(name: str, problem: Column) -> Column:
         return F.struct(F.lit(name).alias("field_name"), problem.alias("problem"))
 
     def field_error(name: str) -> Column:
-        fits = F.col(name).isNotNull() if name == "user_id" else is_string(members[name])
-        return F.when(members[name].isNull(), error(name, F.lit("missing"))).when(
-            ~fits, error(name, F.lit("wrong_type"))
-        )
+        problem = F.when(F.isnull(envelope[name]), "missing").otherwise("wrong_type")
+        return F.when(F.isnull(name), error(name, problem))
 
-    return F.when(members.isNull(), F.array(error("body", F.lit("malformed")))).otherwise(
-        F.array_compact(F.array(*[field_error(name) for name in ENVELOPE]))
+    return F.when(envelope.isNull(), F.array(error("body", F.lit("malformed")))).otherwise(
+        F.array_compact(F.array(*map(field_error, ENVELOPE)))
     )
 
 
-def is_accepted() -> Column:
-    """Whether a validated request has no errors."""
-    return F.size("errors") == 0
-
-
 def accepted_requests(requests: DataFrame) -> DataFrame:
     """The requests that pass ``validate_envelope``, with the columns that it adds."""
     return validate_envelope(requests).where(is_accepted())
@@ -73,28 +71,29 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
 
 def validation_errors(validated: DataFrame) -> DataFrame:
     """One row per request and failed check."""
-    return validated.select("request_id", F.inline("errors"))
+    return validated.where(~is_accepted()).select("request_id", F.inline(envelope_errors()))
 
 
 def ingest_outcomes(validated: DataFrame) -> DataFrame:
     """Count validated requests by outcome, and the rejected ones by their first error."""
-    first = F.get("errors", 0)
-    outcome = F.when(is_accepted(), "accepted").otherwise("rejected")
+    first = F.col("first_error")
+    outcome = F.when(first.isNull(), "accepted").otherwise("rejected")
     reason = (
-        F.when(is_accepted(), "ok")
+        F.when(first.isNull(), "ok")
         .when(first["problem"] == "malformed", "malformed")
         .otherwise(F.concat_ws("_", first["problem"], first["field_name"]))
     )
-    return validated.groupBy(outcome.alias("outcome"), reason.alias("reason")).agg(
-        F.count("*").alias("event_count")
+    return (
+        validated.groupBy(F.when(~is_accepted(), envelope_errors()[0]).alias("first_error"))
+        .agg(F.count("*").alias("event_count"))
+        .select(outcome.alias("outcome"), reason.alias("reason"), "event_count")
     )
 
 
 def keep_extra_fields(accepted: DataFrame) -> DataFrame:
     """One row per accepted request and field outside the envelope, whatever its name or shape."""
-    extras = accepted.select("request_id", F.explode("members").alias("field_name", "sent")).where(
-        ~F.col("field_name").isin(*ENVELOPE)
-    )
+    members = F.explode(json_members(F.col("body"))).alias("field_name", "sent")
+    extras = accepted.select("request_id", members).where(~F.col("field_name").isin(*ENVELOPE))
     sent, kind = F.col("sent"), F.col("json_kind")
     return extras.withColumn("json_kind", json_kind(sent)).select(
         "request_id",
@@ -113,9 +112,10 @@ def encode_keyed_json(accepted: DataFrame, key: str = "session_id") -> DataFrame
 
 def gate_verdicts(requests: DataFrame, key: str = "session_id") -> DataFrame:
     """Each request as either the ``message`` to publish or a ``rejected`` request with errors."""
+    rejected = F.struct(*REQUEST_SCHEMA, envelope_errors().alias("errors"))
     return validate_envelope(requests).select(
         F.when(is_accepted(), F.struct(*_message_columns(key))).alias("message"),
-        F.when(~is_accepted(), F.struct(*REJECTED_SCHEMA)).alias("rejected"),
+        F.when(~is_accepted(), rejected).alias("rejected"),
     )
 
 
@@ -125,7 +125,8 @@ def _message_columns(key: str) -> list[Column]:
     Nearly every body is written that way already and is passed on byte for byte.
     """
     body = F.col("body")
-    as_posted = is_integer_literal(F.col("members")["user_id"]) & ~F.col("repeats_names")
+    has_plain_user_id = is_integer_literal(F.col("envelope.user_id"))
+    as_posted = ~has_repeats(F.json_object_keys(body)) & has_plain_user_id
     rewritten = replace_member(body, "user_id", F.col("user_id").cast("string"))
     return [
         F.col("request_id").alias("msg_offset"),

@@ -6,8 +6,7 @@ per node: up to a checked number of nodes they are sent to the edges, which spar
 shuffles, and beyond it they are joined to them.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +17,9 @@ from tillstream.sources.scratch import PassStore, cached, materialize
 
 # At 16 bytes a node, a step sends at most 4 MB to each executor.
 MAX_BROADCAST_NODES = 250_000
-_LINKS_PER_TASK = 1_000_000
+# At 24 bytes a link, a task holds about 50 MB.
+LINKS_PER_TASK = 2_000_000
 _STEPS_PER_PASS = 6
-_STEPS_REMEMBERED = 32
 
 
 def page_rank(
@@ -28,6 +27,7 @@ def page_rank(
     damping: float = 0.85,
     tolerance: float = 1e-8,
     max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+    links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
     """``node``, ``out_weight`` and ``score`` for distinct edges ``(source, target, weight)``.
 
@@ -49,8 +49,14 @@ def page_rank(
     )
     # A residual of this share of the summed rank can't move the scores by more than the tolerance.
     slack = tolerance * (1 - damping) / 2
-    solve = _rank_by_broadcast if nodes.count() <= max_broadcast_nodes else _rank_by_joins
-    return nodes.join(solve(nodes.select("id"), links, slack), "id").drop("id")
+    if nodes.count() > max_broadcast_nodes:
+        scores = _rank_by_joins(nodes.select("id"), links, slack)
+    else:
+        kept = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0).alias("kept")
+        # A node has at most one link from each other node, so no target can swell its block.
+        with cached(links.repartition(1 + edges.count() // links_per_task, "to_id")) as blocks:
+            scores = _rank_by_blocks(nodes.select("id", kept), blocks, slack)
+    return nodes.join(scores, "id").drop("id")
 
 
 def _rank_by_joins(nodes: DataFrame, links: DataFrame, slack: float) -> DataFrame:
@@ -74,44 +80,41 @@ def _rank_by_joins(nodes: DataFrame, links: DataFrame, slack: float) -> DataFram
         total_before = total
 
 
-def _rank_by_broadcast(nodes: DataFrame, links: DataFrame, slack: float) -> DataFrame:
-    """``id`` and ``score``, with each step one pass over the cached links."""
-    ids = np.sort(nodes.toArrow()["id"].to_numpy())
-    tasks = 1 + links.count() // _LINKS_PER_TASK
-    # With all links into a node in one task, the tasks return at most one number per node in all.
-    with cached(links.repartition(tasks, "to_id")) as by_target:
-        ranks = _fixed_point(lambda values: _inflow(by_target, ids, values), len(ids), slack)
-    return nodes.sparkSession.createDataFrame(pa.table({"id": ids, "score": ranks / ranks.sum()}))
+def _rank_by_blocks(nodes: DataFrame, blocks: DataFrame, slack: float) -> DataFrame:
+    """``id`` and ``score`` by block Jacobi iteration, each step one pass over the cached links.
 
-
-def _inflow(links: DataFrame, ids: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """What each of the sorted ``ids`` receives when all pass on their shares of ``values``."""
-
-    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = np.zeros(len(ids))
-        for batch in batches:
-            sources, targets = (np.searchsorted(ids, batch[end]) for end in ("from_id", "to_id"))
-            np.add.at(received, targets, values[sources] * batch["share"].to_numpy())
-        positions = np.flatnonzero(received)
-        yield pa.record_batch({"position": positions, "amount": received[positions]})
-
-    sums = links.mapInArrow(sum_in_task, "position bigint, amount double").toArrow()
-    return np.bincount(sums["position"].to_numpy(), sums["amount"].to_numpy(), len(ids))
-
-
-def _fixed_point(inflow: Callable[[np.ndarray], np.ndarray], size: int, slack: float) -> np.ndarray:
-    """Solve ``rank = 1 + inflow(rank)`` by power iteration with reduced rank extrapolation.
-
-    Adding a push to the rank takes that push less the next one off the residual. The mix of recent
-    pushes that leaves the least residual is good enough after about half of the plain steps.
+    ``kept`` is the part of its rank that a node doesn't pass on. In the solution these parts sum
+    to the number of nodes, and scaling each step to that removes the error that fades slowest.
     """
-    rank, pushes = np.zeros(size), deque([np.ones(size)], maxlen=_STEPS_REMEMBERED)
-    while pushes[-1].sum() > slack * rank.sum():
-        rank += pushes[-1]
-        pushes.append(inflow(pushes[-1]))
-        recent = np.array(pushes)
-        gains, residual = recent[:-1] - recent[1:], recent[-1]
-        weights = np.linalg.lstsq(gains.T, residual, rcond=None)[0]
-        if np.abs(residual - weights @ gains).sum() <= slack * rank.sum():
-            return rank + weights @ recent[:-1]
-    return rank
+    ids, kept = (column.to_numpy() for column in nodes.toArrow().sort_by("id").columns)
+    start = np.ones(len(ids))
+    while True:
+        ranks = _settle_blocks(blocks, ids, start, slack / 10)
+        if np.abs(ranks - start).sum() <= slack * ranks.sum():
+            scores = pa.table({"id": ids, "score": ranks / ranks.sum()})
+            return nodes.sparkSession.createDataFrame(scores)
+        start = ranks * len(ids) / (ranks @ kept)
+
+
+def _settle_blocks(
+    blocks: DataFrame, ids: np.ndarray, start: np.ndarray, slack: float
+) -> np.ndarray:
+    """The ranks after each task has solved for its own nodes, with all others held at ``start``."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        from_ids, to_ids, shares = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        sources = np.searchsorted(ids, from_ids)
+        own, targets = np.unique(np.searchsorted(ids, to_ids), return_inverse=True)
+        rank, change = start.copy(), np.inf
+        while change > slack * rank[own].sum():
+            updated = 1 + np.bincount(targets, rank[sources] * shares)
+            change = np.abs(updated - rank[own]).sum()
+            rank[own] = updated
+        yield pa.record_batch({"position": own, "rank": rank[own]})
+
+    settled = blocks.mapInArrow(settle, "position bigint, rank double").toArrow()
+    ranks = np.ones(len(ids))
+    ranks[settled["position"].to_numpy()] = settled["rank"].to_numpy()
+    return ranks

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import derive_event_date, parse_event_time
-from tillstream.functions.json_values import (
-    decode_value,
-    json_members,
-    last_value_wins,
-    sent_fields,
-    typed_fields,
-)
+from tillstream.functions.json_values import decode_value, json_members, sent_fields, typed_fields
 from tillstream.functions.values import any_of, is_type
 from tillstream.operators.quality import drop_missing_required
 from tillstream.schema import (
@@ -81,7 +75,7 @@ def _may_spell(words: Sequence[str]) -> Column:
 
 def sent_members(messages: DataFrame, *keep: str) -> DataFrame:
     """One row per valid message and top-level name, known or not: ``field_name`` and ``sent``."""
-    members = last_value_wins(json_members(decode_value(F.col("value"))))
+    members = json_members(decode_value(F.col("value")))
     return valid_events(messages).select(*keep, F.explode(members).alias("field_name", "sent"))
 
 

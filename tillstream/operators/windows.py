@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import period_number
+from tillstream.session import shuffle_tasks
+from tillstream.sources.scratch import materialize
 
 SLICE_LENGTH = timedelta(minutes=10)
 SALTS = 1024
+# One row in this many is counted to see whether slices of time are even enough.
+_COUNT_ONE_IN = 500
+_TOO_FEW_TO_TELL = 20
 
 
 class Measure(NamedTuple):
@@ -92,7 +97,7 @@ def with_next(
     """
     order, item = ["timestamp", *ties], F.struct(*columns)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    linked = rows.withColumn("_slice", time_slice()).withColumns(
+    linked = _sliced(rows, keys, order).withColumns(
         {"next": F.lead(item).over(in_slice), "_opens_slice": F.row_number().over(in_slice) == 1}
     )
     closes_slice = F.col("next").isNull()
@@ -105,6 +110,24 @@ def with_next(
     return linked.where(~closes_slice).select(*rows.columns, "next").unionByName(across_slices)
 
 
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which never falls along ``order`` and leaves no task much over its share.
+
+    Slices of time cost nothing and nearly always do. A burst or a stuck clock can crowd one,
+    though, and then Spark cuts the rows into equal ranges at the price of one more shuffle.
+    """
+    by_time = rows.withColumn("_slice", time_slice())
+    counted = by_time.where(F.xxhash64(*keys, *order) % _COUNT_ONE_IN == 0)
+    sizes = counted.groupBy(*keys, "_slice").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    tasks = shuffle_tasks(rows.sparkSession)
+    if largest <= max(total / tasks, _TOO_FEW_TO_TELL):
+        return by_time
+    # The ranges are drawn at random, so they are written down before anything reads them twice.
+    in_ranges = rows.repartitionByRange(4 * tasks, *keys, *order)
+    return materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], spread_by: Column | str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from tillstream.operators.gate import (
     encode_keyed_json,
     gate_verdicts,
 )
-from tillstream.operators.parsing import landing_rows
+from tillstream.operators.parsing import landing_rows, parse_messages
 from tillstream.operators.quality import (
     QUARANTINE_SCHEMA,
     RAW_MESSAGE,
@@ -16,7 +16,7 @@ from tillstream.operators.quality import (
     keep_raw_of_rejects,
     with_raw_message,
 )
-from tillstream.schema import MESSAGE_SCHEMA, STORED_FIELDS
+from tillstream.schema import MESSAGE_SCHEMA, REQUIRED_FIELDS, STORED_FIELDS, field_types
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.loads import Appendable, AppendLog
 from tillstream.sources.topics import Topic
@@ -78,6 +78,14 @@ def deduplicating_ingest_job(messages: DataFrame, warehouse: Warehouse) -> Strea
     return append_first_sends(events, table, warehouse.checkpoint("deduplicating_ingest"))
 
 
+def quarantine_job(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
+    """Only quarantine the rejects, for running next to ``deduplicating_ingest_job``."""
+    required = field_types(*REQUIRED_FIELDS)
+    rows = parse_messages(with_raw_message(messages), required, keep=[RAW_MESSAGE])
+    route = sink_quarantine(quarantine_of(warehouse))
+    return stream_route(rows, [route], warehouse.checkpoint("quarantine"))
+
+
 def topic_archive(messages: DataFrame, warehouse: Warehouse) -> LiveView:
     """Copy every message to a log, so that days can be rebuilt after the topic drops them."""
     archive = warehouse.log("topic_archive", MESSAGE_SCHEMA)

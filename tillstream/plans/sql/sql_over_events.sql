@@ -10,3 +10,4 @@ SELECT
     count(DISTINCT user_id) AS user_count
 FROM landed
 GROUP BY CUBE (event_type, device, location)
+HAVING count(*) > 0

@@ -12,8 +12,6 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small batch can span hundreds of partitions, and opening their files needs every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -30,11 +28,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Give a session the library's defaults, leaving alone whatever its owner has set."""
-    defaults = dict(_DEFAULTS)
+    defaults, cores = dict(_DEFAULTS), spark.sparkContext.defaultParallelism
     if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.shuffle.partitions"] = cores
-        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+        defaults["spark.sql.shuffle.partitions"] = str(cores)
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
+        # A small batch can span hundreds of partitions, and opening their files needs every core.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
+    else:
+        defaults["spark.sql.shuffle.partitions"] = str(max(200, 2 * cores))
+        # Spreading a small result over thousands of cores would write thousands of tiny files.
+        defaults["spark.sql.adaptive.coalescePartitions.parallelismFirst"] = "false"
     for key, value in unset_only(spark, defaults).items():
         spark.conf.set(key, value)
     return spark
@@ -45,6 +48,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unset_only(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no value of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -7,26 +7,35 @@ from tillstream.session import configure
 from tillstream.sources.paths import StorePath
 from tillstream.sources.topics import FileTopic
 
+# A task takes about a tenth of a second to parse this much compressed JSON.
+_JSON_BYTES_PER_TASK = 256 * 1024
+# Spark cuts no file into splits smaller than this.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bodies that clients posted to the gate."""
-    return _read(dataset_path(spark, data_dir, "api_requests"), REQUEST_SCHEMA)
+    path = dataset_path(spark, data_dir, "api_requests")
+    return _spread_for_parsing(_read(path, REQUEST_SCHEMA), path, "request_id")
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posted bodies as a stream."""
     path = dataset_path(spark, data_dir, "api_requests")
-    return spark.readStream.schema(ddl(REQUEST_SCHEMA)).parquet(path.uri, recursiveFileLookup=True)
+    rows = spark.readStream.schema(ddl(REQUEST_SCHEMA)).parquet(path.uri, recursiveFileLookup=True)
+    return _spread_for_parsing(rows, path, "request_id")
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All retained messages of the topic."""
-    return FileTopic(dataset_path(spark, data_dir, "topic_messages")).read()
+    path = dataset_path(spark, data_dir, "topic_messages")
+    return _spread_for_parsing(FileTopic(path).read(), path, "msg_offset")
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as a stream, from its start."""
-    return FileTopic(dataset_path(spark, data_dir, "topic_messages")).stream()
+    path = dataset_path(spark, data_dir, "topic_messages")
+    return _spread_for_parsing(FileTopic(path).stream(), path, "msg_offset")
 
 
 def backfill_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +55,11 @@ def dataset_path(spark: SparkSession, data_dir: str, name: str) -> StorePath:
 
 def _read(path: StorePath, schema: dict[str, str]) -> DataFrame:
     return path.spark.read.schema(ddl(schema)).parquet(path.uri)
+
+
+def _spread_for_parsing(rows: DataFrame, path: StorePath, serial: str) -> DataFrame:
+    """Share out a dataset that is too small for Spark to split. Larger ones aren't shuffled."""
+    size, cores = path.size(), path.spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
+    splits = 1 + size // _SMALLEST_SPLIT
+    return rows.repartition(tasks, serial) if tasks >= 2 * splits else rows

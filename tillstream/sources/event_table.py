@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.values import any_of
 from tillstream.schema import PARTITION_COLUMNS, RESERVED_NAMES, TABLE_SCHEMA, working_column
+from tillstream.session import shuffle_tasks
 from tillstream.sources.literals import literal_rows
 from tillstream.sources.paths import StorePath
 
@@ -138,7 +139,7 @@ class EventTable(ABC):
         """Shuffle rows so that each file to be written is the work of one task."""
         if files is None:
             return rows.hint("rebalance", *PARTITION_COLUMNS)
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self.spark)
         split = [(*partition, count) for partition, count in files.items() if count > 1]
         if not split:
             return rows.repartition(tasks, *PARTITION_COLUMNS)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.parsing import conform_to_table
 from tillstream.schema import PARTITION_COLUMNS, TABLE_SCHEMA, ddl, quoted, sql_text, working_column
 from tillstream.sources.event_table import EventTable, FilePlan, Partition
+from tillstream.sources.literals import literal_rows
 from tillstream.sources.paths import StorePath
 
 _LOAD = working_column("load")
@@ -192,6 +193,8 @@ class ParquetEventTable(EventTable):
 
     def _load(self, pieces: list[_Piece], file_format: str, schema: dict[str, str]) -> DataFrame:
         """Exactly these pieces, whatever is appended to their partitions meanwhile."""
+        if not pieces:
+            return literal_rows(self.spark, [], ddl(schema))
         folders = [(self._data / piece.folder).uri for piece in pieces]
         return self.spark.read.load(folders, file_format, ddl(schema), basePath=self._data.uri)
 

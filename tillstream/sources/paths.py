@@ -34,6 +34,10 @@ class StorePath:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths below this folder that match a glob pattern, sorted."""
         matches = self._fs.globStatus((self / pattern)._path)

@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.operators.ranking import first_per_group
-from tillstream.sources.literals import literal_rows
 from tillstream.sources.loads import Batch
 from tillstream.sources.paths import OwnFolder, StorePath
 
@@ -32,7 +32,7 @@ class ResultTable:
 
     def __init__(self, location: StorePath, columns: str, key: Sequence[str], fold_after: int = 32):
         self.location = location
-        self.columns = columns
+        self._schema = StructType.fromDDL(f"{columns}, _version bigint, _withdrawn boolean")
         self.key = list(key)
         self.fold_after = fold_after
         self._written: dict[int, OwnFolder] = {}
@@ -62,16 +62,15 @@ class ResultTable:
         if parts and parts[-1].version >= batch.number:
             return False
 
-        stored = self._stored(parts)
         withdrawn = F.lit(False) if withdraw is None else withdraw
         changes = rows.withColumns({"_version": F.lit(batch.number), "_withdrawn": withdrawn})
-        changes = changes.to(stored.schema)
+        changes = changes.to(self._schema)
         if not parts:
             self._write(changes.where(~F.col("_withdrawn")), batch, _FULL)
         elif len(parts) <= self.fold_after:
             self._write(changes, batch, _CHANGES)
         else:
-            self._write(self._latest(changes.unionByName(stored)), batch, _FULL)
+            self._write(self._latest(changes.unionByName(self._stored(parts))), batch, _FULL)
             self._discard_own_before(parts[0].version)
         return True
 
@@ -98,11 +97,8 @@ class ResultTable:
         return parts
 
     def _stored(self, parts: list[_Part]) -> DataFrame:
-        spark = self.location.spark
-        columns = f"{self.columns}, _version bigint, _withdrawn boolean"
-        if not parts:
-            return literal_rows(spark, [], columns)
-        return spark.read.schema(columns).parquet(*[(self.location / p.folder).uri for p in parts])
+        folders = [(self.location / part.folder).uri for part in parts]
+        return self.location.spark.read.schema(self._schema).parquet(*folders)
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         newest = first_per_group(stored, self.key, [F.desc("_version")])

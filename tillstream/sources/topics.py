@@ -115,7 +115,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 Topic = FileTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str, options: Mapping[str, str]) -> Topic:
+def open_topic(spark: SparkSession, address: str, /, **options: str) -> Topic:
     """The topic at ``kafka://<servers>/<name>``, or in the folder at any other address."""
     if not address.startswith(_KAFKA_SCHEME):
         return FileTopic(StorePath(spark, address), options)
