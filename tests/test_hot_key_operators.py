@@ -1,6 +1,7 @@
 """The operators that split hot keys give what a brute-force version gives."""
 
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 from itertools import combinations, pairwise
 from random import Random
 
@@ -11,14 +12,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import at, event, landed, message_rows, write_data
+from tests.rows import at, event, frame, landed, message_rows, write_data
 from tillstream.analytics.queries import product_navigation_rank, referrer_removal_effect
+from tillstream.functions.event_time import time_then
 from tillstream.functions.ranges import covering_ranges
 from tillstream.operators import windows
 from tillstream.operators.baskets import recurring_pairs
 from tillstream.operators.components import connected_components
 from tillstream.operators.page_rank import page_rank
 from tillstream.operators.quantiles import with_quantile_scores
+from tillstream.operators.repeats import without_copies
 from tillstream.operators.windows import Measure, totals_as_of, with_group_totals, with_next
 from tillstream.schema import REFERRERS
 from tillstream.sources.literals import literal_rows
@@ -79,6 +82,21 @@ def test_group_totals_reach_every_salt(spark):
     assert_same_rows(sized.select("number", "size"), [(n, sizes[key]) for key, _, n in rows])
 
 
+def test_only_rows_identical_in_every_column_are_copies(spark):
+    row = landed(location="x", device=None, price=float("nan"))
+    variants = [{"location": None, "device": "x"}, {"location": "", "device": "x"}, {"price": None}]
+    rows = [row, row, *[row | change for change in variants]]
+    assert without_copies(frame(spark, rows), "user_id").collect() == [(7,)] * 4
+
+
+def test_the_time_and_tie_key_orders_like_the_pair(spark):
+    times = (datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1))
+    ties = (-(2**63), -1, 0, 2**63 - 1)
+    pairs = [(time.replace(tzinfo=UTC), tie) for time in (*times, datetime.max) for tie in ties]
+    rows = literal_rows(spark, pairs[::-1], "time timestamp, tie bigint")
+    assert rows_of(rows.orderBy(time_then("time", "tie"))) == pairs
+
+
 @pytest.mark.parametrize("size", [0, 3, 900])
 def test_quantile_scores_are_exact_and_equal_for_ties(spark, size):
     random = Random(size)

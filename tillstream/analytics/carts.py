@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.event_time import DAY, shifted, utc_day
+from tillstream.functions.event_time import DAY, shifted, time_then, utc_day
 from tillstream.functions.values import added_units, added_value, is_finite, is_type, non_empty
-from tillstream.operators.repeats import first_sends
+from tillstream.operators.repeats import first_sends, without_copies
 from tillstream.operators.windows import Measure, totals_as_of
 from tillstream.schema import (
     ADD_TO_CART,
@@ -27,11 +27,9 @@ def value_by_category(events: DataFrame) -> DataFrame:
 
     An addition takes the category of its product's latest view until then, or null without one.
     """
-    additions = (
-        events.where(is_type(ADD_TO_CART))
-        .distinct()
-        .withColumns({"units": added_units(), "value": added_value()})
-        .select("product_id", "timestamp", "units", "value")
+    needed = "event_type", "product_id", "timestamp", "quantity", "price"
+    additions = without_copies(events.where(is_type(ADD_TO_CART)), *needed).select(
+        "product_id", "timestamp", added_units().alias("units"), added_value().alias("value")
     )
     views = events.where(is_type(PRODUCT_VIEW) & non_empty("product_id") & non_empty("category"))
     latest_then_smallest = Measure(F.min, F.struct(-F.unix_micros("timestamp"), "category"))
@@ -60,7 +58,7 @@ def abandoned_carts(messages: DataFrame, idle_for: timedelta = DAY) -> DataFrame
         .where(non_empty("cart_id"))
         .groupBy("cart_id")
         .agg(
-            F.max_by("user_id", F.struct("timestamp", "msg_offset")).alias("user_id"),
+            F.max_by("user_id", time_then("timestamp", "msg_offset")).alias("user_id"),
             F.max("timestamp").alias("last_activity"),
             stage.alias("stage"),
             F.sum(added_units()).alias("units"),

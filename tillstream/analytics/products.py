@@ -10,7 +10,7 @@ from tillstream.functions.values import added_units, is_finite, is_type, non_emp
 from tillstream.operators.baskets import recurring_pairs
 from tillstream.operators.page_rank import page_rank
 from tillstream.operators.ranking import top_overall, top_per_group
-from tillstream.operators.repeats import first_sends
+from tillstream.operators.repeats import first_sends, without_copies
 from tillstream.operators.windows import time_slice, with_next
 from tillstream.schema import ADD_TO_CART, PRODUCT_VIEW
 
@@ -21,7 +21,7 @@ def product_performance(events: DataFrame) -> DataFrame:
     about_product = events.where(is_type(PRODUCT_VIEW, ADD_TO_CART) & non_empty("product_id"))
     shown_category = F.when(is_view & non_empty("category"), F.col("category"))
     per_category = (
-        about_product.distinct()
+        without_copies(about_product, "product_id", "event_type", "category", "quantity")
         .groupBy("product_id", shown_category.alias("category"))
         .agg(
             F.count_if(is_view).alias("views"),

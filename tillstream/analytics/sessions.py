@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.event_time import seconds_between, utc_day
+from tillstream.functions.event_time import seconds_between, time_then, utc_day
 from tillstream.functions.values import is_type, non_empty
+from tillstream.operators.repeats import without_copies
 from tillstream.operators.windows import Measure, time_slice, with_group_totals, with_next
 from tillstream.schema import ADD_TO_CART, CHECKOUT, PAYMENT_SUCCESS, PRODUCT_VIEW
 
@@ -18,7 +19,7 @@ def session_summary(events: DataFrame) -> DataFrame:
         "cart_add_count": F.count_if(is_type(ADD_TO_CART)),
     }
     per_user = (
-        in_session.distinct()
+        without_copies(in_session, "session_id", "user_id", "timestamp", "event_type")
         .groupBy("session_id", "user_id")
         .agg(
             F.min("timestamp").alias("start_time"),
@@ -29,12 +30,11 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
     # Adding the distinct products as rows spares the fan-out of a second distinct aggregate.
     products = in_session.where(non_empty("product_id")).select("session_id", "product_id")
-    first_user = F.when(F.isnotnull("user_id"), F.struct("start_time", "user_id"))
     return (
         per_user.unionByName(products.distinct(), allowMissingColumns=True)
         .groupBy("session_id")
         .agg(
-            F.min(first_user)["user_id"].alias("user_id"),
+            F.min_by("user_id", time_then("start_time", "user_id")).alias("user_id"),
             F.count("user_id").alias("user_count"),
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),

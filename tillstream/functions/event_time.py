@@ -4,6 +4,7 @@ Nothing here depends on the session's time zone, so every writer files an event
 """
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,5 +73,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
+def time_then(time: Column | str, tie: str) -> Column:
+    """A key that orders by a time and then by an integer column.
+
+    Unlike a struct it has a fixed width, so Spark aggregates it by hashing instead of sorting.
+    """
+    return F.unix_micros(time).cast("decimal(18,0)") * F.lit(Decimal(10**20)) + F.col(tie)
+
+
 def _micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)

@@ -35,12 +35,13 @@ def merge_messages(messages: DataFrame, table: EventTable) -> None:
     """Append the first valid message of each event id that the table lacks.
 
     This is the way back after a lost checkpoint. Messages with an empty id can't be matched, so
-    they are skipped.
+    they are skipped. Only the table's id column is read, and a small topic spares it the shuffle.
     """
     events = drop_missing_required(landing_rows(messages, table.schema(), keep=["msg_offset"]))
     identified = events.where(non_empty("event_id"))
-    first = first_per_group(identified, ["event_id"], [F.asc("msg_offset")])
-    table.append(without_keys(first, table.read(), "event_id"))
+    first = materialize(first_per_group(identified, ["event_id"], [F.asc("msg_offset")]))
+    present = table.read().join(first, "event_id", "left_semi")
+    table.append(without_keys(first, present, "event_id"))
 
 
 def upsert_backfill(backfill: DataFrame, table: EventTable) -> None:

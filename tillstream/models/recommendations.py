@@ -32,30 +32,33 @@ def recommend(
     interactions = events.where(
         is_type(PRODUCT_VIEW, ADD_TO_CART) & non_empty("product_id") & (F.col("timestamp") < cutoff)
     ).select("user_id", "timestamp", "product_id")
-    seen = materialize(interactions.drop("timestamp").distinct())
-    products = materialize(_by_popularity(seen))
+    met = materialize(interactions.drop("timestamp").distinct())
+    products = materialize(_by_popularity(met))
     similar = materialize(_nearest_neighbours(interactions, products, neighbours))
 
-    # Where the model is small enough to broadcast, candidates then never leave their user's task.
+    # From here on a product goes by its rank, which is cheaper to group and sort than its id.
+    ranks = products.select("product_id", "rank")
+    seen = met.join(ranks, "product_id").drop("product_id")
+    # Where the model is small enough to broadcast, candidates never leave their user's task.
     seen = seen.repartition(shuffle_tasks(events.sparkSession), "user_id")
-    by_similarity = seen.join(similar, "product_id").select(
-        "user_id", F.col("neighbour").alias("product_id"), "similarity", "rank"
+
+    by_similarity = seen.join(similar, "rank").select(
+        "user_id", F.col("neighbour").alias("rank"), "similarity"
     )
-    by_popularity = (
-        seen.groupBy("user_id")
-        .agg(F.explode(F.sequence(F.lit(1), F.count("*") + places)).alias("rank"))
-        .join(products.select("rank", "product_id"), "rank")
+    enough = F.least(F.count("*") + places, F.lit(products.count()))
+    by_popularity = seen.groupBy("user_id").agg(
+        F.explode(F.sequence(F.lit(1), enough)).alias("rank")
     )
-    score = F.coalesce(F.sum("similarity"), F.lit(0.0)) + _POPULARITY_WEIGHT / F.max("rank")
+    score = F.coalesce(F.sum("similarity"), F.lit(0.0)) + _POPULARITY_WEIGHT / F.col("rank")
     unseen = (
         by_similarity.unionByName(by_popularity, allowMissingColumns=True)
         .unionByName(seen.withColumn("was_seen", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
+        .groupBy("user_id", "rank")
         .agg(score.alias("score"), F.max("was_seen").alias("was_seen"))
         .where(F.isnull("was_seen"))
     )
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), F.asc("product_id")], places)
-    return best.select("user_id", "place", "product_id", "score")
+    best = top_per_group(unseen, ["user_id"], [F.desc("score"), F.asc("rank")], places)
+    return best.join(ranks, "rank").select("user_id", "place", "product_id", "score")
 
 
 def _by_popularity(seen: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def _by_popularity(seen: DataFrame) -> DataFrame:
 
 
 def _nearest_neighbours(interactions: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Each product's most similar ones, with their popularity ``rank``.
+    """For each product's ``rank``, the ranks of its most similar ones as ``neighbour``.
 
     Similarity is the share of the product's users who moved between the two. Counting users and
     not moves leaves a robot a single vote.
@@ -87,10 +90,10 @@ def _nearest_neighbours(interactions: DataFrame, products: DataFrame, count: int
     )
     both_ways = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a"), "movers")
     scored = (
-        both_ways.toDF("product_id", "neighbour", "movers")
-        .join(products.select("product_id", "users"), "product_id")
-        .join(products.select(F.col("product_id").alias("neighbour"), "rank"), "neighbour")
-        .select("product_id", "neighbour", "rank", F.expr("movers / users").alias("similarity"))
+        both_ways.toDF("product_id", "other", "movers")
+        .join(products, "product_id")
+        .join(products.select("product_id", "rank").toDF("other", "neighbour"), "other")
+        .select("rank", "neighbour", F.expr("movers / users").alias("similarity"))
     )
-    order = [F.desc("similarity"), F.asc("rank")]
-    return top_per_group(scored, ["product_id"], order, count).drop("place")
+    order = [F.desc("similarity"), F.asc("neighbour")]
+    return top_per_group(scored, ["rank"], order, count).drop("place")

@@ -77,11 +77,12 @@ def without_robots(events: DataFrame) -> DataFrame:
 
 def _measure_sessions(events: DataFrame) -> DataFrame:
     """Each session's counts and pace. Events with equal times are one upload, not a fast pace."""
+    # The id only tells events of one instant apart, which its hash does in far fewer bytes.
     steps = events.where(non_empty("session_id")).select(
-        "session_id", "timestamp", "event_id", "event_type", "user_id"
+        "session_id", "timestamp", F.xxhash64("event_id").alias("event"), "event_type", "user_id"
     )
     linked = with_next(
-        steps.distinct(), ["session_id"], ["event_id", "event_type", "user_id"], ["timestamp"]
+        steps.distinct(), ["session_id"], ["event", "event_type", "user_id"], ["timestamp"]
     )
     gap = F.nullif(seconds_between("timestamp", "next.timestamp"), F.lit(0.0))
     changes_hour = period_number("timestamp", HOUR) != period_number("next.timestamp", HOUR)

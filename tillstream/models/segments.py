@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import is_type
+from tillstream.operators.repeats import without_copies
 from tillstream.schema import (
     ADD_TO_CART,
     CHECKOUT,
@@ -39,7 +40,7 @@ def segment_users(
     tightest fit is kept.
     """
     users = materialize(
-        events.distinct()
+        without_copies(events, "user_id", "event_type")
         .groupBy("user_id")
         .agg(*[F.count_if(is_type(kind)).alias(name) for name, kind in COUNTED_TYPES.items()])
     )

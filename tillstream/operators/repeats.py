@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.values import is_type, non_empty
 from tillstream.operators.parsing import valid_events
 from tillstream.operators.ranking import first_per_group
-from tillstream.schema import quoted
+from tillstream.schema import quoted, working_column
 from tillstream.sources.scratch import materialize
 
+_ID_HASH = working_column("id_hash")
+
 
 def first_sends(messages: DataFrame, *fields: str, types: Sequence[str]) -> DataFrame:
     """Valid events of ``types`` without resends: offset, type, user, time and ``fields``.
@@ -37,10 +39,28 @@ def by_event_identity(events: DataFrame) -> GroupedData:
 
 
 def with_repeated_id(events: DataFrame) -> DataFrame:
-    """The rows whose non-empty event id is on another row too, found from the id column alone."""
-    copies = events.where(non_empty("event_id")).groupBy("event_id").count()
-    repeated = materialize(copies.where(F.col("count") > 1).select("event_id"))
-    return events.join(repeated, "event_id", "left_semi")
+    """All rows whose non-empty event id is on another row too, and very rarely one more.
+
+    The ids are counted by their hash, which is a fraction of their size.
+    """
+    id_hash = F.xxhash64("event_id")
+    identified = events.where(non_empty("event_id"))
+    copies = identified.groupBy(id_hash.alias(_ID_HASH)).count()
+    repeated = materialize(copies.where(F.col("count") > 1).select(_ID_HASH))
+    return identified.join(repeated, id_hash == F.col(_ID_HASH), "left_semi")
+
+
+def without_copies(events: DataFrame, *columns: str) -> DataFrame:
+    """Some ``columns`` of the rows, with rows that are identical in all columns given once.
+
+    The other columns go through the shuffle as a 128-bit fingerprint. Among a trillion rows, the
+    chance that any two different ones share it is about one in 10^15.
+    """
+    others = [F.col(quoted(name)) for name in events.columns if name not in columns]
+    # The hash skips nulls, so without the flags a value could move to a null column unnoticed.
+    parts = [*others, *map(F.isnull, others)]
+    halves = {working_column(f"hash{seed}"): F.xxhash64(F.lit(seed), *parts) for seed in (0, 1)}
+    return events.withColumns(halves).select(*columns, *halves).distinct().select(*columns)
 
 
 def first_per_event_id(events: DataFrame, order: Sequence[Column]) -> DataFrame:

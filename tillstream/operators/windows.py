@@ -49,15 +49,15 @@ def totals_as_of(
     """
     instant = [key, "timestamp"]
     changes = history.select(*instant, *[m.value.alias(name) for name, m in measures.items()])
-    asked = rows.select(*instant, F.lit(True).alias("_asked"))
+    asked = rows.select(*instant, F.col("timestamp").alias("_asked"))
+    # As a measure, the mark keeps both readers of the instants alike, so they share one shuffle.
     summed = {name: Measure(m.combine, F.col(name)) for name, m in measures.items()}
-    instants = _totals(
-        changes.unionByName(asked, allowMissingColumns=True).where(F.isnotnull(key)),
-        instant,
-        summed | {"_asked": Measure(F.max, F.col("_asked"))},
-    )
-    answers = with_running(instants, [key], summed, "timestamp", time_slice()).where("_asked")
-    return rows.join(answers.drop("_asked"), instant, "left")
+    summed["_asked"] = Measure(F.max, F.col("_asked"))
+    timeline = changes.unionByName(asked, allowMissingColumns=True).where(F.isnotnull(key))
+    instants = _totals(timeline, instant, summed)
+    running = with_running(instants, [key], summed, "timestamp", time_slice())
+    answers = running.where(F.col("_asked") == F.col("timestamp")).drop("_asked")
+    return rows.join(answers, instant, "left")
 
 
 def with_running(

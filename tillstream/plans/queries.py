@@ -89,7 +89,8 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after streaming the whole topic into it without resends."""
     warehouse = Warehouse.scratch(spark)
-    run_to_end(deduplicating_ingest_job(topic_stream(spark, data_dir), warehouse))
+    messages = topic_stream(spark, data_dir, needs_order=True)
+    run_to_end(deduplicating_ingest_job(messages, warehouse))
     return warehouse.event_table().read()
 
 

@@ -11,6 +11,7 @@ from tillstream.sources.topics import FileTopic
 _JSON_BYTES_PER_TASK = 256 * 1024
 # Spark cuts no file into splits smaller than this.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +21,10 @@ def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posted bodies as a stream."""
+    """The posted bodies as a stream, in micro-batches that the cluster can hold."""
     path = dataset_path(spark, data_dir, "api_requests")
-    rows = spark.readStream.schema(ddl(REQUEST_SCHEMA)).parquet(path.uri, recursiveFileLookup=True)
+    reader = spark.readStream.schema(ddl(REQUEST_SCHEMA)).options(**_batch_bound(spark))
+    rows = reader.parquet(path.uri, recursiveFileLookup=True)
     return _spread_for_parsing(rows, path, "request_id")
 
 
@@ -32,10 +34,15 @@ def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_for_parsing(FileTopic(path).read(), path, "msg_offset")
 
 
-def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic as a stream, from its start."""
+def topic_stream(spark: SparkSession, data_dir: str, needs_order: bool = False) -> DataFrame:
+    """The topic as a stream from its start, in micro-batches that the cluster can hold.
+
+    Files are taken by age, which need not follow their offsets. A job that must meet an event
+    before its resends says ``needs_order``, and gets all files in one micro-batch.
+    """
     path = dataset_path(spark, data_dir, "topic_messages")
-    return _spread_for_parsing(FileTopic(path).stream(), path, "msg_offset")
+    topic = FileTopic(path, {} if needs_order else _batch_bound(spark))
+    return _spread_for_parsing(topic.stream(), path, "msg_offset")
 
 
 def backfill_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +64,11 @@ def _read(path: StorePath, schema: dict[str, str]) -> DataFrame:
     return path.spark.read.schema(ddl(schema)).parquet(path.uri)
 
 
+def _batch_bound(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": str(cores * _BATCH_BYTES_PER_CORE)}
+
+
 def _spread_for_parsing(rows: DataFrame, path: StorePath, serial: str) -> DataFrame:
     """Share out a dataset that is too small for Spark to split. Larger ones aren't shuffled."""
     size, cores = path.size(), path.spark.sparkContext.defaultParallelism
