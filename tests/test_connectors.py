@@ -1,9 +1,13 @@
 """What the library hands to the Kafka and Iceberg connectors. The host names are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.rows import NOON
+from tests.rows import NOON, frame, landed
+from tillstream.sources.event_table import Partition
+from tillstream.sources.iceberg_table import IcebergEventTable
 from tillstream.sources.literals import literal_rows
 from tillstream.sources.topics import FileTopic, from_kafka_records, open_topic
 from tillstream.sources.warehouse import Warehouse
@@ -44,3 +48,47 @@ def test_an_iceberg_catalog_is_set_up_only_if_the_session_lacks_it(spark, tmp_pa
     assert session.conf.get("spark.sql.catalog.theirs.warehouse", None) is None
     assert session.conf.get("spark.sql.catalog.ours") == "org.apache.iceberg.spark.SparkCatalog"
     assert session.conf.get("spark.sql.catalog.ours.warehouse") == f"file:{tmp_path}/warehouse"
+
+
+class RecordingWriter:
+    """Takes the place of a table writer, and keeps its options and how it was told to commit."""
+
+    def __init__(self):
+        self.settings, self.append, self.overwrite = {}, Mock(), Mock()
+
+    def options(self, **settings):
+        self.settings |= settings
+        return self
+
+    def option(self, name, value):
+        return self.options(**{name: value})
+
+
+@pytest.fixture
+def iceberg(spark, warehouse, monkeypatch):
+    """An Iceberg table of two rows whose snapshot 41 holds the load "done", and its writer."""
+    rows, writer = frame(spark, [landed("login"), landed("checkout")]), RecordingWriter()
+    metadata = {
+        "snapshots": spark.sql("SELECT map('tillstream-load-id', 'done') AS summary"),
+        "refs": spark.sql("SELECT 'main' AS name, 41 AS snapshot_id"),
+    }
+    table = IcebergEventTable("lake.shop.events", warehouse.root)
+    monkeypatch.setattr(table, "read", lambda: rows)
+    monkeypatch.setattr(table, "_metadata", metadata.get)
+    monkeypatch.setattr(type(rows), "writeTo", lambda *_: writer)
+    return table, writer
+
+
+def test_an_iceberg_append_records_its_load_and_skips_a_known_one(iceberg):
+    table, writer = iceberg
+    assert [table.append(table.read(), load_id) for load_id in ("done", "new")] == [False, True]
+    writer.append.assert_called_once()
+    assert writer.settings["snapshot-property.tillstream-load-id"] == "new"
+
+
+def test_an_iceberg_rewrite_overwrites_its_partitions_from_the_snapshot_read(iceberg):
+    table, writer = iceberg
+    table.rewrite([Partition("login", "2025-03-01")], lambda rows: rows)
+    (overwritten,) = writer.overwrite.call_args.args
+    assert_same_rows(table.read().where(overwritten).select("event_type"), [("login",)])
+    assert writer.settings["validate-from-snapshot-id"] == "41"

@@ -37,6 +37,11 @@ def test_opening_again_keeps_the_database_and_the_rows(spark, warehouse, table):
     assert_same_rows(again.read(), as_tuples(rows))
 
 
+def test_one_name_is_refused_for_two_folders(spark, warehouse, table, tmp_path):
+    with pytest.raises(ValueError, match="another folder"):
+        Warehouse(spark, str(tmp_path), warehouse.database).event_table()
+
+
 @pytest.mark.parametrize("layout", [{"root": ""}, {"root": "/x", "database": "a; DROP"}])
 def test_a_bad_layout_is_refused(spark, layout):
     with pytest.raises(ValueError):

@@ -15,7 +15,6 @@ from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, event, frame, landed, message_rows, write_data
 from tillstream.analytics.queries import product_navigation_rank, referrer_removal_effect
 from tillstream.functions.event_time import time_then
-from tillstream.functions.ranges import covering_ranges
 from tillstream.operators import windows
 from tillstream.operators.baskets import recurring_pairs
 from tillstream.operators.components import connected_components
@@ -25,6 +24,7 @@ from tillstream.operators.repeats import without_copies
 from tillstream.operators.windows import Measure, totals_as_of, with_group_totals, with_next
 from tillstream.schema import REFERRERS
 from tillstream.sources.literals import literal_rows
+from tillstream.streaming.days import covering_ranges
 
 TIMED = "key string, timestamp timestamp, number int"
 

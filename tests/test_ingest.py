@@ -53,6 +53,14 @@ def test_a_failing_output_stops_the_job_and_loses_nothing(spark, warehouse, tabl
     assert (table.read().count(), log.read().count()) == (1, 1)
 
 
+def test_progress_reports_count_messages_and_rejects(warehouse, inbox, topic):
+    deliver(inbox, message_rows([event(), event(), event(timestamp="soon")]))
+    job = ingest_job(topic.stream(), warehouse, quarantine=quarantine_of(warehouse))
+    with running([job]) as (query,):
+        query.awaitTermination()
+    assert query.lastProgress.observedMetrics["ingest"].asDict() == {"messages": 3, "rejected": 1}
+
+
 def test_the_console_shows_invalid_records_uncut(warehouse, inbox, topic, capsys):
     deliver(inbox, message_rows([event(event_id=ABSENT, location="far" * 50)]))
     run_to_end(ingest_job(topic.stream(), warehouse, ConsoleLog()))

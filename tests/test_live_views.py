@@ -35,19 +35,16 @@ def test_two_deliveries_and_a_crash_equal_one_pass(spark, odd_dir, warehouse, in
     first, second = batched(log, 2 * len(log) // 3)
 
     deliver(inbox, first)
-    run_to_end(*view.jobs)
+    run_to_end(view.job)
     deliver(inbox, second)
-    for job in view.jobs:
-        if job.upstream:
-            run_to_end(job.upstream)
-        crash_before_commit(job)
+    crash_before_commit(view.job)
     assert_same_rows(view.caught_up(), rows_of(duck(odd_dir).sql(spec_sql(query))))
 
 
 def test_state_is_intact_after_a_replayed_batch(warehouse, inbox, topic):
     view = traffic.hourly_totals(topic.stream(), warehouse)
     deliver(inbox, message_rows([event(amount=1.0)]))
-    crash_before_commit(*view.jobs)
+    crash_before_commit(view.job)
     deliver(inbox, message_rows([event(amount=2.0)], 1))
     assert_same_rows(view.caught_up(), [(at(), "product_view", 2, 3.0)])
 

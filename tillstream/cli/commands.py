@@ -52,7 +52,7 @@ def ingest_unique(warehouse: Warehouse, topic: Topic, every: str | None) -> None
 
 def archive_topic(warehouse: Warehouse, topic: Topic, every: str | None) -> None:
     """Copy the raw topic to the log topic_archive, which other commands can read as a topic."""
-    _run(flows.topic_archive(topic.stream(), warehouse).jobs, every)
+    _run([flows.topic_archive(topic.stream(), warehouse).job], every)
 
 
 def backfill(warehouse: Warehouse, batch: str, max_files: int | None, load_id: str | None) -> None:
@@ -99,8 +99,7 @@ def report(
 
 def watch(warehouse: Warehouse, names: list[str], topic: Topic, every: str | None) -> None:
     """Keep live views of the topic current."""
-    views = [LIVE_VIEWS[name](topic.stream(), warehouse) for name in names]
-    _run([job for view in views for job in view.jobs], every)
+    _run([LIVE_VIEWS[name](topic.stream(), warehouse).job for name in names], every)
 
 
 def show(warehouse: Warehouse, name: str, topic: Topic, output: str | None) -> None:

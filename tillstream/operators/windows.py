@@ -18,7 +18,7 @@ from tillstream.sources.scratch import materialize
 
 SLICE_LENGTH = timedelta(minutes=10)
 SALTS = 1024
-# One row in this many is counted to see whether slices of time are even enough.
+# One row in this many is counted to choose how to slice. No result depends on that choice.
 _COUNT_ONE_IN = 500
 _TOO_FEW_TO_TELL = 20
 

@@ -1,6 +1,7 @@
 """From posted requests to the topic, and from the topic to the event table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.operators.gate import (
     REJECTED_SCHEMA,
@@ -14,6 +15,7 @@ from tillstream.operators.quality import (
     RAW_MESSAGE,
     drop_missing_required,
     keep_raw_of_rejects,
+    lacks_any,
     with_raw_message,
 )
 from tillstream.schema import MESSAGE_SCHEMA, REQUIRED_FIELDS, STORED_FIELDS, field_types
@@ -57,6 +59,7 @@ def ingest_job(
 
     Every message lands exactly once across stops and replays; an event sent twice lands twice.
     The fields to parse are the table's columns, so a restart picks up columns added meanwhile.
+    Each progress report of the query counts the batch's ``messages`` and those ``rejected``.
     """
     table = warehouse.event_table()
     routes = [sink_table_append(table)]
@@ -68,6 +71,8 @@ def ingest_job(
         rows = landing_rows(with_raw_message(messages), table.schema(), keep=[RAW_MESSAGE])
         rows = keep_raw_of_rejects(rows)
         routes.append(sink_quarantine(quarantine))
+    rejected = F.count_if(lacks_any(REQUIRED_FIELDS))
+    rows = rows.observe("ingest", F.count("*").alias("messages"), rejected.alias("rejected"))
     return stream_route(rows, routes, warehouse.checkpoint("ingest"))
 
 
@@ -91,7 +96,7 @@ def topic_archive(messages: DataFrame, warehouse: Warehouse) -> LiveView:
     archive = warehouse.log("topic_archive", MESSAGE_SCHEMA)
     copy = Route(lambda batch: batch, archive)
     job = stream_route(messages, [copy], warehouse.checkpoint("topic_archive"))
-    return LiveView([job], archive.read)
+    return LiveView(job, archive.read)
 
 
 def publish_requests(requests: DataFrame, topic: Appendable, load_id: str | None = None) -> None:

@@ -45,6 +45,7 @@ _FILE_LISTING = {
 _SAFE_FOLDER_NAME = r"^[a-z][a-z0-9_-]{0,63}\z"
 _HASHED = "~"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_PROPERTY = "tillstream.folder"
 _PIECES_PER_STATEMENT = 1000
 
 
@@ -105,8 +106,11 @@ class ParquetEventTable(EventTable):
                 f"CREATE TABLE IF NOT EXISTS {self._stored} ({ddl(TABLE_SCHEMA | _SIDE_COLUMNS)})"
                 f" USING parquet PARTITIONED BY ({', '.join(_CATALOG_LEVELS)})"
                 f" LOCATION {sql_text(self._data.uri)}"
+                f" TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {sql_text(self.location.uri)})"
             )
             self._define_view(TABLE_SCHEMA)
+        elif self._catalogued_folder() != self.location.uri:
+            raise ValueError(f"{self.name} is already the name of a table in another folder")
         self._catch_up()
         return self
 
@@ -260,6 +264,10 @@ class ParquetEventTable(EventTable):
         columns = "partition string, retired boolean"
         return self.spark.read.json(self._receipts.uri, columns, pathGlobFilter="*.json")
 
+    def _catalogued_folder(self) -> str:
+        shown = self.spark.sql(f"SHOW TBLPROPERTIES {self._stored} ('{_FOLDER_PROPERTY}')")
+        return shown.first()["value"]
+
     def _catalogued(self) -> DataFrame:
         return self.spark.sql(f"SHOW PARTITIONS {self._stored}")
 

@@ -32,9 +32,9 @@ class ResultTable:
 
     def __init__(self, location: StorePath, columns: str, key: Sequence[str], fold_after: int = 32):
         self.location = location
-        self._schema = StructType.fromDDL(f"{columns}, _version bigint, _withdrawn boolean")
         self.key = list(key)
         self.fold_after = fold_after
+        self._schema = StructType.fromDDL(f"{columns}, _version bigint, _withdrawn boolean")
         self._written: dict[int, OwnFolder] = {}
 
     def version(self) -> int | None:
@@ -74,6 +74,17 @@ class ResultTable:
             self._discard_own_before(parts[0].version)
         return True
 
+    def add_up(self, gains: DataFrame, batch: Batch) -> bool:
+        """Add the counts in ``gains``, which may have many rows per key, to the stored ones."""
+        sums = [F.sum(name).alias(name) for name in gains.columns if name not in self.key]
+        totals = (
+            gains.withColumn("_gained", F.lit(True))
+            .unionByName(self.read(), allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(*sums, F.max("_gained").alias("_gained"))
+        )
+        return self.upsert(totals.where("_gained"), batch)
+
     def _write(self, rows: DataFrame, batch: Batch, kind: str) -> None:
         folder = self.location.new_folder(f"{batch.number:012d}-{kind}-{batch.writer}-")
         rows.hint("rebalance").sortWithinPartitions(*self.key).write.parquet(folder.uri)

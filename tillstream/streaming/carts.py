@@ -128,7 +128,7 @@ def checkout_payment_match(
         return table.upsert(changes, batch, withdraw=F.col("is_match") & F.isnull("payment_offset"))
 
     checkpoint = warehouse.checkpoint("checkout_payment_match")
-    return LiveView([StreamJob(news, write, checkpoint, upstream, "append")], table.read)
+    return LiveView(StreamJob(news, write, checkpoint, upstream, "append"), table.read)
 
 
 def _matches(checkouts: DataFrame, events: DataFrame, within: timedelta) -> DataFrame:

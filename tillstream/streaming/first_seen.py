@@ -1,43 +1,20 @@
-"""Telling which keys a stream meets for the first time, however long ago it might have met them.
+"""Dropping resent events from a stream, however long after the first they come.
 
-``dropDuplicates`` would keep an arbitrary one of a batch's copies and send all copies of a hot key
-to one task. Instead the state holds one count per key, summed before the shuffle. A key is new in
-a micro-batch exactly if its lifetime count equals its count in that batch.
+``dropDuplicates`` would keep an arbitrary one of a batch's copies and send all copies of a hot id
+to one task. Instead the state holds one count per id, summed before the shuffle, and no payload.
+An id is new in a micro-batch exactly if its lifetime count equals its count in that batch.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.repeats import by_event_identity
-from tillstream.schema import quoted, working_column
+from tillstream.schema import quoted
 from tillstream.sources.loads import Appendable
 from tillstream.sources.paths import StorePath
 from tillstream.streaming.jobs import StreamJob
 from tillstream.streaming.sinks import Route, stream_route
 
-_LIFETIME_COUNT = working_column("lifetime_count")
-
-
-def with_lifetime_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream's rows, plus in each micro-batch one row for each of its keys with their count.
-
-    Group a micro-batch by ``keys`` and aggregate ``is_new_key`` and ``batch_count`` to use it.
-    """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias(_LIFETIME_COUNT))
-    return rows.unionByName(counts, allowMissingColumns=True)
-
-
-def batch_count() -> Column:
-    """Aggregate: the number of the key's rows in this micro-batch."""
-    return F.count_if(F.isnull(_LIFETIME_COUNT))
-
-
-def is_new_key() -> Column:
-    """Aggregate: whether no earlier micro-batch had the key."""
-    return F.max(_LIFETIME_COUNT) == batch_count()
-
 
 def append_first_sends(
     events: DataFrame, target: Appendable, checkpoint: StorePath, wanted: Column | None = None
@@ -51,11 +28,15 @@ def append_first_sends(
     kept = event if wanted is None else F.when(wanted, event)
 
     def first_sends(batch: DataFrame) -> DataFrame:
+        is_new = F.max("lifetime_count") == F.count("msg_offset")
         earliest = by_event_identity(batch).agg(
-            F.min_by(kept, "msg_offset").alias("event"), is_new_key().alias("is_new")
+            F.min_by("event", "msg_offset").alias("event"), is_new.alias("is_new")
         )
         passes = F.col("is_new") | (F.col("event_id") == "")
         return earliest.where(passes & F.isnotnull("event")).select("event.*")
 
-    counted = with_lifetime_counts(events, ["event_id"])
+    # A micro-batch holds its events, and for each of their ids one more row with the count.
+    sends = events.select("event_id", "msg_offset", kept.alias("event"))
+    counts = events.groupBy("event_id").agg(F.count("*").alias("lifetime_count"))
+    counted = sends.unionByName(counts, allowMissingColumns=True)
     return stream_route(counted, [Route(first_sends, target)], checkpoint)

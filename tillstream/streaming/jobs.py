@@ -80,14 +80,14 @@ class StreamJob:
 
 
 class LiveView(NamedTuple):
-    """A result that ``jobs`` keep current and ``read`` returns as it stands."""
+    """A result that ``job`` keeps current and ``read`` returns as it stands."""
 
-    jobs: Sequence[StreamJob]
+    job: StreamJob
     read: Callable[[], DataFrame]
 
     def caught_up(self) -> DataFrame:
         """The result after processing all input that has arrived."""
-        run_to_end(*self.jobs)
+        run_to_end(self.job)
         return self.read()
 
 

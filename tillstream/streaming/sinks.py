@@ -65,4 +65,4 @@ def keep_current(
     def write(rows: DataFrame, batch: Batch) -> bool:
         return table.upsert(rows, batch, withdraw)
 
-    return LiveView([StreamJob(changes, write, warehouse.checkpoint(name), upstream)], table.read)
+    return LiveView(StreamJob(changes, write, warehouse.checkpoint(name), upstream), table.read)

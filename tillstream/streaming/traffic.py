@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import HOUR, period_start, shifted, utc_day
-from tillstream.functions.ranges import covering_ranges
-from tillstream.functions.values import any_of, finite_or_zero, non_empty
+from tillstream.functions.values import finite_or_zero, non_empty
 from tillstream.operators.parsing import parse_messages, valid_events
 from tillstream.operators.quality import lacks_any
 from tillstream.operators.ranking import top_per_group
@@ -15,8 +14,9 @@ from tillstream.schema import IDENTITY_FIELDS, PRODUCT_VIEW, REQUIRED_FIELDS, fi
 from tillstream.sources.loads import Batch
 from tillstream.sources.scratch import cached
 from tillstream.sources.warehouse import Warehouse
+from tillstream.streaming.days import covers_days_of
 from tillstream.streaming.jobs import LiveView, StreamJob
-from tillstream.streaming.sinks import Route, keep_current, stream_route
+from tillstream.streaming.sinks import keep_current
 
 
 def ingest_health(messages: DataFrame, warehouse: Warehouse) -> LiveView:
@@ -57,22 +57,24 @@ def closed_window_counts(
     """
     key = ["hour_start", "event_type"]
     events = valid_events(messages).withColumn("hour_start", period_start("timestamp", HOUR))
-    on_time = F.col("published_at") < shifted("hour_start", HOUR + grace)
-
-    counts = events.where(on_time).groupBy(*key).agg(F.count("*").alias("on_time_count"))
-    closed = keep_current(counts, warehouse, "closed_window_counts", key)
     late_log = warehouse.log("late_events", dict(events.dtypes))
-    set_aside = stream_route(
-        events,
-        [Route(lambda batch: batch.where(~on_time), late_log)],
-        warehouse.checkpoint("late_events"),
+    closed = warehouse.result(
+        "closed_window_counts", "hour_start timestamp, event_type string, on_time_count bigint", key
     )
 
+    def write(rows: DataFrame, batch: Batch) -> bool:
+        with cached(rows):
+            late_log.append(rows.where(F.isnotnull("late")).select("late.*"), batch.load_id)
+            on_time = rows.where(F.isnull("late")).select(*key, F.lit(1).alias("on_time_count"))
+            return closed.add_up(on_time, batch)
+
     def read() -> DataFrame:
         late = late_log.read().groupBy(*key).agg(F.count("*").alias("late_count"))
         return closed.read().join(late, key, "full").fillna(0, ["on_time_count", "late_count"])
 
-    return LiveView([*closed.jobs, set_aside], read)
+    is_late = F.col("published_at") >= shifted("hour_start", HOUR + grace)
+    judged = events.select(*key, F.when(is_late, F.struct(*events.columns)).alias("late"))
+    return LiveView(StreamJob(judged, write, warehouse.checkpoint("closed_window_counts")), read)
 
 
 def trending_products(messages: DataFrame, warehouse: Warehouse, places: int = 10) -> LiveView:
@@ -90,7 +92,7 @@ def trending_products(messages: DataFrame, warehouse: Warehouse, places: int = 1
     def write(changes: DataFrame, batch: Batch) -> bool:
         with cached(changes):
             rising.upsert(changes, batch, withdraw=growth <= 0)
-            is_affected = _covers_days_of(changes)
+            is_affected = covers_days_of(changes)
         candidates = rising.read().where(is_affected)
         top = top_per_group(candidates, ["day"], [growth.desc(), F.asc("product_id")], places)
         ranked_before = ranking.read().where(is_affected).select(*ranking.key)
@@ -100,17 +102,7 @@ def trending_products(messages: DataFrame, warehouse: Warehouse, places: int = 1
         return True
 
     job = StreamJob(_daily_views(messages), write, warehouse.checkpoint("trending_products"))
-    return LiveView([job], ranking.read)
-
-
-def _covers_days_of(changes: DataFrame) -> Column:
-    days = [number for (number,) in changes.select(F.unix_date("day")).distinct().collect()]
-    return any_of(
-        [
-            F.col("day").between(*[F.date_from_unix_date(F.lit(end)) for end in ends])
-            for ends in covering_ranges(days)
-        ]
-    )
+    return LiveView(job, ranking.read)
 
 
 def _daily_views(messages: DataFrame) -> DataFrame:

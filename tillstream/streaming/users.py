@@ -8,8 +8,9 @@ from tillstream.functions.values import is_type, non_empty
 from tillstream.operators.parsing import valid_events
 from tillstream.schema import PAYMENT_SUCCESS
 from tillstream.sources.loads import Batch
+from tillstream.sources.scratch import cached
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.first_seen import batch_count, is_new_key, with_lifetime_counts
+from tillstream.streaming.days import covers_days_of
 from tillstream.streaming.jobs import LiveView, StreamJob
 from tillstream.streaming.sinks import keep_current
 
@@ -52,31 +53,31 @@ def new_and_known_users(messages: DataFrame, warehouse: Warehouse, history: Data
         known = history.groupBy("user_id").agg(standing.alias("standing"))
         standings.upsert(known, Batch("history", 0))
 
-    counts = ["event_count", "user_count", "payment_count"]
+    user_day = ["day", "user_id"]
+    counted = warehouse.result("users_by_day", "day date, user_id int", user_day)
     table = warehouse.result(
         "new_and_known_users",
-        ", ".join(["day date", "standing string", *[f"{name} bigint" for name in counts]]),
+        "day date, standing string, event_count bigint, user_count bigint, payment_count bigint",
         ["day", "standing"],
     )
 
-    def write(rows: DataFrame, batch: Batch) -> bool:
-        per_user = rows.groupBy("day", "user_id").agg(
-            batch_count().alias("event_count"),
-            is_new_key().cast("bigint").alias("user_count"),
-            F.count_if("is_payment").alias("payment_count"),
+    def write(events: DataFrame, batch: Batch) -> bool:
+        per_user = events.groupBy(*user_day).agg(
+            F.count("*").alias("event_count"), F.count_if("is_payment").alias("payment_count")
         )
-        gains = per_user.join(standings.read(), "user_id", "left").fillna({"standing": "new"})
-        totals = (
-            gains.drop("user_id")
-            .unionByName(table.read())
-            .groupBy(*table.key)
-            .agg(*[F.sum(name).alias(name) for name in counts])
-        )
-        return table.upsert(totals, batch)
+        with cached(per_user):
+            before = counted.read().where(covers_days_of(per_user))
+            gains = (
+                per_user.join(before.withColumn("user_count", F.lit(0)), user_day, "left")
+                .join(standings.read(), "user_id", "left")
+                .fillna({"user_count": 1, "standing": "new"})
+            )
+            # The totals go first, or a stop in between would mark users who were never added.
+            table.add_up(gains.drop("user_id"), batch)
+            return counted.upsert(per_user.select(*user_day), batch)
 
-    events = valid_events(messages).select(
+    days = valid_events(messages).select(
         utc_day("timestamp").alias("day"), "user_id", is_type(PAYMENT_SUCCESS).alias("is_payment")
     )
-    counted = with_lifetime_counts(events, ["day", "user_id"])
-    job = StreamJob(counted, write, warehouse.checkpoint("new_and_known_users"))
-    return LiveView([job], table.read)
+    job = StreamJob(days, write, warehouse.checkpoint("new_and_known_users"))
+    return LiveView(job, table.read)

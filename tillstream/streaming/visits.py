@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import DAY, period_number, shifted
-from tillstream.functions.ranges import covering_ranges
 from tillstream.functions.values import any_of, is_type
 from tillstream.operators.parsing import valid_events
 from tillstream.schema import PAYMENT_SUCCESS
 from tillstream.sources.loads import Batch
 from tillstream.sources.scratch import cached
 from tillstream.sources.warehouse import Warehouse
+from tillstream.streaming.days import covering_ranges
 from tillstream.streaming.jobs import LiveView, StreamJob
 
 _KEY = ["start_time", "end_time", "user_id"]
@@ -49,7 +49,7 @@ def user_visits(
             return table.upsert(changes, batch, withdraw=F.isnull("event_count"))
 
     events = valid_events(messages).select("user_id", "timestamp", "event_type")
-    return LiveView([StreamJob(events, write, warehouse.checkpoint("user_visits"))], table.read)
+    return LiveView(StreamJob(events, write, warehouse.checkpoint("user_visits")), table.read)
 
 
 def _activity_spans(events: DataFrame, gap: timedelta) -> DataFrame:
