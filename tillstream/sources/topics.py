@@ -13,6 +13,8 @@ from tillstream.schema import MESSAGE_SCHEMA, ddl
 from tillstream.sources.loads import load_files
 from tillstream.sources.paths import StorePath
 
+# A row group is the least that a task can read, and parsing costs far more than reading.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
 
@@ -46,6 +48,7 @@ class FileTopic:
             *MESSAGE_SCHEMA, F.pmod(F.xxhash64("key"), F.lit(self.partitions)).alias("partition")
         )
         writer = placed.hint("rebalance", "partition").write.partitionBy("partition")
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
         return load_files(self.location, writer.parquet, 1, load_id)
 
     def _load(self, reader) -> DataFrame:
