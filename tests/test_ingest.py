@@ -18,6 +18,7 @@ from tillstream.plans.ingest import (
 )
 from tillstream.schema import BACKFILL_SCHEMA
 from tillstream.sources.loads import ConsoleLog
+from tillstream.sources.topics import FileTopic
 from tillstream.streaming.jobs import run_to_end, running
 
 
@@ -107,6 +108,14 @@ def test_resends_are_recognised_across_batches_and_a_crash(warehouse, table, inb
     )
 
 
+def test_resends_are_recognised_across_the_batches_of_one_run(warehouse, table, inbox, topic):
+    for offset in range(3):
+        deliver(inbox, message_rows([event(event_id="again")], offset))
+    file_by_file = FileTopic(topic.location, {"maxFilesPerTrigger": "1", "latestFirst": "true"})
+    run_to_end(deduplicating_ingest_job(file_by_file.stream(), warehouse))
+    assert table.read().count() == 1
+
+
 def test_a_running_stream_and_a_backfill_share_a_partition(spark, warehouse, table, inbox, topic):
     batch = frame(spark, [event(event_id="batch", timestamp="2025-03-01")], BACKFILL_SCHEMA)
     deliver(inbox, message_rows([event(event_id="before")]))

@@ -63,3 +63,16 @@ def test_a_late_event_joins_two_visits_across_midnight(warehouse, inbox, topic):
     assert view.caught_up().count() == 2
     deliver(inbox, message_rows([event("payment_success", timestamp=at(730))], 2))
     assert_same_rows(view.caught_up(), [(7, at(700), at(760), 3, True)])
+
+
+def test_an_id_claimed_by_an_earlier_batch_or_another_type_is_a_resend(warehouse, inbox, topic):
+    def addition(event_id: str, quantity: int) -> dict:
+        return event("add_to_cart", event_id=event_id, cart_id="c", quantity=quantity)
+
+    view = carts.cart_state(topic.stream(), warehouse)
+    first = [event(event_id="view"), addition("view", 1), addition("a", 10)]
+    deliver(inbox, message_rows(first, 5))
+    run_to_end(view.job)
+    # Another partition of the topic may deliver lower offsets later.
+    deliver(inbox, message_rows([addition("a", 100), addition("view", 1000), addition("", 10_000)]))
+    assert_same_rows(view.caught_up().select("units"), [(10_010,)])

@@ -6,7 +6,7 @@ single row per task. An empty id identifies nothing, and rows with it are never
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import is_type, non_empty
@@ -26,18 +26,13 @@ def first_sends(messages: DataFrame, *fields: str, types: Sequence[str]) -> Data
     """
     events = valid_events(messages, *fields)
     event = F.struct("msg_offset", "event_type", "user_id", "timestamp", *fields)
-    earliest = by_event_identity(events).agg(
+    alone = F.when(F.col("event_id") == "", F.col("msg_offset"))
+    earliest = events.groupBy("event_id", alone).agg(
         F.min_by(F.when(is_type(*types), event), "msg_offset").alias("event")
     )
     return earliest.where(F.col("event").isNotNull()).select("event.*")
 
 
-def by_event_identity(events: DataFrame) -> GroupedData:
-    """Messages grouped by event id, each one with an empty id being a group of its own."""
-    alone = F.when(F.col("event_id") == "", F.col("msg_offset"))
-    return events.groupBy("event_id", alone.alias("_alone"))
-
-
 def with_repeated_id(events: DataFrame) -> DataFrame:
     """All rows whose non-empty event id is on another row too, and very rarely one more.
 

@@ -23,7 +23,7 @@ from tillstream.sources.event_table import EventTable
 from tillstream.sources.loads import Appendable, AppendLog
 from tillstream.sources.topics import Topic
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.first_seen import append_first_sends
+from tillstream.streaming.first_seen import append_first_sends, first_offsets
 from tillstream.streaming.jobs import LiveView, StreamJob, run_to_end
 from tillstream.streaming.sinks import (
     Route,
@@ -80,7 +80,8 @@ def deduplicating_ingest_job(messages: DataFrame, warehouse: Warehouse) -> Strea
     """Like ``ingest_job``, but of the valid messages with one event id only the first lands."""
     table = warehouse.event_table()
     events = drop_missing_required(landing_rows(messages, table.schema(), keep=["msg_offset"]))
-    return append_first_sends(events, table, warehouse.checkpoint("deduplicating_ingest"))
+    checkpoint = warehouse.checkpoint("deduplicating_ingest")
+    return append_first_sends(events, first_offsets(messages), table, checkpoint)
 
 
 def quarantine_job(messages: DataFrame, warehouse: Warehouse) -> StreamJob:

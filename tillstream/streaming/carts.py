@@ -22,18 +22,18 @@ from tillstream.schema import (
 )
 from tillstream.sources.loads import Batch
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.first_seen import append_first_sends
+from tillstream.streaming.first_seen import append_first_sends, first_offsets
 from tillstream.streaming.jobs import LiveView, StreamJob
 from tillstream.streaming.sinks import keep_current
 
 
 def _cart_events(messages: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, StreamJob]:
     """The stream of cart, checkout and payment events without resends, and the job feeding it."""
-    events = valid_events(messages, "cart_id", "product_id", "quantity", "price").drop(
-        "key", "value", "published_at"
-    )
+    fields = "cart_id", "product_id", "quantity", "price"
+    events = valid_events(messages, *fields, types=CART_TYPES).drop("key", "value", "published_at")
     log = warehouse.log("cart_events", dict(events.dtypes))
-    job = append_first_sends(events, log, warehouse.checkpoint("cart_events"), is_type(*CART_TYPES))
+    firsts = first_offsets(messages, CART_TYPES)
+    job = append_first_sends(events, firsts, log, warehouse.checkpoint("cart_events"))
     return log.stream(), job
 
 

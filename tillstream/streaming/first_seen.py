@@ -1,14 +1,17 @@
 """Dropping resent events from a stream, however long after the first they come.
 
 ``dropDuplicates`` would keep an arbitrary one of a batch's copies and send all copies of a hot id
-to one task. Instead the state holds one count per id, summed before the shuffle, and no payload.
-An id is new in a micro-batch exactly if its lifetime count equals its count in that batch.
+to one task. Instead an aggregation names the lowest offset of each id that is new in a micro-batch.
+It is reduced before the shuffle, and its state holds a few numbers per id and no payload.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.repeats import by_event_identity
+from tillstream.functions.values import is_type, non_empty
+from tillstream.operators.parsing import valid_events
 from tillstream.schema import quoted
 from tillstream.sources.loads import Appendable
 from tillstream.sources.paths import StorePath
@@ -16,27 +19,37 @@ from tillstream.streaming.jobs import StreamJob
 from tillstream.streaming.sinks import Route, stream_route
 
 
-def append_first_sends(
-    events: DataFrame, target: Appendable, checkpoint: StorePath, wanted: Column | None = None
-) -> StreamJob:
-    """Append valid events without their resends, across micro-batches and restarts.
+def first_offsets(messages: DataFrame, types: Sequence[str] = ()) -> DataFrame:
+    """A stream of the ``msg_offset`` of each non-empty event id's first valid message.
 
-    The lowest offset of an id wins, and events with an empty id all pass. Events that are not
-    ``wanted`` are left out, but still make later events with their id resends.
+    With ``types``, only of first messages of those types; the others still claim their ids.
     """
-    event = F.struct(*[quoted(name) for name in events.columns])
-    kept = event if wanted is None else F.when(wanted, event)
+    # In a stream this is the time of the micro-batch, which a replay reads from the checkpoint.
+    sends = valid_events(messages).where(non_empty("event_id")).withColumn("batch", F.now())
+    is_new = F.min("batch") == F.max("batch")
+    if types:
+        is_new &= F.min_by(is_type(*types), "msg_offset")
+    ids = sends.groupBy("event_id").agg(F.min("msg_offset").alias("first"), is_new.alias("is_new"))
+    return ids.where("is_new").select(F.col("first").alias("msg_offset"))
+
 
-    def first_sends(batch: DataFrame) -> DataFrame:
-        is_new = F.max("lifetime_count") == F.count("msg_offset")
-        earliest = by_event_identity(batch).agg(
-            F.min_by("event", "msg_offset").alias("event"), is_new.alias("is_new")
+def append_first_sends(
+    events: DataFrame, firsts: DataFrame, target: Appendable, checkpoint: StorePath
+) -> StreamJob:
+    """Append the valid ``events`` that are among the ``first_offsets`` or have an empty id."""
+    candidates = events.select(
+        "msg_offset",
+        F.struct(*map(quoted, events.columns)).alias("event"),
+        (F.col("event_id") == "").alias("passes"),
+    )
+    passes = firsts.withColumn("passes", F.lit(True))
+
+    def passing(batch: DataFrame) -> DataFrame:
+        paired = batch.groupBy("msg_offset").agg(
+            F.first("event", ignorenulls=True).alias("event"), F.bool_or("passes").alias("passes")
         )
-        passes = F.col("is_new") | (F.col("event_id") == "")
-        return earliest.where(passes & F.isnotnull("event")).select("event.*")
-
-    # A micro-batch holds its events, and for each of their ids one more row with the count.
-    sends = events.select("event_id", "msg_offset", kept.alias("event"))
-    counts = events.groupBy("event_id").agg(F.count("*").alias("lifetime_count"))
-    counted = sends.unionByName(counts, allowMissingColumns=True)
-    return stream_route(counted, [Route(first_sends, target)], checkpoint)
+        return paired.where("passes").select("event.*")
+
+    # A message and its pass come in the same micro-batch, so pairing them there needs no state.
+    both = candidates.unionByName(passes, allowMissingColumns=True)
+    return stream_route(both, [Route(passing, target)], checkpoint)
