@@ -88,6 +88,11 @@ def test_expiry_archives_each_row_once_despite_a_stop(spark, warehouse, table, c
     assert_same_rows(archive.read().drop(housekeeping.SOURCE_FILE), as_tuples([old] * 3))
 
 
+def test_a_table_is_refused_as_its_own_archive(table):
+    with pytest.raises(ValueError, match="own archive"):
+        housekeeping.expire(table, table, "2025-03-02")
+
+
 def test_compaction_keeps_every_row_and_leaves_one_file(spark, table):
     rows = [landed("login", event_id="a"), landed("", event_id="", timestamp=at(5))]
     for load in (rows, rows, [*rows, BYSTANDER]):

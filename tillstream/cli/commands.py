@@ -125,7 +125,8 @@ def rebuild(warehouse: Warehouse, topic: Topic, days: list[str]) -> None:
 def replay(warehouse: Warehouse, load_id: str, since: datetime | None) -> None:
     """Land the quarantined messages whose user id or time is only written in another form.
 
-    The others are copied to the log beyond_repair.
+    The others are copied to the log beyond_repair. The quarantine stays as it is, so give a later
+    replay --since, or it lands the same messages again.
     """
     rejects = flows.quarantine_of(warehouse).read()
     if since:

@@ -68,6 +68,8 @@ def expire(table: EventTable, archive: EventTable, cutoff: str) -> None:
     came from, which lets a run after a stop replace its earlier copies without touching equal rows
     that an earlier expiry archived.
     """
+    if archive.name == table.name:
+        raise ValueError(f"{table.name} can't be its own archive")
     archive.add_columns(table.added_columns() | {SOURCE_FILE: "string"})
     expired = [partition for partition in table.partitions() if partition.event_date < cutoff]
     for step in batched(expired, PARTITIONS_PER_STEP):

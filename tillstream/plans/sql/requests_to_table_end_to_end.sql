@@ -5,7 +5,8 @@ WITH payloads AS (
         max(as_text) FILTER (name = 'ip_address') AS ip_address,
         max(as_text) FILTER (name = 'category') AS category,
         max(as_text) FILTER (name = 'order_id') AS order_id,
-        max(try_cast(as_text AS INTEGER)) FILTER (name = 'quantity' AND kind LIKE '%INT') AS quantity,
+        max(try_cast(as_text AS INTEGER)) FILTER (name = 'quantity' AND kind LIKE '%INT')
+            AS quantity,
         max(try_cast(as_text AS DOUBLE)) FILTER (name = 'price' AND kind <> 'VARCHAR') AS price,
         max(try_cast(as_text AS DOUBLE)) FILTER (name = 'amount' AND kind <> 'VARCHAR') AS amount
     FROM request_members
