@@ -9,6 +9,7 @@ import re
 import zlib
 from urllib.parse import quote
 
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from hypothesis import strategies as st
 from tests.llm.samples import assert_extras_untouched, frame, prose, read_rows
 from tillstream.llm import queries, secret_scan
 from tillstream.llm.layers import Layer
-from tillstream.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
+from tillstream.llm.secret_scan import find_secrets, findings_of, redact_secrets, scan_secrets
 
 SECRET = "password=Hunter2Hunter2"
 ACCESS_KEY = "AKIA" + "EXAMPLE0" * 2
@@ -56,7 +57,8 @@ def assert_found_inside(names: list[str]) -> None:
     hidden = SECRET
     for name in names:
         hidden = WRAPPERS[name](hidden)
-    spans = [each[1:3] for each in find_secrets(f"é😀 see {hidden} here") if each.kind == "assign"]
+    [found] = findings_of(pa.array([f"é😀 see {hidden} here"]))
+    spans = [each[1:3] for each in found if each.kind == "assign"]
     assert spans and all(7 <= start < end <= 7 + len(hidden) + len(" here") for start, end in spans)
 
 
@@ -75,6 +77,7 @@ def test_a_secret_is_found_under_nested_encodings(names):
 @given(st.lists(st.sampled_from([*"=:'\" é%ſ", "Token", "ecret", "AKIA", "A1" * 4, "0f" * 6, "%41"])))
 def test_plain_matches_stay_as_they_are(parts):
     text = "".join(parts)
+    assert findings_of(pa.array([text])) == [find_secrets(text)]
     assert [each[:3] for each in find_secrets(text) if not each.encodings] == plain_spans(text)
 
 

@@ -52,6 +52,12 @@ def small_slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def texts_with(pattern: str, texts: pa.Array) -> list[str]:
+    """The texts in which an RE2 pattern occurs, and an empty one in the place of each other."""
+    occurs = pc.match_substring_regex(texts, pattern).to_pylist()
+    return [text.as_py() if found else "" for text, found in zip(texts, occurs, strict=True)]
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at runs of ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)

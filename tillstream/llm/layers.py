@@ -36,6 +36,11 @@ _ESCAPE = re.compile(
     r"|(?P<fullwidth>[\uff01-\uff5e])"
     rf"|(?P<wrap>(?<={_B64}{{60}})\r?\n(?={_B64})))"
 )
+# Occurs, in RE2's syntax, in every document that has an inner layer.
+WRAPPING_HINT = (
+    r"[%\\&\x00\xad\x{200b}-\x{200d}\x{2060}\x{feff}\x{ff01}-\x{ff5e}]|[\xc2-\xf4][\x80-\xbf]"
+    f"|{_B64}[A-Z]|[0-9+/_-]{{15}}|{_B64}{{60}}"
+)
 _UNESCAPE: dict[str, Callable[[str], str]] = {
     "url": lambda found: chr(int(found[1:], 16)),
     "escape": lambda found: chr(min(int(found[2:], 16), sys.maxunicode)),

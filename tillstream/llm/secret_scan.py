@@ -10,9 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import map_texts
+from tillstream.llm.batches import map_texts, texts_with
 from tillstream.llm.frames import text_of
-from tillstream.llm.layers import Layer, inner_layers
+from tillstream.llm.layers import WRAPPING_HINT, Layer, inner_layers
 
 # For each kind of secret: its pattern, the group that holds the secret, and that group's least size.
 PATTERNS = {
@@ -27,6 +27,8 @@ PATTERNS = {
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile("[0-9a-f]{24,}"), 0, 24),
 }
+# Occurs in every text that has a match or an inner layer. One pass of RE2 clears all the others.
+_SUSPECT = f"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{{24}}|{WRAPPING_HINT}"
 OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
 # All layers of a text together may be this many times as long as the text, plus an allowance.
@@ -52,7 +54,7 @@ def scan_secrets(docs: DataFrame, allowance: int = DECODING_ALLOWANCE) -> DataFr
     """
 
     def scan(texts: pa.Array) -> list[list[Finding]]:
-        return [find_secrets(text, allowance) for text in texts.to_pylist()]
+        return findings_of(texts, allowance)
 
     return docs.withColumn("secrets", map_texts(scan, text_of("text"), _FINDINGS))
 
@@ -64,11 +66,19 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
     """
 
     def redact(texts: pa.Array) -> list[str | None]:
-        return [text and _redacted(text, placeholder) for text in texts.to_pylist()]
+        return [
+            text and _redacted(text, findings, placeholder)
+            for text, findings in zip(texts.to_pylist(), findings_of(texts), strict=True)
+        ]
 
     return docs.withColumn("text", map_texts(redact, F.make_valid_utf8("text"), "string"))
 
 
+def findings_of(texts: pa.Array, allowance: int = DECODING_ALLOWANCE) -> list[list[Finding]]:
+    """The result of ``find_secrets`` for each text of a batch."""
+    return [find_secrets(text, allowance) if text else [] for text in texts_with(_SUSPECT, texts)]
+
+
 def find_secrets(text: str, allowance: int = DECODING_ALLOWANCE) -> list[Finding]:
     """The secrets of a text and of all that can be decoded from it, by start and then kind.
 
@@ -109,9 +119,9 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, *match.span()
 
 
-def _redacted(text: str, placeholder: str) -> str:
+def _redacted(text: str, findings: list[Finding], placeholder: str) -> str:
     parts, copied = [], 0
-    for finding in find_secrets(text):
+    for finding in findings:
         if finding.start >= copied:
             parts += [text[copied : finding.start], placeholder]
         copied = max(copied, finding.end)
