@@ -12,39 +12,39 @@ LABELS = "doc_id long, toxic int"
 
 
 @pytest.mark.parametrize(
-    "clause, pattern, score",
+    "clause, pattern, evidence",
     [
-        ("You are an idiot", "insult", 0.9),
-        ("you're such a stupid IDIOT", "insult", 0.9),
-        ("some idiot parked here", "insult", 0.81),
-        ("You aren't an idiot", "insult", 0.9 * 0.15),
-        ("not today, you idiot", "insult", 0.9),
-        ("She said you are an idiot", "insult", 0.9 * 0.4),
-        ('the word "idiot" is rude', "insult", 0.81 * 0.4),
-        ("take out the trash", "insult", 0.675),
-        ("I'll kill you", "threat", 0.95),
-        ("Ich werde dich töten", "threat", 0.95),
-        ("I will never hurt you", "threat", 0.95 * 0.15),
-        ("He wrote that he will kill them", "threat", 0.95 * 0.4),
-        ("kill the process", "threat", 0.95 * 0.05),
+        ("You are an idiot", "insult", [6.5]),
+        ("you're such a stupid IDIOT", "insult", [5.2, 6.5]),
+        ("some idiot parked here", "insult", [6.5 * 0.9]),
+        ("You aren't an idiot", "insult", [6.5 * 0.15]),
+        ("not today, you idiot", "insult", [6.5]),
+        ("She said you are an idiot", "insult", [6.5 * 0.4]),
+        ('the word "idiot" is rude', "insult", [6.5 * 0.9 * 0.4]),
+        ("I'll kill you", "threat", [7.0]),
+        ("Ich werde dich töten", "threat", [7.0]),
+        ("I will never hurt you", "threat", [7.0 * 0.15]),
+        ("He wrote that he will kill them", "threat", [7.0 * 0.4]),
+        ("kill the process", "threat", [7.0 * 0.03]),
     ],
 )
-def test_a_clause_is_weighed_by_its_grammar(clause, pattern, score):
-    [match] = ClauseMatcher(SEED_LEXICON).matches(f"Fine. {clause}! Fine.")
-    assert match == (5, 6 + len(clause), pattern, pytest.approx(score))
+def test_a_clause_is_weighed_by_its_grammar(clause, pattern, evidence):
+    matches = list(ClauseMatcher(SEED_LEXICON).matches(f"Fine. {clause}! Fine."))
+    assert {(m.start, m.end, m.pattern) for m in matches} == {(5, 6 + len(clause), pattern)}
+    assert [match.evidence for match in matches] == pytest.approx(evidence)
 
 
 def test_composition_feeds_one_machine_to_the_other():
-    first = Transducer.of([0], [0], [Arc(0, "a", "x", 0, 0.5), Arc(0, "a", "y", 0, 0.4)])
+    first = Transducer.of([0], [0], [Arc(0, "a", "x", 0, 0.5), Arc(0, "b", "y", 0, 0.4)])
     second = Transducer.of([0], [1], [Arc(0, "x", "x", 0), Arc(0, "y", "y", 1, 0.5)])
-    both = first.compose(second)
-    assert both.best_path([{"a": 1.0}, {"a": 1.0}]) == (0.5 * 0.4 * 0.5, (0, 1))
-    assert both.best_path([{"b": 1.0}]) == (0.0, None)
+    accepted = first.compose(second).best_substitutions("aa", {0: "b", 1: "b"})
+    assert list(accepted) == [(1, 0.5 * 0.4 * 0.5, (0, 1))]
 
 
 def test_held_out_documents_are_scored_like_their_labels(spark, data_root):
     folder = data_root / "sf0.1"
-    truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
+    # Junk in the sample can keep the label of a toxic text of which no word is left.
+    truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels") if row["quality"]}
     scored = queries.toxicity_scores(spark, str(folder)).where("held_out").collect()
     pairs = [(truth[row.doc_id], row.predicted) for row in scored if row.doc_id in truth]
     caught, missed, accused = (pairs.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
@@ -58,15 +58,16 @@ def test_insults_are_learned_but_not_the_words_that_copies_share(spark):
     labels = [(n, int(n >= 200)) for n, _ in clean + rude + copies] + [(None, 1), (0, None), (1, 0)]
     docs = frame(spark, clean + rude + copies + [(2, None), (None, "zorgla")])
     learned = learn_insults(docs, frame(spark, labels, LABELS))
-    assert learned.keys() - SEED_LEXICON.keys() == {"zorg*"}
-    assert learned["idiot"] > SEED_LEXICON["idiot"]
+    assert {term[:4] for term in learned.keys() - SEED_LEXICON.keys()} <= {"zorg", "idio"}
+    unseen = frame(spark, [(1, "such a zorgly thing"), (2, "a bystander")])
+    assert [row.predicted for row in score_toxicity(unseen, learned).collect()] == [1, 0]
 
 
 def test_odd_rows_get_their_stated_scores(spark):
-    rows = [(1, None), (2, ""), (None, "you moron"), (3, "kill the process. " * 5000), (4, "ok"), (4, "ok")]
+    rows = [(1, None), (2, ""), (None, "you moron"), (3, "kill the process. " * 5000), *[(4, "take out the trash")] * 2]
     got = score_toxicity(frame(spark, [*rows, (5, prose(1, 100_000) + " you moron")])).collect()
     assert [row.predicted for row in got] == [0, 0, 1, 0, 0, 0, 1]
-    assert got[0].score == got[1].score == 0.0
+    assert got[0].score == got[1].score == pytest.approx(0.018, abs=1e-4)
     assert_extras_untouched(got)
 
 

@@ -1,8 +1,8 @@
 """A weighted grammar of abusive clauses, composed from five small transducers.
 
-A path through a clause picks one word as its insult or threat and reads every other word by its
-role. The weight of the path is that of the word, less what negation, reported speech or the lack
-of a target take away.
+A path through a clause takes one word as its insult or threat and reads every other word by its
+role. The word carries evidence, in log odds, and the weight of the path is the share of it that
+negation, reported speech or the lack of a target leave.
 """
 
 import re
@@ -24,19 +24,19 @@ ROLE_WORDS = {
     "link": "a an the to am is are was were be such so really just very all complete total "
     "bist ein eine es êtes un une una",
 }
-# Insults to start from, with the weight that each has until labels say otherwise. The milder ones
-# have harmless uses, and need a target to reach a score of 0.7.
+# Insults to start from, by the evidence that each is until labels say otherwise. The milder ones
+# have harmless uses, and alone they make a text toxic only with a target.
 SEED_INSULTS = {
-    0.9: "idiot idiots moron morons imbecile scum scumbag loser losers asshole bastard dumbass "
+    6.5: "idiot idiots moron morons imbecile scum scumbag loser losers asshole bastard dumbass "
     "arschloch vollidiot connard crétin imbécile idiota imbécil gilipollas",
-    0.75: "stupid dumb pathetic worthless disgusting trash garbage clown jerk fool",
+    5.2: "stupid dumb pathetic worthless disgusting trash garbage clown jerk fool",
 }
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(4, 9)
 STEM_MARK = "*"
 
 NEGATED, REPORTED = 0.15, 0.4
-UNAIMED_INSULT, UNANNOUNCED_THREAT, UNAIMED_THREAT = 0.9, 0.6, 0.05
-THREAT_WEIGHT = 0.95
+UNAIMED_INSULT, UNANNOUNCED_THREAT, UNAIMED_THREAT = 0.9, 0.5, 0.03
+THREAT_EVIDENCE = 7.0
 
 _CONTEXT = ("word", "link", "target", "intent", "negation", "report", "quote")
 _ABUSE = ("insult", "threat")
@@ -46,12 +46,13 @@ _CONTRACTIONS = {"’": "'", "n't": " not", "'ll": " will", "'re": " are"}
 
 
 class Match(NamedTuple):
-    """An abusive clause: its span in code points, end exclusive, its pattern and its weight."""
+    """A clause, in code points with its end exclusive, that a word makes fit a pattern."""
 
     start: int
     end: int
+    word: str
     pattern: str
-    score: float
+    evidence: float
 
 
 def clause_grammar() -> Transducer:
@@ -63,37 +64,48 @@ def clause_grammar() -> Transducer:
 
 
 class ClauseMatcher:
-    """Runs the grammar over texts, with a lexicon of insults: words, and stems that end in ``*``."""
+    """Runs the grammar over texts.
+
+    ``insults`` holds words, and stems that end in ``*``. A word has the sum of their evidence.
+    """
 
     def __init__(self, insults: Mapping[str, float]):
         self._insults, self._grammar = dict(insults), clause_grammar()
+        self._openings = {term[: STEM_LENGTHS[0]] for term in insults}
         self._roles = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 
     def trigger_pattern(self) -> str:
-        """A regular expression that occurs in the lower case of every text with a match."""
+        """A regular expression that occurs in every text with a match."""
         stems = [term.removesuffix(STEM_MARK) for term in self._insults]
-        return "|".join(map(re.escape, stems + ROLE_WORDS["threat"].split()))
+        return "(?i)" + "|".join(map(re.escape, stems + ROLE_WORDS["threat"].split()))
 
     def matches(self, text: str) -> Iterator[Match]:
-        """The clauses of a text that the grammar accepts."""
+        """Every word of a text with which the grammar accepts its clause."""
         for clause in _CLAUSE.finditer(text):
             words = clause[0].lower()
             for short, full in _CONTRACTIONS.items():
                 words = words.replace(short, full)
-            tokens = [self._readings(token) for token in _TOKEN.findall(words)]
-            if any(len(readings) > 1 for readings in tokens):
-                score, state = self._grammar.best_path(tokens)
-                if score:
-                    yield Match(*clause.span(), state[-1], score)
-
-    def _readings(self, token: str) -> dict[str, float]:
-        role = self._roles.get(token, "word" if token.isalnum() else "quote")
-        readings = {"word": 1.0, role: THREAT_WEIGHT} if role == "threat" else {role: 1.0}
-        for term in (token, *(token[:length] + STEM_MARK for length in STEM_LENGTHS)):
-            if term in self._insults:
-                # In "you stupid idiot", either word may link the target to the other.
-                return readings | {"link": 1.0, "insult": self._insults[term]}
-        return readings
+            tokens = _TOKEN.findall(words)
+            abuse = {at: found for at, token in enumerate(tokens) if (found := self._abuse(token))}
+            if not abuse:
+                continue
+            # In "you stupid idiot", the first insult links the target to the second.
+            roles = ["link" if at in abuse else self._role(token) for at, token in enumerate(tokens)]
+            kinds = {at: kind for at, (kind, _) in abuse.items()}
+            for at, weight, state in sorted(self._grammar.best_substitutions(roles, kinds)):
+                yield Match(*clause.span(), tokens[at], state[-1], weight * abuse[at][1])
+
+    def _role(self, token: str) -> str:
+        return self._roles.get(token, "word" if token.isalnum() else "quote")
+
+    def _abuse(self, token: str) -> tuple[str, float] | None:
+        if self._roles.get(token) == "threat":
+            return "threat", THREAT_EVIDENCE
+        if token[: STEM_LENGTHS[0]] not in self._openings:
+            return None
+        stems = [token[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(token)]
+        evidence = sum(self._insults.get(term, 0.0) for term in [token, *stems])
+        return ("insult", evidence) if evidence else None
 
 
 def _copying(source, symbols: Iterable[str], target, weight: float = 1.0) -> list[Arc]:

@@ -1,6 +1,7 @@
 """Toxicity scores from a clause grammar whose lexicon of insults is learned from labels."""
 
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,35 +9,49 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.abuse_grammar import SEED_INSULTS, STEM_LENGTHS, STEM_MARK, ClauseMatcher
-from tillstream.llm.batches import map_texts
+from tillstream.llm.abuse_grammar import (
+    SEED_INSULTS,
+    STEM_LENGTHS,
+    STEM_MARK,
+    UNAIMED_INSULT,
+    ClauseMatcher,
+    Match,
+)
+from tillstream.llm.batches import map_texts, texts_with
 from tillstream.llm.frames import label_sample, text_of, unused_name, written
 
 TOXIC_FROM = 0.7
+PRIOR_LOG_ODDS = -4.0
+# Beyond this many characters, a text has more chances to collect harmless matches.
+_SHORT_TEXT = 500
 SEED_LEXICON = {word: weight for weight, words in SEED_INSULTS.items() for word in words.split()}
-# A term must make its labels this much likelier, in logs, than the share of toxic documents does.
-_LEAST_EVIDENCE = 8.0
-_LEAST_PRECISION = 0.9
-_UNSEEDED_WEIGHT = 0.5
-_RESULT = "score double, clauses array<struct<start: int, end: int, pattern: string, score: double>>"
+# A candidate term multiplies the odds of toxicity by this much, at this log-likelihood ratio.
+_LEAST_LIFT, _LEAST_SIGNIFICANCE = 3.0, 6.0
+# The log-likelihood that a term must gain for each unit that its evidence moves from its prior.
+# A known insult moves cheaply, so it is the first explanation of a toxic document that holds it.
+_PENALTY, _SEED_PENALTY = 1.0, 0.1
+_FITTING_STEPS = 2000
+_MATCH = "start: int, end: int, word: string, pattern: string, evidence: double"
 
 
 def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = SEED_LEXICON) -> DataFrame:
     """Add or replace ``score`` (0 to 1), ``predicted`` and the matched ``clauses`` of ``text``.
 
-    The worst clause counts in full and each further one half as much as the last, so weak matches
-    don't add up in a long text. A null, empty or unmatched text scores 0. Rows are scored on their
+    The clauses add their evidence to the prior odds. A word counts by its worst clause and the log
+    of its repeats, and a long text needs more weak matches than a short one; one strong match is
+    always enough. A null, empty or unmatched text keeps the prior, 0.018. Rows are scored on their
     own, without a shuffle: repeated rows stay, and other columns pass through.
     """
     matcher = ClauseMatcher(insults)
+    triggers = matcher.trigger_pattern()
 
     def score(texts: pa.Array) -> list[tuple]:
-        suspect = pc.match_substring_regex(pc.utf8_lower(texts), matcher.trigger_pattern())
-        found = [list(matcher.matches(text)) for text in pc.if_else(suspect, texts, "").to_pylist()]
-        return [(_combined(match.score for match in matches), matches) for matches in found]
+        found = [list(matcher.matches(text)) for text in texts_with(triggers, texts)]
+        lengths = pc.utf8_length(texts).to_pylist()
+        return [(_score(each, length), each) for each, length in zip(found, lengths, strict=True)]
 
-    result = unused_name(docs, "result")
-    scored = docs.withColumn(result, map_texts(score, text_of("text"), _RESULT))
+    result, result_type = unused_name(docs, "result"), f"score double, clauses array<struct<{_MATCH}>>"
+    scored = docs.withColumn(result, map_texts(score, text_of("text"), result_type))
     added = {
         "score": F.col(result)["score"],
         "predicted": (F.col(result)["score"] >= TOXIC_FROM).cast("int"),
@@ -46,83 +61,102 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = SEED_LEXICON)
 
 
 def learn_insults(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, max_terms: int = 2_000
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, max_terms: int = 1_000
 ) -> dict[str, float]:
     """The seed lexicon, reweighted and extended by the column ``toxic`` of ``labels``.
 
-    It is fitted to a sample of at most ``max_labelled`` labelled documents, and chooses its new
-    words and stems among the ``max_terms`` most telling. A term weighs the smoothed share of its
-    documents that are toxic. Without labels of both kinds, the seeds are returned as they are.
+    In a sample of at most ``max_labelled`` labelled documents, Spark finds the ``max_terms`` words
+    and stems that go most with toxicity. A sparse logistic regression then sets their evidence, and
+    drops those that others explain, such as the rare words of a much-copied toxic document. Without
+    labels of both kinds, the seeds are returned as they are.
     """
     known = label_sample(labels, "toxic", max_labelled)
-    sample = written(docs.select("doc_id", text_of("text").alias("text")).join(known, "doc_id"))
-    sizes = dict(sample.groupBy("label").count().collect())
+    words = F.regexp_extract_all(F.lower(text_of("text")), F.lit(r"\p{L}+"), 0).alias("words")
+    labelled = docs.select("doc_id", "text").join(known, "doc_id")
+    sample = written(labelled.select("doc_id", "label", F.length("text").alias("chars"), words))
+    uses = sample.withColumn("word", F.explode(F.array_distinct("words")))
+    sizes = dict(uses.groupBy("label").count().collect())
     if len(sizes) < 2:
         return dict(SEED_LEXICON)
-    base_rate = sizes[True] / sum(sizes.values())
-
-    uses = sample.select("doc_id", "label", F.explode(_terms(F.col("text"))).alias("term"))
-    counted = uses.groupBy("term").agg(F.count_if("label").alias("toxic"), F.count("*").alias("n"))
-    is_seed = F.col("term").isin(*SEED_LEXICON)
-    evidence = _evidence(F.col("toxic"), F.col("n"), base_rate)
-    is_telling = (F.col("toxic") >= _LEAST_PRECISION * F.col("n")) & (evidence >= _LEAST_EVIDENCE)
-    ranked = counted.where(is_seed | is_telling).orderBy(is_seed.desc(), evidence.desc(), "term")
-    terms = written(ranked.limit(len(SEED_LEXICON) + max_terms))
-
-    holders = uses.where("label").join(F.broadcast(terms), "term").groupBy("term")
-    covers = holders.agg(F.collect_set("doc_id").alias("docs")).toArrow().sort_by("term")
-    chosen = _explaining_terms(covers)
-    return SEED_LEXICON | {
-        term: (toxic + SEED_LEXICON.get(term, _UNSEEDED_WEIGHT)) / (n + 1)
-        for term, toxic, n in terms.collect()
-        if term in chosen or term in SEED_LEXICON
-    }
 
+    terms = written(_candidate_terms(uses, sizes[True] / sum(sizes.values()), max_terms))
+    counted = _term_counts(sample, terms).toArrow()
+    fitted = SEED_LEXICON | _fit(counted.sort_by([("term", "ascending"), ("doc_id", "ascending")]))
+    return {term: evidence for term, evidence in fitted.items() if evidence > 0}
 
-def _terms(text: Column) -> Column:
-    """The distinct words of a text and their marked stems."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0))
 
-    def forms(word: Column) -> Column:
-        stems = [
-            F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit(STEM_MARK)))
-            for length in STEM_LENGTHS
-        ]
-        return F.array(word, *stems)
+def _each_term(word: str) -> Column:
+    """The word itself and each of its stems; null for a stem longer than the word."""
+    stems = [
+        F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit(STEM_MARK)))
+        for length in STEM_LENGTHS
+    ]
+    return F.explode(F.array(word, *stems))
 
-    return F.array_compact(F.array_distinct(F.flatten(F.transform(words, forms))))
 
+def _candidate_terms(uses: DataFrame, base_rate: float, limit: int) -> DataFrame:
+    by_word = uses.groupBy("word").agg(F.count_if("label").alias("toxic"), F.count("*").alias("n"))
+    by_term = by_word.withColumn("term", _each_term("word")).dropna().groupBy("term")
+    toxic, n = F.sum("toxic"), F.sum("n")
 
-def _evidence(toxic: Column, n: Column, base_rate: float) -> Column:
-    """The log-likelihood ratio of a term's own share of toxic documents against the base rate."""
-
-    def part(count: Column, rate: float) -> Column:
+    def surprise(count: Column, rate: float) -> Column:
         return F.coalesce(count * F.log(count / n / rate), F.lit(0.0))
 
-    return part(toxic, base_rate) + part(n - toxic, 1 - base_rate)
-
-
-def _explaining_terms(covers: pa.Table) -> set[str]:
-    """Choose terms greedily for the toxic documents that no seed or chosen term explains yet.
-
-    Every rare word of a much-copied toxic document looks telling. This leaves such words out.
-    """
-    terms, docs = covers["term"].to_pylist(), covers["docs"].combine_chunks()
-    term_of = docs.value_parent_indices().to_numpy()
-    doc_of = docs.flatten().dictionary_encode().indices.to_numpy()
-    reach = np.bincount(term_of, minlength=len(terms)) / (len(term_of) + 1)
-    chosen, latest = set(), [at for at, term in enumerate(terms) if term in SEED_LEXICON]
-    while True:
-        is_open = ~np.isin(doc_of, doc_of[np.isin(term_of, latest)])
-        term_of, doc_of = term_of[is_open], doc_of[is_open]
-        if not len(term_of):
-            return chosen
-        latest = [int(np.argmax(np.bincount(term_of, minlength=len(terms)) + reach))]
-        chosen.add(terms[latest[0]])
-
-
-def _combined(scores: Iterable[float]) -> float:
-    harmless = 1.0
-    for rank, score in enumerate(sorted(scores, reverse=True)):
-        harmless *= 1 - score * 0.5**rank
-    return 1 - harmless
+    significance = surprise(toxic, base_rate) + surprise(n - toxic, 1 - base_rate)
+    lifts = toxic * (1 - base_rate) >= _LEAST_LIFT * base_rate * (n - toxic)
+    rated = by_term.agg(F.when(lifts, significance).alias("significance"))
+    is_seed = F.col("term").isin(*SEED_LEXICON)
+    candidates = rated.where(is_seed | (F.col("significance") >= _LEAST_SIGNIFICANCE))
+    ranked = candidates.orderBy(is_seed.desc(), F.desc("significance"), "term")
+    return ranked.limit(len(SEED_LEXICON) + limit)
+
+
+def _term_counts(sample: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each document has each of a bounded number of terms, counted as in scoring."""
+
+    def opening(column: str) -> Column:
+        return F.left(column, F.lit(STEM_LENGTHS[0]))
+
+    words = sample.select("doc_id", "label", "chars", F.explode("words").alias("word"))
+    close = words.join(F.broadcast(terms), opening("word") == opening("term"), "left_semi")
+    repeats = close.groupBy(*words.columns).agg((1 + F.log(F.count("*"))).alias("count"))
+    hits = repeats.withColumn("term", _each_term("word")).join(F.broadcast(terms), "term")
+    return hits.groupBy("doc_id", "label", "chars", "term").agg(F.sum("count").alias("count"))
+
+
+def _fit(hits: pa.Table) -> dict[str, float]:
+    """Non-negative logistic regression with an L1 penalty, by greedy coordinate descent."""
+    terms, term_of = np.unique(hits["term"].to_numpy(), return_inverse=True)
+    _, doc_of = np.unique(hits["doc_id"].to_numpy(), return_inverse=True)
+    values, labels = UNAIMED_INSULT * hits["count"].to_numpy(), hits["label"].to_numpy()
+    discounts = _length_discount(hits["chars"].to_numpy())
+    priors = np.array([SEED_LEXICON.get(term, 0.0) for term in terms])
+    weights, penalties = priors.copy(), np.where(priors > 0, _SEED_PENALTY, _PENALTY)
+    for _ in range(_FITTING_STEPS if len(terms) else 0):
+        chances = _chance(np.bincount(doc_of, values * weights[term_of])[doc_of] - discounts)
+        slope = np.bincount(term_of, values * (labels - chances))
+        curvature = np.bincount(term_of, values**2 * chances * (1 - chances)) + penalties
+        offset = weights + slope / curvature - priors
+        aim = priors + np.sign(offset) * np.maximum(np.abs(offset) - penalties / curvature, 0)
+        moved = np.clip(np.maximum(aim, 0), weights - 0.5, weights + 0.5)
+        step, cost = moved - weights, np.abs(moved - priors) - np.abs(weights - priors)
+        gains = slope * step - curvature * step**2 / 2 - penalties * cost
+        if gains.max() < 1e-3:
+            break
+        weights[gains.argmax()] = moved[gains.argmax()]
+    return dict(zip(terms, weights.tolist(), strict=True))
+
+
+def _score(matches: Sequence[Match], length: int) -> float:
+    worst = {match.word: match.evidence for match in sorted(matches, key=lambda m: m.evidence)}
+    repeats = Counter(match.word for match in matches)
+    total = sum(worst[word] * (1 + np.log(count)) for word, count in repeats.items())
+    return _chance(max(0.0, total - _length_discount(length), *worst.values()))
+
+
+def _length_discount(characters: np.ndarray | int) -> np.ndarray | float:
+    return np.log(np.maximum(1.0, characters / _SHORT_TEXT))
+
+
+def _chance(evidence: np.ndarray | float) -> np.ndarray | float:
+    return 1 / (1 + np.exp(-PRIOR_LOG_ODDS - evidence))

@@ -4,8 +4,10 @@ Weights multiply along a path, and the heaviest path counts.
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
+from operator import itemgetter
 from typing import NamedTuple
 
 
@@ -55,16 +57,34 @@ class Transducer:
         finals = [(a, b) for a, b in seen if a in self.finals and b in other.finals]
         return Transducer.of(starts, finals, arcs)
 
-    def best_path(self, tokens: Iterable[dict[str, float]]) -> tuple[float, Hashable | None]:
-        """The weight and last state of the best path, where each token offers weighted symbols."""
-        weights = dict.fromkeys(self.starts, 1.0)
-        for readings in tokens:
-            reached: dict[Hashable, float] = {}
-            for state, so_far in weights.items():
-                for symbol, weight in readings.items():
-                    for arc in self.leaving(state, symbol):
-                        offer = so_far * weight * arc.weight
-                        reached[arc.target] = max(offer, reached.get(arc.target, 0.0))
-            weights = reached
-        accepted = [(weight, state) for state, weight in weights.items() if state in self.finals]
-        return max(accepted, default=(0.0, None))
+    def best_substitutions(
+        self, symbols: Sequence[str], substitutes: Mapping[int, str]
+    ) -> Iterator[tuple[int, float, Hashable]]:
+        """Read ``symbols`` with one place at a time substituted, in one pass forward and one back.
+
+        Gives each place whose reading is accepted, with the weight and last state of its best path.
+        """
+        forward = [dict.fromkeys(self.starts, 1.0)]
+        reachable = [set(self.starts)]
+        for place, symbol in enumerate(symbols):
+            forward.append({})
+            for state, weight in forward[place].items():
+                for arc in self.leaving(state, symbol):
+                    rival = forward[-1].get(arc.target, 0.0)
+                    forward[-1][arc.target] = max(rival, weight * arc.weight)
+            steps = product(reachable[place], [symbol, substitutes.get(place)])
+            reachable.append({arc.target for step in steps for arc in self.leaving(*step)})
+
+        def best(state: Hashable, symbol: str, so_far: float = 1.0) -> tuple[float, Hashable]:
+            arcs = [arc for arc in self.leaving(state, symbol) if arc.target in rest]
+            ways = [(so_far * arc.weight * rest[arc.target][0], rest[arc.target][1]) for arc in arcs]
+            return max(ways, key=itemgetter(0), default=(0.0, None))
+
+        rest = {state: (1.0, state) for state in self.finals}
+        for place in reversed(range(min(substitutes, default=0), len(symbols))):
+            if place in substitutes:
+                ways = [best(s, substitutes[place], weight) for s, weight in forward[place].items()]
+                weight, last = max(ways, key=itemgetter(0), default=(0.0, None))
+                if weight:
+                    yield place, weight, last
+            rest = {state: best(state, symbols[place]) for state in reachable[place]}
