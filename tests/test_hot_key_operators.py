@@ -158,12 +158,11 @@ def test_navigation_rank_is_the_limit_of_the_walk(spark, tmp_path):
         assert out_weight == sum(weights[product, other] for other in expected)
 
 
-@pytest.mark.parametrize("limit", [{"max_broadcast_nodes": 0}, {"links_per_task": 2}])
-def test_page_rank_beyond_the_size_limits(spark, limit):
+def test_page_rank_keeps_to_its_tolerance(spark):
     weights = Counter({("a", "b"): 3, ("a", "c"): 1, ("b", "c"): 1, ("b", "a"): 1, ("d", "a"): 2})
     edges = [*[(*edge, weight) for edge, weight in weights.items()], ("c", None, 0)]
     graph = literal_rows(spark, edges, "source string, target string, weight bigint")
-    ranks = page_rank(graph, tolerance=1e-4, **limit).select("node", "score")
+    ranks = page_rank(graph, tolerance=1e-4).select("node", "score")
     assert dict(rows_of(ranks)) == pytest.approx(exact_ranks(list("abcd"), weights), abs=1e-4)
 
 

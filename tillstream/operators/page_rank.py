@@ -1,34 +1,18 @@
-"""PageRank over a weighted, directed graph.
+"""PageRank over a weighted, directed graph of any size.
 
 The scores are proportional to the solution of ``rank = 1 + inflow(rank)``, where every edge passes
-on a damped share of its source's rank. The edges always stay distributed. The ranks are one number
-per node: up to a checked number of nodes they are sent to the edges, which spares every step its
-shuffles, and beyond it they are joined to them.
+on a damped share of its source's rank. Each step joins the ranks to the edges and sums by target.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.scratch import PassStore, cached, materialize
+from tillstream.sources.scratch import PassStore, materialize
 
-# At 16 bytes a node, a step sends at most 4 MB to each executor.
-MAX_BROADCAST_NODES = 250_000
-# At 24 bytes a link, a task holds about 50 MB.
-LINKS_PER_TASK = 2_000_000
 _STEPS_PER_PASS = 6
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-8,
-    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
-    links_per_task: int = LINKS_PER_TASK,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``node``, ``out_weight`` and ``score`` for distinct edges ``(source, target, weight)``.
 
     Every node must occur as a source; one without edges does so with a null target and weight 0.
@@ -47,74 +31,35 @@ def page_rank(
         .join(nodes.select(F.col("node").alias("target"), F.col("id").alias("to_id")), "target")
         .select("from_id", "to_id", share.alias("share"))
     )
-    # A residual of this share of the summed rank can't move the scores by more than the tolerance.
-    slack = tolerance * (1 - damping) / 2
-    if nodes.count() > max_broadcast_nodes:
-        scores = _rank_by_joins(nodes.select("id"), links, slack)
-    else:
-        kept = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0).alias("kept")
-        # A node has at most one link from each other node, so no target can swell its block.
-        with cached(links.repartition(1 + edges.count() // links_per_task, "to_id")) as blocks:
-            scores = _rank_by_blocks(nodes.select("id", kept), blocks, slack)
-    return nodes.join(scores, "id").drop("id")
-
-
-def _rank_by_joins(nodes: DataFrame, links: DataFrame, slack: float) -> DataFrame:
-    """``id`` and ``score`` by power iteration, written to the working space every few steps."""
     # A loop without a share keeps a node that nothing points to in every step's result.
     links = materialize(links.union(nodes.select("id", "id", F.lit(0.0))))
-    passes = PassStore(nodes.sparkSession)
-    ranks, total_before = nodes.withColumn("rank", F.lit(1.0)), 0.0
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            ranks = (
-                links.join(ranks.toDF("from_id", "rank"), "from_id")
-                .groupBy(F.col("to_id").alias("id"))
-                .agg((1 + F.sum(F.col("share") * F.col("rank"))).alias("rank"))
-            )
-        ranks = passes.advance(ranks)
-        (total,) = ranks.agg(F.sum("rank")).first()
-        # Ranks only ever rise, so the gain of a pass bounds the residual that it leaves.
-        if total - total_before <= slack * total:
-            return ranks.select("id", (F.col("rank") / total).alias("score"))
-        total_before = total
+    kept = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0).alias("kept")
+    # A pass shrinks the error by this factor, so the change that it makes bounds what is left.
+    shrink = damping**_STEPS_PER_PASS
+    slack = tolerance / 2 * (1 - shrink)
+    return nodes.join(_iterate(nodes.select("id", kept), links, slack), "id").drop("id")
 
 
-def _rank_by_blocks(nodes: DataFrame, blocks: DataFrame, slack: float) -> DataFrame:
-    """``id`` and ``score`` by block Jacobi iteration, each step one pass over the cached links.
+def _iterate(nodes: DataFrame, links: DataFrame, slack: float) -> DataFrame:
+    """``id`` and ``score`` by power iteration, written to the working space every few steps.
 
     ``kept`` is the part of its rank that a node doesn't pass on. In the solution these parts sum
-    to the number of nodes, and scaling each step to that removes the error that fades slowest.
+    to the number of nodes, and scaling each pass to that removes the error that fades slowest.
     """
-    ids, kept = (column.to_numpy() for column in nodes.toArrow().sort_by("id").columns)
-    start = np.ones(len(ids))
+    passes, rank = PassStore(nodes.sparkSession), F.col("rank")
+    start = nodes.withColumn("before", F.lit(1.0))
     while True:
-        ranks = _settle_blocks(blocks, ids, start, slack / 10)
-        if np.abs(ranks - start).sum() <= slack * ranks.sum():
-            scores = pa.table({"id": ids, "score": ranks / ranks.sum()})
-            return nodes.sparkSession.createDataFrame(scores)
-        start = ranks * len(ids) / (ranks @ kept)
-
-
-def _settle_blocks(
-    blocks: DataFrame, ids: np.ndarray, start: np.ndarray, slack: float
-) -> np.ndarray:
-    """The ranks after each task has solved for its own nodes, with all others held at ``start``."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        from_ids, to_ids, shares = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
-        sources = np.searchsorted(ids, from_ids)
-        own, targets = np.unique(np.searchsorted(ids, to_ids), return_inverse=True)
-        rank, change = start.copy(), np.inf
-        while change > slack * rank[own].sum():
-            updated = 1 + np.bincount(targets, rank[sources] * shares)
-            change = np.abs(updated - rank[own]).sum()
-            rank[own] = updated
-        yield pa.record_batch({"position": own, "rank": rank[own]})
-
-    settled = blocks.mapInArrow(settle, "position bigint, rank double").toArrow()
-    ranks = np.ones(len(ids))
-    ranks[settled["position"].to_numpy()] = settled["rank"].to_numpy()
-    return ranks
+        ranks = start.select("id", "before")
+        for _ in range(_STEPS_PER_PASS):
+            ranks = (
+                links.join(ranks.toDF("from_id", "rank"), "from_id")
+                .groupBy(F.col("to_id").alias("id"))
+                .agg((1 + F.sum(F.col("share") * rank)).alias("rank"))
+            )
+        ranks = passes.advance(ranks.join(start, "id"))
+        total, change, mean_kept = ranks.agg(
+            F.sum(rank), F.sum(F.abs(rank - F.col("before"))), F.avg(rank * F.col("kept"))
+        ).first()
+        if not total or change <= slack * total:
+            return ranks.select("id", (rank / total).alias("score"))
+        start = ranks.select("id", "kept", (rank / mean_kept).alias("before"))
