@@ -8,27 +8,31 @@ from pyspark.sql import functions as F
 from tillstream.functions.event_time import HOUR, period_number
 from tillstream.functions.values import is_type
 from tillstream.schema import EVENT_TYPES
+from tillstream.sources.scratch import materialize
 
 _HOURS_IN_WEEK = 168
 
 
-def forecast_week(events: DataFrame, start: datetime, history_weeks: int = 6) -> DataFrame:
+def forecast_week(events: DataFrame, start: datetime) -> DataFrame:
     """Forecast and actual counts for each type and each of the 168 hours from the hour ``start``.
 
-    The forecast uses only the weeks before. The median over them gives each hour of the week a
-    typical volume that outages and surges don't move. That is smoothed into the product of a
-    weekday level and a daily rhythm, and divided among the types by their past shares.
+    The forecast uses all weeks before. The median over them gives each hour of the week a typical
+    volume that outages and surges don't move. A week counts in it by the volume of its median day,
+    so the stray weeks of wrong clocks weigh next to nothing. The typical volumes are smoothed into
+    the product of a weekday level and a daily rhythm, and divided among the types by their shares.
     """
     first_hour = period_number(F.lit(start), HOUR)
-    counts = _hourly_counts(events, start, history_weeks)
-    # From here on there is one row per hour of the history and the week, whatever the data's size.
+    counts = _hourly_counts(events, start)
+    # From here on there is one row per hour of each week that has events.
     hour, total = F.col("hour"), sum(F.col(event_type) for event_type in EVENT_TYPES)
-    week_has_events = F.sum(total).over(Window.partitionBy(F.floor(hour / _HOURS_IN_WEEK))) > 0
+    day_total = F.sum(total).over(Window.partitionBy(F.floor(hour / 24)))
+    median_day = F.median("day_total").over(Window.partitionBy(F.floor(hour / _HOURS_IN_WEEK)))
     slots = (
-        counts.withColumn("is_history", (hour < 0) & week_has_events)
+        counts.withColumn("day_total", day_total)
+        .withColumn("week_weight", 1 + F.floor(median_day))
         .groupBy(F.pmod(hour, F.lit(_HOURS_IN_WEEK)).alias("hour"))
         .agg(
-            F.median(F.when(F.col("is_history"), total)).alias("typical"),
+            F.percentile(F.when(hour < 0, total), 0.5, F.col("week_weight")).alias("typical"),
             F.sum(F.when(hour < 0, total)).alias("past"),
             *[F.sum(F.when(hour < 0, F.col(name))).alias(f"past_{name}") for name in EVENT_TYPES],
             *[F.sum(F.when(hour >= 0, F.col(name))).alias(name) for name in EVENT_TYPES],
@@ -55,16 +59,17 @@ def forecast_week(events: DataFrame, start: datetime, history_weeks: int = 6) ->
     )
 
 
-def _hourly_counts(events: DataFrame, start: datetime, history_weeks: int) -> DataFrame:
+def _hourly_counts(events: DataFrame, start: datetime) -> DataFrame:
     """A count per type for every ``hour``, numbered from ``start``, of the history and the week."""
     time = F.col("timestamp")
-    week = timedelta(weeks=1)
-    in_range = (time >= start - history_weeks * week) & (time < start + week)
     hour = period_number(time, HOUR) - period_number(F.lit(start), HOUR)
-    counted = (
-        events.where(in_range & is_type(*EVENT_TYPES))
+    counted = materialize(
+        events.where((time < start + timedelta(weeks=1)) & is_type(*EVENT_TYPES))
         .groupBy(hour.alias("hour"))
         .agg(*[F.count_if(is_type(name)).alias(name) for name in EVENT_TYPES])
     )
-    all_hours = events.sparkSession.range(-history_weeks * _HOURS_IN_WEEK, _HOURS_IN_WEEK, 1, 1)
-    return all_hours.toDF("hour").join(counted, "hour", "left").fillna(0)
+    weeks = counted.select(F.floor(F.col("hour") / _HOURS_IN_WEEK).alias("week"))
+    first = F.col("week") * _HOURS_IN_WEEK
+    hours = F.explode(F.sequence(first, first + _HOURS_IN_WEEK - 1)).alias("hour")
+    all_hours = weeks.union(events.sparkSession.range(1)).distinct().select(hours)
+    return all_hours.join(counted, "hour", "left").fillna(0)
