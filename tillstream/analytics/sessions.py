@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.event_time import seconds_between, time_then, utc_day
 from tillstream.functions.values import is_type, non_empty
 from tillstream.operators.repeats import without_copies
-from tillstream.operators.windows import Measure, time_slice, with_group_totals, with_next
+from tillstream.operators.windows import with_next
 from tillstream.schema import ADD_TO_CART, CHECKOUT, PAYMENT_SUCCESS, PRODUCT_VIEW
+from tillstream.sources.scratch import materialize
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -56,16 +57,17 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     def time_of(event_type: str, condition: Column | bool = True) -> Column:
         return F.when(is_type(event_type) & condition, time)
 
-    steps = events.where(
-        non_empty("session_id") & is_type(PRODUCT_VIEW, ADD_TO_CART, CHECKOUT, PAYMENT_SUCCESS)
-    ).select("session_id", "event_type", "timestamp")
-    bounds = {
-        "first_view": Measure(F.min, time_of(PRODUCT_VIEW)),
-        "last_payment": Measure(F.max, time_of(PAYMENT_SUCCESS)),
-    }
+    steps = events.where(non_empty("session_id")).select("session_id", "event_type", "timestamp")
+    bounds = steps.where(is_type(PRODUCT_VIEW, PAYMENT_SUCCESS)).groupBy("session_id").agg(
+        F.min(time_of(PRODUCT_VIEW)).alias("first_view"),
+        F.max(time_of(PAYMENT_SUCCESS)).alias("last_payment"),
+    )
+    # Written out, the sessions are a side against which adaptive execution can split a hot one.
+    viewed = materialize(bounds.where(F.isnotnull("first_view")))
     sessions = (
-        with_group_totals(steps, ["session_id"], bounds, time_slice())
-        .where(F.isnotnull("first_view"))
+        steps.where(is_type(ADD_TO_CART, CHECKOUT))
+        .join(viewed, "session_id")
+        .unionByName(viewed, allowMissingColumns=True)
         .groupBy("session_id", utc_day("first_view").alias("day"))
         .agg(
             F.min(time_of(ADD_TO_CART, time >= F.col("first_view"))).alias("carted_at"),
