@@ -8,16 +8,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.rows import SCHEMAS
 from tillstream.specs import spec_sql
 
-DATASETS = ("api_requests", "topic_messages", "backfill_events", "landed_events")
-
 
 def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view of each dataset that the folder has."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in DATASETS:
+    for name in SCHEMAS:
         if (file := data_dir / f"{name}.parquet").exists():
             connection.read_parquet(str(file)).create_view(name)
     return connection

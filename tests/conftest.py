@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.odd_data import odd_datasets
 from tests.rows import read_data, write_data
 from tillstream.session import build_session
@@ -41,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,6 +55,16 @@ def odd_dir(data_root, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture
+def expect(spark, tmp_path):
+    """Checks the rows that a query returns for a data folder made of some datasets."""
+
+    def check(query, rows: list[tuple], **datasets: list[dict]) -> None:
+        assert_same_rows(query(spark, write_data(tmp_path, **datasets)), rows)
+
+    return check
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -71,6 +71,10 @@ def odd_datasets(size: int = 900, seed: int = 1) -> dict[str, list[dict]]:
         "api_requests": request_rows([*events[:150], *odd_bodies()], _FIRST_NUMBER),
         "landed_events": _repeat_some(random, [_landed(random, row) for row in events[100:]]),
         "backfill_events": [{}, *(_corrected(random, row) for row in events[:300])],
+        "erasure_requests": [
+            {"erasure_id": number, "user_id": user, "requested_at": at(-number % 7)}
+            for number, user in enumerate((0, 0, -3, 12, 2**31, 2**50, None), _FIRST_NUMBER)
+        ],
     }
 
 

@@ -1,6 +1,8 @@
 """Building small inputs. All events, addresses and damaged bytes are made up for the tests."""
 
 import json
+import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -10,7 +12,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.schema import BACKFILL_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA, TABLE_SCHEMA, ddl
+from tillstream.schema import (
+    BACKFILL_SCHEMA,
+    ERASURE_SCHEMA,
+    MESSAGE_SCHEMA,
+    REQUEST_SCHEMA,
+    TABLE_SCHEMA,
+    ddl,
+)
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 SCHEMAS = {
@@ -18,6 +27,7 @@ SCHEMAS = {
     "topic_messages": MESSAGE_SCHEMA,
     "backfill_events": BACKFILL_SCHEMA,
     "landed_events": TABLE_SCHEMA,
+    "erasure_requests": ERASURE_SCHEMA,
 }
 # As the value of a field, leaves the field out of the event.
 ABSENT = object()
@@ -118,9 +128,10 @@ def read_data(folder: Path, name: str) -> list[dict]:
     return pq.read_table(folder / f"{name}.parquet").to_pylist()
 
 
-def deliver(folder: Path, rows: Sequence[dict], schema=MESSAGE_SCHEMA) -> None:
+def deliver(folder: Path, rows: Sequence[dict], schema=MESSAGE_SCHEMA, days_old: int = 0) -> None:
     """Add one more file to a folder that a stream reads. It is hidden until it is complete."""
     folder.mkdir(parents=True, exist_ok=True)
     name = f"delivery-{next(_serial):06d}.parquet"
     pq.write_table(arrow_table(rows, schema), folder / f".{name}")
+    os.utime(folder / f".{name}", (time.time() - days_old * 86400,) * 2)
     (folder / f".{name}").rename(folder / name)

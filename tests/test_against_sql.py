@@ -2,18 +2,14 @@
 
 import importlib
 import inspect
-from pathlib import Path
 
 import pytest
 
-import tillstream
 from tests.compare import assert_matches_spec
 from tillstream.specs import spec_sql
 
-MODULES = [
-    importlib.import_module(f"tillstream.{file.parent.name}.queries")
-    for file in sorted(Path(tillstream.__file__).parent.glob("*/queries.py"))
-]
+PACKAGES = ("analytics", "audits", "maintenance", "operators", "plans", "streaming")
+MODULES = [importlib.import_module(f"tillstream.{package}.queries") for package in PACKAGES]
 STATED_IN_SQL = [
     query
     for module in MODULES

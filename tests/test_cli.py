@@ -10,6 +10,7 @@ from tillstream.cli.main import main
 from tillstream.cli.menu import REPORTS
 from tillstream.plans.ingest import quarantine_of
 from tillstream.schema import BACKFILL_SCHEMA, REQUEST_SCHEMA
+from tillstream.sources import paths
 
 
 @pytest.fixture
@@ -20,12 +21,16 @@ def run(warehouse):
     return run_command
 
 
-def test_from_posted_requests_to_a_report(spark, run, warehouse, inbox, tmp_path, capsys):
+def test_from_posted_requests_to_a_report(
+    spark, run, warehouse, inbox, tmp_path, capsys, monkeypatch
+):
     bodies = [event("login", user_id="7"), event(timestamp="1740830400"), event(), "made-up junk"]
     deliver(tmp_path / "posted", request_rows(bodies), REQUEST_SCHEMA)
     run("gate", "--requests", tmp_path / "posted", "--topic", inbox)
     run("ingest", "--topic", inbox, "--topic-option", "maxFilesPerTrigger=1")
-    run("replay", "--load-id", "first")
+    run("replay")
+    monkeypatch.setattr(paths, "_THIS_RUN", "anotherrun")
+    run("replay")
     run("compact")
     run("report", "count_by_event_type", "--output", tmp_path / "out")
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [("login", 1), ("product_view", 2)])
@@ -34,7 +39,7 @@ def test_from_posted_requests_to_a_report(spark, run, warehouse, inbox, tmp_path
     run("sql", statement, "--arg", "kind=login")
     run("list-retired")
     shown = capsys.readouterr().out
-    assert "7777" in shown and shown.count("event_type=product_view") == 2
+    assert "7777" in shown and shown.count("/_events/retired") == 1
 
 
 def test_correcting_a_table(run, table, inbox, tmp_path):

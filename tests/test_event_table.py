@@ -3,16 +3,20 @@
 from collections import Counter
 from uuid import uuid4
 
+import duckdb
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.faults import PowerCut, cut_power
 from tests.odd_data import ODD_TYPES
 from tests.rows import as_tuples, at, frame, landed
 from tillstream.plans.backfill import sink_fanout_write
 from tillstream.schema import TABLE_SCHEMA
+from tillstream.sources import paths
 from tillstream.sources.event_table import Partition
-from tillstream.sources.parquet_table import ConcurrentRewriteError, ParquetEventTable
+from tillstream.sources.loads import Batch, ConcurrentRewriteError
+from tillstream.sources.parquet_table import ParquetEventTable
+from tillstream.sources.paths import StorePath
 from tillstream.sources.warehouse import Warehouse, run_sql
 
 LOGINS = Partition("login", "2025-03-01")
@@ -23,6 +27,12 @@ def in_other_session(table: ParquetEventTable) -> ParquetEventTable:
     return ParquetEventTable(f"{table.name}_{uuid4().hex}", table.location).open()
 
 
+def read_by_another_tool(table: ParquetEventTable) -> list[tuple]:
+    files = f"{table.location.uri.removeprefix('file:')}/**/*.parquet"
+    stored = duckdb.sql(f"FROM read_parquet('{files}', hive_types_autocast = false)")
+    return rows_of(stored.select(*TABLE_SCHEMA))
+
+
 def files_read(rows) -> int:
     rows.collect()
     scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
@@ -69,20 +79,64 @@ def test_scans_and_sql_open_only_the_wanted_partitions(spark, table):
 def test_a_load_that_stopped_after_its_receipt_is_completed_once(spark, table, monkeypatch):
     rows = [landed(), landed("login")]
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
-        patch.setattr(table, "_register", cut_power)
+        patch.setattr(StorePath, "make_folder", cut_power)
         table.append(frame(spark, rows), "night/1")
     for _ in range(2):
         table.append(frame(spark, rows), "night/1")
     assert_same_rows(table.read(), as_tuples(rows))
 
 
-@pytest.mark.parametrize(("stops_at", "rows_left"), [("_commit", 2), ("_register", 1)])
-def test_a_stopped_rewrite_leaves_old_or_new_rows(spark, table, monkeypatch, stops_at, rows_left):
+@pytest.mark.parametrize(
+    ("stops_at", "rows_at_stop", "rows_left"),
+    [("swap.json", 2, 2), ("old file", 2, 1), ("new file", 0, 1)],
+)
+def test_a_stopped_rewrite_never_shows_old_and_new_rows(
+    spark, table, monkeypatch, stops_at, rows_at_stop, rows_left
+):
     table.append(frame(spark, [landed("login")] * 2))
+    monkeypatch.setattr(paths, "_THIS_RUN", uuid4().hex)
+    move = StorePath.move_to
+
+    def move_or_stop(source: StorePath, target: StorePath) -> None:
+        kind = "old file" if "/retired/" in target.uri else "new file"
+        step = kind if target.name.endswith(".parquet") else target.name
+        (cut_power if step == stops_at else move)(source, target)
+
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
-        patch.setattr(table, stops_at, cut_power)
+        patch.setattr(StorePath, "move_to", move_or_stop)
         table.rewrite([LOGINS], lambda rows: rows.distinct())
-    assert table.open().read().count() == rows_left
+    assert spark.table(table.name).count() == rows_at_stop
+    assert table.open().read().count() == len(read_by_another_tool(table)) == rows_left
+
+
+def test_a_rewrite_deletes_the_files_of_its_run_and_shelves_older_ones(
+    spark, warehouse, table, monkeypatch
+):
+    rows = [landed(name) for name in ("login", "LOGIN", "", "cart/remove")]
+    table.append(frame(spark, rows))
+    monkeypatch.setattr(paths, "_THIS_RUN", uuid4().hex)
+    table.append(frame(spark, rows))
+    table.rewrite(table.partitions(), lambda both: both.distinct())
+
+    assert_same_rows(read_by_another_tool(table), as_tuples(rows))
+    [retired] = warehouse.retired_folders()
+    assert len(retired.find("*/*/*.parquet")) == len(table.folder.files()) == len(rows)
+
+
+def test_many_batches_leave_two_partitions_and_one_receipt(spark, table):
+    for number in range(12):
+        table.append(frame(spark, [landed("login"), landed()]), Batch("stream", number))
+    assert not table.append(frame(spark, [landed()]), Batch("stream", 11))
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 2
+    assert table.folder.work.find("*/*") == ["loads/stream-11"] and table.read().count() == 24
+
+
+def test_sql_can_insert_by_the_catalog_name(spark, table):
+    rows = [landed("login"), landed("")]
+    spark.sql(f"INSERT INTO {table.name} BY NAME SELECT * FROM {{rows}}", rows=frame(spark, rows))
+    assert_same_rows(read_by_another_tool(table), as_tuples(rows))
+    assert_same_rows(table.open().scan(["", "login"]), as_tuples(rows))
+    assert len(table.partitions()) == 2
 
 
 def test_an_append_during_a_rewrite_is_kept(spark, table):

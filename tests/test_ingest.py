@@ -7,17 +7,22 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
 from tests.faults import crash_before_commit, cut_power
-from tests.rows import ABSENT, at, deliver, event, frame, message_rows
+from tests.rows import ABSENT, at, deliver, event, frame, message_rows, request_rows
 from tillstream.maintenance.evolution import evolve_schema
+from tillstream.maintenance.housekeeping import expire
 from tillstream.plans.backfill import load_backfill
 from tillstream.plans.ingest import (
     deduplicating_ingest_job,
+    gate_job,
     ingest_job,
     invalid_log_of,
     quarantine_of,
+    topic_archive,
 )
-from tillstream.schema import BACKFILL_SCHEMA
+from tillstream.schema import BACKFILL_SCHEMA, REQUEST_SCHEMA
+from tillstream.sources.file_streams import file_stream
 from tillstream.sources.loads import ConsoleLog
+from tillstream.sources.paths import StorePath
 from tillstream.sources.topics import FileTopic
 from tillstream.streaming.jobs import run_to_end, running
 
@@ -62,10 +67,24 @@ def test_progress_reports_count_messages_and_rejects(warehouse, inbox, topic):
     assert query.lastProgress.observedMetrics["ingest"].asDict() == {"messages": 3, "rejected": 1}
 
 
-def test_the_console_shows_invalid_records_uncut(warehouse, inbox, topic, capsys):
-    deliver(inbox, message_rows([event(event_id=ABSENT, location="far" * 50)]))
-    run_to_end(ingest_job(topic.stream(), warehouse, ConsoleLog()))
-    assert "far" * 50 in capsys.readouterr().out
+def test_the_console_shows_invalid_records_uncut_and_loses_none(warehouse, inbox, topic, capsys):
+    log = invalid_log_of(warehouse)
+    deliver(inbox, message_rows([event(event_id=ABSENT, location="far" * 50)] * 25))
+    run_to_end(ingest_job(topic.stream(), warehouse, ConsoleLog(log)))
+    shown = capsys.readouterr().out
+    assert "far" * 50 in shown and "25 invalid records" in shown and log.read().count() == 25
+
+
+def test_a_file_with_an_old_date_is_read_after_a_resume(spark, warehouse, table, inbox, topic):
+    posted, published = inbox.parent / "posted", FileTopic(warehouse.root / "published")
+    for number, days_old in enumerate([0, 30]):
+        deliver(inbox, message_rows([event()], number), days_old=days_old)
+        deliver(posted, request_rows([event()], number), REQUEST_SCHEMA, days_old)
+        archive = topic_archive(topic.stream(), warehouse)
+        requests = file_stream(StorePath(spark, str(posted)), REQUEST_SCHEMA)
+        gate = gate_job(requests, published, warehouse)
+        run_to_end(ingest_job(topic.stream(), warehouse), archive.job, gate)
+    assert table.read().count() == archive.read().count() == published.read().count() == 2
 
 
 def test_a_restart_keeps_the_fields_that_the_table_gained(warehouse, table, inbox, topic):
@@ -84,12 +103,16 @@ def test_a_restart_keeps_the_fields_that_the_table_gained(warehouse, table, inbo
 
 
 def test_fields_named_like_working_columns_do_not_break_ingest(warehouse, table, inbox, topic):
-    names = ("value", "key", "msg_offset", "_load", "_till_load", "_sent", "event", "", "a b", "*")
+    names = (
+        "value", "key", "msg_offset", "_till_x", "_source_file", "offset", "event", "", "a b", "*"
+    )
     deliver(inbox, message_rows([event(event_id="a", **dict.fromkeys(names, 1))] * 2, 5))
-    evolve_schema(topic.read(), table)
+    assert all(row.added for row in evolve_schema(topic.read(), table).collect())
     run_to_end(ingest_job(topic.stream(), warehouse, quarantine=quarantine_of(warehouse)))
-    run_to_end(deduplicating_ingest_job(topic.stream(), warehouse))
-    assert_same_rows(table.read().select("event_id", "value", "key", "a b"), [("a", 1, 1, 1)] * 3)
+    run_to_end(deduplicating_ingest_job(topic, warehouse))
+    archive = warehouse.event_table("archive")
+    expire(table, archive, "2026")
+    assert [{row[name] for name in names} for row in archive.read().collect()] == [{1}] * 3
 
 
 def test_resends_are_recognised_across_batches_and_a_crash(warehouse, table, inbox, topic):
@@ -98,22 +121,27 @@ def test_resends_are_recognised_across_batches_and_a_crash(warehouse, table, inb
 
     first = [sent("a", "first"), sent("a", "second"), sent("b", "bad", user_id=None), sent("", "1")]
     deliver(inbox, message_rows(first)[::-1])
-    crash_before_commit(deduplicating_ingest_job(topic.stream(), warehouse))
+    crash_before_commit(deduplicating_ingest_job(topic, warehouse))
     later = [sent("a", "third", timestamp=at(days=-400)), sent("b", "good"), sent("", "2")]
     deliver(inbox, message_rows(later, 4))
-    run_to_end(deduplicating_ingest_job(topic.stream(), warehouse))
+    run_to_end(deduplicating_ingest_job(topic, warehouse))
     assert_same_rows(
         table.read().select("event_id", "location"),
         [("a", "first"), ("b", "good"), ("", "1"), ("", "2")],
     )
 
 
-def test_resends_are_recognised_across_the_batches_of_one_run(warehouse, table, inbox, topic):
-    for offset in range(3):
-        deliver(inbox, message_rows([event(event_id="again")], offset))
-    file_by_file = FileTopic(topic.location, {"maxFilesPerTrigger": "1", "latestFirst": "true"})
-    run_to_end(deduplicating_ingest_job(file_by_file.stream(), warehouse))
-    assert table.read().count() == 1
+@pytest.mark.parametrize("bound", [{}, {"maxFilesPerTrigger": "1"}, {"maxBytesPerTrigger": "3000"}])
+def test_the_lowest_offset_lands_whatever_the_files_and_batches(
+    warehouse, table, inbox, topic, bound
+):
+    for file in ({9: "a", 4: "b"}, {1: "a", 8: "c"}, {5: "a", 6: "b", 2: "c"}):
+        rows = [message_rows([event(event_id=i, quantity=n)], n)[0] for n, i in file.items()]
+        deliver(inbox, rows)
+    job = deduplicating_ingest_job(FileTopic(topic.location, bound), warehouse)
+    run_to_end(job)
+    assert_same_rows(table.read().select("event_id", "quantity"), [("a", 1), ("b", 4), ("c", 2)])
+    assert (len(job.checkpoint.find("commits/*")) > 1) == bool(bound)
 
 
 def test_a_running_stream_and_a_backfill_share_a_partition(spark, warehouse, table, inbox, topic):

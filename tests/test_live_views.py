@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows, duck, rows_of
 from tests.faults import crash_before_commit
 from tests.rows import at, deliver, event, message_rows, read_data
 from tillstream.sources.datasets import landed_events
+from tillstream.sources.topics import FileTopic
 from tillstream.specs import spec_sql
 from tillstream.streaming import carts, queries, traffic, users, visits
 from tillstream.streaming.jobs import run_to_end
@@ -30,7 +31,8 @@ VIEWS = {
 def test_two_deliveries_and_a_crash_equal_one_pass(spark, odd_dir, warehouse, inbox, topic, query):
     needs_history = query is queries.stream_new_and_known_users
     history = [landed_events(spark, str(odd_dir))] if needs_history else []
-    view = VIEWS[query](topic.stream(), warehouse, *history)
+    source = topic if VIEWS[query].__module__ == carts.__name__ else topic.stream()
+    view = VIEWS[query](source, warehouse, *history)
     log = sorted(read_data(odd_dir, "topic_messages"), key=lambda row: row["msg_offset"])
     first, second = batched(log, 2 * len(log) // 3)
 
@@ -50,7 +52,7 @@ def test_state_is_intact_after_a_replayed_batch(warehouse, inbox, topic):
 
 
 def test_late_successes_withdraw_an_alert(warehouse, inbox, topic):
-    view = carts.payment_failure_alerts(topic.stream(), warehouse)
+    view = carts.payment_failure_alerts(topic, warehouse)
     deliver(inbox, message_rows([event("payment_failure") for _ in range(3)]))
     assert_same_rows(view.caught_up(), [(at(-minutes), 3, 3, 1.0) for minutes in (0, 15, 30, 45)])
     deliver(inbox, message_rows([event("payment_success", timestamp=at(-1)) for _ in range(4)], 3))
@@ -65,14 +67,26 @@ def test_a_late_event_joins_two_visits_across_midnight(warehouse, inbox, topic):
     assert_same_rows(view.caught_up(), [(7, at(700), at(760), 3, True)])
 
 
-def test_an_id_claimed_by_an_earlier_batch_or_another_type_is_a_resend(warehouse, inbox, topic):
+def test_an_id_claimed_by_a_lower_offset_or_another_type_is_a_resend(warehouse, inbox, topic):
     def addition(event_id: str, quantity: int) -> dict:
         return event("add_to_cart", event_id=event_id, cart_id="c", quantity=quantity)
 
-    view = carts.cart_state(topic.stream(), warehouse)
-    first = [event(event_id="view"), addition("view", 1), addition("a", 10)]
-    deliver(inbox, message_rows(first, 5))
+    view = carts.cart_state(FileTopic(topic.location, {"maxFilesPerTrigger": "1"}), warehouse)
+    deliver(inbox, message_rows([addition("view", 1), addition("a", 10)], 5))
+    deliver(inbox, message_rows([addition("a", 100), event(event_id="view"), addition("", 1000)]))
+    assert_same_rows(view.caught_up().select("units"), [(1100,)])
+
+
+def test_checkouts_and_payments_meet_across_midnight_in_either_order(warehouse, inbox, topic):
+    def step(event_type: str, minutes: float) -> dict:
+        return event(event_type, cart_id="c", timestamp=at(minutes))
+
+    view = carts.checkout_payment_match(topic, warehouse)
+    deliver(inbox, message_rows([step("checkout", 700), step("payment_failure", 2160)]))
     run_to_end(view.job)
-    # Another partition of the topic may deliver lower offsets later.
-    deliver(inbox, message_rows([addition("a", 100), addition("view", 1000), addition("", 10_000)]))
-    assert_same_rows(view.caught_up().select("units"), [(10_010,)])
+    payments = [step("payment_success", minutes) for minutes in (699.99, 700, 760, 760.01)]
+    deliver(inbox, message_rows([*payments, step("checkout", 2100), step("checkout", 2099)], 2))
+    assert_same_rows(
+        view.caught_up().select("checkout_offset", "payment_offset", "wait_seconds"),
+        [(0, 3, 0.0), (0, 4, 3600.0), (6, 1, 3600.0), (7, None, None)],
+    )

@@ -6,7 +6,10 @@ from tests.compare import assert_same_rows
 from tests.faults import PowerCut, cut_power
 from tests.rows import as_tuples, at, event, frame, landed, messages
 from tillstream.maintenance import corrections, erasure, evolution, housekeeping
+from tillstream.maintenance.filling import fill_dropped_fields
+from tillstream.maintenance.replay import LEDGER_SCHEMA, replay_new_rejects
 from tillstream.maintenance.summary import DailySummary
+from tillstream.plans.ingest import archive_of, quarantine_of
 from tillstream.schema import BACKFILL_SCHEMA
 
 BYSTANDER = landed("checkout", user_id=99, timestamp=at(days=20))
@@ -76,7 +79,7 @@ def test_expiry_archives_each_row_once_despite_a_stop(spark, warehouse, table, c
 
     def stop_and_run_again():
         with monkeypatch.context() as patch:
-            patch.setattr(table, "_commit", cut_power)
+            patch.setattr(table.folder, "replace", cut_power)
             if table.scan(last_day="2025-03-01").head():
                 with pytest.raises(PowerCut):
                     housekeeping.expire(table, archive, "2025-03-02")
@@ -85,7 +88,7 @@ def test_expiry_archives_each_row_once_despite_a_stop(spark, warehouse, table, c
     check(stop_and_run_again, [old, old], [])
     table.append(frame(spark, [old]))
     housekeeping.expire(table, archive, "2025-03-02")
-    assert_same_rows(archive.read().drop(housekeeping.SOURCE_FILE), as_tuples([old] * 3))
+    assert_same_rows(archive.read().drop(housekeeping.source_column(archive)), as_tuples([old] * 3))
 
 
 def test_a_table_is_refused_as_its_own_archive(table):
@@ -107,7 +110,7 @@ def test_compaction_keeps_every_row_and_leaves_one_file(spark, table):
     )
     housekeeping.compact(table)
     assert_same_rows(table.read(), as_tuples([*rows * 3, BYSTANDER]))
-    assert table.retired_folders().count() == 6
+    assert len(table.folder.files()) == 3
 
 
 def test_the_summary_follows_appends_and_removals(spark, warehouse, table):
@@ -134,10 +137,52 @@ def test_an_empty_table_needs_no_upkeep(warehouse, table):
     assert summary.read().isEmpty() and housekeeping.compaction_report(table).isEmpty()
 
 
-def test_too_many_new_fields_must_be_chosen_from(spark, table, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_NEW_COLUMNS", 1)
-    topic = messages(spark, [event(first=True, second=1)])
-    with pytest.raises(ValueError, match="allow"):
-        evolution.evolve_schema(topic, table)
+def test_any_number_of_new_fields_can_be_added_or_chosen_from(spark, table):
+    topic = messages(spark, [event(first=True, **{f"field{n}": n for n in range(2001)})])
     evolution.evolve_schema(topic, table, allow=["first"])
     assert table.added_columns() == {"first": "boolean"}
+    assert evolution.evolve_schema(topic, table).where("added").count() == 2001
+    assert len(table.added_columns()) == 2002
+
+
+def test_erasure_reaches_raw_logs_and_finishes_after_a_stop(spark, warehouse, table, monkeypatch):
+    archive = archive_of(warehouse)
+    archive.append(messages(spark, [event(user_id=8), None]))
+    untouched = archive.folder.files()
+    archive.append(
+        messages(spark, [event(user_id=user) for user in (7, "7", 7.0, 2**40, " 7", 7.5)])
+    )
+    users = frame(spark, [{"user_id": user} for user in (7, 7, None, 2**40)], {"user_id": "bigint"})
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(archive.folder, "_swap", cut_power)
+        erasure.erase_users(users, table, archive)
+    erasure.erase_users(users, table, archive)
+    assert_same_rows(archive.read().select("msg_offset"), [(0,), (1,), (4,), (5,)])
+    assert set(untouched) < set(archive.folder.files()) and not warehouse.retired_folders()
+
+
+def test_dropped_fields_come_from_the_first_message_of_the_same_event(spark, table):
+    row, other_time = landed(event_id="a"), landed(event_id="a", timestamp=at(1))
+    table.append(frame(spark, [row, row, other_time, BYSTANDER]))
+    untouched = table.folder.files()[0]
+    sent = [
+        event("login", event_id="a", referrer="login"),
+        row | {"referrer": 1},
+        row | {"referrer": "x"},
+    ]
+    for retained in (sent, sent, []):
+        fill_dropped_fields(messages(spark, retained), table)
+        assert_same_rows(table.read().select("referrer"), [("1",), ("1",), (None,), (None,)])
+    assert untouched in table.folder.files()
+
+
+def test_a_reject_lands_once_however_often_it_is_replayed(spark, warehouse, table, monkeypatch):
+    rejects = [event(event_id="a", user_id="7"), None, event(event_id="b", user_id="8")]
+    others, ledger = quarantine_of(warehouse), warehouse.log("replays", LEDGER_SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(others, "append", cut_power)
+        replay_new_rejects(messages(spark, rejects[:2]), table, others, ledger)
+    for _ in range(2):
+        replay_new_rejects(messages(spark, rejects), table, others, ledger)
+    assert_same_rows(table.read().select("event_id"), [("a",), ("b",)])
+    assert others.read().count() == 1

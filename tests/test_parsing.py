@@ -97,6 +97,13 @@ def test_an_address_is_flattened_only_if_it_is_an_object(spark):
     )
 
 
+def test_parts_of_an_address_keep_the_text_that_was_sent(spark):
+    address = {"street": {"b": 1, "a": 2.0}, "zip": 12.0}
+    sent = messages(spark, [event("checkout", shipping_address=address)])
+    parts = project_typed_payload(sent, "checkout").select("shipping_street", "shipping_zip")
+    assert_same_rows(parts, [('{"b":1,"a":2.0}', "12.0")])
+
+
 def test_decoding_replaces_and_flags_bad_bytes(spark, tmp_path):
     rows = message_rows(["é🛒", b"a\xffb", b"", None])
     assert_same_rows(

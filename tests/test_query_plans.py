@@ -7,7 +7,9 @@ import pytest
 from tillstream.analytics import queries as analytics
 from tillstream.audits import queries as audits
 from tillstream.operators import queries as operators
+from tillstream.operators.parsing import sent_members, valid_backfill_rows
 from tillstream.session import overriding
+from tillstream.sources.datasets import backfill_events, topic_messages
 
 
 @pytest.fixture
@@ -23,13 +25,26 @@ def plan_of(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [operators.landable_records, operators.payload_checkouts, operators.request_verdicts]
+    "query", [operators.landable_records, operators.payload_payments, operators.request_verdicts]
 )
 def test_parsing_reads_the_json_once_and_never_shuffles(plan_of, query):
     plan = plan_of(query)
     assert plan.count("from_json(") == 1 and "Exchange" not in plan
 
 
+def test_checkouts_read_only_their_address_a_second_time(plan_of):
+    plan = plan_of(operators.payload_checkouts)
+    assert plan.count("from_json(") == 2 and "Exchange" not in plan
+
+
+def test_discovery_parses_each_message_once(plan_of):
+    assert plan_of(lambda *data: sent_members(topic_messages(*data))).count("from_json(") == 1
+
+
+def test_the_backfill_parses_each_time_once(plan_of):
+    assert plan_of(lambda *data: valid_backfill_rows(backfill_events(*data))).count("RLIKE") == 4
+
+
 def test_counting_by_type_reads_one_column_and_sums_before_the_shuffle(plan_of):
     plan = plan_of(analytics.count_by_event_type)
     assert "ReadSchema: struct<event_type:string>" in plan and "partial_count" in plan

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.faults import PowerCut, cut_power
 from tillstream.session import overriding
-from tillstream.sources import loads, scratch
+from tillstream.sources import scratch
 from tillstream.sources.literals import literal_rows
 from tillstream.sources.loads import Batch
 from tillstream.sources.result_table import ResultTable
@@ -17,7 +17,7 @@ COLUMNS = "name string, total int"
 def test_a_log_load_that_stopped_halfway_is_completed_once(spark, warehouse, monkeypatch):
     log = warehouse.log("numbers", {"id": "bigint"})
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
-        patch.setattr(loads, "_move", cut_power)
+        patch.setattr(log.folder, "_swap", cut_power)
         log.append(spark.range(2), "first")
     assert log.read().isEmpty()
     for load_id in ("first", "first", "second"):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import attribution, carts, products, revenue, sessions, users, volumes
+from tillstream.analytics.orders import order_lines
 from tillstream.sources.datasets import landed_events, topic_messages
 from tillstream.sources.scratch import materialize, scratch_folder
 
@@ -104,6 +105,12 @@ def checkout_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.checkout_mismatches(topic_messages(spark, data_dir))
 
 
+def build_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales table: products, units and revenue of every paid order."""
+    lines = order_lines(topic_messages(spark, data_dir))
+    return materialize(lines, scratch_folder(spark, "order_lines"))
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and cumulative revenue and failed payments, with retries counted once."""
     return revenue.daily_revenue(landed_events(spark, data_dir))

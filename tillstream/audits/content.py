@@ -46,8 +46,9 @@ def field_drift(messages: DataFrame) -> DataFrame:
     dropped. ``share`` is of the valid messages of the event type.
     """
     day = utc_day("published_at")
+    typed = parse_messages(messages, {"event_type": "string"}, messages.columns)
     seen = (
-        sent_members(messages, "event_type", "published_at")
+        sent_members(typed, "event_type", "published_at")
         .groupBy("event_type", "field_name", json_kind(F.col("sent")).alias("json_kind"))
         .agg(
             F.min(day).alias("first_day"),

@@ -5,20 +5,21 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream.cli.menu import LIVE_VIEWS, REPORTS
 from tillstream.maintenance import corrections, erasure, housekeeping
 from tillstream.maintenance.evolution import evolve_schema
-from tillstream.maintenance.replay import replay_rejects
+from tillstream.maintenance.filling import fill_dropped_fields
+from tillstream.maintenance.replay import LEDGER_SCHEMA, replay_new_rejects
 from tillstream.maintenance.summary import DailySummary
 from tillstream.models.robots import without_robots
 from tillstream.operators.quality import QUARANTINE_SCHEMA
 from tillstream.plans import ingest as flows
 from tillstream.plans.backfill import load_backfill
 from tillstream.schema import BACKFILL_SCHEMA, REQUEST_SCHEMA, ddl
+from tillstream.sources.file_streams import file_stream
 from tillstream.sources.loads import ConsoleLog
-from tillstream.sources.parquet_table import ParquetEventTable
+from tillstream.sources.paths import StorePath
 from tillstream.sources.topics import Topic
 from tillstream.sources.warehouse import Warehouse, run_sql
 from tillstream.streaming.jobs import StreamJob, run_continuously, run_to_end
@@ -26,28 +27,29 @@ from tillstream.streaming.jobs import StreamJob, run_continuously, run_to_end
 
 def gate(warehouse: Warehouse, topic: Topic, requests: str, every: str | None) -> None:
     """Check posted events, publish the accepted ones keyed by session, and log the others."""
-    arriving = warehouse.spark.readStream.schema(ddl(REQUEST_SCHEMA)).parquet(requests)
+    arriving = file_stream(StorePath(warehouse.spark, requests), REQUEST_SCHEMA)
     _run([flows.gate_job(arriving, topic, warehouse)], every)
 
 
 def ingest(warehouse: Warehouse, topic: Topic, rejects: str, every: str | None) -> None:
     """Stream the topic into the event table, each message exactly once.
 
-    The quarantine keeps every message that doesn't land. The log and the console get only the
-    parsed records that have no event id or no event type.
+    The quarantine keeps every message that doesn't land. The log gets only the parsed records
+    that have no event id or no event type, and the console shows them as they are logged.
     """
     if rejects == "quarantine":
         job = flows.ingest_job(topic.stream(), warehouse, quarantine=flows.quarantine_of(warehouse))
     else:
-        log = ConsoleLog() if rejects == "console" else flows.invalid_log_of(warehouse)
-        job = flows.ingest_job(topic.stream(), warehouse, invalid_log=log)
+        log = flows.invalid_log_of(warehouse)
+        shown = ConsoleLog(log) if rejects == "console" else log
+        job = flows.ingest_job(topic.stream(), warehouse, invalid_log=shown)
     _run([job], every)
 
 
 def ingest_unique(warehouse: Warehouse, topic: Topic, every: str | None) -> None:
     """Stream the topic into the event table and the quarantine, leaving out resent events."""
-    jobs = flows.deduplicating_ingest_job, flows.quarantine_job
-    _run([job(topic.stream(), warehouse) for job in jobs], every)
+    landing = flows.deduplicating_ingest_job(topic, warehouse)
+    _run([landing, flows.quarantine_job(topic.stream(), warehouse)], every)
 
 
 def archive_topic(warehouse: Warehouse, topic: Topic, every: str | None) -> None:
@@ -99,12 +101,12 @@ def report(
 
 def watch(warehouse: Warehouse, names: list[str], topic: Topic, every: str | None) -> None:
     """Keep live views of the topic current."""
-    _run([LIVE_VIEWS[name](topic.stream(), warehouse).job for name in names], every)
+    _run([LIVE_VIEWS[name](topic, warehouse).job for name in names], every)
 
 
 def show(warehouse: Warehouse, name: str, topic: Topic, output: str | None) -> None:
     """Give a live view as it stands, without disturbing the job that keeps it current."""
-    _deliver(LIVE_VIEWS[name](topic.stream(), warehouse).read(), output)
+    _deliver(LIVE_VIEWS[name](topic, warehouse).read(), output)
 
 
 def evolve(warehouse: Warehouse, topic: Topic, allow: list[str] | None, output: str | None) -> None:
@@ -122,17 +124,19 @@ def rebuild(warehouse: Warehouse, topic: Topic, days: list[str]) -> None:
     corrections.rebuild_days(topic.read(), warehouse.event_table(), days)
 
 
-def replay(warehouse: Warehouse, load_id: str, since: datetime | None) -> None:
+def replay(warehouse: Warehouse) -> None:
     """Land the quarantined messages whose user id or time is only written in another form.
 
-    The others are copied to the log beyond_repair. The quarantine stays as it is, so give a later
-    replay --since, or it lands the same messages again.
+    The others are copied to the log beyond_repair. Messages of earlier replays are left out.
     """
-    rejects = flows.quarantine_of(warehouse).read()
-    if since:
-        rejects = rejects.where(F.col("published_at") >= since)
+    rejects, ledger = flows.quarantine_of(warehouse).read(), warehouse.log("replays", LEDGER_SCHEMA)
     beyond_repair = warehouse.log("beyond_repair", QUARANTINE_SCHEMA)
-    replay_rejects(rejects, warehouse.event_table(), beyond_repair, load_id)
+    replay_new_rejects(rejects, warehouse.event_table(), beyond_repair, ledger)
+
+
+def fill(warehouse: Warehouse, topic: Topic) -> None:
+    """Add the payload fields that ingest drops, and fill them in from the retained topic."""
+    fill_dropped_fields(topic.read(), warehouse.event_table())
 
 
 def compact(warehouse: Warehouse, file_mb: int) -> None:
@@ -146,16 +150,16 @@ def expire(warehouse: Warehouse, before: str, archive: str) -> None:
 
 
 def erase(warehouse: Warehouse, users: str) -> None:
-    """Remove all events of some users from the table."""
-    erasure.erase_users(_read(warehouse, users, {"user_id": "int"}), warehouse.event_table())
+    """Remove some users from the table, the topic archive and the quarantine."""
+    beyond_repair = warehouse.log("beyond_repair", QUARANTINE_SCHEMA)
+    logs = flows.archive_of(warehouse), flows.quarantine_of(warehouse), beyond_repair
+    erasure.erase_users(warehouse.spark.read.parquet(users), warehouse.event_table(), *logs)
 
 
-def list_retired(warehouse: Warehouse, output: str | None) -> None:
-    """List the folders that rewrites have taken out of a Parquet table. No job deletes them."""
-    table = warehouse.event_table()
-    if not isinstance(table, ParquetEventTable):
-        raise SystemExit("Iceberg tracks its own old files; see its expire_snapshots procedure")
-    _deliver(table.retired_folders(), output)
+def list_retired(warehouse: Warehouse) -> None:
+    """List the folders that hold replaced files of earlier runs, for their owner to delete."""
+    for folder in warehouse.retired_folders():
+        print(f"{folder.size()}\t{folder.uri}")
 
 
 def merge(warehouse: Warehouse, topic: Topic) -> None:

@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
 
-    spark = build_session()
+    spark = build_session(dict(options.pop("settings")))
     layout = {name: options.pop(name) for name in ("root", "database", "table", "iceberg_catalog")}
     topic_options = dict(options.pop("topic_options", ()))
     if options.get("topic"):
@@ -87,10 +87,6 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.rebuild, topic)
     option("days", nargs="+", type=_day)
 
-    option = command(commands.replay)
-    option("--load-id", required=True, help="name of this replay; repeating it adds nothing")
-    option("--since", type=_instant, help="only messages published from this time on")
-
     option = command(commands.compact)
     option("--file-mb", type=int, default=128, help="target size of a file")
 
@@ -101,7 +97,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.erase)
     option("users", help="Parquet file or folder with the column user_id")
 
-    command(commands.list_retired, output)
+    command(commands.list_retired)
+    command(commands.replay)
+    command(commands.fill, topic)
     command(commands.merge, topic)
     command(commands.dedupe)
     command(commands.repair_dates, output)
@@ -116,6 +114,7 @@ def _warehouse_options() -> argparse.ArgumentParser:
     option("--database", default=DATABASE)
     option("--table", default=EVENTS)
     option("--iceberg-catalog", help="keep event tables in this Iceberg catalog, not in Parquet")
+    option("--conf", dest="settings", help="Spark setting, such as spark.sql.extensions", **_PAIRS)
     return shared
 
 

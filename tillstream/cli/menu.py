@@ -1,6 +1,17 @@
 """The reports and live views that the command line offers, by name."""
 
-from tillstream.analytics import attribution, carts, products, revenue, sessions, users, volumes
+from collections.abc import Callable
+
+from tillstream.analytics import (
+    attribution,
+    carts,
+    orders,
+    products,
+    revenue,
+    sessions,
+    users,
+    volumes,
+)
 from tillstream.audits import anomalies, content, delivery
 from tillstream.models.payment_failures import predict_failures
 from tillstream.models.purchases import predict_purchases
@@ -10,9 +21,12 @@ from tillstream.models.segments import segment_users
 from tillstream.models.traffic_forecast import forecast_week
 from tillstream.operators import gate
 from tillstream.operators.payloads import project_typed_payload
+from tillstream.sources.topics import Topic
+from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming import carts as live_carts
 from tillstream.streaming import traffic as live_traffic
 from tillstream.streaming import users as live_users
+from tillstream.streaming.jobs import LiveView
 from tillstream.streaming.visits import user_visits
 
 # A report says by its parameter names what it reads: events, messages or requests.
@@ -65,6 +79,7 @@ REPORTS = {
     "cart_value_by_category": carts.value_by_category,
     "abandoned_carts": carts.abandoned_carts,
     "checkout_total_mismatches": carts.checkout_mismatches,
+    "order_lines": orders.order_lines,
     "daily_revenue": revenue.daily_revenue,
     "customer_value_scores": revenue.customer_values,
     "order_payment_outcomes": revenue.order_outcomes,
@@ -80,17 +95,22 @@ REPORTS = {
     "detect_automated_sessions": score_sessions,
 }
 
+
+def _in_any_order(view: Callable[..., LiveView]) -> Callable[[Topic, Warehouse], LiveView]:
+    return lambda topic, warehouse: view(topic.stream(), warehouse)
+
+
 LIVE_VIEWS = {
-    "ingest_health": live_traffic.ingest_health,
-    "hourly_totals": live_traffic.hourly_totals,
-    "closed_window_counts": live_traffic.closed_window_counts,
-    "trending_products": live_traffic.trending_products,
+    "ingest_health": _in_any_order(live_traffic.ingest_health),
+    "hourly_totals": _in_any_order(live_traffic.hourly_totals),
+    "closed_window_counts": _in_any_order(live_traffic.closed_window_counts),
+    "trending_products": _in_any_order(live_traffic.trending_products),
     "payment_failure_alerts": live_carts.payment_failure_alerts,
     "cart_state": live_carts.cart_state,
     "checkout_payment_match": live_carts.checkout_payment_match,
-    "user_visits": user_visits,
-    "user_profiles": live_users.user_profiles,
-    "new_and_known_users": lambda messages, warehouse: live_users.new_and_known_users(
-        messages, warehouse, history=warehouse.event_table().read()
+    "user_visits": _in_any_order(user_visits),
+    "user_profiles": _in_any_order(live_users.user_profiles),
+    "new_and_known_users": lambda topic, warehouse: live_users.new_and_known_users(
+        topic.stream(), warehouse, history=warehouse.event_table().read()
     ),
 }

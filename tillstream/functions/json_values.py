@@ -34,15 +34,23 @@ def sent_fields(text: Column, fields: Mapping[str, str]) -> Column:
     )
 
 
-def typed_fields(sent: Column, fields: Mapping[str, str]) -> Column:
-    """The result of ``sent_fields`` in its SQL types; a null struct if the JSON was malformed."""
+def typed_fields(sent: Column, fields: Mapping[str, str], text: Column) -> Column:
+    """The result of ``sent_fields`` in its SQL types; a null struct if the JSON was malformed.
 
-    def typed(value: Column, sql_type: str) -> Column:
+    A nested object is read from ``text`` once more, as its variant has respelled its numbers and
+    reordered its names.
+    """
+
+    def typed(name: str, sql_type: str) -> Column:
+        value = sent[name]
         if sql_type in ("string", "variant"):
             return value
+        if sql_type.startswith("struct<"):
+            as_written = F.from_json(text, ddl({name: sql_type}))[name]
+            return F.when(F.schema_of_variant(value).startswith("OBJECT"), as_written)
         return parse_event_time(value) if sql_type == "timestamp" else strict_cast(value, sql_type)
 
-    values = [typed(sent[name], sql_type).alias(name) for name, sql_type in fields.items()]
+    values = [typed(name, sql_type).alias(name) for name, sql_type in fields.items()]
     return F.when(is_well_formed(sent), F.struct(*values))
 
 

@@ -9,7 +9,9 @@ from tillstream.functions.event_time import derive_event_date
 from tillstream.functions.values import non_empty
 from tillstream.operators.joins import without_keys
 from tillstream.operators.parsing import (
+    OFFSET,
     conform_to_table,
+    landing_events,
     landing_rows,
     valid_backfill_rows,
     with_event_date,
@@ -37,9 +39,8 @@ def merge_messages(messages: DataFrame, table: EventTable) -> None:
     This is the way back after a lost checkpoint. Messages with an empty id can't be matched, so
     they are skipped. Only the table's id column is read, and a small topic spares it the shuffle.
     """
-    events = drop_missing_required(landing_rows(messages, table.schema(), keep=["msg_offset"]))
-    identified = events.where(non_empty("event_id"))
-    first = materialize(first_per_group(identified, ["event_id"], [F.asc("msg_offset")]))
+    identified = landing_events(messages, table.schema()).where(non_empty("event_id"))
+    first = materialize(first_per_group(identified, ["event_id"], [F.asc(OFFSET)]))
     present = table.read().join(first, "event_id", "left_semi")
     table.append(without_keys(first, present, "event_id"))
 

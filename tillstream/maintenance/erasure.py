@@ -1,11 +1,19 @@
-"""Removing people from an event table, which holds their addresses, locations and purchases."""
+"""Removing people from the stores that hold their addresses, locations and purchases.
 
+Replaced files that this run wrote are deleted. Those of earlier runs leave the store for its
+``retired`` folder, and the erasure is complete once their owner has deleted them there.
+"""
+
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.json_values import whole_number
+from tillstream.operators.parsing import parse_messages
 from tillstream.sources.event_table import EventTable
+from tillstream.sources.loads import AppendLog
 from tillstream.sources.scratch import materialize
 
 
@@ -15,13 +23,50 @@ def dormant_users(events: DataFrame, since: datetime) -> DataFrame:
     return last_seen.where(F.col("last_seen") < since).select("user_id")
 
 
-def erase_users(users: DataFrame, table: EventTable) -> None:
-    """Remove every event of ``users``. Only the partitions that hold one are rewritten.
+def erase_users(users: DataFrame, table: EventTable, *logs: AppendLog) -> None:
+    """Remove the events of ``users`` from the table, and their messages from some raw logs.
 
-    The replaced files stay in storage, so the erasure is complete once their owner deletes them.
+    Only the partitions and log files that hold one are rewritten. Null ids erase nothing.
     """
-    leaving = materialize(users.select("user_id").distinct())
+    leaving = materialize(users.select(F.col("user_id").cast("bigint")).dropna().distinct())
     table.rewrite(
-        table.partitions_of(table.read().join(leaving, "user_id", "left_semi")),
+        table.partitions_of(table.open().read().join(leaving, "user_id", "left_semi")),
         lambda rows: rows.join(leaving, "user_id", "left_anti"),
     )
+    for log in logs:
+        log.rewrite(
+            lambda rows: with_owner(rows).join(leaving, "user_id", "left_semi"),
+            lambda rows: with_owner(rows).join(leaving, "user_id", "left_anti"),
+        )
+
+
+def with_owner(messages: DataFrame) -> DataFrame:
+    """Add the ``user_id`` of raw messages, even one too wide or too loosely written to land."""
+    parsed = parse_messages(messages, {"user_id": "variant"}, messages.columns)
+    return parsed.withColumn("user_id", whole_number(F.col("user_id"), quoted_form="[0-9]+"))
+
+
+def erasure_report(
+    requests: DataFrame, table: EventTable, logs: Mapping[str, AppendLog]
+) -> DataFrame:
+    """Carry out erasure requests, and count every owner's rows in each store before and after."""
+    counts = {}
+
+    def count_stores(when: str) -> None:
+        stores = {"table": table.read()} | {n: with_owner(log.read()) for n, log in logs.items()}
+        for name, rows in stores.items():
+            by_owner = rows.groupBy(F.col("user_id").cast("bigint").alias("user_id"))
+            counts[name, when] = materialize(by_owner.agg(F.count("*").alias(f"{name}_{when}")))
+
+    count_stores("before")
+    erase_users(requests, table, *logs.values())
+    count_stores("after")
+
+    stacked = requests.select("user_id", "requested_at").dropna(subset="user_id")
+    for each in counts.values():
+        stacked = stacked.unionByName(each, allowMissingColumns=True)
+    columns = [f"{name}_{when}" for name in ("table", *logs) for when in ("before", "after")]
+    return stacked.groupBy("user_id").agg(
+        F.min("requested_at").alias("requested_at"),
+        *[F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns],
+    )

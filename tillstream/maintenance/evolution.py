@@ -11,19 +11,16 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.json_values import is_integer_literal, json_kind
 from tillstream.operators.parsing import sent_members
-from tillstream.schema import RESERVED_NAMES
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.scratch import materialize
 
-MAX_NEW_COLUMNS = 2000
-
 
 def discover_fields(messages: DataFrame, known: Collection[str]) -> DataFrame:
     """The top-level fields of valid messages other than the ``known`` columns.
 
     ``column_type`` is the narrowest of BOOLEAN, BIGINT, DOUBLE and STRING that holds all values.
     ``usable`` is false where the name differs only by case from a column or another new field,
-    since a catalog couldn't tell them apart, and for the few names that the jobs use themselves.
+    since a catalog couldn't tell them apart.
     """
     name, sent, kind = F.col("field_name"), F.col("sent"), F.col("kind")
     sightings = (
@@ -44,7 +41,7 @@ def discover_fields(messages: DataFrame, known: Collection[str]) -> DataFrame:
     )
     spellings = F.count("*").over(Window.partitionBy(F.lower(name)))
     is_taken = F.lower(name).isin(*[column.lower() for column in known])
-    usable = (spellings == 1) & ~is_taken & ~name.rlike(RESERVED_NAMES)
+    usable = (spellings == 1) & ~is_taken
     return (
         sightings.groupBy(name)
         .agg(column_type.alias("column_type"), F.sum("count").alias("message_count"))
@@ -58,16 +55,14 @@ def evolve_schema(
     """Add the usable new fields, or only those in ``allow``, to the table as nullable columns.
 
     Returns every new field with its type, its message count and whether it was ``added``. A client
-    that makes up names could widen the table without end, so too many at once are refused.
+    that makes up names could widen the table without end, which ``allow`` prevents.
     """
     added = F.col("usable")
     if allow is not None:
         added &= F.col("field_name").isin(*allow)
-    found = discover_fields(messages, list(table.schema()))
+    found = discover_fields(messages, table.taken_names())
     report = materialize(found.withColumn("added", added).drop("usable"))
 
-    new = report.where("added").select("field_name", "column_type").take(MAX_NEW_COLUMNS + 1)
-    if len(new) > MAX_NEW_COLUMNS:
-        raise ValueError(f"more than {MAX_NEW_COLUMNS} new fields; choose some with `allow`")
+    new = report.where("added").select("field_name", "column_type").collect()
     table.add_columns({name: sql_type.lower() for name, sql_type in sorted(new)})
     return report

@@ -1,6 +1,7 @@
 """Jobs that change where rows are stored but not what they say: compaction and retention."""
 
 import math
+from hashlib import sha256
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from tillstream.sources.scratch import materialize
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Working in steps bounds the extra space that staged rows take, and the work that a stop loses.
 PARTITIONS_PER_STEP = 500
-SOURCE_FILE = "_source_file"
 
 
 def file_counts(table: EventTable) -> DataFrame:
@@ -70,21 +70,28 @@ def expire(table: EventTable, archive: EventTable, cutoff: str) -> None:
     """
     if archive.name == table.name:
         raise ValueError(f"{table.name} can't be its own archive")
-    archive.add_columns(table.added_columns() | {SOURCE_FILE: "string"})
-    expired = [partition for partition in table.partitions() if partition.event_date < cutoff]
+    archive.add_columns(table.added_columns() | {source_column(archive): "string"})
+    expired = [each for each in table.open().partitions() if each.event_date < cutoff]
     for step in batched(expired, PARTITIONS_PER_STEP):
         _move_to_archive(step, table, archive)
 
 
+def source_column(archive: EventTable) -> str:
+    """The column of an archive that names each row's former file. No client can guess its name."""
+    return f"_source_{sha256(archive.location.uri.encode()).hexdigest()[:12]}"
+
+
 def _move_to_archive(
     partitions: tuple[Partition, ...], table: EventTable, archive: EventTable
 ) -> None:
+    source = source_column(archive)
+
     def archive_and_keep_none(rows: DataFrame) -> DataFrame:
-        leaving = rows.withColumn(SOURCE_FILE, F.input_file_name())
-        its_files = leaving.select(SOURCE_FILE).distinct()
+        leaving = rows.withColumn(source, F.input_file_name())
+        its_files = leaving.select(source).distinct()
         archive.rewrite(
             partitions,
-            lambda kept: kept.join(its_files, SOURCE_FILE, "left_anti").unionByName(leaving),
+            lambda kept: kept.join(its_files, source, "left_anti").unionByName(leaving),
         )
         return rows.limit(0)
 

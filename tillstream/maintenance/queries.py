@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 
 from tillstream.maintenance import corrections, erasure, housekeeping
 from tillstream.maintenance.evolution import evolve_schema
+from tillstream.maintenance.filling import fill_dropped_fields
 from tillstream.maintenance.replay import replay_rejects
 from tillstream.maintenance.summary import DailySummary, partition_counts, side_by_side
-from tillstream.operators.parsing import landing_rows
-from tillstream.operators.quality import drop_missing_required
-from tillstream.plans.ingest import quarantine_of
-from tillstream.sources.datasets import backfill_events, landed_events, topic_messages
+from tillstream.operators.parsing import OFFSET, landing_rows
+from tillstream.operators.quality import (
+    RAW_MESSAGE,
+    drop_missing_required,
+    quarantine_rows,
+    with_raw_message,
+)
+from tillstream.plans.ingest import archive_of, quarantine_of
+from tillstream.sources.datasets import (
+    backfill_events,
+    erasure_requests,
+    landed_events,
+    topic_messages,
+)
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.warehouse import Warehouse
 
@@ -93,6 +104,26 @@ def erase_dormant_users(
     )
 
 
+def erase_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's rows in the table, the archive and the quarantine, before and after erasure."""
+    warehouse, messages = Warehouse.scratch(spark), topic_messages(spark, data_dir)
+    archive, quarantine = archive_of(warehouse), quarantine_of(warehouse)
+    archive.append(messages)
+    quarantine.append(quarantine_rows(landing_rows(with_raw_message(messages), keep=[RAW_MESSAGE])))
+    return erasure.erasure_report(
+        erasure_requests(spark, data_dir),
+        _landed_table(warehouse, data_dir),
+        {"archive": archive, "quarantine": quarantine},
+    )
+
+
+def fill_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed events with the fields that ingest dropped, recovered from the topic."""
+    table = _landed_table(Warehouse.scratch(spark), data_dir)
+    fill_dropped_fields(topic_messages(spark, data_dir), table)
+    return table.read()
+
+
 def refresh_daily_summary(
     spark: SparkSession, data_dir: str, published_from: datetime = datetime(2025, 3, 3, tzinfo=UTC)
 ) -> DataFrame:
@@ -116,7 +147,8 @@ def replay_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's rejects that land once their user id or time is rewritten."""
     warehouse = Warehouse.scratch(spark)
     messages = topic_messages(spark, data_dir)
-    return replay_rejects(messages, warehouse.event_table(), quarantine_of(warehouse))
+    recovered = replay_rejects(messages, warehouse.event_table(), quarantine_of(warehouse))
+    return recovered.withColumnRenamed(OFFSET, "msg_offset")
 
 
 def _landed_table(warehouse: Warehouse, data_dir: str) -> EventTable:

@@ -1,11 +1,14 @@
 """Recovering rejected messages whose user id or time is merely written in another form."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import parse_event_time
 from tillstream.functions.json_values import strict_cast, whole_number
 from tillstream.operators.parsing import (
+    OFFSET,
     conform_to_table,
     event_fields,
     parse_messages,
@@ -20,9 +23,11 @@ from tillstream.operators.quality import (
 )
 from tillstream.schema import IDENTITY_FIELDS
 from tillstream.sources.event_table import EventTable
-from tillstream.sources.loads import Appendable
+from tillstream.sources.loads import Appendable, AppendLog
 from tillstream.sources.scratch import materialize
 
+LEDGER_SCHEMA = {"replay": "string", "msg_offset": "bigint"}
+
 
 def replay_rejects(
     messages: DataFrame, table: EventTable, quarantine: Appendable, load_id: str | None = None
@@ -30,7 +35,7 @@ def replay_rejects(
     """Land the rejects among ``messages`` that can be repaired, and quarantine the others raw.
 
     ``messages`` may be the topic or an earlier quarantine; valid ones are left alone. Returns the
-    recovered rows with their offsets.
+    recovered rows, each with the ``OFFSET`` of its message.
     """
     schema = table.schema()
     as_sent = event_fields(schema) | {"user_id": "variant", "timestamp": "string"}
@@ -50,8 +55,26 @@ def replay_rejects(
     recovered = drop_missing_required(rejects)
     table.append(recovered, load_id)
     quarantine.append(quarantine_rows(rejects), load_id)
-    with_offset = recovered.withColumn("msg_offset", F.col(RAW_MESSAGE)["msg_offset"])
-    return conform_to_table(with_offset, {"msg_offset": "bigint"} | schema)
+    with_offset = recovered.withColumn(OFFSET, F.col(RAW_MESSAGE)["msg_offset"])
+    return conform_to_table(with_offset, {OFFSET: "bigint"} | schema)
+
+
+def replay_new_rejects(
+    rejects: DataFrame, table: EventTable, beyond_repair: Appendable, ledger: AppendLog
+) -> None:
+    """Replay the rejects that ``ledger``, a log in ``LEDGER_SCHEMA``, doesn't list yet.
+
+    A replay enters its offsets before it lands them, and a closing row without an offset after. The
+    next one can thus finish it after a stop, and no message ever lands twice.
+    """
+    fresh = rejects.join(ledger.read(), "msg_offset", "left_anti")
+    ledger.append(fresh.withColumn("replay", F.lit(uuid4().hex)))
+    entries = ledger.read()
+    replays = entries.groupBy("replay").agg(F.bool_or(F.isnull("msg_offset")).alias("is_closed"))
+    for replay, _ in replays.where("NOT is_closed").collect():
+        own = entries.where(F.col("replay") == replay)
+        replay_rejects(rejects.join(own, "msg_offset", "left_semi"), table, beyond_repair, replay)
+        ledger.append(own.select("replay").distinct())
 
 
 def _epoch_time(text: Column) -> Column:

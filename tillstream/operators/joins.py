@@ -1,7 +1,9 @@
 """Joins in which one key may be hot on both sides."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillstream.operators.windows import Measure, time_slice, with_running
 from tillstream.sources.scratch import materialize
 
 
@@ -13,3 +15,35 @@ def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     and not against one that comes straight from an aggregation on the same key.
     """
     return rows.join(materialize(others.select(key).dropna().distinct()), key, "left_anti")
+
+
+def join_in_time(spans: DataFrame, points: DataFrame, key: str, end: Column) -> DataFrame:
+    """Structs ``span`` and ``point`` for each point of the same key that lies in a span.
+
+    Both sides have a ``timestamp`` and a unique ``msg_offset``. A span runs from its timestamp to
+    ``end``, both included. The points of a key are numbered in time, and each span asks for exactly
+    the numbers between its ends. Rows that don't match thus never meet, and a hot key's matches are
+    spread over all tasks.
+    """
+
+    def marks(rows: DataFrame, time: Column, turn: int, *as_struct: str) -> DataFrame:
+        order = F.struct(time.alias("time"), F.lit(turn).alias("turn"), "msg_offset")
+        whole_row = [F.struct(*rows.columns).alias(name) for name in as_struct]
+        return rows.select(key, order.alias("order"), *whole_row)
+
+    # At equal times, a span opens before the points and closes after them.
+    timeline = (
+        marks(spans, F.col("timestamp"), 0, "span")
+        .unionByName(marks(points, F.col("timestamp"), 1, "point"), allowMissingColumns=True)
+        .unionByName(marks(spans, end, 2), allowMissingColumns=True)
+    )
+    so_far = {"number": Measure(F.sum, F.isnotnull("point").cast("bigint"))}
+    numbered = materialize(with_running(timeline, [key], so_far, "order", time_slice("order.time")))
+
+    first, last = F.min("number") + 1, F.max("number")
+    numbers = F.when(first <= last, F.sequence(first, last)).alias("numbers")
+    ends = numbered.where(F.isnull("point")).groupBy(key, "order.msg_offset")
+    asked = ends.agg(F.max("span").alias("span"), numbers)
+    wanted = asked.select(key, "span", F.explode("numbers").alias("number"))
+    offered = numbered.where(F.isnotnull("point")).select(key, "number", "point")
+    return wanted.join(offered, [key, "number"]).select("span", "point")

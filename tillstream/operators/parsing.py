@@ -6,10 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import derive_event_date, parse_event_time
-from tillstream.functions.json_values import decode_value, json_members, sent_fields, typed_fields
+from tillstream.functions.json_values import (
+    decode_value,
+    is_integer_literal,
+    is_string,
+    json_members,
+    sent_fields,
+    strict_cast,
+    typed_fields,
+)
 from tillstream.functions.values import any_of, is_type
 from tillstream.operators.quality import drop_missing_required
 from tillstream.schema import (
+    IDENTITY_FIELDS,
     REQUIRED_FIELDS,
     STORED_FIELDS,
     TABLE_SCHEMA,
@@ -18,6 +27,7 @@ from tillstream.schema import (
     working_column,
 )
 
+OFFSET = working_column("offset")
 _SENT = working_column("sent")
 
 
@@ -45,7 +55,7 @@ def parse_json_permissive(
     repeated name counts. Text that doesn't start with a complete object gives nulls throughout.
     """
     sent = with_computed(rows, **{_SENT: sent_fields(text, fields)})
-    return flatten_event(sent, typed_fields(F.col(_SENT), fields), keep)
+    return flatten_event(sent, typed_fields(F.col(_SENT), fields, text), keep)
 
 
 def parse_messages(
@@ -74,9 +84,21 @@ def _may_spell(words: Sequence[str]) -> Column:
 
 
 def sent_members(messages: DataFrame, *keep: str) -> DataFrame:
-    """One row per valid message and top-level name, known or not: ``field_name`` and ``sent``."""
-    members = json_members(decode_value(F.col("value")))
-    return valid_events(messages).select(*keep, F.explode(members).alias("field_name", "sent"))
+    """One row per valid message and top-level name, known or not: ``field_name`` and ``sent``.
+
+    Validity is read from the members themselves, so each message is parsed once.
+    """
+    parsed = with_computed(messages, **{_SENT: json_members(decode_value(F.col("value")))})
+    members = F.col(_SENT)
+    time = members["timestamp"]
+    time_text = F.when(is_string(time) | is_integer_literal(time), time.try_cast("string"))
+    lacks = [
+        *[members[name].isNull() | F.is_variant_null(members[name]) for name in IDENTITY_FIELDS],
+        strict_cast(members["user_id"], "int").isNull(),
+        parse_event_time(F.col("time_text")).isNull(),
+    ]
+    valid = with_computed(parsed.select(*keep, _SENT), time_text=time_text).where(~any_of(lacks))
+    return valid.select(*keep, F.explode(members).alias("field_name", "sent"))
 
 
 def landing_rows(
@@ -86,6 +108,12 @@ def landing_rows(
     return with_event_date(parse_messages(messages, event_fields(schema), keep))
 
 
+def landing_events(messages: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """The valid rows for a table that has ``schema``, each with the ``OFFSET`` of its message."""
+    numbered = messages.withColumn(OFFSET, F.col("msg_offset"))
+    return drop_missing_required(landing_rows(numbered, schema, keep=[OFFSET]))
+
+
 def event_fields(schema: Mapping[str, str]) -> dict[str, str]:
     """The columns of a table that are read from the event: all but the derived ``event_date``."""
     return {name: sql_type for name, sql_type in schema.items() if name != "event_date"}
@@ -93,8 +121,9 @@ def event_fields(schema: Mapping[str, str]) -> dict[str, str]:
 
 def valid_backfill_rows(backfill: DataFrame) -> DataFrame:
     """The rows that can land from a batch of parsed events whose time is still text."""
-    timed = backfill.withColumn("timestamp", parse_event_time(F.col("timestamp")))
-    return with_event_date(drop_missing_required(timed))
+    as_text = backfill.withColumnRenamed("timestamp", _SENT)
+    timed = with_computed(as_text, timestamp=parse_event_time(F.col(_SENT)))
+    return with_event_date(drop_missing_required(timed.select(*map(quoted, backfill.columns))))
 
 
 def with_event_date(events: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ def project_typed_payload(messages: DataFrame, shape: str) -> DataFrame:
     envelope = [name for name in ENVELOPE if name != "event_type"]
     if len(payload.event_types) > 1:
         envelope.append("event_type")
-    flat_payload = [column for name in payload.fields for column in _flat_columns(name)]
+    flat_payload = [column for name in payload.fields for column in flat_columns(name)]
     return events.select("msg_offset", *envelope, *flat_payload)
 
 
-def _flat_columns(name: str) -> list[Column]:
+def flat_columns(name: str) -> list[Column]:
+    """A field as plain columns: itself, or one for each part of the address."""
     if name == "shipping_address":
         return [F.col(name)[part].alias(f"shipping_{part}") for part in ADDRESS_PARTS]
     return [F.col(name)]

@@ -1,5 +1,7 @@
 """From posted requests to the topic, and from the topic to the event table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,10 @@ from tillstream.operators.gate import (
     encode_keyed_json,
     gate_verdicts,
 )
-from tillstream.operators.parsing import landing_rows, parse_messages
+from tillstream.operators.parsing import landing_events, landing_rows, parse_messages
 from tillstream.operators.quality import (
     QUARANTINE_SCHEMA,
     RAW_MESSAGE,
-    drop_missing_required,
     keep_raw_of_rejects,
     lacks_any,
     with_raw_message,
@@ -23,7 +24,7 @@ from tillstream.sources.event_table import EventTable
 from tillstream.sources.loads import Appendable, AppendLog
 from tillstream.sources.topics import Topic
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.first_seen import append_first_sends, first_offsets
+from tillstream.streaming.first_seen import append_first_sends
 from tillstream.streaming.jobs import LiveView, StreamJob, run_to_end
 from tillstream.streaming.sinks import (
     Route,
@@ -44,6 +45,11 @@ def quarantine_of(warehouse: Warehouse) -> AppendLog:
     return warehouse.log("quarantine", QUARANTINE_SCHEMA)
 
 
+def archive_of(warehouse: Warehouse) -> AppendLog:
+    """The raw copy of the topic."""
+    return warehouse.log("topic_archive", MESSAGE_SCHEMA)
+
+
 def rejected_requests_of(warehouse: Warehouse) -> AppendLog:
     """The requests that the gate turned down, whole and with their errors."""
     return warehouse.log("rejected_requests", REJECTED_SCHEMA)
@@ -76,12 +82,11 @@ def ingest_job(
     return stream_route(rows, routes, warehouse.checkpoint("ingest"))
 
 
-def deduplicating_ingest_job(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
+def deduplicating_ingest_job(topic: Topic, warehouse: Warehouse) -> StreamJob:
     """Like ``ingest_job``, but of the valid messages with one event id only the first lands."""
     table = warehouse.event_table()
-    events = drop_missing_required(landing_rows(messages, table.schema(), keep=["msg_offset"]))
-    checkpoint = warehouse.checkpoint("deduplicating_ingest")
-    return append_first_sends(events, first_offsets(messages), table, checkpoint)
+    parse = partial(landing_events, schema=table.schema())
+    return append_first_sends(topic, parse, table, warehouse, "deduplicating_ingest")
 
 
 def quarantine_job(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -94,7 +99,7 @@ def quarantine_job(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def topic_archive(messages: DataFrame, warehouse: Warehouse) -> LiveView:
     """Copy every message to a log, so that days can be rebuilt after the topic drops them."""
-    archive = warehouse.log("topic_archive", MESSAGE_SCHEMA)
+    archive = archive_of(warehouse)
     copy = Route(lambda batch: batch, archive)
     job = stream_route(messages, [copy], warehouse.checkpoint("topic_archive"))
     return LiveView(job, archive.read)

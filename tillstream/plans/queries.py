@@ -23,6 +23,7 @@ from tillstream.sources.datasets import (
     api_requests,
     backfill_events,
     dataset_path,
+    file_topic,
     landed_events,
     request_stream,
     topic_stream,
@@ -89,8 +90,7 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after streaming the whole topic into it without resends."""
     warehouse = Warehouse.scratch(spark)
-    messages = topic_stream(spark, data_dir, needs_order=True)
-    run_to_end(deduplicating_ingest_job(messages, warehouse))
+    run_to_end(deduplicating_ingest_job(file_topic(spark, data_dir), warehouse))
     return warehouse.event_table().read()
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from typing import NamedTuple
+from uuid import uuid4
 
 LOGIN = "login"
 PRODUCT_VIEW = "product_view"
@@ -133,14 +134,15 @@ MESSAGE_SCHEMA = {
     "published_at": "timestamp",
 }
 BACKFILL_SCHEMA = STORED_FIELDS | {"timestamp": "string"}
+ERASURE_SCHEMA = {"erasure_id": "bigint", "user_id": "bigint", "requested_at": "timestamp"}
 
-# Clients choose the names of added columns. These are the ones that the jobs keep for themselves.
-RESERVED_NAMES = r"(?i)^(_till_.*|msg_offset)$"
+# Clients choose the names of added columns, but they can't know this.
+_WORKING_MARK = uuid4().hex[:12]
 
 
 def working_column(name: str) -> str:
-    """A reserved name for a column that a job keeps next to those of a table."""
-    return f"_till_{name}"
+    """A name for a column that a job keeps next to those of a table. It must not be stored."""
+    return f"_{name}_{_WORKING_MARK}"
 
 
 def field_types(*names: str) -> dict[str, str]:

@@ -1,17 +1,15 @@
-"""The four Parquet datasets of a data folder: events as posted, published, parsed and landed."""
+"""The Parquet datasets of a data folder: events as posted, published, parsed and landed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.schema import BACKFILL_SCHEMA, REQUEST_SCHEMA, TABLE_SCHEMA, ddl
+from tillstream.schema import BACKFILL_SCHEMA, ERASURE_SCHEMA, REQUEST_SCHEMA, TABLE_SCHEMA, ddl
 from tillstream.session import configure
+from tillstream.sources.file_streams import file_stream
 from tillstream.sources.paths import StorePath
-from tillstream.sources.topics import FileTopic
+from tillstream.sources.topics import FileTopic, parsing_tasks
 
-# A task takes about a tenth of a second to parse this much compressed JSON.
-_JSON_BYTES_PER_TASK = 256 * 1024
 # Spark cuts no file into splits smaller than this.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
-_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,26 +21,24 @@ def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posted bodies as a stream, in micro-batches that the cluster can hold."""
     path = dataset_path(spark, data_dir, "api_requests")
-    reader = spark.readStream.schema(ddl(REQUEST_SCHEMA)).options(**_batch_bound(spark))
-    rows = reader.parquet(path.uri, recursiveFileLookup=True)
-    return _spread_for_parsing(rows, path, "request_id")
+    return _spread_for_parsing(file_stream(path, REQUEST_SCHEMA), path, "request_id")
+
+
+def file_topic(spark: SparkSession, data_dir: str) -> FileTopic:
+    """The topic, for jobs that decide for themselves how to read it."""
+    return FileTopic(dataset_path(spark, data_dir, "topic_messages"))
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All retained messages of the topic."""
-    path = dataset_path(spark, data_dir, "topic_messages")
-    return _spread_for_parsing(FileTopic(path).read(), path, "msg_offset")
+    topic = file_topic(spark, data_dir)
+    return _spread_for_parsing(topic.read(), topic.location, "msg_offset")
 
 
-def topic_stream(spark: SparkSession, data_dir: str, needs_order: bool = False) -> DataFrame:
-    """The topic as a stream from its start, in micro-batches that the cluster can hold.
-
-    Files are taken by age, which need not follow their offsets. A job that must meet an event
-    before its resends says ``needs_order``, and gets all files in one micro-batch.
-    """
-    path = dataset_path(spark, data_dir, "topic_messages")
-    topic = FileTopic(path, {} if needs_order else _batch_bound(spark))
-    return _spread_for_parsing(topic.stream(), path, "msg_offset")
+def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic as a stream from its start, in micro-batches that the cluster can hold."""
+    topic = file_topic(spark, data_dir)
+    return _spread_for_parsing(topic.stream(), topic.location, "msg_offset")
 
 
 def backfill_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +51,11 @@ def landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(dataset_path(spark, data_dir, "landed_events"), TABLE_SCHEMA)
 
 
+def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' requests to have their events erased."""
+    return _read(dataset_path(spark, data_dir, "erasure_requests"), ERASURE_SCHEMA)
+
+
 def dataset_path(spark: SparkSession, data_dir: str, name: str) -> StorePath:
     """Where a dataset lies, as one file or a folder of them. Also readies the session."""
     return StorePath(configure(spark), data_dir) / f"{name}.parquet"
@@ -64,14 +65,8 @@ def _read(path: StorePath, schema: dict[str, str]) -> DataFrame:
     return path.spark.read.schema(ddl(schema)).parquet(path.uri)
 
 
-def _batch_bound(spark: SparkSession) -> dict[str, str]:
-    cores = spark.sparkContext.defaultParallelism
-    return {"maxBytesPerTrigger": str(cores * _BATCH_BYTES_PER_CORE)}
-
-
 def _spread_for_parsing(rows: DataFrame, path: StorePath, serial: str) -> DataFrame:
     """Share out a dataset that is too small for Spark to split. Larger ones aren't shuffled."""
-    size, cores = path.size(), path.spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
-    splits = 1 + size // _SMALLEST_SPLIT
+    size = path.size()
+    tasks, splits = parsing_tasks(path.spark, size), 1 + size // _SMALLEST_SPLIT
     return rows.repartition(tasks, serial) if tasks >= 2 * splits else rows

@@ -1,6 +1,5 @@
 """What every job may do with an event table, whichever format stores it."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple, Self
@@ -9,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.values import any_of
-from tillstream.schema import PARTITION_COLUMNS, RESERVED_NAMES, TABLE_SCHEMA, working_column
+from tillstream.schema import PARTITION_COLUMNS, TABLE_SCHEMA, working_column
 from tillstream.session import shuffle_tasks
 from tillstream.sources.literals import literal_rows
+from tillstream.sources.loads import LoadId
 from tillstream.sources.paths import StorePath
 
 
@@ -40,7 +40,7 @@ class EventTable(ABC):
 
     @abstractmethod
     def append(
-        self, rows: DataFrame, load_id: str | None = None, files: FilePlan | None = None
+        self, rows: DataFrame, load_id: LoadId = None, files: FilePlan | None = None
     ) -> bool:
         """Add rows, or return false if ``load_id`` was added before. Writers may overlap.
 
@@ -56,7 +56,8 @@ class EventTable(ABC):
     ) -> None:
         """Replace the rows of ``partitions`` by ``change(those rows)``. No other file is read.
 
-        A stop leaves the old rows or the new ones. The old files stay in storage.
+        No partition ever shows old and new rows together. After a stop, the table has all the old
+        rows or all the new ones once it is opened again.
         """
 
     @abstractmethod
@@ -75,6 +76,10 @@ class EventTable(ABC):
         """The table's columns and their SQL types, in order."""
         return dict(self.read().dtypes)
 
+    def taken_names(self) -> list[str]:
+        """The names that no further column can have."""
+        return list(self.schema())
+
     def read(self) -> DataFrame:
         """All rows, read by the table's catalog name."""
         return self.spark.table(self.name)
@@ -119,9 +124,7 @@ class EventTable(ABC):
 
     def add_columns(self, columns: Mapping[str, str]) -> dict[str, str]:
         """Add the nullable columns that the table lacks, and return them. No row is rewritten."""
-        if reserved := [name for name in columns if re.match(RESERVED_NAMES, name)]:
-            raise ValueError(f"the column names {reserved} are reserved")
-        taken = {name.lower() for name in self.schema()}
+        taken = {name.lower() for name in self.taken_names()}
         new = {name: sql_type for name, sql_type in columns.items() if name.lower() not in taken}
         if new:
             self._widen(new)

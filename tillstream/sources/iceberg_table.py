@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.parsing import conform_to_table
 from tillstream.schema import PARTITION_COLUMNS, TABLE_SCHEMA, ddl
 from tillstream.sources.event_table import EventTable, FilePlan, Partition, is_among
+from tillstream.sources.loads import LoadId
 
 _LOAD_ID = "tillstream-load-id"
 
@@ -33,14 +34,15 @@ class IcebergEventTable(EventTable):
         return self
 
     def append(
-        self, rows: DataFrame, load_id: str | None = None, files: FilePlan | None = None
+        self, rows: DataFrame, load_id: LoadId = None, files: FilePlan | None = None
     ) -> bool:
         """Append in a snapshot that carries ``load_id``, unless there is such a snapshot."""
         writer = self._writer(rows, files)
         if load_id is not None:
-            if self._metadata("snapshots").where(F.col("summary")[_LOAD_ID] == load_id).head():
+            name = str(load_id)
+            if self._metadata("snapshots").where(F.col("summary")[_LOAD_ID] == name).head():
                 return False
-            writer = writer.option(f"snapshot-property.{_LOAD_ID}", load_id)
+            writer = writer.option(f"snapshot-property.{_LOAD_ID}", name)
         writer.append()
         return True
 

@@ -1,23 +1,26 @@
-"""Appending to a Parquet folder exactly once, next to any number of other writers.
+"""Changing a plain Parquet folder exactly once, next to any number of appending writers.
 
 Spark's streaming file sink hides whatever other writers add to its folder, and two plain appends
-to one folder share a temporary directory. So every writer here has Spark write into a hidden
-folder of its own, and then moves the finished files in under their unique names.
+to one folder share a temporary directory. So every writer here has Spark write into a folder of its
+own, and then moves the finished files in under unique names. The folder holds nothing but its live
+files, and readers need nothing else.
 """
 
-from collections.abc import Callable
+import json
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, Protocol
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.operators.parsing import conform_to_table
 from tillstream.schema import ddl
+from tillstream.sources.file_streams import file_stream
 from tillstream.sources.paths import StorePath
 
-_STAGING = "_staging"
-_RECEIPTS = "_loads"
 _MOVING_THREADS = 16
 
 
@@ -27,76 +30,157 @@ class Batch(NamedTuple):
     writer: str
     number: int
 
-    @property
-    def load_id(self) -> str:
-        """A name that is the same whenever this batch is replayed."""
+    def __str__(self) -> str:
         return f"{self.writer}-{self.number}"
 
 
+LoadId = Batch | str | None
+"""What stays the same when a load is tried again; None if it never is."""
+
+
 class Appendable(Protocol):
     """Anything that a micro-batch can be appended to."""
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+    def append(self, rows: DataFrame, load_id: LoadId = None) -> bool:
         """Add rows. A repeated ``load_id`` adds none, leaves ``rows`` unread and returns false."""
 
 
-def load_files(
-    target: StorePath, write: Callable[[str], None], depth: int, load_id: str | None
-) -> bool:
-    """Add the Parquet files that ``write`` puts ``depth`` partition levels below a given path.
+class ConcurrentRewriteError(RuntimeError):
+    """Another rewrite took the same files first. Nothing was changed; run this one again."""
 
-    A receipt for ``load_id`` names the staging folder before the first file moves. A repeated call
-    finds it, writes nothing, moves only what is still there and returns false.
-    """
-    receipt = target / _RECEIPTS / quote(load_id, safe="") if load_id else None
-    if receipt and receipt.exists():
-        _move(target / _STAGING / receipt.read_text(), target, depth)
-        return False
 
-    staged = (target / _STAGING).new_folder()
-    write(staged.uri)
-    if receipt:
-        receipt.write_text(staged.name)
-    _move(staged, target, depth)
-    staged.discard()
-    return True
+class ParquetFolder:
+    """Parquet files ``depth`` partition levels below ``location``.
 
+    In each method, ``write`` has Spark write such files below the path that it is given. ``work``
+    holds them until they are complete, along with the receipts of loads.
+    """
+
+    def __init__(self, location: StorePath, depth: int, work: StorePath | None = None):
+        self.location = location
+        self.work = work or location / "_work"
+        self.retired = self.work / "retired"
+        self._pattern = "*=*/" * depth + "[^._]*.parquet"
+        self._staging, self._swap_plan = self.work / "staging", self.work / "swap.json"
+
+    def files(self) -> list[str]:
+        """The relative paths of all data files."""
+        return self.location.find(self._pattern)
+
+    def add(self, write: Callable[[str], None], load_id: LoadId = None) -> bool:
+        """Add files, or return false if ``load_id`` was added before.
+
+        A receipt names the staged files before the first one moves. A repeated call finds it,
+        writes nothing and moves what is left. A stream keeps only the receipt of its latest batch.
+        """
+        if load_id and (staged_before := self._receipt(load_id).read_text()):
+            self._swap(staged_before, [])
+            return False
+        staged = self._staging.new_folder()
+        write(staged.uri)
+        if load_id:
+            self._receipt(load_id).write_text(staged.name)
+        self._swap(staged.name, [])
+        staged.discard()
+        if isinstance(load_id, Batch):
+            self._receipt(load_id._replace(number=load_id.number - 1)).discard_if_own()
+        return True
 
-def _move(staged: StorePath, target: StorePath, depth: int) -> None:
-    """Move the data files that are still staged to the same place below ``target``."""
-    files = staged.find("*=*/" * depth + "part-*.parquet")
-    for folder in {file.rpartition("/")[0] for file in files}:
-        (target / folder).make_folder()
-    with ThreadPoolExecutor(_MOVING_THREADS) as pool:
-        list(pool.map(lambda file: (staged / file).move_to(target / file), files))
+    def replace(self, old_files: Sequence[str], write: Callable[[str], None]) -> None:
+        """Put new files in the place of ``old_files``, one partition after the other.
+
+        The old files of a partition leave before its new ones come, so it never shows both. After a
+        stop in between it lacks rows until ``finish_replacing`` has run.
+        """
+        staged = self._staging.new_folder()
+        try:
+            write(staged.uri)
+        finally:
+            are_untouched = all((self.location / file).exists() for file in old_files)
+            if self._swap_plan.exists() or not are_untouched:
+                staged.discard()
+                raise ConcurrentRewriteError(f"{self.location.uri} was rewritten meanwhile")
+        self._swap_plan.write_text(json.dumps([staged.name, list(old_files)]))
+        self.finish_replacing()
+        staged.discard()
+
+    def finish_replacing(self) -> list[str]:
+        """Complete the replacement that is under way, if any, and return its old files."""
+        if not (plan := self._swap_plan.read_text()):
+            return []
+        staged, old_files = json.loads(plan)
+        self._swap(staged, old_files)
+        self._swap_plan.retire(self.retired / f"{staged}.json")
+        return old_files
+
+    def _receipt(self, load_id: LoadId) -> StorePath:
+        return self.work / "loads" / quote(str(load_id), safe="")
+
+    def _swap(self, staged_name: str, old_files: Sequence[str]) -> None:
+        staged, leaving, coming = self._staging / staged_name, defaultdict(list), defaultdict(list)
+        for files, by_folder in ((old_files, leaving), (staged.find(self._pattern), coming)):
+            for file in files:
+                by_folder[file.rpartition("/")[0]].append(file)
+
+        def swap_in(folder: str) -> None:
+            target = self.location / folder
+            target.make_folder()
+            for file in leaving[folder]:
+                (self.location / file).retire(self.retired / file)
+            for source in (staged / file for file in coming[folder]):
+                source.move_to(target / f"{staged_name}-{source.name}")
+
+        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+            list(pool.map(swap_in, leaving.keys() | coming.keys()))
 
 
 class AppendLog:
-    """An unpartitioned, append-only Parquet folder, such as a quarantine or a log of records."""
+    """An unpartitioned Parquet folder that jobs append to, such as a quarantine or an archive."""
 
     def __init__(self, location: StorePath, schema: dict[str, str]):
         self.location = location
         self.schema = schema
+        self.folder = ParquetFolder(location, 0)
         location.make_folder()
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+    def append(self, rows: DataFrame, load_id: LoadId = None) -> bool:
         """Add rows, in files of a sensible size; once only for any ``load_id``."""
-        sized = conform_to_table(rows, self.schema).hint("rebalance")
-        return load_files(self.location, sized.write.parquet, 0, load_id)
-
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self.location.spark.read.schema(ddl(self.schema)).parquet(self.location.uri)
-
-    def stream(self) -> DataFrame:
+        return self.folder.add(self._sized(rows).write.parquet, load_id)
+
+    def rewrite(
+        self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Apply ``change`` to the files that hold an ``affected`` row, and leave all others.
+
+        A stream on the log takes the rewritten files for new ones.
+        """
+        self.folder.finish_replacing()
+        located = self.read().withColumn("_file", F.col("_metadata.file_name"))
+        if files := [name for (name,) in affected(located).select("_file").distinct().collect()]:
+            self.folder.replace(files, self._sized(change(self.read(files))).write.parquet)
+
+    def read(self, files: Sequence[str] = ("",)) -> DataFrame:
+        """All rows so far, or those of some files."""
+        reader = self.location.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*[(self.location / file).uri for file in files])
+
+    def stream(self, **options: str) -> DataFrame:
         """All rows as a stream, for a following job."""
-        return self.location.spark.readStream.schema(ddl(self.schema)).parquet(self.location.uri)
+        return file_stream(self.location, self.schema, options)
+
+    def _sized(self, rows: DataFrame) -> DataFrame:
+        return conform_to_table(rows, self.schema).hint("rebalance")
 
 
 class ConsoleLog:
-    """Shows the first rows of each batch with their cells uncut, for watching a stream by eye."""
+    """Keeps every row in ``log``, and prints each batch's count and its first rows, uncut."""
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        """Print the rows. Nothing is stored, so a replayed batch prints again."""
-        rows.show(truncate=False)
-        return True
+    def __init__(self, log: Appendable):
+        self._log = log
+
+    def append(self, rows: DataFrame, load_id: LoadId = None) -> bool:
+        """Store and print the rows. A replayed batch does neither."""
+        if is_new := self._log.append(rows, load_id):
+            print(f"{rows.count()} invalid records, all of them logged")
+            rows.show(truncate=False)
+        return is_new

@@ -1,132 +1,92 @@
-"""The event table on plain Parquet and Spark's own catalog, which needs no connector.
+"""The event table as an ordinary external Parquet table, which needs no connector.
 
-Every load is an ordinary partitioned write into a new folder. A receipt then commits it, and
-``ALTER TABLE`` points the catalog at its folders and away from those that it replaces. No file is
-ever moved, changed or deleted, so writers can't disturb each other or a running query::
+Its folder holds exactly the live rows, so any tool can read it::
 
-    data/_till_load=<id>/event_type=<type>/event_date=<day>/   the rows
-    receipts/<name>.json    the folders that a load added and retired
-    columns/<number>.json   columns added since the table was created
+    event_type_label=<type>/event_date=<day>/<file>.parquet
 
 Clients choose event types freely, but a folder name can't be empty, long or (everywhere) told
-apart by case. A type that doesn't make a safe folder name is therefore filed under a hash, with
-its text in a side column. The table's public name is a view that undoes this; filters on type and
-day pass through it and prune partitions.
+apart by case. The type is therefore stored in the files, and its folder is named by a label: the
+type itself where that makes a safe name, and else a hash of it.
 """
 
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping
 from itertools import batched
-from typing import NamedTuple, Self
-from urllib.parse import quote, unquote
-from uuid import uuid4
+from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.parsing import conform_to_table
-from tillstream.schema import PARTITION_COLUMNS, TABLE_SCHEMA, ddl, quoted, sql_text, working_column
+from tillstream.schema import TABLE_SCHEMA, ddl, quoted, sql_text
 from tillstream.sources.event_table import EventTable, FilePlan, Partition
+from tillstream.sources.file_streams import FILE_LISTING
 from tillstream.sources.literals import literal_rows
+from tillstream.sources.loads import LoadId, ParquetFolder
 from tillstream.sources.paths import StorePath
 
-_LOAD = working_column("load")
-_TYPE_TEXT = working_column("event_type")
-_SIDE_COLUMNS = {_TYPE_TEXT: "string", _LOAD: "string"}
-_CATALOG_LEVELS = (*PARTITION_COLUMNS, _LOAD)
-# The columns of Spark's binaryFile source, which opens a file only if its content is selected.
-_FILE_LISTING = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
-
+LABEL = "event_type_label"
+_LEVELS = {LABEL: "string", "event_date": "string"}
 _SAFE_FOLDER_NAME = r"^[a-z][a-z0-9_-]{0,63}\z"
-_HASHED = "~"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_PROPERTY = "tillstream.folder"
-_PIECES_PER_STATEMENT = 1000
-
-
-class ConcurrentRewriteError(RuntimeError):
-    """Another rewrite of the table finished first. Nothing was changed; run this one again."""
-
-
-class _Piece(NamedTuple):
-    """What one load wrote to one partition. Each level is ``name=value``, escaped as Spark does."""
-
-    type_level: str
-    date_level: str
-    load_level: str
-
-    @classmethod
-    def named(cls, catalog_name: str) -> Self:
-        return cls(*catalog_name.split("/"))
-
-    @property
-    def folder(self) -> str:
-        return f"{self.load_level}/{self.type_level}/{self.date_level}"
-
-    @property
-    def values(self) -> list[str]:
-        return [unquote(level.partition("=")[2]) for level in self]
-
-    @property
-    def partition(self) -> Partition:
-        label, date, _ = self.values
-        return Partition(label, "" if date == _NO_VALUE else date)
-
-    @property
-    def spec(self) -> str:
-        pairs = zip(_CATALOG_LEVELS, self.values, strict=True)
-        return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"
+_PARTITIONS_PER_STATEMENT = 1000
 
 
 class ParquetEventTable(EventTable):
-    """An external, partitioned Parquet table.
+    """A table with one catalog partition for each type and day.
 
     Appends may overlap with each other and with a rewrite, which leaves their rows as they are.
-    Of two overlapping rewrites, the later one is refused.
+    Of two rewrites of the same files, the later one is refused. SQL may insert into the table; rows
+    that it leaves without a label are filed when the table is next opened.
     """
 
     def __init__(self, name: str, location: StorePath):
         super().__init__(name, location)
-        self._stored = f"{name}_stored"
-        self._data = location / "data"
-        self._receipts = location / "receipts"
-        self._column_records = location / "columns"
-        self._applied: set[str] = set()
+        # Unfinished and retired files lie beside the table, where no reader can take them for rows.
+        self.folder = ParquetFolder(location, len(_LEVELS), location.beside(f"_{location.name}"))
+        self._column_records = self.folder.work / "columns"
 
     def open(self) -> Self:
         """Create the table if it is absent, and catch up with what other sessions did to it."""
         if not self.spark.catalog.tableExists(self.name):
-            self._data.make_folder()
+            self.location.make_folder()
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._stored} ({ddl(TABLE_SCHEMA | _SIDE_COLUMNS)})"
-                f" USING parquet PARTITIONED BY ({', '.join(_CATALOG_LEVELS)})"
-                f" LOCATION {sql_text(self._data.uri)}"
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(TABLE_SCHEMA | _LEVELS)})"
+                f" USING parquet PARTITIONED BY ({', '.join(_LEVELS)})"
+                f" LOCATION {sql_text(self.location.uri)}"
                 f" TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {sql_text(self.location.uri)})"
             )
-            self._define_view(TABLE_SCHEMA)
         elif self._catalogued_folder() != self.location.uri:
             raise ValueError(f"{self.name} is already the name of a table in another folder")
-        self._catch_up()
+        for record in self._column_records.find("*.json"):
+            self._declare(json.loads((self._column_records / record).read_text()))
+        folders = self._catalogue(self.folder.finish_replacing())
+        if unlabelled := [folder for folder in folders if not _partition(folder).type_label]:
+            self._replace(unlabelled, lambda rows: rows, None)
         return self
 
     def type_label(self, event_type: Column) -> Column:
-        hashed = F.concat(F.lit(_HASHED), F.sha2(event_type, 256))
+        hashed = F.concat(F.lit("~"), F.sha2(F.coalesce(event_type, F.lit("")), 256))
         return F.when(event_type.rlike(_SAFE_FOLDER_NAME), event_type).otherwise(hashed)
 
+    def schema(self) -> dict[str, str]:
+        stored = self.spark.table(self.name).dtypes
+        return TABLE_SCHEMA | {name: kind for name, kind in stored if name != LABEL}
+
+    def taken_names(self) -> list[str]:
+        return [*self.schema(), LABEL]
+
+    def read(self) -> DataFrame:
+        return self._as_events(self.spark.table(self.name))
+
     def append(
-        self, rows: DataFrame, load_id: str | None = None, files: FilePlan | None = None
+        self, rows: DataFrame, load_id: LoadId = None, files: FilePlan | None = None
     ) -> bool:
-        receipt = self._receipts / f"append-{quote(load_id or uuid4().hex, safe='')}.json"
-        if receipt.exists():
-            self._catch_up()
-            return False
-        self._commit(receipt, self._write(rows, files), retired=[])
-        return True
+        is_new = self.folder.add(self._writer(rows, files), load_id)
+        self._catalogue()
+        return is_new
 
     def rewrite(
         self,
@@ -134,38 +94,20 @@ class ParquetEventTable(EventTable):
         change: Callable[[DataFrame], DataFrame],
         files: FilePlan | None = None,
     ) -> None:
-        # Rewrites are numbered, so two that start from the same rows claim the same receipt.
-        earlier = sum(name.startswith("rewrite-") for name in self._catch_up())
-        receipt = self._receipts / f"rewrite-{earlier:08d}.json"
-        wanted = set(partitions)
-        retired = [piece for piece in self._pieces() if piece.partition in wanted]
-        schema = self.schema()
-        rows = self._load(retired, "parquet", schema | _SIDE_COLUMNS).selectExpr(*_restored(schema))
-        added = self._write(change(rows), files)
-        try:
-            self._commit(receipt, added, retired)
-        except FileExistsError as error:
-            raise ConcurrentRewriteError(f"{self.name} was rewritten meanwhile") from error
+        wanted, folders = set(partitions), self.open()._catalogued()
+        self._replace([each for each in folders if _partition(each) in wanted], change, files)
 
     def partitions(self) -> list[Partition]:
-        return sorted({piece.partition for piece in self._pieces()})
+        return sorted(map(_partition, self._catalogued()))
 
     def data_files(self) -> DataFrame:
-        listed = _FILE_LISTING | dict.fromkeys(_CATALOG_LEVELS, "string")
-        return self._load(self._pieces(), "binaryFile", listed).select(
-            F.col("event_type").alias("type_label"),
+        return self._load(self._catalogued(), "binaryFile", FILE_LISTING).select(
+            F.col(LABEL).alias("type_label"),
             F.coalesce("event_date", F.lit("")).alias("event_date"),
             "path",
             F.col("length").alias("bytes"),
         )
 
-    def retired_folders(self) -> DataFrame:
-        """Each ``folder`` that rewrites have taken out of the table, for its owner to delete."""
-        levels = F.split("partition", "/")
-        folder = F.concat_ws("/", F.lit(self._data.uri), levels[2], levels[0], levels[1])
-        self._receipts.make_folder()
-        return self._entries().where("retired").select(folder.alias("folder"))
-
     def _widen(self, columns: Mapping[str, str]) -> None:
         # The record lets a catalog that doesn't outlive the session rebuild the wider table.
         number = len(self._column_records.find("*.json"))
@@ -173,112 +115,74 @@ class ParquetEventTable(EventTable):
         self._declare(columns)
 
     def _declare(self, columns: Mapping[str, str]) -> None:
-        """Give the catalog's table and view those of ``columns`` that they don't have yet."""
-        stored, shown = self.spark.table(self._stored).columns, self.schema()
-        if absent := {name: kind for name, kind in columns.items() if name not in stored}:
-            self.spark.sql(f"ALTER TABLE {self._stored} ADD COLUMNS ({ddl(absent)})")
-        if not columns.keys() <= shown.keys():
-            self._define_view(shown | dict(columns))
-
-    def _define_view(self, schema: Mapping[str, str]) -> None:
-        # Two branches keep the usual one free of expressions that would stop partition pruning.
-        is_usual = f"event_type < '{_HASHED}' AND event_date IS NOT NULL"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS"
-            f" SELECT {', '.join(map(quoted, schema))} FROM {self._stored} WHERE {is_usual}"
-            f" UNION ALL"
-            f" SELECT {', '.join(_restored(schema))} FROM {self._stored} WHERE NOT ({is_usual})"
-        )
+        known = self.schema()
+        if absent := {name: kind for name, kind in columns.items() if name not in known}:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(absent)})")
 
     def _read_where(self, is_wanted: Callable[[Column, Column], Column]) -> DataFrame:
-        label, date = F.col("event_type"), F.col("event_date")
+        label, date = F.col(LABEL), F.col("event_date")
         wanted = is_wanted(label, date) | (date.isNull() & is_wanted(label, F.lit("")))
-        return self.spark.table(self._stored).where(wanted).selectExpr(*_restored(self.schema()))
+        return self._as_events(self.spark.table(self.name).where(wanted))
 
-    def _load(self, pieces: list[_Piece], file_format: str, schema: dict[str, str]) -> DataFrame:
-        """Exactly these pieces, whatever is appended to their partitions meanwhile."""
-        if not pieces:
-            return literal_rows(self.spark, [], ddl(schema))
-        folders = [(self._data / piece.folder).uri for piece in pieces]
-        return self.spark.read.load(folders, file_format, ddl(schema), basePath=self._data.uri)
+    def _as_events(self, stored: DataFrame) -> DataFrame:
+        """The table's columns in order. A folder name can't tell an empty date from a null one."""
+        values = {"event_date": "coalesce(event_date, '') AS event_date"}
+        return stored.selectExpr(*[values.get(name, quoted(name)) for name in self.schema()])
 
-    def _write(self, rows: DataFrame, files: FilePlan | None) -> list[_Piece]:
+    def _load(self, paths: Collection[str], file_format: str, schema: dict[str, str]) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, [], ddl(schema | _LEVELS))
+        uris, base = [(self.location / path).uri for path in paths], self.location.uri
+        return self.spark.read.load(uris, file_format, ddl(schema | _LEVELS), basePath=base)
+
+    def _writer(self, rows: DataFrame, files: FilePlan | None) -> Callable[[str], None]:
         clustered = self._cluster(conform_to_table(rows, self.schema()), files)
-        event_type = F.col("event_type")
-        label = self.type_label(event_type)
-        filed = clustered.withColumns(
-            {_TYPE_TEXT: F.when(label != event_type, event_type), "event_type": label}
-        )
-        load = self._data.new_folder(f"{_LOAD}=")
-        filed.write.partitionBy(*PARTITION_COLUMNS).parquet(load.uri)
-        return [_Piece(*folder.split("/"), load.name) for folder in load.find("*=*/*=*")]
-
-    def _commit(self, receipt: StorePath, added: list[_Piece], retired: list[_Piece]) -> None:
-        entries = [
-            json.dumps({"partition": "/".join(piece), "retired": is_retired})
-            for pieces, is_retired in ((added, False), (retired, True))
-            for piece in pieces
-        ]
-        receipt.write_text("\n".join(entries))
-        self._register(added, retired)
-        self._applied.add(receipt.name)
-
-    def _register(self, added: list[_Piece], retired: list[_Piece]) -> None:
-        """Adding comes first, so that a stop in between never hides a row."""
-        for pieces in batched(added, _PIECES_PER_STATEMENT):
-            specs = [f"{p.spec} LOCATION {sql_text((self._data / p.folder).uri)}" for p in pieces]
-            self.spark.sql(f"ALTER TABLE {self._stored} ADD IF NOT EXISTS {' '.join(specs)}")
-        for pieces in batched(retired, _PIECES_PER_STATEMENT):
-            specs = [piece.spec for piece in pieces]
-            self.spark.sql(f"ALTER TABLE {self._stored} DROP IF EXISTS {', '.join(specs)}")
-
-    def _catch_up(self) -> list[str]:
-        """Apply what the receipts record and the catalog doesn't show yet. Returns their names.
-
-        That completes a load that stopped after its receipt, and adopts those of other sessions.
-        """
-        receipts = self._receipts.find("*.json")
-        for record in self._column_records.find("*.json"):
-            self._declare(json.loads((self._column_records / record).read_text()))
-        if self._applied.issuperset(receipts):
-            return receipts
-        # The catalog is listed before the receipts are read, or a piece that a rewrite retires in
-        # between would look forgotten and come back.
-        catalogued = self._catalogued().withColumn("listed", F.lit(True))
-        behind = (
-            self._entries()
-            .groupBy("partition")
-            .agg(F.bool_or("retired").alias("retired"))
-            .join(catalogued, "partition", "left")
-            .where(F.col("retired") == F.isnotnull("listed"))
-            .collect()
-        )
-        self._register(
-            added=[_Piece.named(row.partition) for row in behind if not row.retired],
-            retired=[_Piece.named(row.partition) for row in behind if row.retired],
-        )
-        self._applied.update(receipts)
-        return receipts
+        labelled = clustered.withColumn(LABEL, self.type_label(F.col("event_type")))
+        return labelled.write.partitionBy(*_LEVELS).parquet
 
-    def _entries(self) -> DataFrame:
-        columns = "partition string, retired boolean"
-        return self.spark.read.json(self._receipts.uri, columns, pathGlobFilter="*.json")
+    def _replace(
+        self, folders: list[str], change: Callable[[DataFrame], DataFrame], files: FilePlan | None
+    ) -> None:
+        """Rewrite the files that the folders hold now, whatever is appended to them meanwhile."""
+        old_files = [file for folder in folders for file in self._files_in(folder)]
+        rows = self._as_events(self._load(old_files, "parquet", self.schema()))
+        self.folder.replace(old_files, self._writer(change(rows), files))
+        self._catalogue(old_files)
+
+    def _catalogue(self, removed_files: Iterable[str] = ()) -> set[str]:
+        """Make the catalog list the folders that hold files, and return them."""
+        touched = {file.rpartition("/")[0] for file in removed_files}
+        self._alter("DROP IF EXISTS", ", ", [each for each in touched if not self._files_in(each)])
+        listed = self._catalogued()
+        new = [each for each in self.location.find("*=*/*=*") if each not in listed]
+        filled = list(filter(self._files_in, new))
+        self._alter("ADD IF NOT EXISTS", " ", filled)
+        self.spark.catalog.refreshTable(self.name)
+        return listed | set(filled)
+
+    def _alter(self, action: str, separator: str, folders: list[str]) -> None:
+        for some in batched(folders, _PARTITIONS_PER_STATEMENT):
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {separator.join(map(_spec, some))}")
+
+    def _files_in(self, folder: str) -> list[str]:
+        return self.location.find(f"{folder}/[^._]*.parquet")
+
+    def _catalogued(self) -> set[str]:
+        return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def _catalogued_folder(self) -> str:
-        shown = self.spark.sql(f"SHOW TBLPROPERTIES {self._stored} ('{_FOLDER_PROPERTY}')")
-        return shown.first()["value"]
+        shown = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_FOLDER_PROPERTY}')")
+        return shown.collect()[0]["value"]
+
+
+def _values(folder: str) -> list[str]:
+    return [unquote(level.partition("=")[2]) for level in folder.split("/")]
 
-    def _catalogued(self) -> DataFrame:
-        return self.spark.sql(f"SHOW PARTITIONS {self._stored}")
 
-    def _pieces(self) -> list[_Piece]:
-        return [_Piece.named(name) for (name,) in self._catalogued().collect()]
+def _partition(folder: str) -> Partition:
+    return Partition(*["" if value == _NO_VALUE else value for value in _values(folder)])
 
 
-def _restored(schema: Iterable[str]) -> list[str]:
-    """A select list that gives stored rows their event type and date as they were written."""
-    values = {
-        "event_type": f"coalesce({_TYPE_TEXT}, event_type) AS event_type",
-        "event_date": "coalesce(event_date, '') AS event_date",
-    }
-    return [values.get(name, quoted(name)) for name in schema]
+def _spec(folder: str) -> str:
+    pairs = zip(_LEVELS, _values(folder), strict=True)
+    return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import time
 from functools import cached_property
+from types import SimpleNamespace
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Part of the name of every folder that this process makes, and of the files that come from it.
+_THIS_RUN = uuid4().hex[:20]
+_own_notes: set[str] = set()
+
 
 class StorePath:
     """A file or folder in shared storage, for the bookkeeping that DataFrames don't cover."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, ancestor: StorePath | None = None):
         self.spark = spark
         self.uri = uri.rstrip("/")
+        self._ancestor = ancestor
 
     def __truediv__(self, name: str) -> StorePath:
-        return StorePath(self.spark, f"{self.uri}/{name}")
+        return StorePath(self.spark, f"{self.uri}/{name}", self)
 
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.uri!r})"
@@ -26,6 +34,10 @@ class StorePath:
         """The last part of the path."""
         return self.uri.rpartition("/")[2]
 
+    def beside(self, name: str) -> StorePath:
+        """Another path in the same folder."""
+        return StorePath(self.spark, self.uri.removesuffix(self.name) + name, self._ancestor)
+
     def qualified(self) -> StorePath:
         """The same path, absolute and with its scheme."""
         return StorePath(self.spark, self._fs.makeQualified(self._path).toString())
@@ -44,8 +56,8 @@ class StorePath:
         if not matches:
             return []
         # Joining the names in the JVM takes one call; asking for each would take three per match.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        paths = self._java.stat_to_paths(matches)
+        listing = self._java.wrap_array(paths).mkString("\0")
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
@@ -63,7 +75,7 @@ class StorePath:
         """Create a small, new file that appears with its whole content or not at all."""
         if self.exists():
             raise FileExistsError(self.uri)
-        draft = StorePath(self.spark, f"{self.uri}.{uuid4().hex}.draft") if text else self
+        draft = self.beside(f"{self.name}.{uuid4().hex}.draft") if text else self
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -71,6 +83,12 @@ class StorePath:
             stream.close()
         if draft is not self:
             draft.move_to(self)
+        _own_notes.add(self.uri)
+
+    def touch(self) -> None:
+        """Date a file later than every file that was touched before."""
+        time.sleep(0.002)
+        self._fs.setTimes(self._path, time.time_ns() // 1_000_000, -1)
 
     def make_folder(self) -> None:
         """Create this folder and its parents if they are absent."""
@@ -78,32 +96,64 @@ class StorePath:
             raise OSError(f"could not create {self.uri}")
 
     def move_to(self, target: StorePath) -> None:
-        """Rename a file within its file system."""
-        if not self._fs.rename(self._path, target._path):
+        """Rename a file within its file system, unless another process has just done so."""
+        try:
+            is_moved = self._fs.rename(self._path, target._path)
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            is_moved = False
+        if not is_moved and (self.exists() or not target.exists()):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def discard_if_own(self) -> bool:
+        """Remove what this run has made, and say so. Nothing else is ever removed."""
+        is_own = _THIS_RUN in self.name or self.uri in _own_notes
+        if is_own:
+            self._fs.delete(self._path, True)
+            _own_notes.discard(self.uri)
+        return is_own
+
+    def retire(self, shelf: StorePath) -> None:
+        """Take this out of use: remove it if this run made it, and else keep it as ``shelf``."""
+        if not self.discard_if_own() and self.exists():
+            shelf.beside("").make_folder()
+            self.move_to(shelf)
+
     def new_folder(self, prefix: str = "") -> OwnFolder:
         """A folder inside this one, under a name that nothing has used before."""
         return OwnFolder(self, prefix)
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    @cached_property
+    def _java(self) -> SimpleNamespace:
+        """Handles into the JVM. Each takes a call to look up, so paths share their ancestor's."""
+        if self._ancestor:
+            return self._ancestor._java
+        jvm = self.spark._jvm
+        path = getattr(jvm, "org.apache.hadoop.fs.Path")
+        return SimpleNamespace(
+            path=path,
+            file_system=path(self.uri).getFileSystem(self.spark._jsc.hadoopConfiguration()),
+            stat_to_paths=getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths,
+            wrap_array=getattr(jvm, "scala.Predef").genericWrapArray,
+        )
 
     @cached_property
     def _path(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.uri)
+        return self._java.path(self.uri)
 
-    @cached_property
+    @property
     def _fs(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._java.file_system
 
 
 class OwnFolder(StorePath):
-    """A folder that this run has named and filled. No other kind of path can be removed."""
+    """A folder that this run has named and filled."""
 
     def __init__(self, parent: StorePath, prefix: str):
-        super().__init__(parent.spark, f"{parent.uri}/{prefix}{uuid4().hex}")
+        name = f"{prefix}{_THIS_RUN}{uuid4().hex[-16:]}"
+        super().__init__(parent.spark, f"{parent.uri}/{name}", parent)
 
     def discard(self) -> None:
         """Remove the folder with its content."""
-        self._fs.delete(self._path, True)
+        self.discard_if_own()

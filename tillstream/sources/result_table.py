@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.operators.ranking import first_per_group
 from tillstream.sources.loads import Batch
-from tillstream.sources.paths import OwnFolder, StorePath
+from tillstream.sources.paths import StorePath
 
 _COMPLETE = "_complete"
 _FULL, _CHANGES = "full", "changes"
@@ -35,7 +35,6 @@ class ResultTable:
         self.key = list(key)
         self.fold_after = fold_after
         self._schema = StructType.fromDDL(f"{columns}, _version bigint, _withdrawn boolean")
-        self._written: dict[int, OwnFolder] = {}
 
     def version(self) -> int | None:
         """The number of the last upsert, or None before the first."""
@@ -71,7 +70,7 @@ class ResultTable:
             self._write(changes, batch, _CHANGES)
         else:
             self._write(self._latest(changes.unionByName(self._stored(parts))), batch, _FULL)
-            self._discard_own_before(parts[0].version)
+            self._retire_before(parts[0].version)
         return True
 
     def add_up(self, gains: DataFrame, batch: Batch) -> bool:
@@ -89,12 +88,12 @@ class ResultTable:
         folder = self.location.new_folder(f"{batch.number:012d}-{kind}-{batch.writer}-")
         rows.hint("rebalance").sortWithinPartitions(*self.key).write.parquet(folder.uri)
         (folder / _COMPLETE).write_text()
-        self._written[batch.number] = folder
 
-    def _discard_own_before(self, version: int) -> None:
-        """Free what this run wrote before the previous full copy, which readers may still use."""
-        for old in [number for number in self._written if number < version]:
-            self._written.pop(old).discard()
+    def _retire_before(self, version: int) -> None:
+        """Retire all that is older than the previous full copy, which readers may still use."""
+        for folder in self.location.find("[0-9]*-*-*-*"):
+            if int(folder.partition("-")[0]) < version:
+                (self.location / folder).retire(self.location / "_work/retired" / folder)
 
     def _parts(self) -> list[_Part]:
         """The latest full copy and the changes since."""

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schema import MESSAGE_SCHEMA, ddl
-from tillstream.sources.loads import load_files
+from tillstream.sources.file_streams import file_stream
+from tillstream.sources.loads import LoadId, ParquetFolder
 from tillstream.sources.paths import StorePath
 
 # A row group is the least that a task can read, and parsing costs far more than reading.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
+# A task takes about a tenth of a second to parse this much compressed JSON.
+_JSON_BYTES_PER_TASK = 256 * 1024
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
 
@@ -24,7 +27,7 @@ class FileTopic:
     """Messages in one Parquet file or a folder of them. A stream takes the oldest files first.
 
     ``options`` go to the file source as they are. ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``
-    bounds a micro-batch.
+    replaces the default bound on a micro-batch.
     """
 
     location: StorePath
@@ -33,13 +36,14 @@ class FileTopic:
 
     def read(self) -> DataFrame:
         """All messages so far."""
-        return self._load(self.location.spark.read)
+        reader = self.location.spark.read.schema(ddl(MESSAGE_SCHEMA))
+        return reader.parquet(self.location.uri, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the start."""
-        return self._load(self.location.spark.readStream.options(**self.options))
+        return file_stream(self.location, MESSAGE_SCHEMA, self.options)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+    def append(self, rows: DataFrame, load_id: LoadId = None) -> bool:
         """Publish messages, those of one key to one partition; once only for any ``load_id``.
 
         A partition is a folder and not a file, so many tasks can share the work of a hot key.
@@ -49,12 +53,7 @@ class FileTopic:
         )
         writer = placed.hint("rebalance", "partition").write.partitionBy("partition")
         writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
-        return load_files(self.location, writer.parquet, 1, load_id)
-
-    def _load(self, reader) -> DataFrame:
-        return reader.schema(ddl(MESSAGE_SCHEMA)).parquet(
-            self.location.uri, recursiveFileLookup=True
-        )
+        return ParquetFolder(self.location, 1).add(writer.parquet, load_id)
 
 
 @dataclass(frozen=True)
@@ -94,7 +93,7 @@ class KafkaTopic:
             self.spark.readStream.load(format="kafka", **self.reader_options())
         )
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+    def append(self, rows: DataFrame, load_id: LoadId = None) -> bool:
         """Publish messages and wait for the broker, which partitions them by key.
 
         Spark's Kafka sink delivers at least once, so ``load_id`` can't prevent repeats here.
@@ -118,6 +117,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 Topic = FileTopic | KafkaTopic
 
 
+def parsing_tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks are worth starting to parse JSON from Parquet files of ``size`` bytes."""
+    return max(1, min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK))
+
+
 def open_topic(spark: SparkSession, address: str, /, **options: str) -> Topic:
     """The topic at ``kafka://<servers>/<name>``, or in the folder at any other address."""
     if not address.startswith(_KAFKA_SCHEME):

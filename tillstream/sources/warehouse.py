@@ -30,7 +30,7 @@ class Warehouse:
     ``iceberg_catalog`` names a catalog; one that the session lacks is set up below the root. The
     rest is plain Parquet::
 
-        warehouse/<database>/<table>/   event tables
+        warehouse/<database>/<table>/   event tables, with their unfinished files in _<table> beside
         logs/<name>/                    invalid records, quarantine, late events
         results/<name>/                 tables that jobs keep current
         checkpoints/<name>/             one for each streaming query
@@ -103,6 +103,11 @@ class Warehouse:
         """The checkpoint folder of a streaming query."""
         return self.root / "checkpoints" / name
 
+    def retired_folders(self) -> list[StorePath]:
+        """The folders with the files of earlier runs that jobs have replaced. No job reads them."""
+        patterns = f"{TABLES_FOLDER}/*/_*/retired", "*/*/_work/retired"
+        return [self.root / found for pattern in patterns for found in self.root.find(pattern)]
+
     def _database_folder(self) -> StorePath:
         return self.root / TABLES_FOLDER / self.database
 

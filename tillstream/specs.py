@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 _SHARED_FOLDER = Path(__file__).parent / "operators" / "sql"
-# Relations that statements may use besides the four datasets. Each may use the ones before it.
+# Relations that statements may use besides the datasets. Each may use the ones before it.
 _SHARED = (
     "landed",
     "message_members",

@@ -9,9 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.event_time import HOUR, period_number, seconds_between, shifted
+from tillstream.functions.event_time import HOUR, seconds_between, shifted, utc_day
 from tillstream.functions.values import added_units, added_value, is_type, non_empty
-from tillstream.operators.parsing import valid_events
+from tillstream.operators.joins import join_in_time
+from tillstream.operators.parsing import OFFSET, valid_events
 from tillstream.schema import (
     ADD_TO_CART,
     CART_TYPES,
@@ -21,30 +22,35 @@ from tillstream.schema import (
     PAYMENT_TYPES,
 )
 from tillstream.sources.loads import Batch
+from tillstream.sources.scratch import freeing_scratch, materialize
+from tillstream.sources.topics import Topic
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.first_seen import append_first_sends, first_offsets
+from tillstream.streaming.days import covers_days_of
+from tillstream.streaming.first_seen import append_first_sends
 from tillstream.streaming.jobs import LiveView, StreamJob
 from tillstream.streaming.sinks import keep_current
 
 
-def _cart_events(messages: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, StreamJob]:
+def _cart_events(topic: Topic, warehouse: Warehouse) -> tuple[DataFrame, StreamJob]:
     """The stream of cart, checkout and payment events without resends, and the job feeding it."""
-    fields = "cart_id", "product_id", "quantity", "price"
-    events = valid_events(messages, *fields, types=CART_TYPES).drop("key", "value", "published_at")
-    log = warehouse.log("cart_events", dict(events.dtypes))
-    firsts = first_offsets(messages, CART_TYPES)
-    job = append_first_sends(events, firsts, log, warehouse.checkpoint("cart_events"))
+
+    def parse(messages: DataFrame) -> DataFrame:
+        events = valid_events(messages, "cart_id", "product_id", "quantity", "price")
+        return events.drop("key", "value", "published_at").withColumn(OFFSET, F.col("msg_offset"))
+
+    log = warehouse.log("cart_events", dict(parse(topic.stream()).drop(OFFSET).dtypes))
+    job = append_first_sends(topic, parse, log, warehouse, "cart_events", is_type(*CART_TYPES))
     return log.stream(), job
 
 
 def payment_failure_alerts(
-    messages: DataFrame, warehouse: Warehouse, min_failures: int = 3, min_rate: float = 0.5
+    topic: Topic, warehouse: Warehouse, min_failures: int = 3, min_rate: float = 0.5
 ) -> LiveView:
     """The hours, one starting every quarter hour, in which too many payments failed.
 
     An alert is withdrawn when late successes bring its rate back down.
     """
-    events, upstream = _cart_events(messages, warehouse)
+    events, upstream = _cart_events(topic, warehouse)
     failures, attempts = F.col("failure_count"), F.col("attempt_count")
     windows = (
         events.where(is_type(*PAYMENT_TYPES))
@@ -66,12 +72,12 @@ def payment_failure_alerts(
     )
 
 
-def cart_state(messages: DataFrame, warehouse: Warehouse) -> LiveView:
+def cart_state(topic: Topic, warehouse: Warehouse) -> LiveView:
     """The status and contents of every cart, whatever the order in which its events arrive.
 
     Each product of a cart is a state entry of its own, so no entry grows with the cart.
     """
-    events, upstream = _cart_events(messages, warehouse)
+    events, upstream = _cart_events(topic, warehouse)
     events = events.where(non_empty("cart_id"))
     new_products = (
         events.where(is_type(ADD_TO_CART) & non_empty("product_id"))
@@ -97,64 +103,68 @@ def cart_state(messages: DataFrame, warehouse: Warehouse) -> LiveView:
 
 
 def checkout_payment_match(
-    messages: DataFrame, warehouse: Warehouse, within: timedelta = HOUR
+    topic: Topic, warehouse: Warehouse, within: timedelta = HOUR
 ) -> LiveView:
     """Each checkout with the payment attempts on its cart that follow ``within`` a time.
 
     A checkout shows at once with a null payment, and that row is withdrawn when its first match
     comes. An outer stream join would instead hold it back until a watermark gives up on it.
+    A micro-batch reads back only the earlier events of its own carts and days.
     """
-    events, upstream = _cart_events(messages, warehouse)
-    checkouts = events.where(is_type(CHECKOUT)).select(
-        F.col("msg_offset").alias("checkout_offset"),
-        "cart_id",
-        F.col("timestamp").alias("checkout_time"),
+    events, upstream = _cart_events(topic, warehouse)
+    steps = events.where(is_type(CHECKOUT, *PAYMENT_TYPES)).select(
+        utc_day("timestamp").alias("day"), "cart_id", "msg_offset", "event_type", "timestamp"
+    )
+    seen = warehouse.result(
+        "checkouts_and_payments", steps.schema.toNullable().toDDL(), steps.columns[:3]
     )
-    news = _matches(checkouts, events, within).unionByName(checkouts, allowMissingColumns=True)
     table = warehouse.result(
         "checkout_payment_match",
-        news.schema.toNullable().toDDL(),
+        "checkout_offset bigint, payment_offset bigint, cart_id string, checkout_time timestamp,"
+        " payment_type string, wait_seconds double",
         ["checkout_offset", "payment_offset"],
     )
+    reach = [utc_day(shifted("timestamp", step)) for step in (-within, within)]
 
+    @freeing_scratch()
     def write(rows: DataFrame, batch: Batch) -> bool:
-        # Every match appears twice: as itself, and as the end of its checkout's waiting row.
-        keys = F.array_distinct(F.array("payment_offset", F.lit(None)))
-        entries = rows.withColumn("is_match", F.isnotnull("payment_offset")).withColumn(
-            "payment_offset", F.explode(keys)
-        )
-        values = [name for name in entries.columns if name not in table.key]
-        changes = entries.groupBy(*table.key).agg(*[F.max(name).alias(name) for name in values])
-        return table.upsert(changes, batch, withdraw=F.col("is_match") & F.isnull("payment_offset"))
+        new = materialize(rows)
+        in_carts = new.where(non_empty("cart_id"))
+        pairs = _pairs(in_carts, in_carts, within)
+        if seen.version() is not None:
+            days = in_carts.select(F.explode(F.sequence(*reach)).alias("day"))
+            carts = in_carts.select("cart_id").distinct()
+            old = materialize(
+                seen.read().where(covers_days_of(days)).join(carts, "cart_id", "semi")
+            )
+            pairs = pairs.union(_pairs(in_carts, old, within)).union(_pairs(old, in_carts, within))
+        # The matches go first, or a replay would find this batch among the earlier events.
+        table.upsert(_match_changes(new, pairs), batch, withdraw=F.col("stops_waiting"))
+        seen.upsert(in_carts, batch)
+        return True
 
     checkpoint = warehouse.checkpoint("checkout_payment_match")
-    return LiveView(StreamJob(news, write, checkpoint, upstream, "append"), table.read)
+    return LiveView(StreamJob(steps, write, checkpoint, upstream), table.read)
+
+
+def _pairs(with_checkouts: DataFrame, with_payments: DataFrame, within: timedelta) -> DataFrame:
+    checkouts = with_checkouts.where(is_type(CHECKOUT))
+    payments = with_payments.where(is_type(*PAYMENT_TYPES))
+    return join_in_time(checkouts, payments, "cart_id", shifted("timestamp", within)).select(
+        F.col("span.msg_offset").alias("checkout_offset"),
+        "span.cart_id",
+        F.col("span.timestamp").alias("checkout_time"),
+        F.col("point.msg_offset").alias("payment_offset"),
+        F.col("point.event_type").alias("payment_type"),
+        seconds_between("span.timestamp", "point.timestamp").alias("wait_seconds"),
+    )
 
 
-def _matches(checkouts: DataFrame, events: DataFrame, within: timedelta) -> DataFrame:
-    """Join on cart and period of time, so that a busy cart is spread out and probed locally."""
-    own_period = period_number("checkout_time", within)
-    waiting = checkouts.where(non_empty("cart_id")).withColumn(
-        "period", F.explode(F.array(own_period, own_period + 1))
-    )
-    payments = events.where(is_type(*PAYMENT_TYPES) & non_empty("cart_id")).select(
-        "cart_id",
-        period_number("timestamp", within).alias("period"),
-        F.col("msg_offset").alias("payment_offset"),
-        F.col("event_type").alias("payment_type"),
-        F.col("timestamp").alias("payment_time"),
-    )
-    checkout_time = F.col("checkout_time")
-    in_time = F.col("payment_time").between(checkout_time, shifted(checkout_time, within))
-    return (
-        waiting.join(payments, ["cart_id", "period"])
-        .where(in_time)
-        .select(
-            "checkout_offset",
-            "payment_offset",
-            "cart_id",
-            "checkout_time",
-            "payment_type",
-            seconds_between("checkout_time", "payment_time").alias("wait_seconds"),
-        )
-    )
+def _match_changes(new: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The new pairs, and the waiting row of each checkout that is new or ``stops_waiting``."""
+    checkout = ["checkout_offset", "cart_id", "checkout_time"]
+    matched = pairs.select(*checkout, F.lit(True).alias("is_matched"))
+    opened = new.where(is_type(CHECKOUT)).select("msg_offset", "cart_id", "timestamp", F.lit(False))
+    stops_waiting = F.bool_or("is_matched").alias("stops_waiting")
+    waiting = matched.union(opened).groupBy(*checkout).agg(stops_waiting)
+    return pairs.unionByName(waiting, allowMissingColumns=True).fillna({"stops_waiting": False})

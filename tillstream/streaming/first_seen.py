@@ -1,55 +1,76 @@
 """Dropping resent events from a stream, however long after the first they come.
 
 ``dropDuplicates`` would keep an arbitrary one of a batch's copies and send all copies of a hot id
-to one task. Instead an aggregation names the lowest offset of each id that is new in a micro-batch.
-It is reduced before the shuffle, and its state holds a few numbers per id and no payload.
+to one task. Instead an aggregation holds the first position of each id. It is reduced before the
+shuffle, and neither the stream nor its state carries a payload.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.values import is_type, non_empty
-from tillstream.operators.parsing import valid_events
+from tillstream.functions.values import non_empty
+from tillstream.operators.parsing import OFFSET
 from tillstream.schema import quoted
-from tillstream.sources.loads import Appendable
-from tillstream.sources.paths import StorePath
+from tillstream.sources.file_streams import batch_bound
+from tillstream.sources.loads import Appendable, Batch
+from tillstream.sources.scratch import freeing_scratch, materialize
+from tillstream.sources.topics import Topic
+from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.jobs import StreamJob
-from tillstream.streaming.sinks import Route, stream_route
+from tillstream.streaming.sequencing import sequencing_job
 
 
-def first_offsets(messages: DataFrame, types: Sequence[str] = ()) -> DataFrame:
-    """A stream of the ``msg_offset`` of each non-empty event id's first valid message.
+def append_first_sends(
+    topic: Topic,
+    parse: Callable[[DataFrame], DataFrame],
+    target: Appendable,
+    warehouse: Warehouse,
+    name: str,
+    is_wanted: Column | None = None,
+) -> StreamJob:
+    """Append to ``target`` the first valid event of each id, and every one with an empty id.
 
-    With ``types``, only of first messages of those types; the others still claim their ids.
+    ``parse`` turns messages into valid events with their ``OFFSET``, and runs once per message.
+    Events that aren't wanted still claim their ids. Of the messages on the topic when the job
+    looks, the lowest offset is first, whatever the batches. A lower one that arrives after that is
+    a resend.
     """
-    # In a stream this is the time of the micro-batch, which a replay reads from the checkpoint.
-    sends = valid_events(messages).where(non_empty("event_id")).withColumn("batch", F.now())
-    is_new = F.min("batch") == F.max("batch")
-    if types:
-        is_new &= F.min_by(is_type(*types), "msg_offset")
-    ids = sends.groupBy("event_id").agg(F.min("msg_offset").alias("first"), is_new.alias("is_new"))
-    return ids.where("is_new").select(F.col("first").alias("msg_offset"))
 
+    def entries(messages: DataFrame) -> DataFrame:
+        events = parse(messages)
+        event = F.struct(*[quoted(column) for column in events.columns if column != OFFSET])
+        wanted = event if is_wanted is None else F.when(is_wanted, event)
+        return events.select(F.col(OFFSET).alias("offset"), "event_id", wanted.alias("event"))
 
-def append_first_sends(
-    events: DataFrame, firsts: DataFrame, target: Appendable, checkpoint: StorePath
-) -> StreamJob:
-    """Append the valid ``events`` that are among the ``first_offsets`` or have an empty id."""
-    candidates = events.select(
-        "msg_offset",
-        F.struct(*map(quoted, events.columns)).alias("event"),
-        (F.col("event_id") == "").alias("passes"),
+    event = f"struct<{parse(topic.stream()).drop(OFFSET).schema.toNullable().toDDL()}>"
+    columns = {"delivery": "bigint", "offset": "bigint", "event_id": "string", "event": event}
+    ordered = warehouse.log(f"{name}_in_order", columns)
+    upstream = sequencing_job(topic, entries, ordered, warehouse.checkpoint(f"{name}_in_order"))
+
+    position = F.struct("delivery", "offset").alias("position")
+    sends = ordered.stream(**batch_bound(warehouse.spark, topic.options)).select(
+        position, "event_id", F.col("_metadata.file_name").alias("file")
     )
-    passes = firsts.withColumn("passes", F.lit(True))
+    # Every id in a batch is updated. A first position from an earlier batch pairs with no message.
+    ids = sends.where(non_empty("event_id")).groupBy("event_id")
+    firsts = ids.agg(F.min("position").alias("position"))
+    consumed: list[str] = []
 
-    def passing(batch: DataFrame) -> DataFrame:
-        paired = batch.groupBy("msg_offset").agg(
-            F.first("event", ignorenulls=True).alias("event"), F.bool_or("passes").alias("passes")
-        )
-        return paired.where("passes").select("event.*")
+    def write(marks: DataFrame, batch: Batch) -> bool:
+        # The previous batch is committed now, so no replay will need its files.
+        for file in consumed:
+            (ordered.location / file).discard_if_own()
+        passes = F.bool_or(F.isnull("file") | (F.col("event_id") == "")).alias("passes")
+        paired = marks.groupBy("position").agg(F.max("file").alias("file"), passes).dropna()
+        resend = F.when(~F.col("passes"), F.col("position")).alias("position")
+        with freeing_scratch():
+            verdicts = materialize(paired.select("file", resend).distinct())
+            consumed[:] = [file for (file,) in verdicts.select("file").distinct().collect()]
+            events = ordered.read(consumed).where(F.isnotnull("event")).select(position, "event")
+            target.append(events.join(verdicts, "position", "left_anti").select("event.*"), batch)
+        return True
 
-    # A message and its pass come in the same micro-batch, so pairing them there needs no state.
-    both = candidates.unionByName(passes, allowMissingColumns=True)
-    return stream_route(both, [Route(passing, target)], checkpoint)
+    marks = sends.unionByName(firsts, allowMissingColumns=True)
+    return StreamJob(marks, write, warehouse.checkpoint(name), upstream)

@@ -101,7 +101,10 @@ def run_to_end(*jobs: StreamJob) -> None:
 
 def run_continuously(*jobs: StreamJob, every: str) -> None:
     """Run jobs and their upstream jobs until one of them fails or is stopped."""
-    with running([*_upstream_of(jobs), *jobs], every):
+    chain, upstream = list(jobs), _upstream_of(jobs)
+    while upstream:
+        chain, upstream = [*upstream, *chain], _upstream_of(upstream)
+    with running(chain, every):
         pass
 
 

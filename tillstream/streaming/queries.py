@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.sources.datasets import landed_events, topic_stream
+from tillstream.sources.datasets import file_topic, landed_events, topic_stream
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming import carts, traffic, users, visits
 
@@ -29,17 +29,20 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payment_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which at least three payments, and at least half, failed."""
-    return carts.payment_failure_alerts(*_new_run(spark, data_dir, needs_order=True)).caught_up()
+    topic = file_topic(spark, data_dir)
+    return carts.payment_failure_alerts(topic, Warehouse.scratch(spark)).caught_up()
 
 
 def stream_cart_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status and contents of every cart."""
-    return carts.cart_state(*_new_run(spark, data_dir, needs_order=True)).caught_up()
+    topic = file_topic(spark, data_dir)
+    return carts.cart_state(topic, Warehouse.scratch(spark)).caught_up()
 
 
 def stream_checkout_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkouts with the payment attempts of the following hour, or with none."""
-    return carts.checkout_payment_match(*_new_run(spark, data_dir, needs_order=True)).caught_up()
+    topic = file_topic(spark, data_dir)
+    return carts.checkout_payment_match(topic, Warehouse.scratch(spark)).caught_up()
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,5 @@ def stream_new_and_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.new_and_known_users(*_new_run(spark, data_dir), history).caught_up()
 
 
-def _new_run(
-    spark: SparkSession, data_dir: str, needs_order: bool = False
-) -> tuple[DataFrame, Warehouse]:
-    return topic_stream(spark, data_dir, needs_order), Warehouse.scratch(spark)
+def _new_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
+    return topic_stream(spark, data_dir), Warehouse.scratch(spark)

@@ -45,7 +45,7 @@ def stream_route(rows: DataFrame, routes: Sequence[Route], checkpoint: StorePath
 
     def write(batch_rows: DataFrame, batch: Batch) -> bool:
         with cached(batch_rows) if len(routes) > 1 else nullcontext(batch_rows) as shared:
-            added = [route.target.append(route.select(shared), batch.load_id) for route in routes]
+            added = [route.target.append(route.select(shared), batch) for route in routes]
         return any(added)
 
     return StreamJob(rows, write, checkpoint)

@@ -64,7 +64,7 @@ def closed_window_counts(
 
     def write(rows: DataFrame, batch: Batch) -> bool:
         with cached(rows):
-            late_log.append(rows.where(F.isnotnull("late")).select("late.*"), batch.load_id)
+            late_log.append(rows.where(F.isnotnull("late")).select("late.*"), batch)
             on_time = rows.where(F.isnull("late")).select(*key, F.lit(1).alias("on_time_count"))
             return closed.add_up(on_time, batch)
 

@@ -7,6 +7,7 @@ from tillstream.functions.event_time import utc_day
 from tillstream.functions.values import is_type, non_empty
 from tillstream.operators.parsing import valid_events
 from tillstream.schema import PAYMENT_SUCCESS
+from tillstream.sources.file_streams import ALL_AT_ONCE
 from tillstream.sources.loads import Batch
 from tillstream.sources.scratch import cached
 from tillstream.sources.warehouse import Warehouse
@@ -46,12 +47,11 @@ def new_and_known_users(messages: DataFrame, warehouse: Warehouse, history: Data
     as a visitor or not at all.
 
     The standings are stored on the first start, so they hold even if the history later grows.
+    The first micro-batch loads them into the stream's state, where later ones look up their users.
     """
-    standings = warehouse.result("user_standings", "user_id int, standing string", ["user_id"])
-    if standings.version() is None:
-        standing = F.when(F.bool_or(is_type(PAYMENT_SUCCESS)), "buyer").otherwise("visitor")
-        known = history.groupBy("user_id").agg(standing.alias("standing"))
-        standings.upsert(known, Batch("history", 0))
+    standings = warehouse.log("user_standings", {"user_id": "int", "standing": "string"})
+    standing = F.when(F.bool_or(is_type(PAYMENT_SUCCESS)), "buyer").otherwise("visitor")
+    standings.append(history.groupBy("user_id").agg(standing.alias("standing")), "history")
 
     user_day = ["day", "user_id"]
     counted = warehouse.result("users_by_day", "day date, user_id int", user_day)
@@ -61,15 +61,17 @@ def new_and_known_users(messages: DataFrame, warehouse: Warehouse, history: Data
         ["day", "standing"],
     )
 
-    def write(events: DataFrame, batch: Batch) -> bool:
-        per_user = events.groupBy(*user_day).agg(
+    def write(rows: DataFrame, batch: Batch) -> bool:
+        reduced = rows.groupBy(*user_day, "standing").agg(
             F.count("*").alias("event_count"), F.count_if("is_payment").alias("payment_count")
         )
-        with cached(per_user):
+        with cached(reduced):
+            per_user = reduced.where(F.isnotnull("day")).drop("standing")
+            known = reduced.where(F.isnotnull("standing")).select("user_id", "standing")
             before = counted.read().where(covers_days_of(per_user))
             gains = (
                 per_user.join(before.withColumn("user_count", F.lit(0)), user_day, "left")
-                .join(standings.read(), "user_id", "left")
+                .join(known, "user_id", "left")
                 .fillna({"user_count": 1, "standing": "new"})
             )
             # The totals go first, or a stop in between would mark users who were never added.
@@ -79,5 +81,9 @@ def new_and_known_users(messages: DataFrame, warehouse: Warehouse, history: Data
     days = valid_events(messages).select(
         utc_day("timestamp").alias("day"), "user_id", is_type(PAYMENT_SUCCESS).alias("is_payment")
     )
-    job = StreamJob(days, write, warehouse.checkpoint("new_and_known_users"))
+    stored = standings.stream(**ALL_AT_ONCE)
+    users = stored.unionByName(days.select("user_id"), allowMissingColumns=True)
+    looked_up = users.groupBy("user_id").agg(F.max("standing").alias("standing"))
+    checkpoint = warehouse.checkpoint("new_and_known_users")
+    job = StreamJob(days.unionByName(looked_up, allowMissingColumns=True), write, checkpoint)
     return LiveView(job, table.read)
