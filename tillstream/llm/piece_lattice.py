@@ -1,15 +1,17 @@
 """Segmenting words into pieces with joins and a Viterbi fold, entirely in Spark SQL.
 
-The substrings of a word that are pieces form its lattice. The fold walks the edges by their end
-and keeps the best path to every position.
+The substrings of a word that are pieces form its lattice. One fold walks the edges by their end,
+shortest first, and keeps the last edge of the best path to every position. A second follows these
+back from the end of the word.
 
 In a unigram model the best path has the highest sum of scores. BPE scores are merge ranks, and
-their sum would choose other pieces than BPE does. But a path is the BPE segmentation exactly if
-no merge across a border between two of its pieces would have come before they were complete. So
-there the fold forbids such steps, which leaves one path to each position.
+their sum would choose other pieces than BPE does. There an edge wins if BPE would make its merge:
+its right half is the best edge so far, and its left half ends the best path before that and is not
+merged into anything else first.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tillstream.llm.piece_model import PIECE_COLUMNS, PieceModel
 from tillstream.sources.literals import literal_rows
 
 CHARACTERS_PER_TASK = 128 * 1024
+_EDGE = "struct<stop: int, width: int, id: int, score: float, joint: int, tail_ends: array<float>>"
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -27,100 +30,68 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     spread = words.repartition(math.ceil(characters / CHARACTERS_PER_TASK), "word")
     edges = F.sort_array(F.collect_list("edge")).alias("edges")
     lattices = _edges(spread, model).groupBy(*words.columns).agg(edges)
-    fold = _merge_path if model.merges else _likeliest_path
-    paths = lattices.select(*words.columns, fold(F.col("edges")).alias("ids"))
-    return paths.withColumn("ids", _with_unknowns_spelled(F.col("ids"), model))
+    best = _viterbi(F.col("edges"), _by_merge_order if model.merges else _by_sum_of_scores)
+    return lattices.select(*words.columns, _traced_back(best, model).alias("ids"))
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add an ``edge`` per piece in the word. An unknown character's id is -1 - its code point."""
+    """Add an ``edge`` for each piece in the word, and one without an id for each unknown character."""
     pieces = literal_rows(words.sparkSession, model.piece_rows(), PIECE_COLUMNS)
-    start, width, length = F.col("start"), F.col("width"), F.length("word")
-    widest = F.least(length - start, F.lit(max(map(len, model.scores))))
+    stop, width = F.col("stop"), F.col("width")
+    widest = F.least(stop, F.lit(max(map(len, model.scores))))
     substrings = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
+        words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("width", F.explode(F.sequence(F.lit(1), widest)))
-        .withColumn("piece", F.substring("word", start + 1, width))
+        .withColumn("piece", F.substring("word", stop - width + 1, width))
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     matched = substrings.join(F.broadcast(pieces), "piece", "left")
-    code_point = F.ascii("piece")
-    edge = F.struct(
-        (start + width).alias("stop"),
-        start,
-        F.coalesce("id", -1 - code_point).alias("id"),
-        F.coalesce("score", F.lit(model.unknown_score).cast("float")).alias("score"),
-        (start + F.col("joint")).alias("joint"),
-        "head_ends",
-        "tail_ends",
-    )
+    score = F.coalesce("score", F.lit(model.unknown_score).cast("float")).alias("score")
+    edge = F.struct(stop, width, "id", score, "joint", "tail_ends")
     return matched.where(F.isnotnull("id") | (width == 1)).withColumn("edge", edge)
 
 
-def _likeliest_path(edges: Column) -> Column:
-    """The ids along the path with the highest sum of scores. The longer last piece wins a tie."""
+def _viterbi(edges: Column, weigh: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """For each position, the last edge of its best path. ``weigh`` gives an entry and if it wins."""
 
     def step(best: Column, edge: Column) -> Column:
-        before, rival = best[edge["start"]], F.get(best, edge["stop"])
-        score = before["score"] + edge["score"]
-        path = F.struct(_extended(before, edge), score.alias("score"))
-        improved = F.concat(F.slice(best, 1, edge["stop"]), F.array(path))
-        return F.when(score <= rival["score"], best).otherwise(improved)
-
-    origin = F.struct(_no_ids(), F.lit(0.0).cast("float").alias("score"))
-    return F.aggregate(edges, _states(origin, "score: float"), step, _ids_at_end)
-
+        entry, wins = weigh(best, edge)
+        replaced = F.concat(F.slice(best, 1, edge["stop"] - 1), F.array(entry))
+        opened = F.concat(best, F.array(entry))
+        return F.when(edge["width"] == 1, opened).when(wins, replaced).otherwise(best)
 
-def _merge_path(edges: Column) -> Column:
-    """The ids along the only path whose borders no merge would cross."""
-
-    def crosses(merge: Column, before: Column, edge: Column) -> Column:
-        """Whether ``merge`` joins a tail of one piece and a head of the next before they grow."""
-        border = edge["start"]
-        return (
-            (merge["joint"] == border)
-            & (merge["score"] > F.get(before["tail_ends"], border - merge["start"] - 1))
-            & (merge["score"] >= F.get(edge["head_ends"], merge["stop"] - border - 1))
-        )
-
-    def step(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        is_settled = F.size(best) > edge["stop"]
-        is_forbidden = (edge["start"] > 0) & F.exists(edges, lambda m: crosses(m, before, edge))
-        path = F.struct(_extended(before, edge), edge["tail_ends"].alias("tail_ends"))
-        return F.when(is_settled | is_forbidden, best).otherwise(F.concat(best, F.array(path)))
+    return F.aggregate(edges, F.array().cast(f"array<{_EDGE}>"), step)
 
-    origin = F.struct(_no_ids(), F.lit(None).cast("array<float>").alias("tail_ends"))
-    return F.aggregate(edges, _states(origin, "tail_ends: array<float>"), step, _ids_at_end)
 
+def _by_sum_of_scores(best: Column, edge: Column) -> tuple[Column, Column]:
+    before = F.get(best, edge["stop"] - edge["width"] - 1)["score"]
+    score = F.coalesce(before, F.lit(0.0).cast("float")) + edge["score"]
+    return edge.withField("score", score), score >= F.element_at(best, -1)["score"]
 
-def _no_ids() -> Column:
-    return F.array().cast("array<int>").alias("ids")
 
+def _by_merge_order(best: Column, edge: Column) -> tuple[Column, Column]:
+    right_width = edge["width"] - edge["joint"]
+    left_end = best[edge["stop"] - right_width - 1]["tail_ends"]
+    has_right_half = F.element_at(best, -1)["width"] == right_width
+    return edge, has_right_half & (edge["score"] > F.get(left_end, edge["joint"] - 1))
 
-def _states(origin: Column, second_field: str) -> Column:
-    return F.array(origin).cast(f"array<struct<ids: array<int>, {second_field}>>")
 
+def _traced_back(best: Column, model: PieceModel) -> Column:
+    def step(path: Column, edge: Column) -> Column:
+        unknown = _spelled(F.substring("word", edge["stop"], 1), model)
+        ids = F.concat(F.when(F.isnull(edge["id"]), unknown).otherwise(F.array(edge["id"])), path["ids"])
+        longer = F.struct((edge["stop"] - edge["width"]).alias("start"), ids.alias("ids"))
+        return F.when(edge["stop"] == path["start"], longer).otherwise(path)
 
-def _extended(path: Column, edge: Column) -> Column:
-    return F.concat(path["ids"], F.array(edge["id"])).alias("ids")
+    end = F.struct(F.length("word"), F.array()).cast("struct<start: int, ids: array<int>>")
+    return F.aggregate(F.reverse(best), end, step)["ids"]
 
 
-def _ids_at_end(best: Column) -> Column:
-    return F.element_at(best, -1)["ids"]
-
-
-def _with_unknowns_spelled(ids: Column, model: PieceModel) -> Column:
-    """Replace each unknown character by the ids of its UTF-8 bytes, or else by the unknown id."""
-
-    def spelled(code_point: Column) -> Column:
-        if not model.byte_ids:
-            return F.array(F.lit(model.processor.unk_id()))
-        after_byte_order_mark = F.unhex(F.format_string("0000FEFF%08X", code_point))
-        digits = F.hex(F.decode(after_byte_order_mark, "UTF-32"))
-        return F.transform(
-            F.regexp_extract_all(digits, F.lit(".."), 0),
-            lambda byte: F.lit(model.byte_ids)[F.conv(byte, 16, 10).cast("int")],
-        )
-
-    return F.flatten(F.transform(ids, lambda i: F.when(i < 0, spelled(-1 - i)).otherwise(F.array(i))))
+def _spelled(character: Column, model: PieceModel) -> Column:
+    """The ids of an unknown character's UTF-8 bytes, or else the unknown id."""
+    if not model.byte_ids:
+        return F.array(F.lit(model.processor.unk_id()))
+    return F.transform(
+        F.regexp_extract_all(F.hex(character), F.lit(".."), 0),
+        lambda byte: F.lit(model.byte_ids)[F.conv(byte, 16, 10).cast("int")],
+    )

@@ -11,9 +11,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-PIECE_COLUMNS = (
-    "piece string, id int, score float, joint int, head_ends array<float>, tail_ends array<float>"
-)
+PIECE_COLUMNS = "piece string, id int, score float, joint int, tail_ends array<float>"
 _DEFAULT_FILE = "piece_bpe_32k.model"
 # A character outside the vocabulary scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
@@ -64,10 +62,10 @@ class PieceModel:
         return ids if self.processor.is_byte(ids[0]) else None
 
     def piece_rows(self) -> list[tuple]:
-        """The piece table, in ``PIECE_COLUMNS``. The last three are null in a unigram model."""
+        """The piece table, in ``PIECE_COLUMNS``. The last two are null in a unigram model."""
         rows = []
         for piece, score in self.scores.items():
-            history = self._merge_history(piece) if self.merges else (None, None, None)
+            history = self._merge_history(piece) if self.merges else (None, None)
             if history:
                 rows.append((piece, self.processor.piece_to_id(piece), score, *history))
         return rows
@@ -98,14 +96,14 @@ class PieceModel:
         probe = f"  {everything}  "
         return self.processor.normalize(probe) == SPACE + probe.replace(" ", SPACE)
 
-    def _merge_history(self, piece: str) -> tuple[int | None, list[float], list[float]] | None:
+    def _merge_history(self, piece: str) -> tuple[int | None, list[float]] | None:
         """How BPE builds a piece from its characters; None if it never does.
 
         That is the place of the last merge and, by length, the score of the merge that swallows the
-        piece's first (and last) so many characters: infinite if they never are a unit, and minus
-        infinity for the whole piece.
+        piece's last so many characters: infinite if they never are a unit, and minus infinity for
+        the whole piece.
         """
-        heads, tails = ([np.inf] * (len(piece) - 1) + [-np.inf] for _ in range(2))
+        tails = [np.inf] * (len(piece) - 1) + [-np.inf]
         units, joint, latest = list(piece), None, np.inf
         while len(units) > 1:
             joined = enumerate(a + b for a, b in zip(units, units[1:], strict=False))
@@ -115,13 +113,11 @@ class PieceModel:
             score, at = max(options)[0], -max(options)[1]
             if score > latest:
                 raise ValueError(f"the piece {piece!r} outranks a piece that it is made of")
-            if at == 0:
-                heads[len(units[0]) - 1] = score
             if at == len(units) - 2:
                 tails[len(units[-1]) - 1] = score
             joint, latest = len(units[0]), score
             units[at : at + 2] = [units[at] + units[at + 1]]
-        return joint, heads, tails
+        return joint, tails
 
 
 @dataclass(frozen=True)
