@@ -7,7 +7,7 @@ from tillstream.sources.datasets import dataset_path
 
 # Spark sizes its batches for short rows. With whole documents, they would crowd a small executor.
 _BATCH_SIZES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 1024 * 1024),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024),
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 

@@ -6,6 +6,7 @@ to the documents that hold them.
 """
 
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,13 +79,12 @@ def decode_pieces(token_ids: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids < 0) | (ids >= size), unknown, ids)
-        offsets = _offsets(lists)
+        ids, offsets = lists.flatten().fill_null(unknown).to_numpy().copy(), _offsets(lists)
+        ids[(ids < 0) | (ids >= size)] = unknown
         # The first piece that gives any text takes its form for the start of a text.
-        spoken = np.append(np.flatnonzero(~is_silent[ids]), len(ids))
-        firsts = spoken[np.searchsorted(spoken, offsets[:-1])]
-        ids[firsts[firsts < offsets[1:]]] += size
+        for start, stop in pairwise(offsets):
+            spoken = (at for at in range(start, stop) if not is_silent[ids[at]])
+            ids[list(islice(spoken, 1))] += size
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces.take(ids)), b"")
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
@@ -121,7 +121,7 @@ def _rare_words(
     def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = _words_of(batch["text"], splitter)
-            is_rare = pc.invert(pc.is_in(words.flatten(), common.value["word"]))
+            is_rare = _places_in(common.value["word"], words.flatten()).is_null()
             keys = batch["key"].take(words.value_parent_indices().filter(is_rare))
             yield pa.record_batch({"key": keys, "word": words.flatten().filter(is_rare)})
 
@@ -138,7 +138,7 @@ def _assembled(packed: Column, rare: Column, splitter: WordSplitter, common: Bro
         words = _words_of(texts.fill_null(""), splitter)
         own = pa.Table.from_struct_array(entries.flatten()).cast(common.value.schema)
         lexicon = pa.concat_tables([common.value, own])
-        places = pc.index_in(words.flatten(), lexicon["word"])
+        places = _places_in(lexicon["word"], words.flatten())
         pieces = lexicon["ids"].combine_chunks().take(places)
         ids = pa.ListArray.from_arrays(_offsets(pieces)[_offsets(words)], pieces.flatten())
         if places.null_count:
@@ -162,6 +162,15 @@ def _words_of(texts: pa.Array, splitter: WordSplitter) -> pa.ListArray:
     return pa.concat_arrays([splitter.split(texts[part]) for part in small_slices(texts)])
 
 
+def _places_in(known: pa.ChunkedArray, words: pa.Array) -> pa.Array:
+    """Where each word is among the known ones, or null. Only the batch's words are put in a table."""
+    spellings = words.dictionary_encode()
+    met = pc.index_in(known, spellings.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(spellings.dictionary), -1, np.int32)
+    places[met[met >= 0]] = np.flatnonzero(met >= 0)
+    return pa.array(places, mask=places < 0).take(spellings.indices)
+
+
 def _offsets(lists: pa.Array) -> np.ndarray:
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     return np.concatenate([[0], np.cumsum(lengths)])
