@@ -142,6 +142,7 @@ def test_the_lowest_offset_lands_whatever_the_files_and_batches(
     run_to_end(job)
     assert_same_rows(table.read().select("event_id", "quantity"), [("a", 1), ("b", 4), ("c", 2)])
     assert (len(job.checkpoint.find("commits/*")) > 1) == bool(bound)
+    assert not warehouse.root.find("logs/*/*.parquet")
 
 
 def test_a_running_stream_and_a_backfill_share_a_partition(spark, warehouse, table, inbox, topic):

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 # Part of the name of every folder that this process makes, and of the files that come from it.
 _THIS_RUN = uuid4().hex[:20]
+# The small files with content, such as receipts, that this process has written.
 _own_notes: set[str] = set()
 
 
@@ -83,7 +84,7 @@ class StorePath:
             stream.close()
         if draft is not self:
             draft.move_to(self)
-        _own_notes.add(self.uri)
+            _own_notes.add(self.uri)
 
     def touch(self) -> None:
         """Date a file later than every file that was touched before."""

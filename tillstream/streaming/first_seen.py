@@ -5,6 +5,7 @@ to one task. Instead an aggregation holds the first position of each id. It is r
 shuffle, and neither the stream nor its state carries a payload.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -56,21 +57,25 @@ def append_first_sends(
     # Every id in a batch is updated. A first position from an earlier batch pairs with no message.
     ids = sends.where(non_empty("event_id")).groupBy("event_id")
     firsts = ids.agg(F.min("position").alias("position"))
-    consumed: list[str] = []
+    files_read: dict[int, list[str]] = {}
+
+    def free_committed(before: float = math.inf) -> None:
+        for number in [number for number in files_read if number < before]:
+            for file in files_read.pop(number):
+                (ordered.location / file).retire(ordered.folder.retired / file)
 
     def write(marks: DataFrame, batch: Batch) -> bool:
-        # The previous batch is committed now, so no replay will need its files.
-        for file in consumed:
-            (ordered.location / file).discard_if_own()
+        free_committed(before=batch.number)
         passes = F.bool_or(F.isnull("file") | (F.col("event_id") == "")).alias("passes")
         paired = marks.groupBy("position").agg(F.max("file").alias("file"), passes).dropna()
         resend = F.when(~F.col("passes"), F.col("position")).alias("position")
         with freeing_scratch():
             verdicts = materialize(paired.select("file", resend).distinct())
-            consumed[:] = [file for (file,) in verdicts.select("file").distinct().collect()]
-            events = ordered.read(consumed).where(F.isnotnull("event")).select(position, "event")
+            files = [file for (file,) in verdicts.select("file").distinct().collect()]
+            events = ordered.read(files).where(F.isnotnull("event")).select(position, "event")
             target.append(events.join(verdicts, "position", "left_anti").select("event.*"), batch)
+        files_read[batch.number] = files
         return True
 
     marks = sends.unionByName(firsts, allowMissingColumns=True)
-    return StreamJob(marks, write, warehouse.checkpoint(name), upstream)
+    return StreamJob(marks, write, warehouse.checkpoint(name), upstream, free_committed)

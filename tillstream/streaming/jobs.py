@@ -39,14 +39,15 @@ class StreamJob:
 
     ``write`` gets each micro-batch. After a stop it gets the last one again, as the same
     ``Batch``, and returns false if it has no need to read it. ``upstream`` is the job that produces
-    this one's input, if there is one.
+    this one's input, if there is one. ``finish`` is called when the input has run out and every
+    batch is committed.
     """
 
     rows: DataFrame
     write: Callable[[DataFrame, Batch], bool]
     checkpoint: StorePath
     upstream: StreamJob | None = None
-    output_mode: str = "update"
+    finish: Callable[[], None] = lambda: None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume: a micro-batch ``every`` interval, or else until the input runs out."""
@@ -64,7 +65,7 @@ class StreamJob:
         with overriding(spark, unset_only(spark, _STATE_ON_DISK)):
             return (
                 self.rows.writeStream.queryName(f"{self.checkpoint.name}-{writer_id}")
-                .outputMode(self.output_mode)
+                .outputMode("update")
                 .option("checkpointLocation", self.checkpoint.uri)
                 .trigger(**trigger)
                 .foreachBatch(write_batch)
@@ -97,6 +98,8 @@ def run_to_end(*jobs: StreamJob) -> None:
         run_to_end(*upstream)
     with running(jobs):
         pass
+    for job in jobs:
+        job.finish()
 
 
 def run_continuously(*jobs: StreamJob, every: str) -> None:
