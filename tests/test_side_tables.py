@@ -17,7 +17,7 @@ COLUMNS = "name string, total int"
 def test_a_log_load_that_stopped_halfway_is_completed_once(spark, warehouse, monkeypatch):
     log = warehouse.log("numbers", {"id": "bigint"})
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
-        patch.setattr(log.folder, "_swap", cut_power)
+        patch.setattr(log.folder, "_move_in", cut_power)
         log.append(spark.range(2), "first")
     assert log.read().isEmpty()
     for load_id in ("first", "first", "second"):

@@ -6,22 +6,19 @@ from tillstream.schema import BACKFILL_SCHEMA, ERASURE_SCHEMA, REQUEST_SCHEMA, T
 from tillstream.session import configure
 from tillstream.sources.file_streams import file_stream
 from tillstream.sources.paths import StorePath
-from tillstream.sources.topics import FileTopic, parsing_tasks
-
-# Spark cuts no file into splits smaller than this.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
+from tillstream.sources.topics import FileTopic, spread_for_parsing
 
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bodies that clients posted to the gate."""
     path = dataset_path(spark, data_dir, "api_requests")
-    return _spread_for_parsing(_read(path, REQUEST_SCHEMA), path, "request_id")
+    return spread_for_parsing(_read(path, REQUEST_SCHEMA), path.size(), "request_id")
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posted bodies as a stream, in micro-batches that the cluster can hold."""
     path = dataset_path(spark, data_dir, "api_requests")
-    return _spread_for_parsing(file_stream(path, REQUEST_SCHEMA), path, "request_id")
+    return spread_for_parsing(file_stream(path, REQUEST_SCHEMA), path.size(), "request_id")
 
 
 def file_topic(spark: SparkSession, data_dir: str) -> FileTopic:
@@ -32,13 +29,13 @@ def file_topic(spark: SparkSession, data_dir: str) -> FileTopic:
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All retained messages of the topic."""
     topic = file_topic(spark, data_dir)
-    return _spread_for_parsing(topic.read(), topic.location, "msg_offset")
+    return spread_for_parsing(topic.read(), topic.location.size(), "msg_offset")
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as a stream from its start, in micro-batches that the cluster can hold."""
     topic = file_topic(spark, data_dir)
-    return _spread_for_parsing(topic.stream(), topic.location, "msg_offset")
+    return spread_for_parsing(topic.stream(), topic.location.size(), "msg_offset")
 
 
 def backfill_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +60,3 @@ def dataset_path(spark: SparkSession, data_dir: str, name: str) -> StorePath:
 
 def _read(path: StorePath, schema: dict[str, str]) -> DataFrame:
     return path.spark.read.schema(ddl(schema)).parquet(path.uri)
-
-
-def _spread_for_parsing(rows: DataFrame, path: StorePath, serial: str) -> DataFrame:
-    """Share out a dataset that is too small for Spark to split. Larger ones aren't shuffled."""
-    size = path.size()
-    tasks, splits = parsing_tasks(path.spark, size), 1 + size // _SMALLEST_SPLIT
-    return rows.repartition(tasks, serial) if tasks >= 2 * splits else rows

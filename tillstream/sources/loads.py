@@ -7,9 +7,9 @@ files, and readers need nothing else.
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from typing import NamedTuple, Protocol
 from urllib.parse import quote
 
@@ -67,27 +67,30 @@ class ParquetFolder:
         """The relative paths of all data files."""
         return self.location.find(self._pattern)
 
-    def add(self, write: Callable[[str], None], load_id: LoadId = None) -> bool:
+    def add(
+        self, write: Callable[[str], None], load_id: LoadId = None, in_order: bool = False
+    ) -> bool:
         """Add files, or return false if ``load_id`` was added before.
 
         A receipt names the staged files before the first one moves. A repeated call finds it,
         writes nothing and moves what is left. A stream keeps only the receipt of its latest batch.
+        With ``in_order``, the files appear and are dated in the order of their names.
         """
         if load_id and (staged_before := self._receipt(load_id).read_text()):
-            self._swap(staged_before, [])
+            self._move_in(staged_before, self._staged_files(staged_before), in_order)
             return False
         staged = self._staging.new_folder()
         write(staged.uri)
         if load_id:
             self._receipt(load_id).write_text(staged.name)
-        self._swap(staged.name, [])
+        self._move_in(staged.name, self._staged_files(staged.name), in_order)
         staged.discard()
         if isinstance(load_id, Batch):
             self._receipt(load_id._replace(number=load_id.number - 1)).discard_if_own()
         return True
 
     def replace(self, old_files: Sequence[str], write: Callable[[str], None]) -> None:
-        """Put new files in the place of ``old_files``, one partition after the other.
+        """Put new files in the place of ``old_files``, a few partitions at a time.
 
         The old files of a partition leave before its new ones come, so it never shows both. After a
         stop in between it lacks rows until ``finish_replacing`` has run.
@@ -96,7 +99,7 @@ class ParquetFolder:
         try:
             write(staged.uri)
         finally:
-            are_untouched = all((self.location / file).exists() for file in old_files)
+            are_untouched = all(_for_each(lambda file: (self.location / file).exists(), old_files))
             if self._swap_plan.exists() or not are_untouched:
                 staged.discard()
                 raise ConcurrentRewriteError(f"{self.location.uri} was rewritten meanwhile")
@@ -116,22 +119,37 @@ class ParquetFolder:
     def _receipt(self, load_id: LoadId) -> StorePath:
         return self.work / "loads" / quote(str(load_id), safe="")
 
-    def _swap(self, staged_name: str, old_files: Sequence[str]) -> None:
-        staged, leaving, coming = self._staging / staged_name, defaultdict(list), defaultdict(list)
-        for files, by_folder in ((old_files, leaving), (staged.find(self._pattern), coming)):
-            for file in files:
-                by_folder[file.rpartition("/")[0]].append(file)
-
-        def swap_in(folder: str) -> None:
-            target = self.location / folder
-            target.make_folder()
-            for file in leaving[folder]:
-                (self.location / file).retire(self.retired / file)
-            for source in (staged / file for file in coming[folder]):
-                source.move_to(target / f"{staged_name}-{source.name}")
-
-        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
-            list(pool.map(swap_in, leaving.keys() | coming.keys()))
+    def _staged_files(self, staged: str) -> list[str]:
+        return (self._staging / staged).find(self._pattern)
+
+    def _swap(self, staged: str, old_files: Sequence[str]) -> None:
+        old, new = _by_folder(old_files), _by_folder(self._staged_files(staged))
+        for folders in batched(old | new, _MOVING_THREADS):
+            leaving = [file for folder in folders for file in old.get(folder, [])]
+            _for_each(lambda file: (self.location / file).retire(self.retired / file), leaving)
+            self._move_in(staged, [file for folder in folders for file in new.get(folder, [])])
+
+    def _move_in(self, staged: str, files: Sequence[str], in_order: bool = False) -> None:
+        def move(file: str) -> None:
+            source = self._staging / staged / file
+            if in_order:
+                source.touch()
+            source.move_to((self.location / file).beside(f"{staged}-{source.name}"))
+
+        _for_each(lambda folder: (self.location / folder).make_folder(), _by_folder(files))
+        _for_each(move, files, 1 if in_order else _MOVING_THREADS)
+
+
+def _by_folder(files: Iterable[str]) -> dict[str, list[str]]:
+    folders: dict[str, list[str]] = {}
+    for file in files:
+        folders.setdefault(file.rpartition("/")[0], []).append(file)
+    return folders
+
+
+def _for_each(action: Callable, items: Iterable, threads: int = _MOVING_THREADS) -> list:
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(action, items))
 
 
 class AppendLog:

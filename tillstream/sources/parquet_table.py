@@ -28,6 +28,7 @@ from tillstream.sources.paths import StorePath
 
 LABEL = "event_type_label"
 _LEVELS = {LABEL: "string", "event_date": "string"}
+_FOLDERS = "*=*/*=*"
 _SAFE_FOLDER_NAME = r"^[a-z][a-z0-9_-]{0,63}\z"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_PROPERTY = "tillstream.folder"
@@ -84,9 +85,18 @@ class ParquetEventTable(EventTable):
     def append(
         self, rows: DataFrame, load_id: LoadId = None, files: FilePlan | None = None
     ) -> bool:
-        is_new = self.folder.add(self._writer(rows, files), load_id)
-        self._catalogue()
-        return is_new
+        folders = []
+
+        def write(staged: str) -> None:
+            self._writer(rows, files)(staged)
+            folders.extend(StorePath(self.spark, staged).find(_FOLDERS))
+
+        if not self.folder.add(write, load_id):
+            self._catalogue()
+            return False
+        self._alter("ADD IF NOT EXISTS", " ", folders)
+        self.spark.catalog.refreshTable(self.name)
+        return True
 
     def rewrite(
         self,
@@ -154,7 +164,7 @@ class ParquetEventTable(EventTable):
         touched = {file.rpartition("/")[0] for file in removed_files}
         self._alter("DROP IF EXISTS", ", ", [each for each in touched if not self._files_in(each)])
         listed = self._catalogued()
-        new = [each for each in self.location.find("*=*/*=*") if each not in listed]
+        new = [each for each in self.location.find(_FOLDERS) if each not in listed]
         filled = list(filter(self._files_in, new))
         self._alter("ADD IF NOT EXISTS", " ", filled)
         self.spark.catalog.refreshTable(self.name)

@@ -18,6 +18,8 @@ from tillstream.sources.paths import StorePath
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 # A task takes about a tenth of a second to parse this much compressed JSON.
 _JSON_BYTES_PER_TASK = 256 * 1024
+# Spark cuts no file into splits smaller than this.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
 
@@ -117,9 +119,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 Topic = FileTopic | KafkaTopic
 
 
-def parsing_tasks(spark: SparkSession, size: int) -> int:
-    """How many tasks are worth starting to parse JSON from Parquet files of ``size`` bytes."""
-    return max(1, min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK))
+def spread_for_parsing(rows: DataFrame, size: int, serial: str) -> DataFrame:
+    """Share out JSON rows whose files, of ``size`` bytes, are too small for Spark to split.
+
+    Larger ones aren't shuffled.
+    """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+    splits = 1 + size // _SMALLEST_SPLIT
+    return rows.repartition(tasks, serial) if tasks >= 2 * splits else rows
 
 
 def open_topic(spark: SparkSession, address: str, /, **options: str) -> Topic:

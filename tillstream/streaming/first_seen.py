@@ -2,11 +2,12 @@
 
 ``dropDuplicates`` would keep an arbitrary one of a batch's copies and send all copies of a hot id
 to one task. Instead an aggregation holds the first position of each id. It is reduced before the
-shuffle, and neither the stream nor its state carries a payload.
+shuffle, and neither the stream nor its state carries a payload. The events are then read again,
+less the few resends.
 """
 
-import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,12 @@ from pyspark.sql import functions as F
 from tillstream.functions.values import non_empty
 from tillstream.operators.parsing import OFFSET
 from tillstream.schema import quoted
-from tillstream.sources.file_streams import batch_bound
 from tillstream.sources.loads import Appendable, Batch
 from tillstream.sources.scratch import freeing_scratch, materialize
 from tillstream.sources.topics import Topic
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.jobs import StreamJob
-from tillstream.streaming.sequencing import sequencing_job
+from tillstream.streaming.sequencing import SequencedTopic
 
 
 def append_first_sends(
@@ -45,37 +45,47 @@ def append_first_sends(
         wanted = event if is_wanted is None else F.when(is_wanted, event)
         return events.select(F.col(OFFSET).alias("offset"), "event_id", wanted.alias("event"))
 
-    event = f"struct<{parse(topic.stream()).drop(OFFSET).schema.toNullable().toDDL()}>"
-    columns = {"delivery": "bigint", "offset": "bigint", "event_id": "string", "event": event}
-    ordered = warehouse.log(f"{name}_in_order", columns)
-    upstream = sequencing_job(topic, entries, ordered, warehouse.checkpoint(f"{name}_in_order"))
-
-    position = F.struct("delivery", "offset").alias("position")
-    sends = ordered.stream(**batch_bound(warehouse.spark, topic.options)).select(
-        position, "event_id", F.col("_metadata.file_name").alias("file")
-    )
+    sequenced = SequencedTopic(topic, entries, warehouse, f"{name}_in_order")
+    sends = sequenced.ids().withColumn("position", F.struct("delivery", "offset"))
     # Every id in a batch is updated. A first position from an earlier batch pairs with no message.
     ids = sends.where(non_empty("event_id")).groupBy("event_id")
     firsts = ids.agg(F.min("position").alias("position"))
-    files_read: dict[int, list[str]] = {}
+    in_use: set[str] = set()
 
-    def free_committed(before: float = math.inf) -> None:
-        for number in [number for number in files_read if number < before]:
-            for file in files_read.pop(number):
-                (ordered.location / file).retire(ordered.folder.retired / file)
+    def hold_only(names: set[str]) -> None:
+        sequenced.release(in_use - names)
+        in_use.clear()
+        in_use.update(names)
 
+    @freeing_scratch()
     def write(marks: DataFrame, batch: Batch) -> bool:
-        free_committed(before=batch.number)
-        passes = F.bool_or(F.isnull("file") | (F.col("event_id") == "")).alias("passes")
-        paired = marks.groupBy("position").agg(F.max("file").alias("file"), passes).dropna()
-        resend = F.when(~F.col("passes"), F.col("position")).alias("position")
-        with freeing_scratch():
-            verdicts = materialize(paired.select("file", resend).distinct())
-            files = [file for (file,) in verdicts.select("file").distinct().collect()]
-            events = ordered.read(files).where(F.isnotnull("event")).select(position, "event")
-            target.append(events.join(verdicts, "position", "left_anti").select("event.*"), batch)
-        files_read[batch.number] = files
+        verdicts = materialize(_spans_and_resends(marks))
+        spans = verdicts.groupBy("range").agg(F.min("first"), F.max("last"), F.collect_set("file"))
+        parts, names = [], set()
+        for range_name, first, last, files in spans.collect():
+            resends = verdicts.where(F.col("range") == range_name).select("resend")
+            in_batch = sequenced.entries(range_name).where(F.col("offset").between(first, last))
+            parts.append(in_batch.join(resends.toDF("offset"), "offset", "left_anti"))
+            names |= {range_name, *files}
+        if parts:
+            events = reduce(lambda some, more: some.union(more), parts)
+            target.append(events.where(F.isnotnull("event")).select("event.*"), batch)
+        hold_only(names)
         return True
 
     marks = sends.unionByName(firsts, allowMissingColumns=True)
-    return StreamJob(marks, write, warehouse.checkpoint(name), upstream, free_committed)
+    return StreamJob(
+        marks, write, warehouse.checkpoint(name), sequenced.job, lambda: hold_only(set())
+    )
+
+
+def _spans_and_resends(marks: DataFrame) -> DataFrame:
+    """For each ``file`` and ``range``, a row per ``resend`` and one for all other offsets."""
+    passes = F.bool_or(F.isnull("file") | (F.col("event_id") == "")).alias("passes")
+    paired = marks.groupBy("position").agg(*[F.max(c).alias(c) for c in ("file", "range")], passes)
+    offset = F.col("position.offset")
+    return (
+        paired.where(F.isnotnull("file"))
+        .groupBy("file", "range", F.when(~F.col("passes"), offset).alias("resend"))
+        .agg(F.min(offset).alias("first"), F.max(offset).alias("last"))
+    )

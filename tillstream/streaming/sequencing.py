@@ -1,13 +1,13 @@
 """Bringing a topic into offset order, a bounded range of offsets at a time.
 
 A file stream takes files by age, and the files of a topic may hold any offsets: its partitions
-interleave, and a restore shuffles their dates. Jobs that must meet an event before its resends
-read the log that this module fills instead.
+interleave, and a restore shuffles their dates. So each range is parsed into a folder of its own,
+and only its offsets and event ids are sorted, into files whose age follows their order.
 """
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -22,52 +22,88 @@ from tillstream.sources.file_streams import (
     batch_bound,
     file_stream,
 )
-from tillstream.sources.loads import AppendLog, Batch, LoadId
+from tillstream.sources.loads import Batch, LoadId
 from tillstream.sources.paths import StorePath
-from tillstream.sources.topics import FileTopic, Topic, parsing_tasks
+from tillstream.sources.topics import FileTopic, Topic, spread_for_parsing
+from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.jobs import StreamJob
 
+_IDS = {"delivery": "bigint", "offset": "bigint", "event_id": "string", "range": "string"}
+# The ids of a range are a small part of its bytes, so they need fewer files than there are cores.
+_CORES_PER_ID_FILE = 16
 
-def sequencing_job(
-    topic: Topic, prepare: Callable[[DataFrame], DataFrame], log: AppendLog, checkpoint: StorePath
-) -> StreamJob:
-    """Append ``prepare(messages)`` to ``log``, in files whose age follows their offsets.
 
-    ``prepare`` must work row by row. Its rows gain ``delivery``, which counts the times that the
-    job found new messages; the order holds within a delivery. Each range is committed on its own.
+class SequencedTopic:
+    """A topic's entries as ``job`` has parsed them, and a stream of their ids in offset order.
+
+    ``prepare`` turns messages into entries with an ``offset`` and an ``event_id``.
     """
 
-    def append(messages: DataFrame, delivery: int, load_id: LoadId) -> bool:
-        def write(folder: str) -> None:
-            rows = prepare(messages).withColumn("delivery", F.lit(delivery).cast("bigint"))
-            rows.write.parquet(folder)
-            staged = StorePath(messages.sparkSession, folder)
-            for name in sorted(staged.find("part-*"), key=lambda name: int(name.split("-")[1])):
-                (staged / name).touch()
+    def __init__(
+        self,
+        topic: Topic,
+        prepare: Callable[[DataFrame], DataFrame],
+        warehouse: Warehouse,
+        name: str,
+    ):
+        self._topic, self._prepare, self._spark = topic, prepare, warehouse.spark
+        self._schema = prepare(topic.stream()).schema
+        self._ids, self._checkpoint = warehouse.log(name, _IDS), warehouse.checkpoint(name)
+        self._id_files = math.ceil(self._spark.sparkContext.defaultParallelism / _CORES_PER_ID_FILE)
+
+    @property
+    def job(self) -> StreamJob:
+        """Takes in new messages. Each range is committed on its own."""
+        if not isinstance(self._topic, FileTopic):
+            return StreamJob(self._topic.stream(), self._add_batch, self._checkpoint)
+        # Only the names of the new files are taken at once. Their messages are read range by range.
+        listing = file_stream(self._topic.location, FILE_LISTING, ALL_AT_ONCE, "binaryFile")
+        return StreamJob(listing.select("path", "length"), self._add_files, self._checkpoint)
+
+    def ids(self) -> DataFrame:
+        """A stream of ``delivery``, ``offset``, ``event_id``, ``range`` and ``file``.
 
-        return log.folder.add(write, load_id)
+        A delivery is what the job found in one look at the topic; offsets rise within it. A
+        micro-batch holds about one range.
+        """
+        stream = self._ids.stream(**{MAX_FILES: str(self._id_files)})
+        return stream.withColumn("file", F.col("_metadata.file_name"))
 
-    def append_batch(messages: DataFrame, batch: Batch) -> bool:
-        return append(messages.repartitionByRange("msg_offset"), batch.number, batch)
+    def entries(self, range_name: str) -> DataFrame:
+        """The entries of a range."""
+        return self._spark.read.schema(self._schema).parquet((self._ids.location / range_name).uri)
 
-    def append_files(listing: DataFrame, batch: Batch) -> bool:
-        spark, sizes = listing.sparkSession, dict(listing.collect())
+    def release(self, names: Iterable[str]) -> None:
+        """Free ranges and files of ids that no replay will need."""
+        for path in (self._ids.location / name for name in names):
+            path.retire(self._ids.folder.retired / path.name)
+
+    def _add_batch(self, messages: DataFrame, batch: Batch) -> bool:
+        return self._add_range(messages, batch.number, batch)
+
+    def _add_files(self, listing: DataFrame, batch: Batch) -> bool:
+        sizes = dict(listing.collect())
         amounts = {MAX_FILES: len(sizes), MAX_BYTES: sum(sizes.values())}
-        [(measure, bound)] = batch_bound(spark, topic.options).items()
-        messages = spark.read.schema(ddl(MESSAGE_SCHEMA)).parquet(*sizes)
-        record = checkpoint / "cuts" / str(batch.number)
+        [(measure, bound)] = batch_bound(self._spark, self._topic.options).items()
+        messages = self._spark.read.schema(ddl(MESSAGE_SCHEMA)).parquet(*sizes)
+        record = self._checkpoint / "cuts" / str(batch.number)
         ranges = _offset_ranges(messages, math.ceil(amounts[measure] / int(bound)), record)
-        tasks = parsing_tasks(spark, amounts[MAX_BYTES] // len(ranges))
         for number, is_inside in enumerate(ranges):
-            in_order = messages.where(is_inside).repartitionByRange(tasks, "msg_offset")
-            append(in_order, batch.number, f"{batch}-{number}" if number else batch)
+            size = amounts[MAX_BYTES] // len(ranges)
+            inside = spread_for_parsing(messages.where(is_inside), size, "msg_offset")
+            self._add_range(inside, batch.number, f"{batch}-{number}" if number else batch)
         return True
 
-    if not isinstance(topic, FileTopic):
-        return StreamJob(topic.stream(), append_batch, checkpoint)
-    # Only the names of the new files are taken at once. Their messages are read range by range.
-    listing = file_stream(topic.location, FILE_LISTING, ALL_AT_ONCE, "binaryFile")
-    return StreamJob(listing.select("path", "length"), append_files, checkpoint)
+    def _add_range(self, messages: DataFrame, delivery: int, load_id: LoadId) -> bool:
+        def write(folder: str) -> None:
+            parsed = (self._ids.location / "_ranges").new_folder()
+            self._prepare(messages).write.parquet(parsed.uri)
+            name = f"_ranges/{parsed.name}"
+            marks = {"delivery": F.lit(delivery).cast("bigint"), "range": F.lit(name)}
+            ids = self.entries(name).withColumns(marks).select(*_IDS)
+            ids.repartitionByRange(self._id_files, "offset").write.parquet(folder)
+
+        return self._ids.folder.add(write, load_id, in_order=True)
 
 
 def _offset_ranges(messages: DataFrame, count: int, record: StorePath) -> list[Column]:
