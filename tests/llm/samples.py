@@ -13,10 +13,12 @@ from tillstream.sources.literals import literal_rows
 from tillstream.specs import spec_sql
 
 # Names that the operators use for their own working columns.
-CLASHING = "key rare packed result label block leader size stream order k c document digest".split()
+CLASHING = "key rare packed result label block leader size stream order copies document".split()
 
 
-def frame(spark: SparkSession, rows: list[tuple], columns: str = "doc_id long, text string") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[tuple], columns: str = "doc_id long, text string"
+) -> DataFrame:
     """The rows, with an extra column under each of the clashing names."""
     return literal_rows(spark, rows, columns).withColumns({name: F.lit(name) for name in CLASHING})
 

@@ -16,7 +16,9 @@ def brute_force(rows: list[tuple]) -> dict[int, tuple]:
         chats[conv_id] += ((role, text),)
     rendered = {}
     for chat in set(chats.values()):
-        if not any(len(other) > len(chat) and other[: len(chat)] == chat for other in chats.values()):
+        if not any(
+            len(other) > len(chat) and other[: len(chat)] == chat for other in chats.values()
+        ):
             ids = [conv_id for conv_id, other in chats.items() if other == chat]
             text = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in chat)
             rendered[min(ids)] = (len(ids), text)
@@ -34,8 +36,12 @@ def test_snapshots_collapse_as_by_brute_force(spark):
     draw, rows = random.Random(0), []
     for conv_id in range(300):
         numbers = sorted(draw.sample(range(-3, 20), draw.randint(1, 7)))
-        rows += [(conv_id, n, ["user", "assistant"][at % 2], draw.choice("xxy")) for at, n in enumerate(numbers)]
-    rows += [(conv_id, n, "user", "again") for conv_id in (900, 901) for n in range(conv_id)] + rows[:50]
+        rows += [
+            (conv_id, n, ["user", "assistant"][at % 2], draw.choice("xxy"))
+            for at, n in enumerate(numbers)
+        ]
+    rows += [(conv_id, n, "user", "again") for conv_id in (900, 901) for n in range(conv_id)]
+    rows += rows[:50]
     draw.shuffle(rows)
     parts = format_chats(frame(spark, rows, TURNS), part_turns=4).collect()
     assert joined_parts(parts) == brute_force(rows)
@@ -44,13 +50,20 @@ def test_snapshots_collapse_as_by_brute_force(spark):
 
 def test_the_sample_collapses_as_by_brute_force(spark, data_root):
     rows = [tuple(row.values()) for row in read_rows(data_root / "sf0.01", "conversations")]
-    assert joined_parts(queries.rendered_chats(spark, str(data_root / "sf0.01")).collect()) == brute_force(rows)
+    parts = queries.rendered_chats(spark, str(data_root / "sf0.01")).collect()
+    assert joined_parts(parts) == brute_force(rows)
 
 
 def test_odd_turns_and_the_spans_of_answers(spark):
     long_answer = prose(1, 100_000)
     rows = [(1, None, "assistant", long_answer), (1, 0, None, "😀 </s>"), (1, 1, "assistant", None)]
-    rows += [(None, 0, "user", "lost"), (2, 0, "user", "a"), (2, 0, "user", "b"), (3, 0, "user", "b"), (3, 0, "user", "a")]
+    rows += [
+        (None, 0, "user", "lost"),
+        (2, 0, "user", "a"),
+        (2, 0, "user", "b"),
+        (3, 0, "user", "b"),
+        (3, 0, "user", "a"),
+    ]
     template = Template("[", "] ", "</s>", ("</s>",))
     *parts, tied = sorted(format_chats(frame(spark, rows, TURNS), template).collect())
 

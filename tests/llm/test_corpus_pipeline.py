@@ -2,7 +2,6 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.samples import assert_extras_untouched, frame, read_rows
-from tillstream.llm.frames import written
 from tillstream.llm.piece_model import PieceModel
 from tillstream.llm.secret_scan import find_secrets
 
@@ -14,7 +13,9 @@ def test_the_decisions_of_all_stages_take_effect(spark, data_root):
     got = corpus_pipeline.run(spark, str(folder)).collect()
     times = Counter(row.doc_id for row in got)
 
-    assert not any(times[row["doc_id"]] for row in read_rows(folder, "labels") if row["quality"] == 0)
+    assert not any(
+        times[row["doc_id"]] for row in read_rows(folder, "labels") if row["quality"] == 0
+    )
     assert len({row.text for row in got}) == len(times) > 80
     assert any("[SECRET]" in row.text for row in got) and max(times.values()) == 3
     for row in got:
@@ -25,7 +26,12 @@ def test_the_decisions_of_all_stages_take_effect(spark, data_root):
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, data_root):
     folder = data_root / "sf0.001"
     rows = [tuple(row.values()) for row in read_rows(folder, "documents")[:20]]
-    rows += [rows[0], (None,) * 5, (900, "", None, None, None), (None, rows[1][1] * 50, "en", "s", 1)]
+    rows += [
+        rows[0],
+        (None,) * 5,
+        (900, "", None, None, None),
+        (None, rows[1][1] * 50, "en", "s", 1),
+    ]
     docs = frame(spark, rows, DOCUMENTS)
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, str(folder))

@@ -33,7 +33,9 @@ def test_likeness_follows_the_true_overlap_of_the_phrase_sets(spark):
 
 
 def test_rows_pass_through_with_their_fingerprints(spark):
-    got = with_fingerprints(frame(spark, [(1, "twice"), (1, "twice"), (None, None), (2, "")])).collect()
+    got = with_fingerprints(
+        frame(spark, [(1, "twice"), (1, "twice"), (None, None), (2, "")])
+    ).collect()
     assert got[0].fingerprint == got[1].fingerprint != ""
     assert got[2].fingerprint == got[3].fingerprint == ""
     assert_extras_untouched(got)

@@ -14,8 +14,12 @@ def targets_by_hand(sizes: dict) -> dict:
     weights, targets = {source: 1 + at % 3 for at, source in enumerate(order)}, {}
     while True:
         rest = sum(sizes.values()) - sum(targets.values())
-        shares = {source: rest * weight / sum(weights.values()) for source, weight in weights.items()}
-        capped = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        shares = {
+            source: rest * weight / sum(weights.values()) for source, weight in weights.items()
+        }
+        capped = {
+            source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]
+        }
         if not capped:
             return targets | shares
         targets |= capped
@@ -29,7 +33,9 @@ def assert_meets_targets(got: list, rows: list[tuple]) -> None:
     targets = targets_by_hand(sizes)
     assert len(got) == len(set(rows))
     for row in got:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
@@ -47,7 +53,9 @@ def test_odd_rows_meet_their_targets_however_they_are_partitioned(spark):
     rows += [(None, "z", "e f"), (None, "z", "g h"), (105, "z", ""), rows[0]]
     docs = frame(spark, rows, DOCS)
     weights = cyclic_weights(docs, (1.0, 2.0, 3.0))
-    first, second = (plan_mix(each, weights).taken().collect() for each in (docs, docs.repartition(3)))
+    first, second = (
+        plan_mix(each, weights).taken().collect() for each in (docs, docs.repartition(3))
+    )
     assert_meets_targets(first, rows)
     assert Counter(first) == Counter(second)
 
@@ -71,7 +79,9 @@ def test_blocks_are_equal_and_every_stretch_of_slots_keeps_the_proportions(spark
 
 
 def test_whole_documents_are_repeated_or_left_out(spark):
-    rows = [(n, "big" if n < 50 else "small" if n < 60 else "unweighted", "one two") for n in range(70)]
+    rows = [
+        (n, "big" if n < 50 else "small" if n < 60 else "unweighted", "one two") for n in range(70)
+    ]
     weights = frame(spark, [("big", 1.0), ("small", 9.0), ("unweighted", None)], WEIGHTS)
     mixed = mix_documents(frame(spark, rows + rows[-15:], DOCS), weights).collect()
     assert Counter(row.source for row in mixed) == {"big": 40, "small": 30}

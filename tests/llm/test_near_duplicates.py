@@ -68,12 +68,16 @@ def test_no_rows_give_no_rows(spark):
 
 def test_sketches_merge_into_the_sketch_of_the_union():
     hashes = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64)
-    one, few, many, both, empty = sketch_sets([hashes[:1], hashes[:30], hashes[20:], hashes, hashes[:0]], 252)
+    one, few, many, both, empty = sketch_sets(
+        [hashes[:1], hashes[:30], hashes[20:], hashes, hashes[:0]], 252
+    )
     assert (merge(few, many) == both).all() and (merge(one, few) == few).all()
     assert one.all() and not empty.any()
 
 
-@pytest.mark.parametrize("shared, left, right", [(80, 10, 10), (8, 0, 2), (400, 500, 100), (0, 50, 50)])
+@pytest.mark.parametrize(
+    "shared, left, right", [(80, 10, 10), (8, 0, 2), (400, 500, 100), (0, 50, 50)]
+)
 def test_the_estimate_centres_on_the_true_similarity(shared, left, right):
     hashes = np.random.default_rng(1).integers(0, 2**64, (300, left + shared + right), np.uint64)
     sides = [list(hashes[:, : left + shared]), list(hashes[:, left:])]

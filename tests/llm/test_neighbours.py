@@ -17,15 +17,20 @@ def brute_force(vectors: dict[int, list[float]], query_id: int) -> list[tuple]:
 
 def recall(found: list, vectors: dict[int, list[float]], step: int) -> float:
     for row in found:
-        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)
+        assert row.score == pytest.approx(
+            math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12
+        )
     truth = {(q, i) for q in vectors if q % step == 0 for _, _, i, _ in brute_force(vectors, q)}
     assert len(found) == len(truth)
     return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
 
 
 def test_recall_on_the_sample(spark, data_root):
-    vectors = {row["vec_id"]: row["embedding"] for row in read_rows(data_root / "sf0.1", "embeddings")}
-    assert recall(queries.nearest_embeddings(spark, str(data_root / "sf0.1")).collect(), vectors, 100) >= 0.9
+    vectors = {
+        row["vec_id"]: row["embedding"] for row in read_rows(data_root / "sf0.1", "embeddings")
+    }
+    found = queries.nearest_embeddings(spark, str(data_root / "sf0.1")).collect()
+    assert recall(found, vectors, 100) >= 0.9
 
 
 def test_recall_with_a_dense_crowd_over_many_shards_and_blocks(spark):
@@ -33,16 +38,22 @@ def test_recall_with_a_dense_crowd_over_many_shards_and_blocks(spark):
     points[::3] = points[0] + 0.01 * points[::3]
     vectors = dict(enumerate(points.tolist()))
     rows = frame(spark, list(vectors.items()), VECTORS)
-    found = PermutationIndex.build(rows).search(rows.where("vec_id % 200 = 0"), shard_rows=3000, block_rows=16)
+    found = PermutationIndex.build(rows).search(
+        rows.where("vec_id % 200 = 0"), shard_rows=3000, block_rows=16
+    )
     assert recall(found.collect(), vectors, 200) >= 0.9
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {5: [1.0, 0.0], 4: [1.0, 0.0], 3: [0.0, 1.0], 2: [0.0, -1.0], 1: [1.0, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
-    rows = frame(spark, [*usable.items(), (5, usable[5]), (None, [1.0, 1.0]), *enumerate(odd, 10)], VECTORS)
+    rows = frame(
+        spark, [*usable.items(), (5, usable[5]), (None, [1.0, 1.0]), *enumerate(odd, 10)], VECTORS
+    )
     found = PermutationIndex.build(rows).search(rows).collect()
-    assert sorted(map(tuple, found)) == [row for q in sorted(usable) for row in brute_force(usable, q)]
+    assert sorted(map(tuple, found)) == [
+        row for q in sorted(usable) for row in brute_force(usable, q)
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])

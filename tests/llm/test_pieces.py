@@ -33,8 +33,8 @@ def unigram_model(scores: dict[str, float]) -> PieceModel:
     """A model written by hand in SentencePiece's wire format, with no byte fallback."""
 
     def entry(piece: str, score: float, kind: int) -> bytes:
-        text = piece.encode()
-        body = bytes([10, len(text)]) + text + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        text = bytes([10, len(piece.encode())]) + piece.encode()
+        body = text + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
         return bytes([10, len(body)]) + body
 
     pieces = entry("<unk>", 0, 2) + b"".join(entry(*each, 1) for each in scores.items())
@@ -46,7 +46,12 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model, data_root):
     glued = ["".join(draw.choices(pieces, k=40)).replace("▁", " ") for _ in range(150)]
     runs = ["".join(draw.choices("ae -=.s", k=60)) for _ in range(150)]
     sample = [row["text"] for row in read_rows(data_root / "sf0.001", "documents")[:60]]
-    rows = [*enumerate(ODD_TEXTS + glued + runs + sample), (None, "no id"), (7, "twice"), (7, "twice")]
+    rows = [
+        *enumerate(ODD_TEXTS + glued + runs + sample),
+        (None, "no id"),
+        (7, "twice"),
+        (7, "twice"),
+    ]
 
     encoded = encode_pieces(frame(spark, rows), model, common_bytes=20_000)
     got = encoded.withColumn("back", decode_pieces("token_ids", model)).collect()
@@ -60,7 +65,11 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model, data_root):
 
 def test_a_unigram_model_takes_the_likeliest_path(spark):
     draw = random.Random(2)
-    pieces = {*"▁kalomirentus", *prose(3, 60).split(), *("▁" + word for word in prose(4, 60).split())}
+    pieces = {
+        *"▁kalomirentus",
+        *prose(3, 60).split(),
+        *("▁" + word for word in prose(4, 60).split()),
+    }
     model = unigram_model({piece: -draw.randint(16, 200) / 16 for piece in sorted(pieces)})
     texts = [prose(seed, 30) for seed in range(30)] + ["  spaces   collapse ", "ÿÿÿ kaÿ", ""]
     for row in encode_pieces(frame(spark, list(enumerate(texts))), model).collect():
@@ -71,7 +80,9 @@ def test_decoding_gives_every_odd_id_a_meaning(spark, model):
     hello, cut_character = model.processor.encode("Hello"), model.byte_ids[0xE2]
     cases = [(None, ""), ([], ""), ([1, *hello, 2], "Hello"), ([cut_character], "\ufffd")]
     cases += [([odd], model.processor.decode([0])) for odd in (None, -1, 10**6)]
-    decoded = frame(spark, cases, "ids array<int>, text string").select(decode_pieces("ids", model), "text")
+    decoded = frame(spark, cases, "ids array<int>, text string").select(
+        decode_pieces("ids", model), "text"
+    )
     assert all(got == wanted for got, wanted in decoded.collect())
 
 
@@ -82,4 +93,4 @@ def test_no_rows_give_no_rows(spark, model):
 def test_the_lattice_runs_without_python_and_shuffles_only_words(spark, model):
     words = spark.range(50).select(F.concat(F.lit("word"), "id").alias("word"))
     plan = segment_words(words, model)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and plan.count("Exchange hashpartitioning") + plan.count("Exchange Single") == 1
+    assert "Python" not in plan and plan.count("Exchange") - plan.count("BroadcastExchange") == 1

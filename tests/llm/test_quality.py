@@ -25,7 +25,14 @@ def test_held_out_documents_are_classified_like_their_labels(spark, data_root):
 
 def test_odd_rows_get_their_stated_verdicts(spark):
     rows = [(n, shouted(prose(n, 80)) if n % 4 == 0 else prose(n, 80)) for n in range(80)]
-    odd = [(100, None), (101, " "), (102, prose(0, 100_000)), (None, prose(1, 50)), rows[1], rows[4]]
+    odd = [
+        (100, None),
+        (101, " "),
+        (102, prose(0, 100_000)),
+        (None, prose(1, 50)),
+        rows[1],
+        rows[4],
+    ]
     labels = [(n, int(n % 4 > 0)) for n in range(40)] + [(None, 1), (41, None), (1, 1), (999, 0)]
     got = classify_quality(frame(spark, rows + odd), frame(spark, labels, LABELS)).collect()
 
@@ -36,9 +43,13 @@ def test_odd_rows_get_their_stated_verdicts(spark):
 
 
 def test_equal_weights_give_an_even_sample_of_the_asked_size(spark):
-    docs, no_labels = frame(spark, [(n, "same words") for n in range(2000)]), frame(spark, [], LABELS)
+    docs = frame(spark, [(n, "same words") for n in range(2000)])
+    no_labels = frame(spark, [], LABELS)
     first, second = (
-        {row.doc_id for row in drop_low_quality(docs, no_labels, Resampling(500, seed=seed)).collect()}
+        {
+            row.doc_id
+            for row in drop_low_quality(docs, no_labels, Resampling(500, seed=seed)).collect()
+        }
         for seed in (0, 1)
     )
     assert len(first) == len(second) == 500

@@ -46,8 +46,11 @@ WRAPPERS = {
 
 
 def plain_spans(text: str) -> list[tuple]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6]
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [
+        ("assign", *m.span()) for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6
+    ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -74,7 +77,9 @@ def test_a_secret_is_found_under_nested_encodings(names):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"=:'\" é%ſ", "Token", "ecret", "AKIA", "A1" * 4, "0f" * 6, "%41"])))
+@given(
+    st.lists(st.sampled_from([*"=:'\" é%ſ", "Token", "ecret", "AKIA", "A1" * 4, "0f" * 6, "%41"]))
+)
 def test_plain_matches_stay_as_they_are(parts):
     text = "".join(parts)
     assert findings_of(pa.array([text])) == [find_secrets(text)]
@@ -103,11 +108,14 @@ def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
 
 
 def test_the_sample_matches_plain_patterns(spark, data_root):
-    got = {row.doc_id: row for row in queries.secret_spans(spark, str(data_root / "sf0.01")).collect()}
+    got = {
+        row.doc_id: row for row in queries.secret_spans(spark, str(data_root / "sf0.01")).collect()
+    }
     for doc in read_rows(data_root / "sf0.01", "documents"):
         spans, row = plain_spans(doc["text"]), got[doc["doc_id"]]
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert row.spans == listed and row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert row.spans == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
 
 
@@ -116,7 +124,9 @@ def test_redaction_leaves_everything_else(spark):
     rows = [(1, None), (None, ""), (2, f"a token={'0f' * 12} b {quote(SECRET)}")] * 2
     redacted = redact_secrets(frame(spark, [*rows, (3, f"{long_text} {ACCESS_KEY}")]))
     got = scan_secrets(redacted).collect()
-    assert [row.text for row in got] == [None, "", "a [SECRET] b [SECRET]"] * 2 + [f"{long_text} [SECRET]"]
+    assert [row.text for row in got] == [None, "", "a [SECRET] b [SECRET]"] * 2 + [
+        f"{long_text} [SECRET]"
+    ]
     assert not any(row.secrets for row in got)
     assert_extras_untouched(got)
     assert scan_secrets(redact_secrets(frame(spark, []))).collect() == []

@@ -64,7 +64,13 @@ def test_insults_are_learned_but_not_the_words_that_copies_share(spark):
 
 
 def test_odd_rows_get_their_stated_scores(spark):
-    rows = [(1, None), (2, ""), (None, "you moron"), (3, "kill the process. " * 5000), *[(4, "take out the trash")] * 2]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "you moron"),
+        (3, "kill the process. " * 5000),
+        *[(4, "take out the trash")] * 2,
+    ]
     got = score_toxicity(frame(spark, [*rows, (5, prose(1, 100_000) + " you moron")])).collect()
     assert [row.predicted for row in got] == [0, 0, 1, 0, 0, 0, 1]
     assert got[0].score == got[1].score == pytest.approx(0.018, abs=1e-4)

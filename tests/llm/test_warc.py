@@ -22,14 +22,22 @@ def segments(name: str, message: bytes = MESSAGE, total: int | None = None) -> l
     later = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name}
     last = later | {"WARC-Segment-Total-Length": total or len(message)}
     parts = zip([first, later, last], [message[:20], message[20:50], message[50:]], strict=True)
-    return [format_record(h | {"WARC-Segment-Number": n}, part) for n, (h, part) in enumerate(parts, 1)]
+    return [
+        format_record(h | {"WARC-Segment-Number": n}, part) for n, (h, part) in enumerate(parts, 1)
+    ]
 
 
 def test_pages_come_back_byte_for_byte(spark, tmp_path):
     repeated, tricky = "é" * 50, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n\x00😀" * 30
     htmls = [None, "", "x" * 99, "x" * 99, repeated, tricky, repeated, prose(1, 30_000), tricky]
     rows = [(n, f"http://example.com/{n}", html) for n, html in enumerate(htmls)]
-    rows += [(20, None, "no url"), (21, "http://a/\r\nWARC-Type: x", "y"), (None, "b", repeated), rows[5], rows[6]]
+    rows += [
+        (20, None, "no url"),
+        (21, "http://a/\r\nWARC-Type: x", "y"),
+        (None, "b", repeated),
+        rows[5],
+        rows[6],
+    ]
     folder = tmp_path / "archive"
     write_warc(frame(spark, rows, PAGES), str(folder), Layout(chunk=37, segment=500, file=20_000))
     got = read_warc(spark, str(folder)).collect()
@@ -38,7 +46,9 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path):
     payloads = {page_id: (html or "").encode() for page_id, _, html in rows}
     for row in got:
         payload, original = payloads[row.page_id], {6: 4, 8: 5}.get(row.page_id)
-        assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
+        assert (row.payload_bytes, row.payload_digest) == (
+            len(payload), hashlib.sha256(payload).hexdigest()
+        )
         wanted = ("revisit", None) if original else ("response", payload)
         assert (row.record_type, row.payload, row.refers_to, row.error) == (*wanted, original, None)
 
@@ -53,16 +63,32 @@ def test_the_sample_matches_its_sql(spark, data_root):
 
 def test_segments_are_reassembled_across_files_or_reported(spark, tmp_path):
     whole = segments("whole")
-    altered = {"WARC-Type": "resource", "WARC-Record-ID": "altered", "WARC-Payload-Digest": "sha256:" + "0" * 64}
+    altered = {
+        "WARC-Type": "resource",
+        "WARC-Record-ID": "altered",
+        "WARC-Payload-Digest": "sha256:" + "0" * 64,
+    }
     records = [
-        *[whole[2], whole[1], *segments("gap")[::2], *segments("endless")[:2], *segments("headless")[1:]],
-        *[*segments("short", total=999), *segments("large", MESSAGE * 9), *segments("cut", MESSAGE[:65])],
+        *whole[:0:-1],
+        *segments("gap")[::2],
+        *segments("endless")[:2],
+        *segments("headless")[1:],
+        *segments("short", total=999),
+        *segments("large", MESSAGE * 9),
+        *segments("cut", MESSAGE[:65]),
         format_record(altered, b"text"),
-        format_record({"WARC-Type": "revisit", "WARC-Record-ID": "dangling", "WARC-Refers-To": "gone"}, b""),
+        format_record(
+            {"WARC-Type": "revisit", "WARC-Record-ID": "dangling", "WARC-Refers-To": "gone"}, b""
+        ),
     ]
     (tmp_path / "a.warc").write_bytes(b"".join(records))
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(whole[1] + whole[0]) + gzip.compress(whole[0])[:30])
-    got = {row.record_id: row.error or row.payload for row in read_warc(spark, str(tmp_path), 500).collect()}
+    (tmp_path / "b.warc.gz").write_bytes(
+        gzip.compress(whole[1] + whole[0]) + gzip.compress(whole[0])[:30]
+    )
+    got = {
+        row.record_id: row.error or row.payload
+        for row in read_warc(spark, str(tmp_path), 500).collect()
+    }
     assert got == {
         "whole": b"abc0123456789",
         "gap": "segments are missing",
@@ -77,7 +103,9 @@ def test_segments_are_reassembled_across_files_or_reported(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("message", [b"", b"hello", CHUNKED, CHUNKED + b"-1\r\n", CHUNKED + b"2\r\nabc\r\n0\r\n"])
+@pytest.mark.parametrize(
+    "message", [b"", b"hello", CHUNKED, CHUNKED + b"-1\r\n", CHUNKED + b"2\r\nabc\r\n0\r\n"]
+)
 def test_broken_responses_are_refused(message):
     with pytest.raises(FormatError):
         parse_response(message)

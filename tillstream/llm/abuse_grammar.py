@@ -90,7 +90,9 @@ class ClauseMatcher:
             if not abuse:
                 continue
             # In "you stupid idiot", the first insult links the target to the second.
-            roles = ["link" if at in abuse else self._role(token) for at, token in enumerate(tokens)]
+            roles = [
+                "link" if at in abuse else self._role(token) for at, token in enumerate(tokens)
+            ]
             kinds = {at: kind for at, (kind, _) in abuse.items()}
             for at, weight, state in sorted(self._grammar.best_substitutions(roles, kinds)):
                 yield Match(*clause.span(), tokens[at], state[-1], weight * abuse[at][1])

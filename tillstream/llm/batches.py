@@ -30,7 +30,7 @@ class Words(NamedTuple):
 
 
 def map_texts(compute: Callable, texts: Column, result_type: str) -> Column:
-    """Apply ``compute`` to Arrow arrays of texts. It returns one value per text, in any sequence."""
+    """Apply ``compute`` to Arrow arrays of texts. It returns a list or array, a value per text."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

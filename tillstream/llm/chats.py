@@ -114,7 +114,9 @@ def _rendered(parts: DataFrame, template: Template) -> DataFrame:
     def measured(so_far: Column, turn: Column) -> Column:
         start = so_far["length"] + F.length(turn["head"])
         end = start + F.length(turn["body"])
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        with_span = F.array_append(
+            so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
+        )
         spans = F.when(turn["is_trained"], with_span).otherwise(so_far["spans"])
         return F.struct(end.alias("length"), spans.alias("spans"))
 

@@ -38,7 +38,9 @@ def phrase_fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column
     return map_texts(fingerprint, text_of(text), "string")
 
 
-def fingerprint_likeness(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE) -> Column:
+def fingerprint_likeness(
+    left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE
+) -> Column:
     """The estimated Jaccard similarity of two phrase sets, from fingerprints of the same ``size``.
 
     It is exact for texts with at most ``size`` phrases together. A null counts as the fingerprint

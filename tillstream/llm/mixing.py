@@ -47,9 +47,10 @@ class Mix(NamedTuple):
     """``slot``, ``place`` in it, ``stream``, ``document``, ``epoch``, ``first_word``, ``words``."""
 
     def taken(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each document with its source's size and target, and the words ``taken`` from it."""
         taken = self.schedule.groupBy("document").agg(F.sum("words").alias("taken"))
-        return self.documents.join(self.sources, "stream").join(taken, "document", "left").select(
+        described = self.documents.join(self.sources, "stream")
+        return described.join(taken, "document", "left").select(
             "document.doc_id",
             "size",
             "source_size",
@@ -87,7 +88,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
 
     Only the last document of a source is taken in part. It counts if at least half of it is.
     """
-    mix, key, copies = plan_mix(docs, weights, recipe), *(unused_name(docs, n) for n in "kc")
+    mix = plan_mix(docs, weights, recipe)
+    key, copies = unused_name(docs, "document"), unused_name(docs, "copies")
     taken = mix.schedule.groupBy("document").agg(F.sum("words").alias("taken"))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     counts = taken.join(mix.documents, "document").select("document", times).toDF(key, copies)
@@ -175,17 +177,21 @@ def _slots(quotas: DataFrame) -> DataFrame:
 def _blocks(documents: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
     """The stretches of documents that make up each ``block`` of each source."""
     epochs = F.sequence(F.lit(0), _div(F.col("words") - 1, F.col("source_size")))
-    copies = documents.where("size > 0").join(quotas, "stream").withColumn("epoch", F.explode(epochs))
+    offered = documents.where("size > 0").join(quotas, "stream")
     when = F.col("epoch") + uniform_draw(F.lit(recipe.seed), "epoch", "document")
-    shuffled = copies.select("stream", "size", "words", "epoch", F.struct(when.alias("when"), "document").alias("order"))
+    order = F.struct(when.alias("when"), "document").alias("order")
+    copies = offered.withColumn("epoch", F.explode(epochs))
+    shuffled = copies.select("stream", "size", "words", "epoch", order)
     slices = F.floor(F.col("order.when") * _slice_count(documents))
-    laid = with_running(shuffled, ["stream"], {"end": Measure(F.sum, F.col("size"))}, "order", slices)
+    end = {"end": Measure(F.sum, F.col("size"))}
+    laid = with_running(shuffled, ["stream"], end, "order", slices)
 
     start, stop, width = F.col("end") - F.col("size"), F.least("end", "words"), recipe.block_words
     touched = F.sequence(_div(start, width), _div(stop - 1, width))
     opens = F.col("block") * width
     begins, ends = F.greatest(start, opens), F.least(stop, opens + width)
-    return laid.where(start < stop).withColumn("block", F.explode(touched)).select(
+    pieces = laid.where(start < stop).withColumn("block", F.explode(touched))
+    return pieces.select(
         "stream",
         "block",
         "order.document",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.frames import sample_of, written
 from tillstream.operators.ranking import top_per_group
 
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _SAMPLE_PER_PIVOT = 8
 _ROWS_PER_PRODUCT = 1024
 _LEAST_CANDIDATES_PER_NEIGHBOUR = 20
@@ -24,7 +25,7 @@ _LEAST_CANDIDATES_PER_NEIGHBOUR = 20
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``rows`` holds ``vec_id``, ``vector`` and ``permutation``, its nearest ``pivots`` in order."""
+    """``rows`` holds ``vec_id``, ``vector`` and ``permutation``, its nearest pivots in order."""
 
     rows: DataFrame
     pivots: np.ndarray
@@ -88,9 +89,10 @@ class PermutationIndex:
                 found["query_id"] += [query_id] * len(best)
                 found["vec_id"] += ids[near[best]].tolist()
                 found["score"] += distances[best].tolist()
-            return pa.table(found, pa.schema(zip(found, ["int64", "int64", "float64"], strict=True)))
+            return pa.table(found, _HITS)
 
-        shard_side = self.rows.withColumn("shard", _dealt(shards)).withColumn("block", _each(blocks))
+        sharded = self.rows.withColumn("shard", _dealt(shards))
+        shard_side = sharded.withColumn("block", _each(blocks))
         query_side = asked.withColumn("shard", _each(shards)).withColumn("block", _dealt(blocks))
         hits = (
             shard_side.groupBy("shard", "block")

@@ -42,7 +42,9 @@ class Resampling:
     seed: int = 0
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, how: Resampling = Resampling()) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, how: Resampling = Resampling()
+) -> DataFrame:
     """Add or replace ``log_weight`` and ``kept`` in rows of ``(doc_id, text)``.
 
     The target model is fitted to the sampled documents that ``labels`` gives ``quality`` 1, and the
@@ -56,7 +58,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, how: Resampling = Resam
     return docs.withColumns({"log_weight": weight, "kept": is_drawn})
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, how: Resampling = Resampling()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, how: Resampling = Resampling()
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``classify_quality`` keeps."""
     return docs.where(_fit(docs, labels, how)[1])
 

@@ -14,7 +14,7 @@ from tillstream.llm.batches import map_texts, texts_with
 from tillstream.llm.frames import text_of
 from tillstream.llm.layers import WRAPPING_HINT, Layer, inner_layers
 
-# For each kind of secret: its pattern, the group that holds the secret, and that group's least size.
+# For each kind: its pattern, the group that holds the secret, and that group's least size.
 PATTERNS = {
     "assign": (
         re.compile(

@@ -50,7 +50,8 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = SEED_LEXICON)
         lengths = pc.utf8_length(texts).to_pylist()
         return [(_score(each, length), each) for each, length in zip(found, lengths, strict=True)]
 
-    result, result_type = unused_name(docs, "result"), f"score double, clauses array<struct<{_MATCH}>>"
+    result = unused_name(docs, "result")
+    result_type = f"score double, clauses array<struct<{_MATCH}>>"
     scored = docs.withColumn(result, map_texts(score, text_of("text"), result_type))
     added = {
         "score": F.col(result)["score"],

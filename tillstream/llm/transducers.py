@@ -77,7 +77,9 @@ class Transducer:
 
         def best(state: Hashable, symbol: str, so_far: float = 1.0) -> tuple[float, Hashable]:
             arcs = [arc for arc in self.leaving(state, symbol) if arc.target in rest]
-            ways = [(so_far * arc.weight * rest[arc.target][0], rest[arc.target][1]) for arc in arcs]
+            ways = [
+                (so_far * arc.weight * rest[arc.target][0], rest[arc.target][1]) for arc in arcs
+            ]
             return max(ways, key=itemgetter(0), default=(0.0, None))
 
         rest = {state: (1.0, state) for state in self.finals}

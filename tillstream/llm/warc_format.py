@@ -19,7 +19,7 @@ class FormatError(ValueError):
 
 
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
-    """A record with its ``Content-Length`` and closing lines. Headers that are None are left out."""
+    """A record with its ``Content-Length`` and closing lines. Headers of None are left out."""
     fields = {**headers, "Content-Length": len(block)}
     lines = [f"{name}: {value}".encode() for name, value in fields.items() if value is not None]
     return CRLF.join([b"WARC/1.1", *lines, b"", block, b"", b""])

@@ -49,7 +49,8 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 * 1024
     originals = written(responses.groupBy(F.col("record_id").alias("original_id")).agg(described))
 
     missing = F.when(F.isnull("original"), "the revisited response is missing")
-    revisits = records.where(is_revisit).join(originals, "original_id", "left").withColumns(
+    resolved = records.where(is_revisit).join(originals, "original_id", "left")
+    revisits = resolved.withColumns(
         {
             "payload_bytes": F.col("original.payload_bytes"),
             "payload_digest": F.col("original.payload_digest"),
@@ -111,7 +112,8 @@ def _reassembled(records: DataFrame, max_bytes: int) -> DataFrame:
     fitting = checks.where(F.col("unbroken") & (F.col("tail_bytes") <= max_bytes))
     once = segments.select("record_id", "segment", "block").dropDuplicates(["record_id", "segment"])
     in_order = F.expr("listagg(block) WITHIN GROUP (ORDER BY segment)")
-    tails = once.join(fitting, "record_id", "left_semi").groupBy("record_id").agg(in_order.alias("tail"))
+    gathered = once.join(fitting, "record_id", "left_semi").groupBy("record_id")
+    tails = gathered.agg(in_order.alias("tail"))
 
     length = F.col("bytes") + F.col("tail_bytes")
     error = (
@@ -136,9 +138,13 @@ def _with_payloads(records: DataFrame) -> DataFrame:
 
     kind = F.col("record_type")
     is_http = (kind == "response") & F.lower(_header("content-type")).startswith("application/http")
-    http = map_texts(decode, F.when(is_http, F.col("block")), "status int, body binary, fault string")
+    http = map_texts(
+        decode, F.when(is_http, F.col("block")), "status int, body binary, fault string"
+    )
     body = F.when(is_http, F.col("http.body")).when(kind != "revisit", F.col("block"))
-    decoded = records.withColumn("http", http).withColumns({"body": body, "digest": F.sha2(body, 256)})
+    decoded = records.withColumn("http", http).withColumns(
+        {"body": body, "digest": F.sha2(body, 256)}
+    )
 
     stated = F.regexp_extract(F.lower(_header("warc-payload-digest")), "^sha256:([0-9a-f]{64})$", 1)
     is_altered = (stated != "") & (stated != F.col("digest"))

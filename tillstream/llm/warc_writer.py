@@ -38,9 +38,9 @@ def write_warc(
 ) -> None:
     """Write rows of ``(page_id, url, html)`` to ``.warc.gz`` files in a new folder.
 
-    Of pages with equal payloads of at least ``layout.revisit_from`` bytes, the one with the smallest
-    id is a response and the others revisit it. A block above ``layout.segment`` bytes goes on in
-    continuation records, possibly in another file. Each record is a gzip member of its own.
+    Of pages with equal payloads of at least ``layout.revisit_from`` bytes, the one with the
+    smallest id is a response and the others revisit it. A block above ``layout.segment`` bytes goes
+    on in continuation records, possibly in another file. Each record is a gzip member of its own.
 
     A null ``html`` is an empty payload, and a null ``url`` is written as ``about:blank``; control
     characters in it are left out. A page without an id is always a response. Repeated rows give
@@ -56,7 +56,8 @@ def write_warc(
     lines = _with_originals(pages, layout).mapInArrow(members, "value binary")
     # Spark's text writer copies bytes as they are, and its commit protocol survives lost executors.
     writer = lines.select(F.col("value").cast("string")).write
-    writer.option("maxRecordsPerFile", max(1, layout.file // layout.segment)).text(folder, "none", "\0")
+    writer = writer.option("maxRecordsPerFile", max(1, layout.file // layout.segment))
+    writer.text(folder, compression="none", lineSep="\0")
     archive = StorePath(pages.sparkSession, folder)
     for name in archive.find("part-*.txt"):
         (archive / name).move_to(archive / f"{name.removesuffix('.txt')}.warc.gz")
@@ -65,14 +66,19 @@ def write_warc(
 def _with_originals(pages: DataFrame, layout: Layout) -> DataFrame:
     """``capture``, ``payload``, ``digest`` and, for a revisit, the ``original`` capture."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    url = F.regexp_replace(F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank")), r"\p{Cntrl}", "")
-    rows = pages.select("page_id", url.alias("url"), payload.alias("payload"))
+    url = F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank"))
+    in_one_line = F.regexp_replace(url, r"\p{Cntrl}", "")
+    rows = pages.select("page_id", in_one_line.alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     capture = F.struct("page_id", "url", _record_id().alias("record_id")).alias("capture")
     captures = rows.select(capture, "payload", "digest")
 
-    large = captures.where(F.isnotnull("capture.page_id") & (F.length("payload") >= layout.revisit_from))
-    groups = large.groupBy("digest").agg(F.min("capture").alias("original"), F.count("*").alias("n"))
+    large = captures.where(
+        F.isnotnull("capture.page_id") & (F.length("payload") >= layout.revisit_from)
+    )
+    groups = large.groupBy("digest").agg(
+        F.min("capture").alias("original"), F.count("*").alias("n")
+    )
     joined = captures.join(written(groups.where("n > 1").drop("n")), "digest", "left")
     is_later = F.col("capture.page_id") > F.col("original.page_id")
     return joined.withColumn("original", F.when(is_later, F.col("original")))
