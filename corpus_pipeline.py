@@ -37,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and recount ``n_chars``. Every row stays, also a null text."""
+    """Replace secrets by a placeholder and recount ``n_chars``. All rows and null texts stay."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
