@@ -86,6 +86,14 @@ def test_a_load_that_stopped_after_its_receipt_is_completed_once(spark, table, m
     assert_same_rows(table.read(), as_tuples(rows))
 
 
+def test_opening_completes_a_stopped_load_without_an_id(spark, table, monkeypatch):
+    rows = [landed(), landed("login")]
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(table.folder, "_move_in", cut_power)
+        table.append(frame(spark, rows))
+    assert_same_rows(table.open().open().read(), as_tuples(rows))
+
+
 @pytest.mark.parametrize(
     ("stops_at", "rows_at_stop", "rows_left"),
     [("swap.json", 2, 2), ("old file", 2, 1), ("new file", 0, 1)],

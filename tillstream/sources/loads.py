@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from tillstream.operators.parsing import conform_to_table
 from tillstream.schema import ddl
 from tillstream.sources.file_streams import file_stream
-from tillstream.sources.paths import StorePath
+from tillstream.sources.paths import OwnFolder, StorePath
 
+_COMMITTED = "_committed"
 _MOVING_THREADS = 16
+_movers = ThreadPoolExecutor(_MOVING_THREADS)
 
 
 class Batch(NamedTuple):
@@ -79,30 +81,39 @@ class ParquetFolder:
         if load_id and (staged_before := self._receipt(load_id).read_text()):
             self._move_in(staged_before, self._staged_files(staged_before), in_order)
             return False
-        staged = self._staging.new_folder()
-        write(staged.uri)
+        staged = self._stage(write)
         if load_id:
             self._receipt(load_id).write_text(staged.name)
+        else:
+            (staged / _COMMITTED).write_text()
         self._move_in(staged.name, self._staged_files(staged.name), in_order)
         staged.discard()
         if isinstance(load_id, Batch):
             self._receipt(load_id._replace(number=load_id.number - 1)).discard_if_own()
         return True
 
+    def finish_adding(self) -> None:
+        """Complete the loads without an id that stopped while their files were moving."""
+        for marker in self._staging.find(f"*/{_COMMITTED}"):
+            staged = marker.partition("/")[0]
+            self._move_in(staged, self._staged_files(staged))
+
     def replace(self, old_files: Sequence[str], write: Callable[[str], None]) -> None:
         """Put new files in the place of ``old_files``, a few partitions at a time.
 
         The old files of a partition leave before its new ones come, so it never shows both. After a
         stop in between it lacks rows until ``finish_replacing`` has run.
         """
-        staged = self._staging.new_folder()
-        try:
-            write(staged.uri)
-        finally:
-            are_untouched = all(_for_each(lambda file: (self.location / file).exists(), old_files))
-            if self._swap_plan.exists() or not are_untouched:
-                staged.discard()
-                raise ConcurrentRewriteError(f"{self.location.uri} was rewritten meanwhile")
+
+        def write_unless_overtaken(folder: str) -> None:
+            try:
+                write(folder)
+            finally:
+                are_there = _for_each(lambda file: (self.location / file).exists(), old_files)
+                if self._swap_plan.exists() or not all(are_there):
+                    raise ConcurrentRewriteError(f"{self.location.uri} was rewritten meanwhile")
+
+        staged = self._stage(write_unless_overtaken)
         self._swap_plan.write_text(json.dumps([staged.name, list(old_files)]))
         self.finish_replacing()
         staged.discard()
@@ -119,6 +130,15 @@ class ParquetFolder:
     def _receipt(self, load_id: LoadId) -> StorePath:
         return self.work / "loads" / quote(str(load_id), safe="")
 
+    def _stage(self, write: Callable[[str], None]) -> OwnFolder:
+        staged = self._staging.new_folder()
+        try:
+            write(staged.uri)
+        except Exception:
+            staged.discard()
+            raise
+        return staged
+
     def _staged_files(self, staged: str) -> list[str]:
         return (self._staging / staged).find(self._pattern)
 
@@ -137,7 +157,7 @@ class ParquetFolder:
             source.move_to((self.location / file).beside(f"{staged}-{source.name}"))
 
         _for_each(lambda folder: (self.location / folder).make_folder(), _by_folder(files))
-        _for_each(move, files, 1 if in_order else _MOVING_THREADS)
+        _for_each(move, files, in_order)
 
 
 def _by_folder(files: Iterable[str]) -> dict[str, list[str]]:
@@ -147,9 +167,8 @@ def _by_folder(files: Iterable[str]) -> dict[str, list[str]]:
     return folders
 
 
-def _for_each(action: Callable, items: Iterable, threads: int = _MOVING_THREADS) -> list:
-    with ThreadPoolExecutor(threads) as pool:
-        return list(pool.map(action, items))
+def _for_each(action: Callable, items: Iterable, in_order: bool = False) -> list:
+    return list(map(action, items) if in_order else _movers.map(action, items))
 
 
 class AppendLog:

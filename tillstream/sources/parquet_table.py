@@ -63,6 +63,7 @@ class ParquetEventTable(EventTable):
             raise ValueError(f"{self.name} is already the name of a table in another folder")
         for record in self._column_records.find("*.json"):
             self._declare(json.loads((self._column_records / record).read_text()))
+        self.folder.finish_adding()
         folders = self._catalogue(self.folder.finish_replacing())
         if unlabelled := [folder for folder in folders if not _partition(folder).type_label]:
             self._replace(unlabelled, lambda rows: rows, None)

@@ -53,6 +53,7 @@ def append_first_sends(
     in_use: set[str] = set()
 
     def hold_only(names: set[str]) -> None:
+        """Release what only committed batches have read."""
         sequenced.release(in_use - names)
         in_use.clear()
         in_use.update(names)
@@ -74,9 +75,8 @@ def append_first_sends(
         return True
 
     marks = sends.unionByName(firsts, allowMissingColumns=True)
-    return StreamJob(
-        marks, write, warehouse.checkpoint(name), sequenced.job, lambda: hold_only(set())
-    )
+    checkpoint = warehouse.checkpoint(name)
+    return StreamJob(marks, write, checkpoint, sequenced.job, finish=lambda: hold_only(set()))
 
 
 def _spans_and_resends(marks: DataFrame) -> DataFrame:
