@@ -9,14 +9,14 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_the_decisions_of_all_stages_take_effect(spark, data_root):
-    folder, tokenizer = data_root / "sf0.001", PieceModel.load().processor
+    folder, tokenizer = data_root / "sf0.01", PieceModel.load().processor
     got = corpus_pipeline.run(spark, str(folder)).collect()
     times = Counter(row.doc_id for row in got)
 
     assert not any(
         times[row["doc_id"]] for row in read_rows(folder, "labels") if row["quality"] == 0
     )
-    assert len({row.text for row in got}) == len(times) > 80
+    assert len({row.text for row in got}) == len(times) > 400
     assert any("[SECRET]" in row.text for row in got) and max(times.values()) == 3
     for row in got:
         assert not find_secrets(row.text) and row.n_chars == len(row.text)

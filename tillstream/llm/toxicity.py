@@ -29,7 +29,7 @@ SEED_LEXICON = {word: weight for weight, words in SEED_INSULTS.items() for word
 _LEAST_LIFT, _LEAST_SIGNIFICANCE = 3.0, 6.0
 # The log-likelihood that a term must gain for each unit that its evidence moves from its prior.
 # A known insult moves cheaply, so it is the first explanation of a toxic document that holds it.
-_PENALTY, _SEED_PENALTY = 1.0, 0.1
+_PENALTY, _SEED_PENALTY = 0.25, 0.05
 _FITTING_STEPS = 2000
 _MATCH = "start: int, end: int, word: string, pattern: string, evidence: double"
 
@@ -131,8 +131,11 @@ def _fit(hits: pa.Table) -> dict[str, float]:
     _, doc_of = np.unique(hits["doc_id"].to_numpy(), return_inverse=True)
     values, labels = UNAIMED_INSULT * hits["count"].to_numpy(), hits["label"].to_numpy()
     discounts = _length_discount(hits["chars"].to_numpy())
-    priors = np.array([SEED_LEXICON.get(term, 0.0) for term in terms])
-    weights, penalties = priors.copy(), np.where(priors > 0, _SEED_PENALTY, _PENALTY)
+    seeds = np.array([SEED_LEXICON.get(term, 0.0) for term in terms])
+    # A seed starts from its evidence, updated by how often toxic and harmless documents use it.
+    odds = (1 + np.bincount(term_of, labels)) / (1 + np.bincount(term_of, ~labels))
+    priors = np.where(seeds > 0, np.maximum(seeds + np.log(odds), 0), 0)
+    weights, penalties = priors.copy(), np.where(seeds > 0, _SEED_PENALTY, _PENALTY)
     for _ in range(_FITTING_STEPS if len(terms) else 0):
         chances = _chance(np.bincount(doc_of, values * weights[term_of])[doc_of] - discounts)
         slope = np.bincount(term_of, values * (labels - chances))
