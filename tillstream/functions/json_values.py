@@ -69,8 +69,6 @@ def strict_cast(value: Column, sql_type: str) -> Column:
         fits = is_string(value)
     elif sql_type == "boolean":
         fits = F.schema_of_variant(value) == "BOOLEAN"
-    elif sql_type.startswith("struct<"):
-        fits = F.schema_of_variant(value).startswith("OBJECT")
     else:
         raise ValueError(f"event fields can't have the type {sql_type}")
     return F.when(fits, value.try_cast(sql_type))
