@@ -5,13 +5,14 @@ A text is parsed into the phrases that a dictionary compressor would learn from
 compress well together share phrases, and the lowest hashes of the phrase sets estimate how many.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import map_texts
 from tillstream.llm.frames import text_of
 
 SIGNATURE_SIZE = 256
@@ -31,11 +32,21 @@ def phrase_fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column
 
     Equal texts have equal fingerprints. That of a null or empty text is the empty string.
     """
+    return phrase_fingerprints([text], size)[0]
+
+
+def phrase_fingerprints(texts: Sequence[Column | str], size: int = SIGNATURE_SIZE) -> Column:
+    """An array with the fingerprint of each text. Texts that recur in a batch are parsed once."""
 
-    def fingerprint(texts: pa.Array) -> list[str]:
-        return [_signature(lempel_ziv_phrases(each), size) for each in texts.to_pylist()]
+    @F.arrow_udf("array<string>")
+    def fingerprint(rows: pa.Array) -> pa.Array:
+        encoded = rows.flatten().dictionary_encode()
+        made = [_signature(lempel_ziv_phrases(text.as_py()), size) for text in encoded.dictionary]
+        in_order = pa.array(made, pa.string()).take(encoded.indices)
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, in_order)
 
-    return map_texts(fingerprint, text_of(text), "string")
+    width = len(texts)
+    return fingerprint(F.array(*map(text_of, texts)))
 
 
 def fingerprint_likeness(
