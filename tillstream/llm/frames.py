@@ -1,5 +1,7 @@
 """DataFrame steps that several operators share."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ _WHILE_WRITING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 _DRAW_BITS = 52
+# The bitmap of a semi join has one 64-bit word for each key, and 16 MiB at most.
+_MOST_BITMAP_WORDS = 2**21
 
 
 def written(rows: DataFrame, folder: StorePath | None = None) -> DataFrame:
@@ -46,6 +50,22 @@ def sample_of(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(uniform_draw(key) < share).orderBy(uniform_draw(key)).limit(limit)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An exact semi join for wide rows. A bitmap of the keys keeps most others out of its shuffle."""
+    size, hashed = min(keys.count() + 1, _MOST_BITMAP_WORDS), F.xxhash64(F.col(key).cast("bigint"))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(size)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    filled = keys.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(size, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+
+    @F.arrow_udf("boolean")
+    def is_marked(words: pa.Array, bits: pa.Array) -> pa.Array:
+        return pa.array(bitmap[words.to_numpy()] & bits.to_numpy() != 0)
+
+    return rows.where(is_marked(word, bit)).join(keys, key, "left_semi")
+
+
 def label_sample(labels: DataFrame, label: str, limit: int) -> DataFrame:
     """``doc_id`` and a boolean ``label`` for at most ``limit`` documents, marked for broadcast.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import map_texts
-from tillstream.llm.frames import text_of, written
+from tillstream.llm.frames import rows_with_keys, text_of, written
 from tillstream.llm.set_sketch import REGISTER, compare, sketch_sets
 from tillstream.llm.shingles import hashed_shingles, intersection_sizes, shingle_set
 from tillstream.operators.components import connected_components
@@ -102,7 +102,7 @@ def _links_between_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -
     """``doc_id`` and ``label``: verified links that connect whatever all links would."""
     postings = written(_shared_buckets(sets, likeness))
     placed = written(_in_blocks(sets, postings, likeness))
-    candidates = written(texts.join(placed, "doc_id", "left_semi").distinct())
+    candidates = written(rows_with_keys(texts, placed, "doc_id").distinct())
 
     with_leaders = placed.select("block", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
     within_blocks = written(_verified(with_leaders.distinct(), candidates, likeness))
