@@ -51,7 +51,7 @@ def sample_of(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """An exact semi join for wide rows. A bitmap of the keys keeps most others out of its shuffle."""
+    """An exact semi join for wide rows. A bitmap of the keys spares most others the shuffle."""
     size, hashed = min(keys.count() + 1, _MOST_BITMAP_WORDS), F.xxhash64(F.col(key).cast("bigint"))
     word = F.pmod(F.shiftright(hashed, 6), F.lit(size)).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))

@@ -4,7 +4,7 @@ No step lists the pairs of a group, and no task gets more than two blocks of a g
 
 1. Documents with equal shingle sets are reduced to one, and the rest share buckets by band.
 2. Each joins the block of the document that leads most of its buckets. Blocks are compared exactly,
-   each with its leader, which connects most of a family of copies in linear time.
+   each with its leader and that one's leader, which connects a family of copies in linear time.
 3. Buckets whose members are still apart are cut into tiles, where the sketches tell which documents
    of which two blocks have to meet. Those are compared exactly as well.
 
@@ -58,7 +58,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     no component. Rows that share an id count as one document with the links of all their texts.
     Texts of any length are compared whole. Other columns are ignored; no rows give no rows.
     """
-    texts = docs.select("doc_id", text_of("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text"))
     sketched = written(_sketched(texts, likeness))
     linkable = sketched.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     first = F.min(F.struct("doc_id", "n_bytes", "n_shingles", "registers")).alias("first")
@@ -104,7 +104,8 @@ def _links_between_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -
     placed = written(_in_blocks(sets, postings, likeness))
     candidates = written(rows_with_keys(texts, placed, "doc_id").distinct())
 
-    with_leaders = placed.select("block", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
+    present = F.explode(F.array("doc_id", "leader", "elder")).alias("doc_id")
+    with_leaders = placed.select("block", present)
     within_blocks = written(_verified(with_leaders.distinct(), candidates, likeness))
     labelled = written(placed.join(within_blocks, ["block", "doc_id"]))
     meetings = _meetings(_open_tiles(postings, labelled, likeness), likeness)
@@ -118,12 +119,14 @@ def _shared_buckets(sets: DataFrame, likeness: Likeness) -> DataFrame:
     bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1))))
     values = F.substring("registers", F.col("band") * width + 1, width)
     postings = bands.select(F.xxhash64("band", values).alias("bucket"), "doc_id")
-    buckets = postings.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    buckets = postings.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("n")
+    )
     return postings.join(written(buckets.where(F.col("n") > 1).drop("n")), "bucket")
 
 
 def _in_blocks(sets: DataFrame, postings: DataFrame, likeness: Likeness) -> DataFrame:
-    """The sketches of all documents that share a bucket, each with a ``leader`` and a ``block``."""
+    """The sketches that share a bucket, each with its ``leader``, ``elder`` and ``block``."""
 
     @F.arrow_udf("double")
     def estimate(own: pa.Array, other: pa.Array) -> pa.Array:
@@ -132,11 +135,14 @@ def _in_blocks(sets: DataFrame, postings: DataFrame, likeness: Likeness) -> Data
     sketch = F.struct("registers", "n_shingles")
     votes = postings.groupBy("doc_id").agg(F.mode("leader", True).alias("leader"))
     members = written(sets.drop("set_key").join(votes, "doc_id"))
-    leaders = members.groupBy(F.col("doc_id").alias("leader")).agg(F.min(sketch).alias("theirs"))
+    leaders = members.groupBy("doc_id").agg(F.min(sketch), F.min("leader"))
+    paired = members.join(written(leaders.toDF("leader", "theirs", "elder")), "leader")
     # A document that met its leader only by chance would just take up room in that block.
     is_related = estimate(sketch, "theirs") >= likeness.threshold / 2
-    related = F.when(is_related, F.col("leader")).otherwise(F.col("doc_id"))
-    led = written(members.join(written(leaders), "leader").withColumn("leader", related).drop("theirs"))
+    chosen = {
+        c: F.when(is_related, F.col(c)).otherwise(F.col("doc_id")) for c in ("leader", "elder")
+    }
+    led = written(paired.withColumns(chosen).drop("theirs"))
 
     room = F.greatest(F.col("n_bytes") / likeness.block_bytes, F.lit(1 / likeness.block_documents))
     families = written(led.groupBy("leader").agg(F.ceil(F.sum(room)).alias("blocks")))
@@ -193,7 +199,8 @@ def _meetings(tiles: DataFrame, likeness: Likeness) -> DataFrame:
             likely[start : start + _PAIRS_AT_ONCE] = comparison.may_reach(likeness.threshold)
         left, right = np.repeat(block[pairs[likely]], 2, axis=0).T
         ends = pa.table({"left": left, "right": right, "doc_id": ids[pairs[likely]].ravel()})
-        met = ends.group_by(["left", "right"], use_threads=False).aggregate([("doc_id", "distinct")])
+        by_blocks = ends.group_by(["left", "right"], use_threads=False)
+        met = by_blocks.aggregate([("doc_id", "distinct")])
         return met.rename_columns({"doc_id_distinct": "ids"})
 
     found = tiles.groupBy("bucket", "low", "high").applyInArrow(
@@ -218,10 +225,8 @@ def _verified(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
             labels = _lowest_reachable(linked | (labels[:, None] == labels), labels)
         return block.select(["block", "doc_id"]).append_column("label", pa.array(labels))
 
-    with_texts = members.join(texts, "doc_id").withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    return with_texts.groupBy("block").applyInArrow(
-        connect, "block bigint, doc_id bigint, label bigint"
-    )
+    blocks = members.join(texts, "doc_id").groupBy("block")
+    return blocks.applyInArrow(connect, "block bigint, doc_id bigint, label bigint")
 
 
 def _lowest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
