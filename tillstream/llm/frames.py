@@ -1,13 +1,15 @@
 """DataFrame steps that several operators share."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.session import overriding
 from tillstream.sources.paths import StorePath
-from tillstream.sources.scratch import materialize
+from tillstream.sources.scratch import freeing_scratch, materialize, scratch_folder
 
 _WHILE_WRITING = {
     # The written table replaces the lineage, so the shuffles behind it will never be read again.
@@ -15,7 +17,7 @@ _WHILE_WRITING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 _DRAW_BITS = 52
-# The bitmap of a semi join has one 64-bit word for each key, and 16 MiB at most.
+# A bitmap has one 64-bit word for each key, and 16 MiB at most.
 _MOST_BITMAP_WORDS = 2**21
 
 
@@ -25,6 +27,13 @@ def written(rows: DataFrame, folder: StorePath | None = None) -> DataFrame:
         return materialize(rows, folder)
 
 
+def only_result_of(compute: Callable[[], DataFrame], spark: SparkSession) -> DataFrame:
+    """Write down what ``compute`` returns, and free all the tables that it wrote on the way."""
+    folder = scratch_folder(spark, "result")
+    with freeing_scratch():
+        return written(compute(), folder)
+
+
 def text_of(column: Column | str) -> Column:
     """A text as the operators read it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -50,9 +59,12 @@ def sample_of(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(uniform_draw(key) < share).orderBy(uniform_draw(key)).limit(limit)
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """An exact semi join for wide rows. A bitmap of the keys spares most others the shuffle."""
-    size, hashed = min(keys.count() + 1, _MOST_BITMAP_WORDS), F.xxhash64(F.col(key).cast("bigint"))
+def may_be_among(keys: DataFrame, key: str) -> Column:
+    """True for all rows whose ``key`` is among ``keys``, and for few others, by a bitmap of hashes.
+
+    As a filter before an exact join, it spares most rows without a partner the shuffle.
+    """
+    size, hashed = min(keys.count() + 1, _MOST_BITMAP_WORDS), F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(size)).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
     filled = keys.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -63,7 +75,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     def is_marked(words: pa.Array, bits: pa.Array) -> pa.Array:
         return pa.array(bitmap[words.to_numpy()] & bits.to_numpy() != 0)
 
-    return rows.where(is_marked(word, bit)).join(keys, key, "left_semi")
+    return is_marked(word, bit)
 
 
 def label_sample(labels: DataFrame, label: str, limit: int) -> DataFrame:

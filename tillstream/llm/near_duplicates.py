@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import map_texts
-from tillstream.llm.frames import rows_with_keys, text_of, written
+from tillstream.llm.frames import may_be_among, only_result_of, text_of, written
 from tillstream.llm.set_sketch import REGISTER, compare, sketch_sets
 from tillstream.llm.shingles import hashed_shingles, intersection_sizes, shingle_set
 from tillstream.operators.components import connected_components
@@ -59,6 +59,20 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Texts of any length are compared whole. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text"))
+    return only_result_of(lambda: _classes(texts, likeness), docs.sparkSession)
+
+
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``near_duplicate_classes`` keeps.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    dropped = near_duplicate_classes(docs, likeness).where(~F.col("kept")).select("doc_id")
+    kept = docs.join(written(dropped), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
+
+
+def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sketched = written(_sketched(texts, likeness))
     linkable = sketched.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     first = F.min(F.struct("doc_id", "n_bytes", "n_shingles", "registers")).alias("first")
@@ -75,16 +89,6 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     )
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``near_duplicate_classes`` keeps.
-
-    Of rows that repeat both id and text, one stays.
-    """
-    dropped = near_duplicate_classes(docs, likeness).where(~F.col("kept")).select("doc_id")
-    kept = docs.join(written(dropped), "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
-
-
 def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def sketch(batch: pa.Array) -> list[tuple]:
         sets = hashed_shingles(batch, likeness.shingle_words)
@@ -102,7 +106,8 @@ def _links_between_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -
     """``doc_id`` and ``label``: verified links that connect whatever all links would."""
     postings = written(_shared_buckets(sets, likeness))
     placed = written(_in_blocks(sets, postings, likeness))
-    candidates = written(rows_with_keys(texts, placed, "doc_id").distinct())
+    narrowed = texts.where(may_be_among(placed, "doc_id"))
+    candidates = written(narrowed.join(placed, "doc_id", "left_semi").distinct())
 
     present = F.explode(F.array("doc_id", "leader", "elder")).alias("doc_id")
     with_leaders = placed.select("block", present)
