@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import text_of, uniform_draw, unused_name, written
+from tillstream.llm.frames import may_be_among, text_of, uniform_draw, unused_name, written
 from tillstream.operators.windows import Measure, with_running
 from tillstream.session import shuffle_tasks
 
@@ -92,8 +92,11 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     key, copies = unused_name(docs, "document"), unused_name(docs, "copies")
     taken = mix.schedule.groupBy("document").agg(F.sum("words").alias("taken"))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    counts = taken.join(mix.documents, "document").select("document", times).toDF(key, copies)
-    chosen = docs.withColumn(key, _document_key()).join(written(counts), key).dropDuplicates([key])
+    # With the key as text, the join and the removal of repeated rows share one shuffle.
+    sized = taken.join(mix.documents, "document")
+    counts = written(sized.select(F.to_json("document"), times).toDF(key, copies))
+    keyed = docs.withColumn(key, F.to_json(_document_key())).where(may_be_among(counts, key))
+    chosen = keyed.join(counts, key).dropDuplicates([key])
     repeated = chosen.withColumn(key, F.explode(F.array_repeat(F.lit(0), F.col(copies))))
     return repeated.drop(key, copies)
 
