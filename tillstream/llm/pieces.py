@@ -60,7 +60,8 @@ def encode_pieces(
 
     # The one shuffle of all texts is a third smaller with them entropy-coded.
     light = keyed.withColumn(packed, map_texts(_compress, F.make_valid_utf8("text"), "binary"))
-    joined = light.join(rare_words, key, "left")
+    # A merge join also keeps packing and assembling in separate tasks, each with one Python worker.
+    joined = light.join(rare_words.hint("merge"), key, "left")
     assembled = _assembled(F.col(packed), F.col(rare), splitter, common)
     encoded = joined.withColumns({"text": assembled["text"], "token_ids": assembled["ids"]})
     if not model.byte_ids:
