@@ -1,4 +1,5 @@
 import random
+import re
 import struct
 
 import pytest
@@ -53,14 +54,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model, data_root):
         (7, "twice"),
     ]
 
-    encoded = encode_pieces(frame(spark, rows), model, common_bytes=20_000)
+    encoded = encode_pieces(frame(spark, rows), model, common_bytes=20_000, decoded_as="at_once")
     got = encoded.withColumn("back", decode_pieces("token_ids", model)).collect()
 
     assert sorted(repr((row.doc_id, row.text)) for row in got) == sorted(map(repr, rows))
     assert_extras_untouched(got)
     for row in got:
         assert row.token_ids == model.processor.encode(row.text or ""), row.text
-        assert row.back == (row.text or "")
+        assert row.back == row.at_once == (row.text or "")
 
 
 def test_a_unigram_model_takes_the_likeliest_path(spark):
@@ -93,4 +94,4 @@ def test_no_rows_give_no_rows(spark, model):
 def test_the_lattice_runs_without_python_and_shuffles_only_words(spark, model):
     words = spark.range(50).select(F.concat(F.lit("word"), "id").alias("word"))
     plan = segment_words(words, model)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+    assert "Python" not in plan and not re.search(r"hashpartitioning\(word.*ENSURE", plan)

@@ -16,11 +16,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.piece_model import PIECE_COLUMNS, PieceModel
+from tillstream.llm.piece_model import PIECE_COLUMNS, SPACE, PieceModel
 from tillstream.sources.literals import literal_rows
 
 CHARACTERS_PER_TASK = 128 * 1024
-_EDGE = "struct<stop: int, width: int, id: int, score: float, joint: int, tail_ends: array<float>>"
+_ENDING = 4
+_EDGE = (
+    "struct<stop: int, width: int, id: int, score: float,"
+    " right_width: int, border: int, left_place: int, tail_ends: array<float>>"
+)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -35,51 +39,74 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add an ``edge`` for each piece in the word, and one without an id for each unknown character."""
+    """Add an ``edge`` for each piece in the word. That of an unknown character has no id."""
     pieces = literal_rows(words.sparkSession, model.piece_rows(), PIECE_COLUMNS)
     stop, width = F.col("stop"), F.col("width")
-    widest = F.least(stop, F.lit(max(map(len, model.scores))))
+    # The last characters before a position tell how wide a piece that ends there can be.
+    endings = pieces.groupBy(F.right("piece", F.lit(_ENDING)).alias("ending"))
+    reach = endings.agg(F.max(F.length("piece")).alias("reach"))
+    ending = F.substring("word", F.greatest(stop - _ENDING + 1, F.lit(1)), _ENDING)
+    widest = F.least(stop, F.greatest("reach", F.lit(_ENDING - 1)))
     substrings = (
         words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("ending", ending)
+        .join(F.broadcast(reach), "ending", "left")
         .withColumn("width", F.explode(F.sequence(F.lit(1), widest)))
         .withColumn("piece", F.substring("word", stop - width + 1, width))
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     matched = substrings.join(F.broadcast(pieces), "piece", "left")
     score = F.coalesce("score", F.lit(model.unknown_score).cast("float")).alias("score")
-    edge = F.struct(stop, width, "id", score, "joint", "tail_ends")
+    # The fold is interpreted, so what it needs to know of an edge's two halves is worked out here.
+    right_width = width - F.col("joint")
+    halves = [
+        right_width.alias("right_width"),
+        (stop - right_width).alias("border"),
+        (F.col("joint") - 1).alias("left_place"),
+    ]
+    edge = F.struct(stop, width, "id", score, *halves, "tail_ends")
     return matched.where(F.isnotnull("id") | (width == 1)).withColumn("edge", edge)
 
 
 def _viterbi(edges: Column, weigh: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
-    """For each position, the last edge of its best path. ``weigh`` gives an entry and if it wins."""
+    """For each position, the last edge of its best path; null for position 0.
+
+    The state holds these as far as they are ``settled``, and the ``leading`` edge of the current
+    position. ``weigh`` says what to store for an edge, and whether it beats the leading one.
+    """
 
     def step(best: Column, edge: Column) -> Column:
         entry, wins = weigh(best, edge)
-        replaced = F.concat(F.slice(best, 1, edge["stop"] - 1), F.array(entry))
-        opened = F.concat(best, F.array(entry))
-        return F.when(edge["width"] == 1, opened).when(wins, replaced).otherwise(best)
+        opened = F.struct(closed(best).alias("settled"), entry.alias("leading"))
+        overtaken = F.struct(best["settled"].alias("settled"), entry.alias("leading"))
+        return F.when(edge["width"] == 1, opened).when(wins, overtaken).otherwise(best)
+
+    def closed(best: Column) -> Column:
+        return F.concat(best["settled"], F.array(best["leading"]))
 
-    return F.aggregate(edges, F.array().cast(f"array<{_EDGE}>"), step)
+    start = F.struct(F.array(), F.lit(None)).cast(
+        f"struct<settled: array<{_EDGE}>, leading: {_EDGE}>"
+    )
+    return F.aggregate(edges, start, step, closed)
 
 
 def _by_sum_of_scores(best: Column, edge: Column) -> tuple[Column, Column]:
-    before = F.get(best, edge["stop"] - edge["width"] - 1)["score"]
-    score = F.coalesce(before, F.lit(0.0).cast("float")) + edge["score"]
-    return edge.withField("score", score), score >= F.element_at(best, -1)["score"]
+    start = edge["stop"] - edge["width"]
+    before = F.when(edge["width"] == 1, best["leading"]).otherwise(best["settled"][start])
+    score = F.coalesce(before["score"], F.lit(0.0).cast("float")) + edge["score"]
+    return edge.withField("score", score), score >= best["leading"]["score"]
 
 
 def _by_merge_order(best: Column, edge: Column) -> tuple[Column, Column]:
-    right_width = edge["width"] - edge["joint"]
-    left_end = best[edge["stop"] - right_width - 1]["tail_ends"]
-    has_right_half = F.element_at(best, -1)["width"] == right_width
-    return edge, has_right_half & (edge["score"] > F.get(left_end, edge["joint"] - 1))
+    left_ends = F.get(best["settled"][edge["border"]]["tail_ends"], edge["left_place"])
+    return edge, (best["leading"]["width"] == edge["right_width"]) & (edge["score"] > left_ends)
 
 
 def _traced_back(best: Column, model: PieceModel) -> Column:
     def step(path: Column, edge: Column) -> Column:
         unknown = _spelled(F.substring("word", edge["stop"], 1), model)
-        ids = F.concat(F.when(F.isnull(edge["id"]), unknown).otherwise(F.array(edge["id"])), path["ids"])
+        own = F.when(F.isnull(edge["id"]), unknown).otherwise(F.array(edge["id"]))
+        ids = F.concat(own, path["ids"])
         longer = F.struct((edge["stop"] - edge["width"]).alias("start"), ids.alias("ids"))
         return F.when(edge["stop"] == path["start"], longer).otherwise(path)
 
@@ -92,6 +119,6 @@ def _spelled(character: Column, model: PieceModel) -> Column:
     if not model.byte_ids:
         return F.array(F.lit(model.processor.unk_id()))
     return F.transform(
-        F.regexp_extract_all(F.hex(character), F.lit(".."), 0),
+        F.regexp_extract_all(F.hex(F.translate(character, " ", SPACE)), F.lit(".."), 0),
         lambda byte: F.lit(model.byte_ids)[F.conv(byte, 16, 10).cast("int")],
     )

@@ -7,7 +7,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
@@ -35,11 +34,11 @@ class PieceModel:
 
     @cached_property
     def scores(self) -> dict[str, float]:
-        """The score of each piece that stands for its own text."""
+        """The score of each piece that stands for its own text, with its spaces written plainly."""
         model = self.processor
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         plain = [i for i in range(model.vocab_size()) if not any(test(i) for test in special)]
-        return {model.id_to_piece(i): model.get_score(i) for i in plain}
+        return {model.id_to_piece(i).replace(SPACE, " "): model.get_score(i) for i in plain}
 
     @cached_property
     def merges(self) -> bool:
@@ -67,16 +66,17 @@ class PieceModel:
         for piece, score in self.scores.items():
             history = self._merge_history(piece) if self.merges else (None, None)
             if history:
-                rows.append((piece, self.processor.piece_to_id(piece), score, *history))
+                own_id = self.processor.piece_to_id(piece.replace(" ", SPACE))
+                rows.append((piece, own_id, score, *history))
         return rows
 
     def surfaces(self) -> pa.Array:
         """The bytes that each id decodes to, then those it decodes to at the start of a text."""
         model, inner, first = self.processor, [], []
         for i in range(model.vocab_size()):
-            piece = model.id_to_piece(i)
+            piece = model.id_to_piece(i).replace(SPACE, " ")
             alone = bytes.fromhex(piece[3:5]) if model.is_byte(i) else model.decode([i]).encode()
-            inner.append(piece.replace(SPACE, " ").encode() if piece in self.scores else alone)
+            inner.append(piece.encode() if piece in self.scores else alone)
             first.append(alone)
         return pa.array(inner + first, pa.binary())
 
@@ -85,7 +85,7 @@ class PieceModel:
         pairs = {pair for piece in self.scores for pair in zip(piece, piece[1:], strict=False)}
         points = np.array([(ord(a), ord(b)) for a, b in pairs], np.int64).reshape(-1, 2)
         alphabet = np.unique(points)
-        letters = np.zeros(sys.maxunicode + 1, np.uint16)
+        letters = np.zeros(sys.maxunicode + 1, np.uint32)
         letters[alphabet] = np.arange(1, len(alphabet) + 1)
         parted = np.ones((len(alphabet) + 1,) * 2, bool)
         parted[*letters[points].T] = False
@@ -135,12 +135,11 @@ class WordSplitter:
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """The words of each text."""
-        normal = self._normalised(texts).cast(pa.string())
-        joined = "".join(normal.to_pylist())
-        letters = self.letters[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
-        text_starts = np.concatenate([[0], np.cumsum(pc.utf8_length(normal).to_numpy())])
+        normal = self._normalised(texts.to_pylist())
+        joined, text_starts = "".join(normal), np.cumsum([0, *map(len, normal)])
+        letters = self.letters.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
         is_cut = np.ones(len(joined) + 1, bool)
-        is_cut[1:-1] = self.parted[letters[:-1], letters[1:]]
+        is_cut[1:-1] = self.parted.take(letters[:-1] * len(self.parted) + letters[1:])
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -150,7 +149,7 @@ class WordSplitter:
         words = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
         return pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts), words)
 
-    def _normalised(self, texts: pa.Array) -> pa.Array:
-        if not self.only_marks_spaces:
-            return pa.array([self.processor.normalize(text) for text in texts.to_pylist()])
-        return pa.array([text and SPACE + text.replace(" ", SPACE) for text in texts.to_pylist()])
+    def _normalised(self, texts: list[str]) -> list[str]:
+        if self.only_marks_spaces:
+            return [text and " " + text.replace(SPACE, " ") for text in texts]
+        return [self.processor.normalize(text).replace(SPACE, " ") for text in texts]

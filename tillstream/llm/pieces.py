@@ -5,8 +5,8 @@ bytes, are then sent to every task, so no hot word is ever a join key. The other
 to the documents that hold them.
 """
 
-from collections.abc import Iterator
-from itertools import islice, pairwise
+from collections.abc import Callable, Iterator
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from tillstream.sources.scratch import freeing_scratch, scratch_folder
 _GROUP_IN_MEMORY = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(CHARACTERS_PER_TASK)
 }
+_BATCHES_PER_COUNT = 8
 
 
 def encode_pieces(
@@ -34,12 +35,14 @@ def encode_pieces(
     model: PieceModel,
     common_bytes: int = 24 * 1024 * 1024,
     longest_word: int = 1024,
+    decoded_as: str | None = None,
 ) -> DataFrame:
     """Add or replace ``token_ids``: the ids that the SentencePiece library gives for ``text``.
 
     ``common_bytes`` bounds the words that are broadcast. A lattice is one row, so it is built for
     words of up to ``longest_word`` bytes; a text with a longer run that can't be cut is encoded
-    whole by the library, in its task. Neither bound changes any id.
+    whole by the library, in its task. Neither bound changes any id. ``decoded_as`` names a column
+    for the decoding of the ids, which costs less here than in a later step.
 
     A null or empty text gives no ids. Every row stays, repeated or not, with its other columns.
     """
@@ -62,11 +65,12 @@ def encode_pieces(
     light = keyed.withColumn(packed, map_texts(_compress, F.make_valid_utf8("text"), "binary"))
     # A merge join also keeps packing and assembling in separate tasks, each with one Python worker.
     joined = light.join(rare_words.hint("merge"), key, "left")
-    assembled = _assembled(F.col(packed), F.col(rare), splitter, common)
-    encoded = joined.withColumns({"text": assembled["text"], "token_ids": assembled["ids"]})
-    if not model.byte_ids:
-        encoded = encoded.withColumn("token_ids", _with_unknowns_merged(F.col("token_ids"), model))
-    return encoded.drop(key, rare, packed)
+    decode = _decoder(model) if decoded_as else None
+    assembled = _assembled(F.col(packed), F.col(rare), splitter, common, model, decode)
+    added = {"text": assembled["text"], "token_ids": assembled["ids"]}
+    if decoded_as:
+        added[decoded_as] = assembled["decoded"]
+    return joined.withColumns(added).drop(key, rare, packed)
 
 
 def decode_pieces(token_ids: Column | str, model: PieceModel) -> Column:
@@ -75,10 +79,14 @@ def decode_pieces(token_ids: Column | str, model: PieceModel) -> Column:
     Control ids give nothing. Null ids and ids outside the vocabulary read as the unknown piece, and
     byte pieces that form no character as U+FFFD. As in SentencePiece, "▁" comes back as a space.
     """
-    surfaces, size, unknown = model.surfaces(), model.processor.vocab_size(), model.processor.unk_id()
+    return F.arrow_udf(_decoder(model), "string")(token_ids)
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    size, unknown = model.processor.vocab_size(), model.processor.unk_id()
+    surfaces = model.surfaces()
     is_silent = pc.binary_length(surfaces).to_numpy() == 0
 
-    @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         ids, offsets = lists.flatten().fill_null(unknown).to_numpy().copy(), _offsets(lists)
         ids[(ids < 0) | (ids >= size)] = unknown
@@ -89,14 +97,16 @@ def decode_pieces(token_ids: Column | str, model: PieceModel) -> Column:
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces.take(ids)), b"")
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    return decode(token_ids)
+    return decode
 
 
 def _word_counts(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = _words_of(batch["text"], splitter).flatten().value_counts()
-            yield pa.record_batch(counts.flatten(), ["word", "n"])
+        counted = (_words_of(batch["text"], splitter).flatten().value_counts() for batch in batches)
+        for some in batched(counted, _BATCHES_PER_COUNT):
+            counts = pa.Table.from_struct_array(pa.concat_arrays(some))
+            summed = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            yield from summed.rename_columns({"values": "word", "counts_sum": "n"}).to_batches()
 
     by_batch = texts.select("text").mapInArrow(count, "word string, n bigint")
     return by_batch.groupBy("word").agg(F.sum("n").alias("n"))
@@ -107,7 +117,9 @@ def _most_frequent(lexicon: DataFrame, max_bytes: int) -> pa.Table:
     level = F.floor(4 * F.log2("n"))
     size = F.octet_length("word") + 4 * F.size("ids") + 8
     lowest, total = float("inf"), 0
-    for each, level_bytes in sorted(lexicon.groupBy(level).agg(F.sum(size)).collect(), reverse=True):
+    for each, level_bytes in sorted(
+        lexicon.groupBy(level).agg(F.sum(size)).collect(), reverse=True
+    ):
         total += level_bytes
         if total <= max_bytes:
             lowest = each
@@ -130,10 +142,18 @@ def _rare_words(
     return entries.groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("entries"))
 
 
-def _assembled(packed: Column, rare: Column, splitter: WordSplitter, common: Broadcast) -> Column:
-    """The unpacked ``text`` and its ``ids``: those of its words, end to end."""
+def _assembled(
+    packed: Column,
+    rare: Column,
+    splitter: WordSplitter,
+    common: Broadcast,
+    model: PieceModel,
+    decode: Callable[[pa.Array], pa.Array] | None,
+) -> Column:
+    """The unpacked ``text``, the ``ids`` of its words end to end, and these ``decoded``."""
+    unknown = None if model.byte_ids else model.processor.unk_id()
 
-    @F.arrow_udf("text string, ids array<int>")
+    @F.arrow_udf("text string, ids array<int>, decoded string")
     def assemble(packed_texts: pa.Array, entries: pa.Array) -> pa.Array:
         texts = _decompress(packed_texts)
         words = _words_of(texts.fill_null(""), splitter)
@@ -148,15 +168,20 @@ def _assembled(packed: Column, rare: Column, splitter: WordSplitter, common: Bro
             rows = np.arange(len(ids))
             rows[uncut] = len(ids) + np.arange(len(uncut))
             ids = pa.concat_arrays([ids, pa.array(whole, ids.type)]).take(rows)
-        return pa.StructArray.from_arrays([texts, ids], ["text", "ids"])
+        if unknown is not None:
+            ids = _with_unknowns_merged(ids, unknown)
+        decoded = decode(ids) if decode else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([texts, ids, decoded], ["text", "ids", "decoded"])
 
     return assemble(packed, rare)
 
 
-def _with_unknowns_merged(ids: Column, model: PieceModel) -> Column:
+def _with_unknowns_merged(lists: pa.Array, unknown: int) -> pa.Array:
     """Without byte fallback, a run of unknown characters is one unknown piece."""
-    unknown = model.processor.unk_id()
-    return F.filter(ids, lambda i, at: (i != unknown) | ~F.get(ids, at - 1).eqNullSafe(unknown))
+    ids, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    repeats = (ids == unknown) & (np.roll(ids, 1) == unknown) & (np.diff(owners, prepend=-1) == 0)
+    offsets = np.searchsorted(owners[~repeats], np.arange(len(lists) + 1))
+    return pa.ListArray.from_arrays(offsets, ids[~repeats])
 
 
 def _words_of(texts: pa.Array, splitter: WordSplitter) -> pa.ListArray:
@@ -164,11 +189,11 @@ def _words_of(texts: pa.Array, splitter: WordSplitter) -> pa.ListArray:
 
 
 def _places_in(known: pa.ChunkedArray, words: pa.Array) -> pa.Array:
-    """Where each word is among the known ones, or null. Only the batch's words are put in a table."""
+    """Where each word is among the known ones, or null. Only the batch's words are indexed."""
     spellings = words.dictionary_encode()
-    met = pc.index_in(known, spellings.dictionary).fill_null(-1).to_numpy()
+    met = pc.index_in(known, spellings.dictionary).combine_chunks()
     places = np.full(len(spellings.dictionary), -1, np.int32)
-    places[met[met >= 0]] = np.flatnonzero(met >= 0)
+    places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
     return pa.array(places, mask=places < 0).take(spellings.indices)
 
 

@@ -10,7 +10,7 @@ from tillstream.llm.mixing import cyclic_weights, plan_mix
 from tillstream.llm.near_duplicates import Likeness, near_duplicate_classes
 from tillstream.llm.neighbours import PermutationIndex
 from tillstream.llm.piece_model import PieceModel
-from tillstream.llm.pieces import decode_pieces, encode_pieces
+from tillstream.llm.pieces import encode_pieces
 from tillstream.llm.quality import classify_quality
 from tillstream.llm.secret_scan import PATTERNS, scan_secrets
 from tillstream.llm.toxicity import learn_insults, score_toxicity
@@ -23,13 +23,12 @@ SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids of every document, and whether decoding them gives its text back."""
-    model = PieceModel.load()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode_pieces(docs, model).select(
+    return encode_pieces(docs, PieceModel.load(), decoded_as="decoded").select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",
-        (decode_pieces("token_ids", model) == text_of("text")).alias("round_trips"),
+        (F.col("decoded") == text_of("text")).alias("round_trips"),
     )
 
 
