@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from tests.llm.samples import assert_extras_untouched, assert_matches_sql, frame, prose
 from tillstream.llm import queries
 from tillstream.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from tillstream.llm.rare_shingles import rare_shingle_postings
 from tillstream.llm.set_sketch import compare, merge, sketch_sets
+from tillstream.llm.shingles import shingle_set
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
@@ -50,6 +53,38 @@ def test_classes_equal_brute_force(spark, likeness):
     assert sorted(map(tuple, got)) == brute_force(rows, likeness.shingle_words)
 
 
+def filled_in(number: int, own_words: int) -> str:
+    """A template of 61 words, followed by words that no other number has."""
+    return " ".join([*map(str, range(61)), *(f"own{number}.{at}" for at in range(own_words))])
+
+
+def test_copies_are_found_within_a_crowd_around_a_template(spark):
+    crowd = [filled_in(n, 5 + n % 20) for n in range(300)]
+    copies = [filled_in(n, 3 + n % 20) for n in range(0, 300, 7)]
+    rows = list(enumerate(crowd + copies))
+    got = near_duplicate_classes(frame(spark, rows), Likeness(2, block_documents=8)).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, 2)
+
+
+def test_linked_texts_share_a_rare_shingle(spark):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices("abcdefghijkl", k=draw.randint(1, 25))) for _ in range(300)]
+    postings = rare_shingle_postings(frame(spark, list(enumerate(texts))), 1, Likeness().least)
+    buckets = defaultdict(set)
+    for row in postings.collect():
+        buckets[row.doc_id].add(row.bucket)
+    pairs = itertools.combinations(enumerate(shingle_set(text, 1) for text in texts), 2)
+    linked = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
+    assert len(linked) > 1000 and all(buckets[a] & buckets[b] for a, b in linked)
+
+
+def test_a_template_alone_fills_no_bucket(spark):
+    texts = frame(spark, [(n, filled_in(n, 8 + n % 30)) for n in range(2000)])
+    postings = rare_shingle_postings(texts, 2, Likeness().least).collect()
+    # A few of the texts' own shingles are counted in the same cell as one of the template's.
+    assert max(Counter(row.bucket for row in postings).values()) <= 3
+
+
 def test_the_sample_matches_its_sql(spark, data_root):
     assert_matches_sql(queries.duplicate_classes, spark, data_root / "sf0.01")
 

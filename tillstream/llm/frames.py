@@ -1,12 +1,13 @@
 """DataFrame steps that several operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.batches import small_slices
 from tillstream.session import overriding
 from tillstream.sources.paths import StorePath
 from tillstream.sources.scratch import freeing_scratch, materialize, scratch_folder
@@ -78,6 +79,23 @@ def may_be_among(keys: DataFrame, key: str) -> Column:
     return is_marked(word, bit)
 
 
+def hash_histogram(
+    docs: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], cells: int
+) -> np.ndarray:
+    """How many hashes of all values of ``text`` fall in each cell. A task passes on its sums."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(cells, np.int64)
+        for batch in batches:
+            for part in small_slices(batch["text"]):
+                np.add.at(counts, hashes_of(batch["text"][part]).ravel() % cells, 1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    by_task = docs.select(text_of("text").alias("text")).mapInArrow(count, "cell long, n long")
+    totals = by_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), cells)
+
+
 def label_sample(labels: DataFrame, label: str, limit: int) -> DataFrame:
     """``doc_id`` and a boolean ``label`` for at most ``limit`` documents, marked for broadcast.
 

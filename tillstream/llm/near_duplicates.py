@@ -4,14 +4,16 @@ No step lists the pairs of a group, and no task gets more than two blocks of a g
 
 1. Documents with equal shingle sets are reduced to one, and the rest share buckets by band.
 2. Each joins the block of the document that leads most of its buckets. Blocks are compared exactly,
-   each with its leader and that one's leader, which connects a family of copies in linear time.
+   each with its leader, which connects a family of copies in linear time.
 3. Buckets whose members are still apart are cut into tiles, where the sketches tell which documents
    of which two blocks have to meet. Those are compared exactly as well.
+4. Where very many members are still apart, as with a template, tiles would grow with the square of
+   their number. These documents get new buckets by their rarest shingles and repeat steps 2 and 3.
 
-Every exact comparison passes on a spanning forest, not its links. Only the members that step 2 left
-outside the main body of a bucket are ever held against all the others.
+Every exact comparison passes on a spanning forest, not its links.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import map_texts
 from tillstream.llm.frames import may_be_among, only_result_of, text_of, written
+from tillstream.llm.rare_shingles import rare_shingle_postings
 from tillstream.llm.set_sketch import REGISTER, compare, sketch_sets
 from tillstream.llm.shingles import hashed_shingles, intersection_sizes, shingle_set
 from tillstream.operators.components import connected_components
@@ -47,6 +50,11 @@ class Likeness:
     block_documents: int = 512
     block_bytes: int = 2 * 1024 * 1024
 
+    @property
+    def least(self) -> Fraction:
+        """The threshold as the fraction that it was written as, for exact comparisons."""
+        return Fraction(str(self.threshold)).limit_denominator()
+
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``(doc_id, text)``.
@@ -80,12 +88,11 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     copies = linkable.join(sets.select("set_key", F.col("doc_id").alias("label")), "set_key")
 
     links = copies.select("doc_id", "label").union(_links_between_sets(sets, texts, likeness))
-    roots = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "doc_id")
-    return sketched.join(roots, "doc_id", "left").select(
+    return sketched.join(_stars(links), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("root", "doc_id").alias("component_id"),
-        F.isnull("root").alias("kept"),
+        F.coalesce("label", "doc_id").alias("component_id"),
+        F.isnull("label").alias("kept"),
     )
 
 
@@ -102,52 +109,79 @@ def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return sketches.select("doc_id", F.octet_length("text").alias("n_bytes"), "sketch.*")
 
 
+def _stars(links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label``, the lowest id that links lead to, where that is not its own."""
+    return connected_components(links.toDF("a", "b")).toDF("doc_id", "label")
+
+
 def _links_between_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``doc_id`` and ``label``: verified links that connect whatever all links would."""
-    postings = written(_shared_buckets(sets, likeness))
-    placed = written(_in_blocks(sets, postings, likeness))
+    postings = written(_shared_buckets(_bands(sets, likeness), F.min("doc_id")).drop("members"))
+    votes = postings.groupBy("doc_id").agg(F.mode("leader", True).alias("leader"))
+    placed = written(_in_blocks(sets, votes, likeness))
     narrowed = texts.where(may_be_among(placed, "doc_id"))
     candidates = written(narrowed.join(placed, "doc_id", "left_semi").distinct())
 
-    present = F.explode(F.array("doc_id", "leader", "elder")).alias("doc_id")
-    with_leaders = placed.select("block", present)
-    within_blocks = written(_verified(with_leaders.distinct(), candidates, likeness))
-    labelled = written(placed.join(within_blocks, ["block", "doc_id"]))
-    meetings = _meetings(_open_tiles(postings, labelled, likeness), likeness)
-    across_blocks = _verified(meetings, candidates, likeness)
-    return within_blocks.union(across_blocks).select("doc_id", "label")
-
-
-def _shared_buckets(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """``bucket``, ``doc_id`` and ``leader``, the bucket's lowest id, for buckets of two or more."""
+    known = _stars(_links_in_blocks(placed, candidates, likeness))
+    labelled = written(_labelled(placed, known))
+    still_open = written(_open_buckets(postings, labelled, likeness))
+    is_crowded = F.col("loose_parts") > 1
+    meetings = _meetings(postings, still_open.where(~is_crowded), labelled, likeness)
+    links = known.union(_verified(meetings, candidates, likeness))
+    if still_open.where(is_crowded).isEmpty():
+        return links
+    crowd = postings.join(still_open.where(is_crowded), "bucket").select("doc_id").distinct()
+    crowd_texts = written(candidates.join(written(crowd), "doc_id"))
+    return _with_links_in_crowds(links, sets, crowd_texts, likeness)
+
+
+def _with_links_in_crowds(
+    links: DataFrame, sets: DataFrame, texts: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """Extend ``links`` so that they also connect every two of ``texts`` that are linked."""
+    rare = rare_shingle_postings(texts, likeness.shingle_words, likeness.least)
+    # The smallest set around a common passage has least of its own, so it links with most others.
+    postings = written(_shared_buckets(rare, F.min(F.struct("size", "doc_id"))["doc_id"]))
+    of_largest = F.max(F.struct("members", "leader"))["leader"].alias("leader")
+    placed = written(_in_blocks(sets, postings.groupBy("doc_id").agg(of_largest), likeness))
+
+    known = _stars(links.union(_links_in_blocks(placed, texts, likeness)))
+    labelled = written(_labelled(placed, known))
+    still_open = written(_open_buckets(postings, labelled, likeness))
+    meetings = _meetings(postings, still_open, labelled, likeness)
+    return known.union(_verified(meetings, texts, likeness))
+
+
+def _bands(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """``bucket`` and ``doc_id``, once for each band of registers."""
     width = likeness.band_registers * REGISTER.itemsize
     bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1))))
     values = F.substring("registers", F.col("band") * width + 1, width)
-    postings = bands.select(F.xxhash64("band", values).alias("bucket"), "doc_id")
-    buckets = postings.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.count("*").alias("n")
-    )
-    return postings.join(written(buckets.where(F.col("n") > 1).drop("n")), "bucket")
+    return bands.select(F.xxhash64("band", values).alias("bucket"), "doc_id")
+
+
+def _shared_buckets(postings: DataFrame, leader: Column) -> DataFrame:
+    """``bucket``, ``doc_id``, ``leader`` and ``members``, for buckets of two or more members."""
+    buckets = postings.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("members"))
+    return postings.select("bucket", "doc_id").join(written(buckets.where("members > 1")), "bucket")
 
 
-def _in_blocks(sets: DataFrame, postings: DataFrame, likeness: Likeness) -> DataFrame:
-    """The sketches that share a bucket, each with its ``leader``, ``elder`` and ``block``."""
+def _in_blocks(sets: DataFrame, votes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The sketches of the documents in ``votes``, each with its ``leader`` and ``block``."""
 
     @F.arrow_udf("double")
     def estimate(own: pa.Array, other: pa.Array) -> pa.Array:
         return pa.array(compare(*_unpack(*own.flatten()), *_unpack(*other.flatten())).estimate())
 
     sketch = F.struct("registers", "n_shingles")
-    votes = postings.groupBy("doc_id").agg(F.mode("leader", True).alias("leader"))
     members = written(sets.drop("set_key").join(votes, "doc_id"))
-    leaders = members.groupBy("doc_id").agg(F.min(sketch), F.min("leader"))
-    paired = members.join(written(leaders.toDF("leader", "theirs", "elder")), "leader")
+    chosen = votes.select(F.col("leader").alias("doc_id")).distinct()
+    leaders = members.join(chosen, "doc_id").groupBy("doc_id").agg(F.min(sketch))
+    paired = members.join(written(leaders.toDF("leader", "theirs")), "leader")
     # A document that met its leader only by chance would just take up room in that block.
     is_related = estimate(sketch, "theirs") >= likeness.threshold / 2
-    chosen = {
-        c: F.when(is_related, F.col(c)).otherwise(F.col("doc_id")) for c in ("leader", "elder")
-    }
-    led = written(paired.withColumns(chosen).drop("theirs"))
+    leader = F.when(is_related, F.col("leader")).otherwise(F.col("doc_id"))
+    led = written(paired.withColumn("leader", leader).drop("theirs"))
 
     room = F.greatest(F.col("n_bytes") / likeness.block_bytes, F.lit(1 / likeness.block_documents))
     families = written(led.groupBy("leader").agg(F.ceil(F.sum(room)).alias("blocks")))
@@ -155,48 +189,66 @@ def _in_blocks(sets: DataFrame, postings: DataFrame, likeness: Likeness) -> Data
     return led.join(families, "leader").withColumn("block", block).drop("blocks", "n_bytes")
 
 
-def _open_tiles(postings: DataFrame, labelled: DataFrame, likeness: Likeness) -> DataFrame:
-    """The sketches of buckets that may hold an unseen link, in tiles ``(bucket, low, high)``.
+def _links_in_blocks(placed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    present = F.explode(F.array("doc_id", "leader")).alias("doc_id")
+    return _verified(placed.select("block", present).distinct(), texts, likeness)
+
 
-    A bucket is cut into parts, and a tile is two of them. The members with the bucket's most common
-    label are connected already, so their parts meet only those of the other members.
+def _labelled(placed: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add a ``label`` that the documents connected so far have in common."""
+    joined = placed.drop("leader").join(stars, "doc_id", "left")
+    return joined.withColumn("label", F.coalesce("label", "doc_id"))
+
+
+def _open_buckets(postings: DataFrame, labelled: DataFrame, likeness: Likeness) -> DataFrame:
+    """The buckets that may hold an unseen link, with their ``size`` and the parts to cut them into.
+
+    The members with the most common label make up the main parts, and the others the loose parts.
     """
-    entries = postings.join(labelled.drop("leader"), "doc_id")
-    by_label = entries.groupBy("bucket", "label").agg(
+    by_label = postings.join(labelled, "doc_id").groupBy("bucket", "label")
+    counted = by_label.agg(
         F.count("*").alias("n"), F.min("block").alias("lowest"), F.max("block").alias("highest")
     )
-    buckets = by_label.groupBy("bucket").agg(
+    buckets = counted.groupBy("bucket").agg(
+        F.sum("n").alias("size"),
         F.max(F.struct("n", "label"))["label"].alias("main_label"),
         F.ceil(F.max("n") / likeness.block_documents).alias("main_parts"),
         F.ceil((F.sum("n") - F.max("n")) / likeness.block_documents).alias("loose_parts"),
         (F.min("lowest") != F.max("highest")).alias("spans_blocks"),
     )
-    main_parts, loose_parts = F.col("main_parts"), F.col("loose_parts")
-    still_open = written(buckets.where(F.col("spans_blocks") & (loose_parts > 0)))
+    return buckets.where(F.col("spans_blocks") & (F.col("loose_parts") > 0))
+
+
+def _tiles(postings: DataFrame, buckets: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The sketches of each ``tile``, which is two parts of a bucket or one loose part alone.
 
+    Main parts are connected already, so they meet only the loose ones. Within a tile, two members
+    have to be compared if their ``side`` differs.
+    """
+    main_parts, loose_parts = F.col("main_parts"), F.col("loose_parts")
     is_main = F.col("label") == F.col("main_label")
     part = F.when(is_main, loose_parts + _dealt_to(main_parts)).otherwise(_dealt_to(loose_parts))
     partners = F.when(is_main, loose_parts).otherwise(loose_parts + main_parts)
-    members = postings.join(still_open, "bucket").join(labelled.drop("leader"), "doc_id")
+    members = postings.join(buckets, "bucket").join(labelled, "doc_id")
     return members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
-        "bucket",
-        F.least(part, "partner").alias("low"),
-        F.greatest(part, "partner").alias("high"),
-        part.alias("part"),
+        F.xxhash64("bucket", F.least(part, "partner"), F.greatest(part, "partner")).alias("tile"),
+        F.when(part == F.col("partner"), F.col("doc_id")).otherwise(part).alias("side"),
         *["doc_id", "block", "label", "n_shingles", "registers"],
     )
 
 
-def _meetings(tiles: DataFrame, likeness: Likeness) -> DataFrame:
+def _meetings(
+    postings: DataFrame, buckets: DataFrame, labelled: DataFrame, likeness: Likeness
+) -> DataFrame:
     """``block`` and ``doc_id``: for each two blocks, the documents that may be linked across."""
 
-    def likely_meetings(tile: pa.Table) -> pa.Table:
-        ids, block, label, part = (tile[c].to_numpy() for c in ("doc_id", "block", "label", "part"))
-        registers, sizes = _unpack(tile["registers"], tile["n_shingles"])
-        unseen = (label[:, None] != label) & (block[:, None] < block)
-        if tile["low"][0] != tile["high"][0]:
-            unseen &= part[:, None] != part
-        pairs = np.argwhere(unseen)
+    def likely_meetings(bundle: pa.Table) -> pa.Table:
+        rows = bundle.sort_by([("tile", "ascending"), ("block", "ascending")])
+        ids, block = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
+        registers, sizes = _unpack(rows["registers"], rows["n_shingles"])
+        pairs = _pairs_in_runs(rows["tile"].to_numpy())
+        for name in ("side", "label", "block"):
+            pairs = pairs[np.not_equal(*rows[name].to_numpy()[pairs.T])]
         likely = np.zeros(len(pairs), bool)
         for start in range(0, len(pairs), _PAIRS_AT_ONCE):
             a, b = pairs[start : start + _PAIRS_AT_ONCE].T
@@ -208,17 +260,26 @@ def _meetings(tiles: DataFrame, likeness: Likeness) -> DataFrame:
         met = by_blocks.aggregate([("doc_id", "distinct")])
         return met.rename_columns({"doc_id_distinct": "ids"})
 
-    found = tiles.groupBy("bucket", "low", "high").applyInArrow(
-        likely_meetings, "left bigint, right bigint, ids array<bigint>"
-    )
-    ids = F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids")
-    merged = found.groupBy(F.xxhash64("left", "right").alias("block")).agg(ids)
-    return merged.select("block", F.explode("ids").alias("doc_id"))
+    # Most tiles are tiny, so they are bundled to about a block's rows for each call into Python.
+    members = buckets.agg(F.sum("size")).first()[0] or 1
+    bundle = F.pmod("tile", F.lit(math.ceil(2 * members / likeness.block_documents)))
+    bundles = _tiles(postings, buckets, labelled).withColumn("bundle", bundle).groupBy("bundle")
+    found = bundles.applyInArrow(likely_meetings, "left bigint, right bigint, ids array<bigint>")
+    met = found.select(F.xxhash64("left", "right").alias("block"), F.explode("ids").alias("doc_id"))
+    return met.distinct()
+
+
+def _pairs_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """Each two places of a sorted array that hold the same value, the lower place first."""
+    places = np.arange(len(ordered))
+    later = np.searchsorted(ordered, ordered, side="right") - places - 1
+    offsets = np.repeat(places + 1 + later - np.cumsum(later), later)
+    return np.column_stack([np.repeat(places, later), offsets + np.arange(len(offsets))])
 
 
 def _verified(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``block``, ``doc_id`` and ``label``: the lowest id that true links in the block lead to."""
-    least = Fraction(str(likeness.threshold)).limit_denominator()
+    """``doc_id`` and ``label``: for each block, the lowest id that true links in it lead to."""
+    least = likeness.least
 
     def connect(block: pa.Table) -> pa.Table:
         labels = block["doc_id"].to_numpy()
@@ -228,10 +289,10 @@ def _verified(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
             union = shared.diagonal()[:, None] + shared.diagonal() - shared
             linked = shared * least.denominator >= union * least.numerator
             labels = _lowest_reachable(linked | (labels[:, None] == labels), labels)
-        return block.select(["block", "doc_id"]).append_column("label", pa.array(labels))
+        return pa.table({"doc_id": block["doc_id"], "label": labels})
 
     blocks = members.join(texts, "doc_id").groupBy("block")
-    return blocks.applyInArrow(connect, "block bigint, doc_id bigint, label bigint")
+    return blocks.applyInArrow(connect, "doc_id bigint, label bigint")
 
 
 def _lowest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
