@@ -7,7 +7,6 @@ likelihoods, and the Gumbel top-k trick draws documents by weight without replac
 
 import math
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import hash_strings, map_texts, scramble, small_slices, split_words
-from tillstream.llm.frames import label_sample, text_of, uniform_draw, written
+from tillstream.llm.batches import hash_strings, map_texts, scramble, split_words
+from tillstream.llm.frames import hash_histogram, label_sample, text_of, uniform_draw, written
 
 BUCKETS = 2**16
 # Weights are scaled to a passage of this many words, so that length alone decides nothing.
@@ -81,19 +80,8 @@ def _fit(docs: DataFrame, labels: DataFrame, how: Resampling) -> tuple[Column, C
 
 
 def ngram_counts(docs: DataFrame) -> np.ndarray:
-    """How many n-grams of all texts fall in each bucket. A task passes on one set of counts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for part in small_slices(batch["text"]):
-                _, buckets = _hashed_ngrams(batch["text"][part])
-                counts += np.bincount(buckets.ravel(), minlength=BUCKETS)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    by_task = docs.select(text_of("text").alias("text")).mapInArrow(count, "bucket long, n long")
-    totals = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), BUCKETS)
+    """How many n-grams of all texts fall in each bucket."""
+    return hash_histogram(docs, lambda texts: _hashed_ngrams(texts)[1], BUCKETS)
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
