@@ -44,6 +44,16 @@ def test_recall_with_a_dense_crowd_over_many_shards_and_blocks(spark):
     assert recall(found.collect(), vectors, 200) >= 0.9
 
 
+def test_the_index_reports_its_recall_and_cuts_hits_before_the_shuffle(spark):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(3000, 32)).tolist()))
+    rows = frame(spark, list(vectors.items()), VECTORS)
+    coarse, asked = PermutationIndex.build(rows, 16, 2), rows.where("vec_id % 200 = 0")
+    found = coarse.search(asked)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index(", Partial") : plan.index("FlatMapCoGroupsInArrow")]
+    assert coarse.recall(asked) == recall(found.collect(), vectors, 200) < 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {5: [1.0, 0.0], 4: [1.0, 0.0], 3: [0.0, 1.0], 2: [0.0, -1.0], 1: [1.0, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]

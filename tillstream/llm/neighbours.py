@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.frames import sample_of, written
 from tillstream.operators.ranking import top_per_group
 
+RERANK_SHARE = 0.08
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _SAMPLE_PER_PIVOT = 8
 _ROWS_PER_PRODUCT = 1024
@@ -52,7 +53,7 @@ class PermutationIndex:
         self,
         queries: DataFrame,
         k: int = 10,
-        rerank_share: float = 0.08,
+        rerank_share: float = RERANK_SHARE,
         shard_rows: int = 8192,
         block_rows: int = 4096,
     ) -> DataFrame:
@@ -81,7 +82,7 @@ class PermutationIndex:
                 _matrix(block["permutation"], depth),
                 strict=True,
             ):
-                near = np.argsort(files.footrule_distances(permutation), kind="stable")[:count]
+                near = _lowest(files.footrule_distances(permutation), count)
                 near = near[ids[near] != query_id]
                 distances = np.sqrt(np.square(vectors[near] - vector).sum(axis=1))
                 best = np.lexsort((near, distances))
@@ -89,7 +90,9 @@ class PermutationIndex:
                 found["query_id"] += [query_id] * len(best)
                 found["vec_id"] += ids[near[best]].tolist()
                 found["score"] += distances[best].tolist()
-            return pa.table(found, _HITS)
+            # Rows with the same id share a shard or a block, so no pair recurs in another task.
+            pairs = pa.table(found, _HITS).group_by(["query_id", "vec_id"], use_threads=False)
+            return pairs.aggregate([("score", "min")]).rename_columns({"score_min": "score"})
 
         sharded = self.rows.withColumn("shard", _dealt(shards))
         shard_side = sharded.withColumn("block", _each(blocks))
@@ -99,10 +102,19 @@ class PermutationIndex:
             .cogroup(query_side.groupBy("shard", "block"))
             .applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
         )
-        once = hits.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        ranked = top_per_group(once, ["query_id"], [F.col("score"), F.col("vec_id")], k, "rank")
+        ranked = top_per_group(hits, ["query_id"], [F.col("score"), F.col("vec_id")], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def recall(self, queries: DataFrame, k: int = 10, rerank_share: float = RERANK_SHARE) -> float:
+        """The share of the true ``k`` nearest of some queries that a search finds; 1 without any.
+
+        Each query is measured against all rows, so a few hundred are enough to tune a search.
+        """
+        found = self.search(queries, k, rerank_share).withColumn("is_found", F.lit(1))
+        both = self.search(queries, k, 1.0).join(found, ["query_id", "vec_id"], "left")
+        hits, wanted = both.agg(F.count("is_found"), F.count("*")).first()
+        return hits / wanted if wanted else 1.0
+
 
 class _InvertedFiles:
     """For each pivot, the rows of a shard that list it and the place at which they do."""
@@ -125,6 +137,12 @@ class _InvertedFiles:
         return self._depth * (self._depth + 1) - saved
 
 
+def _lowest(distances: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` lowest whole numbers, unordered. Ties go to the earlier place."""
+    untied = distances * len(distances) + np.arange(len(distances))
+    return np.argpartition(untied, count)[:count] if count < len(untied) else np.arange(len(untied))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(
         F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector")
