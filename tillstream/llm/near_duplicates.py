@@ -265,8 +265,10 @@ def _meetings(
     bundle = F.pmod("tile", F.lit(math.ceil(2 * members / likeness.block_documents)))
     bundles = _tiles(postings, buckets, labelled).withColumn("bundle", bundle).groupBy("bundle")
     found = bundles.applyInArrow(likely_meetings, "left bigint, right bigint, ids array<bigint>")
-    met = found.select(F.xxhash64("left", "right").alias("block"), F.explode("ids").alias("doc_id"))
-    return met.distinct()
+    # Two blocks meet in many bands, each of which names much the same documents.
+    ids = F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids")
+    merged = found.groupBy(F.xxhash64("left", "right").alias("block")).agg(ids)
+    return merged.select("block", F.explode("ids").alias("doc_id"))
 
 
 def _pairs_in_runs(ordered: np.ndarray) -> np.ndarray:
