@@ -44,6 +44,16 @@ def test_recall_with_a_dense_crowd_over_many_shards_and_blocks(spark):
     assert recall(found.collect(), vectors, 200) >= 0.9
 
 
+@pytest.mark.parametrize("noise", [1e-3, 1e-5])
+def test_a_crowd_that_the_pivots_cannot_tell_apart_is_measured_whole(spark, noise):
+    points = np.random.default_rng(0).normal(size=(9000, 32))
+    points[::3] = points[0] + noise * points[::3]
+    vectors = dict(enumerate(points.tolist()))
+    rows = frame(spark, list(vectors.items()), VECTORS)
+    found = PermutationIndex.build(rows).search(rows.where("vec_id % 300 = 0"), shard_rows=3000)
+    assert recall(found.collect(), vectors, 300) == 1
+
+
 def test_the_index_reports_its_recall_and_cuts_hits_before_the_shuffle(spark):
     vectors = dict(enumerate(np.random.default_rng(1).normal(size=(3000, 32)).tolist()))
     rows = frame(spark, list(vectors.items()), VECTORS)

@@ -22,6 +22,8 @@ _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 _SAMPLE_PER_PIVOT = 8
 _ROWS_PER_PRODUCT = 1024
 _LEAST_CANDIDATES_PER_NEIGHBOUR = 20
+# Footrule distances that differ by less than this share of their range don't tell rows apart.
+_NEARLY_EQUAL = 0.02
 
 
 @dataclass(frozen=True)
@@ -60,15 +62,19 @@ class PermutationIndex:
         """``query_id``, ``rank``, ``vec_id`` and ``score``, the exact Euclidean distance.
 
         Each shard ranks its rows by footrule distance and measures the best ``rerank_share`` of
-        them; a share of 1 makes the search exact. A query gets its ``k`` nearest found, or all if
-        there are fewer, but never its own id. Ties go to the smaller id, and a repeated id counts
-        once, with its least distance. Queries that could not be indexed get no rows.
+        them, and with them every row that is tied or nearly tied with the last. So a crowd of near
+        copies, which see the pivots alike, is measured whole. A share of 1 makes the search exact.
+
+        A query gets its ``k`` nearest found, or all if there are fewer, but never its own id. Ties
+        go to the smaller id, and a repeated id counts once, with its least distance. Queries that
+        could not be indexed get no rows.
         """
         dimensions, pivot_count, depth = self.pivots.shape[1], len(self.pivots), self.depth
         usable = _usable(queries).where(F.size("vector") == dimensions)
         asked = written(_with_permutation(usable, self.pivots, depth))
         shards = max(1, math.ceil(self.rows.count() / shard_rows))
         blocks = max(1, math.ceil(asked.count() / block_rows))
+        slack = _NEARLY_EQUAL * depth * (depth + 1)
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
             shard = shard.sort_by("vec_id")
@@ -82,7 +88,7 @@ class PermutationIndex:
                 _matrix(block["permutation"], depth),
                 strict=True,
             ):
-                near = _lowest(files.footrule_distances(permutation), count)
+                near = _lowest(files.footrule_distances(permutation), count, slack)
                 near = near[ids[near] != query_id]
                 distances = np.sqrt(np.square(vectors[near] - vector).sum(axis=1))
                 best = np.lexsort((near, distances))
@@ -137,10 +143,12 @@ class _InvertedFiles:
         return self._depth * (self._depth + 1) - saved
 
 
-def _lowest(distances: np.ndarray, count: int) -> np.ndarray:
-    """The places of the ``count`` lowest whole numbers, unordered. Ties go to the earlier place."""
-    untied = distances * len(distances) + np.arange(len(distances))
-    return np.argpartition(untied, count)[:count] if count < len(untied) else np.arange(len(untied))
+def _lowest(distances: np.ndarray, count: int, slack: float) -> np.ndarray:
+    """The places of the ``count`` lowest distances, and of all within ``slack`` of their last."""
+    last = min(count, len(distances)) - 1
+    if last < 0:
+        return np.arange(0)
+    return np.flatnonzero(distances <= np.partition(distances, last)[last] + slack)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
