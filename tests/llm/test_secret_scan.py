@@ -93,6 +93,22 @@ def test_spans_map_back_to_the_encoded_characters():
     assert glued == ("access", 2 + 8, 2 + 35, ["base64"])
 
 
+@pytest.mark.parametrize("width", [1, 7, 40, 76])
+@pytest.mark.parametrize("line_break", ["\n", "\n    ", " \r\n\t", r"\n", r"\r\n  ", r"\\n"])
+@pytest.mark.parametrize("name", ["base64", "gzip"])
+def test_base64_is_rejoined_at_any_width_and_break(name, line_break, width):
+    digits = WRAPPERS[name](f"{prose(1, 30)[:50]} {SECRET}").rstrip("=")
+    hidden = line_break.join(digits[at : at + width] for at in range(0, len(digits), width))
+    first = 68 if name == "base64" else 0
+    [found] = findings_of(pa.array([hidden]))
+    wanted = ("assign", first + first // width * len(line_break), len(hidden))
+    assert wanted in [each[:3] for each in found]
+
+
+def test_a_plain_secret_is_not_glued_to_the_next_line():
+    assert find_secrets(f"{SECRET}\n  Another line") == [("assign", 0, len(SECRET), [])]
+
+
 def test_a_bomb_is_reported_instead_of_inflated():
     bomb = b64(bz2.compress(bytes(5_000_000)))
     kinds = [each.kind for each in find_secrets(f"{bomb} {b64(SECRET.encode())}", allowance=10_000)]

@@ -14,6 +14,7 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import zstandard
@@ -22,6 +23,10 @@ Span = tuple[int, int]
 
 _B64 = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(f"{_B64}{{16,}}")
+# A real or escaped line break with the white space around it, and lines of base64 parted by such.
+_BREAK = r"[ \t]*+(?:\\?[\r\n]|\\[rn])(?:[ \t\r\n]|\\[trn])*+"
+_BASE64_LINE = re.compile(f"({_B64}+)(?:{_BREAK})?")
+_BASE64_LINES = re.compile(f"(?<!{_B64}){_B64}++(?:{_BREAK}{_B64}++)++")
 # Escapes that stand in the running text, by the name of their encoding. The lookahead lists their
 # first characters, which lets the search skip plain text quickly.
 _ESCAPE = re.compile(
@@ -40,6 +45,7 @@ _ESCAPE = re.compile(
 WRAPPING_HINT = (
     r"[%\\&\x00\xad\x{200b}-\x{200d}\x{2060}\x{feff}\x{ff01}-\x{ff5e}]|[\xc2-\xf4][\x80-\xbf]"
     f"|{_B64}[A-Z]|[0-9+/_-]{{15}}|{_B64}{{60}}"
+    rf"|{_B64}[ \t]*[\r\n][ \t\r\n]*[A-Z0-9+/_-]"
 )
 _UNESCAPE: dict[str, Callable[[str], str]] = {
     "url": lambda found: chr(int(found[1:], 16)),
@@ -87,6 +93,7 @@ def inner_layers(layer: Layer, max_inflated: int) -> Iterator[Layer]:
     """All that one more step of decoding makes of a layer."""
     yield from _unescaped(layer)
     yield from _base64_decoded(layer)
+    yield from _wrapped_base64_decoded(layer)
     if layer.parent:
         yield from _inflated(layer, max_inflated)
 
@@ -126,6 +133,29 @@ def _base64_decoded(layer: Layer) -> Iterator[Layer]:
             yield Layer(text, "base64", layer, _four_for_three(run.start() + skip))
 
 
+def _wrapped_base64_decoded(layer: Layer) -> Iterator[Layer]:
+    """Base64 over consecutive lines of any width.
+
+    The joined lines are only decoded. Searching them too would glue a plain secret to the first
+    word of the next line.
+    """
+    for block in _BASE64_LINES.finditer(layer.text):
+        lines = list(_BASE64_LINE.finditer(layer.text, *block.span()))
+        joined = "".join(line[1] for line in lines)
+        yield from _base64_decoded(Layer(joined, "wrap", layer, _across(lines)))
+
+
+def _across(lines: list[re.Match]) -> Callable[[int, int], Span]:
+    origins = [line.start() for line in lines]
+    starts = list(accumulate((len(line[1]) for line in lines[:-1]), initial=0))
+
+    def source_of(position: int) -> int:
+        line = bisect_right(starts, position) - 1
+        return origins[line] + position - starts[line]
+
+    return lambda start, end: (source_of(start), source_of(end - 1) + 1)
+
+
 def _four_for_three(origin: int) -> Callable[[int, int], Span]:
     return lambda start, end: (origin + 4 * start // 3, origin + (4 * end + 2) // 3)
 
