@@ -115,6 +115,36 @@ def test_a_bomb_is_reported_instead_of_inflated():
     assert kinds == ["opaque", "assign"]
 
 
+@pytest.mark.parametrize("name", ["gzip", "zlib", "bzip2", "xz", "zstd"])
+def test_an_oversized_stream_is_scanned_to_its_end(name):
+    filler = "." * 300_000
+    dump = WRAPPERS[name](f"{SECRET} {filler} {'0f' * 12} {filler} {WRAPPERS['gzip'](ACCESS_KEY)}")
+    kinds = {each.kind for each in find_secrets(dump, allowance=1000)}
+    assert kinds == {"assign", "hex", "access", "opaque"}
+
+
+def test_a_secret_on_the_edge_of_a_window_is_whole_in_another():
+    for before in range(200):
+        packed = zlib.compress(f"{'.' * before}{ACCESS_KEY}{'.' * 200}".encode())
+        windows = secret_scan.inner_layers(Layer(packed.decode("latin-1"), "url", Layer("")), 64)
+        texts = [each.text for each in windows if each.encoding == "zlib"]
+        assert max(map(len, texts)) == 64 and any(ACCESS_KEY in text for text in texts)
+
+
+def test_oversized_streams_take_nothing_from_the_others():
+    large = [WRAPPERS["bzip2"]("." * 100_000)] * 16
+    found = find_secrets(" ".join([*large, WRAPPERS["gzip"](SECRET)]), allowance=0)
+    assert [each.kind for each in found] == ["opaque"] * 16 + ["assign"]
+
+
+def test_endless_nesting_is_reported(monkeypatch):
+    def longer(layer, limit):
+        yield Layer(layer.text + ".", "loop", layer, lambda start, end: (0, 1))
+
+    monkeypatch.setattr(secret_scan, "inner_layers", longer)
+    assert [each.kind for each in find_secrets(".", allowance=0)] == ["opaque"]
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     def itself(layer, limit):
         yield Layer(layer.text, "loop", layer, lambda start, end: (start, end))

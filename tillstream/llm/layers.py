@@ -14,6 +14,7 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -62,12 +63,11 @@ _MAGIC = re.compile(
     rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
 _XZ_MEMORY = 128 * 1024 * 1024
-_INFLATE: dict[str, Callable[[memoryview, int], bytes]] = {
-    "gzip": lambda data, limit: zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data, limit),
-    "zlib": lambda data, limit: zlib.decompressobj().decompress(data, limit),
-    "bzip2": lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit),
-    "xz": lambda data, limit: lzma.LZMADecompressor(memlimit=_XZ_MEMORY).decompress(data, limit),
-    "zstd": lambda data, limit: zstandard.ZstdDecompressor().stream_reader(data).read(limit),
+_INFLATERS = {
+    "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=_XZ_MEMORY),
 }
 
 
@@ -89,13 +89,16 @@ class Layer(NamedTuple):
         return (start, end), encodings[::-1]
 
 
-def inner_layers(layer: Layer, max_inflated: int) -> Iterator[Layer]:
-    """All that one more step of decoding makes of a layer."""
+def inner_layers(layer: Layer, window: int) -> Iterator[Layer]:
+    """All that one more step of decoding makes of a layer.
+
+    A stream that inflates beyond ``window`` bytes gives layers of that size, overlapping by half.
+    """
     yield from _unescaped(layer)
     yield from _base64_decoded(layer)
     yield from _wrapped_base64_decoded(layer)
     if layer.parent:
-        yield from _inflated(layer, max_inflated)
+        yield from _inflated(layer, window)
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
@@ -160,13 +163,33 @@ def _four_for_three(origin: int) -> Callable[[int, int], Span]:
     return lambda start, end: (origin + 4 * start // 3, origin + (4 * end + 2) // 3)
 
 
-def _inflated(layer: Layer, limit: int) -> Iterator[Layer]:
+def _inflated(layer: Layer, window: int) -> Iterator[Layer]:
     """Each compressed stream. No byte has one source there, so spans map to the stream's rest."""
     data = layer.text.encode("latin-1", "replace")
     for magic in _MAGIC.finditer(data):
-        try:
-            inflated = _INFLATE[magic.lastgroup](memoryview(data)[magic.start() :], limit)
-        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-            continue
-        stream = (magic.start(), len(data))
-        yield Layer(inflated.decode("latin-1"), magic.lastgroup, layer, lambda *_, s=stream: s)
+        kind, stream = magic.lastgroup, (magic.start(), len(data))
+        halves = _inflate(kind, memoryview(data)[magic.start() :], (window + 1) // 2)
+        for inflated in _overlapping(halves):
+            yield Layer(inflated.decode("latin-1"), kind, layer, lambda *_, s=stream: s)
+
+
+def _inflate(kind: str, data: memoryview, size: int) -> Iterator[bytes]:
+    """The content of a stream, ``size`` bytes at a time, until it ends or turns out damaged."""
+    with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+        if kind == "zstd":
+            reader = zstandard.ZstdDecompressor().stream_reader(data)
+            yield from iter(lambda: reader.read(size), b"")
+            return
+        inflater = _INFLATERS[kind]()
+        while not inflater.eof and (piece := inflater.decompress(data, size)):
+            yield piece
+            # zlib hands back the input that it hasn't used; the others keep it.
+            data = getattr(inflater, "unconsumed_tail", b"")
+
+
+def _overlapping(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """Each piece joined with the next, or the only piece."""
+    yield next(pieces, b"") + (last := next(pieces, b""))
+    for piece in pieces:
+        yield last + piece
+        last = piece

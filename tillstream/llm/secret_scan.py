@@ -31,9 +31,11 @@ PATTERNS = {
 _SUSPECT = f"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{{24}}|{WRAPPING_HINT}"
 OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
-# All layers of a text together may be this many times as long as the text, plus an allowance.
+# A layer, or all that wait together, may be this many times as long as the text, plus an allowance.
 _GROWTH = 64
 DECODING_ALLOWANCE = 16 * 1024 * 1024
+# Encodings can be made to nest without end, and each level that is open holds a layer in memory.
+_MOST_OPEN_LAYERS = 64
 _FINDINGS = "array<struct<kind: string, start: int, end: int, encodings: array<string>>>"
 
 
@@ -83,32 +85,46 @@ def find_secrets(text: str, allowance: int = DECODING_ALLOWANCE) -> list[Finding
     """The secrets of a text and of all that can be decoded from it, by start and then kind.
 
     Layers are unwrapped until none is new. A layer that gives the same content for the same span as
-    an earlier one is not followed, which ends cycles. A span that would inflate beyond the
-    allowance can't be shown to be harmless, and is reported with the kind ``opaque``.
+    an earlier one is not followed, which ends cycles. A stream that inflates beyond the allowance
+    is scanned to its end in overlapping windows. An encoding inside it may be longer than their
+    overlap, so it can't be shown to be harmless, and is also reported with the kind ``opaque``. So
+    is a span that nests over 64 levels deeper than the allowance holds.
     """
     found: dict[tuple, Finding] = {}
-    pending, seen, room = deque([Layer(text)]), set(), _GROWTH * len(text) + allowance
+    longest = _GROWTH * len(text) + allowance
+    pending, seen, room = deque([Layer(text)]), set(), longest
 
     def report(kind: str, layer: Layer, *span: int) -> None:
         (start, end), encodings = layer.locate(*span)
         found.setdefault((start, KINDS.index(kind), end), Finding(kind, start, end, encodings))
 
-    while pending:
-        layer = pending.popleft()
+    def scan(layer: Layer) -> Iterator[Layer]:
+        """Report the matches of a layer, and give its new inner layers."""
         for kind, start, end in _matches(layer.text):
             report(kind, layer, start, end)
-        for inner in filter(lambda each: each.text, inner_layers(layer, room + 1)):
+        for inner in filter(lambda each: each.text, inner_layers(layer, longest + 1)):
             origin, _ = inner.locate(0, len(inner.text))
             identity = (origin, xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass")))
             if identity in seen:
                 continue
             seen.add(identity)
-            if len(inner.text) > room:
+            if len(inner.text) > longest:
                 report(OPAQUE, inner, 0, len(inner.text))
-                room //= 2
-            else:
+            yield inner
+
+    while pending:
+        # A layer that has no room to wait is followed at once, so only its ancestors are held.
+        opened = [scan(pending.popleft())]
+        while opened:
+            if (inner := next(opened[-1], None)) is None:
+                opened.pop()
+            elif len(opened) == 1 and len(inner.text) <= room:
                 room -= len(inner.text)
                 pending.append(inner)
+            elif len(opened) <= _MOST_OPEN_LAYERS:
+                opened.append(scan(inner))
+            else:
+                report(OPAQUE, inner, 0, len(inner.text))
     return [found[key] for key in sorted(found)]
 
 
