@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.samples import assert_matches_sql, frame, prose
 from tillstream.llm import queries
-from tillstream.llm.warc_format import FormatError, format_record, parse_response
+from tillstream.llm.warc_format import FormatError, chunked, format_record, parse_response
 from tillstream.llm.warc_reader import read_warc
 from tillstream.llm.warc_writer import Layout, write_warc
 
@@ -103,6 +103,34 @@ def test_segments_are_reassembled_across_files_or_reported(spark, tmp_path):
     }
 
 
+def test_an_oversized_record_keeps_its_size_digest_and_revisits(spark, tmp_path):
+    payload = prose(1, 2000).encode()
+    message, digest = CHUNKED + chunked(payload, 37), hashlib.sha256(payload).hexdigest()
+    revisit = {"WARC-Type": "revisit", "WARC-Record-ID": "again", "WARC-Refers-To": "large"}
+    large = segments("large\r\nWARC-Page-ID: 7", message)
+    records = [
+        *large[:0:-1],
+        *segments("plain", b"HTTP/1.1 404 Not Found\r\n\r\n" + payload),
+        *[each.replace(b"response", b"resource") for each in segments("bare", payload)],
+        *segments("cut", message[:-9]),
+        *segments(f"altered\r\nWARC-Payload-Digest: sha256:{'0' * 64}", message),
+        format_record(revisit, b""),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc").write_bytes(large[1] + large[0])
+    got = read_warc(spark, str(tmp_path), 500).select(
+        "record_id", "status", "payload_bytes", "payload_digest", "refers_to", "error"
+    )
+    assert sorted(map(tuple, got.collect())) == [
+        ("again", None, len(payload), digest, 7, None),
+        ("altered", 200, None, None, None, "the payload has another digest"),
+        ("bare", None, len(payload), digest, None, "the record is too large"),
+        ("cut", None, None, None, None, "the chunked framing is broken"),
+        ("large", 200, len(payload), digest, None, "the record is too large"),
+        ("plain", 404, len(payload), digest, None, "the record is too large"),
+    ]
+
+
 @pytest.mark.parametrize(
     "message", [b"", b"hello", CHUNKED, CHUNKED + b"-1\r\n", CHUNKED + b"2\r\nabc\r\n0\r\n"]
 )

@@ -14,7 +14,7 @@ from tillstream.llm.pieces import encode_pieces
 from tillstream.llm.quality import classify_quality
 from tillstream.llm.secret_scan import PATTERNS, scan_secrets
 from tillstream.llm.toxicity import learn_insults, score_toxicity
-from tillstream.llm.warc_reader import read_warc
+from tillstream.llm.warc_reader import TOO_LARGE, read_warc
 from tillstream.llm.warc_writer import write_warc
 from tillstream.sources.scratch import scratch_folder
 
@@ -92,6 +92,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC files, and describe each record as it is read back."""
     archive = scratch_folder(spark, "warc").uri
     write_warc(read_table(spark, data_dir, "pages"), archive)
+    # No payload is returned, so one that doesn't fit in a row is no fault here.
+    error = F.nullif("error", F.lit(TOO_LARGE)).alias("error")
     return read_warc(spark, archive).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", error
     )

@@ -2,9 +2,10 @@
 
 import gzip
 import io
+import math
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 CRLF = b"\r\n"
@@ -50,12 +51,42 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
 
 def parse_response(message: bytes) -> tuple[int, bytes]:
     """The status and payload of an HTTP response, with any chunked framing taken off."""
-    stream = io.BytesIO(message)
+    status, parts = stream_response(io.BytesIO(message))
+    return status, b"".join(parts)
+
+
+def stream_response(stream: BinaryIO) -> tuple[int, Iterator[bytes]]:
+    """Like ``parse_response``, but the payload comes in bounded parts as the stream is read."""
     status = _STATUS_LINE.match(stream.readline())
     if not status:
         raise FormatError("the block is no HTTP response")
     is_chunked = "chunked" in _read_headers(stream).get("transfer-encoding", "").lower()
-    return int(status[1]), b"".join(_chunks(stream)) if is_chunked else stream.read()
+    return int(status[1]), _chunks(stream) if is_chunked else _parts(stream)
+
+
+def joined_stream(blocks: Iterable[bytes]) -> BinaryIO:
+    """Some blocks as one stream, which holds one of them at a time."""
+    return io.BufferedReader(_JoinedBlocks(blocks))
+
+
+class _JoinedBlocks(io.RawIOBase):
+    def __init__(self, blocks: Iterable[bytes]):
+        self._blocks, self._rest = filter(None, blocks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._blocks, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def _parts(stream: BinaryIO, size: float = math.inf) -> Iterator[bytes]:
+    while size and (part := stream.read(min(size, _READ_BYTES))):
+        yield part
+        size -= len(part)
 
 
 def _chunks(stream: BinaryIO) -> Iterator[bytes]:
@@ -63,7 +94,7 @@ def _chunks(stream: BinaryIO) -> Iterator[bytes]:
         size = int(announced[1], 16)
         if size == 0:
             return
-        yield stream.read(size)
+        yield from _parts(stream, size)
         if stream.read(len(CRLF)) != CRLF:
             break
     raise FormatError("the chunked framing is broken")

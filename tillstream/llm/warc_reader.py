@@ -1,6 +1,9 @@
 """Reading WARC files: reassemble segments across files, decode payloads and resolve revisits."""
 
+import hashlib
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillstream.llm.batches import map_texts
+from tillstream.llm.batches import map_texts, small_slices
 from tillstream.llm.frames import written
-from tillstream.llm.warc_format import FormatError, parse_records, parse_response
+from tillstream.llm.warc_format import (
+    FormatError,
+    joined_stream,
+    parse_records,
+    parse_response,
+    stream_response,
+)
 from tillstream.llm.warc_writer import PAGE_ID_HEADER
 
+TOO_LARGE = "the record is too large"
+_STREAMED = "struct<status: int, bytes: bigint, digest: string, fault: string>"
 _PARSED = "file string, headers map<string, string>, block binary, error string"
 _BATCH_BYTES, _BATCH_ROWS = 4 * 1024 * 1024, 4096
 # The headers that become columns, with their types.
@@ -36,16 +47,20 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 * 1024
     ``error``. A revisit has no payload of its own, but the size and digest of its response's, and
     that response's page id in ``refers_to``.
 
-    Nothing is dropped silently. A record with missing segments, a wrong length or digest, broken
-    framing or more than ``max_record_bytes`` in segments has an ``error`` and no payload. A file
-    that turns unreadable gives its records so far and one more row with the error. A repeated
-    segment counts once, and a repeated record gives a row each time. A task holds one file at a
-    time, which must be under 2 GB.
+    Nothing is dropped silently. A record with missing segments, a wrong length or digest or broken
+    framing has an ``error`` and no payload. A file that turns unreadable gives its records so far
+    and one more row with the error. A repeated segment counts once, and a repeated record gives a
+    row each time. A task holds one file at a time, which must be under 2 GB.
+
+    A record with more than ``max_record_bytes`` in segments is decoded and verified as a stream. If
+    it is sound, its status, size, digest and revisits are exact. Only its ``payload`` is left out
+    of the row, which the error ``TOO_LARGE`` says.
     """
     records = _with_payloads(_reassembled(written(_parsed(spark, path)), max_record_bytes))
     is_revisit = F.col("record_type") == "revisit"
     described = F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("original")
-    responses = records.where((F.col("record_type") == "response") & F.isnull("error"))
+    is_sound = F.isnotnull("payload_digest")
+    responses = records.where((F.col("record_type") == "response") & is_sound)
     originals = written(responses.groupBy(F.col("record_id").alias("original_id")).agg(described))
 
     missing = F.when(F.isnull("original"), "the revisited response is missing")
@@ -109,7 +124,8 @@ def _reassembled(records: DataFrame, max_bytes: int) -> DataFrame:
             ((F.min("segment") == 2) & (F.max("segment") == F.count("*") + 1)).alias("unbroken"),
         )
     )
-    fitting = checks.where(F.col("unbroken") & (F.col("tail_bytes") <= max_bytes))
+    fits = F.greatest("tail_bytes", "declared") <= max_bytes
+    fitting, oversized = (checks.where(F.col("unbroken") & each) for each in (fits, ~fits))
     once = segments.select("record_id", "segment", "block").dropDuplicates(["record_id", "segment"])
     in_order = F.expr("listagg(block) WITHIN GROUP (ORDER BY segment)")
     gathered = once.join(fitting, "record_id", "left_semi").groupBy("record_id")
@@ -119,43 +135,87 @@ def _reassembled(records: DataFrame, max_bytes: int) -> DataFrame:
     error = (
         F.when(~F.col("unbroken").eqNullSafe(True) | F.isnull("declared"), "segments are missing")
         .when(length != F.col("declared"), "the segments don't add up to their total length")
-        .when(length > max_bytes, "the record is too large")
     )
     joined = heads.join(checks, "record_id", "left").join(tails, "record_id", "left")
+    if oversized.isEmpty():
+        joined = joined.withColumn("streamed", F.lit(None).cast(_STREAMED))
+    else:
+        joined = joined.join(written(_streamed(heads, segments, oversized)), "record_id", "left")
     block = F.when(F.isnull(error), F.concat("block", "tail"))
-    mended = joined.withColumns({"block": block, "error": error}).select(*records.columns)
+    mended = joined.withColumns({"block": block, "error": error})
     headless = checks.join(heads, "record_id", "left_anti").select(
         "record_id",
         F.lit("continuation").alias("record_type"),
         F.lit("the first segment is missing").alias("error"),
     )
-    return whole.unionByName(mended).unionByName(headless, allowMissingColumns=True)
+    segmented = mended.select(*records.columns, "streamed")
+    with_heads = whole.unionByName(segmented, allowMissingColumns=True)
+    return with_heads.unionByName(headless, allowMissingColumns=True)
+
+
+def _streamed(heads: DataFrame, segments: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Describe the payload of each wanted record from its ordered segments, without holding it."""
+    columns = f"record_id string, streamed {_STREAMED}"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[part] for batch in batches for part in small_slices(batch["block"]))
+        rows = chain.from_iterable(each.to_pylist() for each in slices)
+        for record_id, of_record in groupby(rows, itemgetter("record_id")):
+            once = (next(copies) for _, copies in groupby(of_record, itemgetter("segment")))
+            row = {"record_id": record_id, "streamed": _described(once)}
+            yield pa.RecordBatch.from_pylist([row], schema)
+
+    parts = heads.withColumn("segment", F.lit(1)).unionByName(segments)
+    return (
+        parts.select("record_id", "segment", "block", _is_http().alias("is_http"))
+        .join(wanted, "record_id", "left_semi")
+        .repartition("record_id")
+        .sortWithinPartitions("record_id", "segment")
+        .mapInArrow(describe, columns)
+    )
+
+
+def _described(segments: Iterator[dict]) -> dict:
+    head = next(segments)
+    parts = (segment["block"] for segment in chain([head], segments))
+    status, size, digest = None, 0, hashlib.sha256()
+    try:
+        if head["is_http"]:
+            status, parts = stream_response(joined_stream(parts))
+        for part in parts:
+            size += len(part)
+            digest.update(part)
+    except FormatError as error:
+        return {"fault": str(error)}
+    return {"status": status, "bytes": size, "digest": digest.hexdigest()}
 
 
 def _with_payloads(records: DataFrame) -> DataFrame:
     def decode(blocks: pa.Array) -> list[tuple | None]:
         return [None if block is None else _decoded(block) for block in blocks.to_pylist()]
 
-    kind = F.col("record_type")
-    is_http = (kind == "response") & F.lower(_header("content-type")).startswith("application/http")
+    kind, is_http = F.col("record_type"), _is_http()
     http = map_texts(
         decode, F.when(is_http, F.col("block")), "status int, body binary, fault string"
     )
     body = F.when(is_http, F.col("http.body")).when(kind != "revisit", F.col("block"))
     decoded = records.withColumn("http", http).withColumns(
-        {"body": body, "digest": F.sha2(body, 256)}
+        {"body": body, "digest": F.coalesce(F.sha2(body, 256), "streamed.digest")}
     )
 
     stated = F.regexp_extract(F.lower(_header("warc-payload-digest")), "^sha256:([0-9a-f]{64})$", 1)
     is_altered = (stated != "") & (stated != F.col("digest"))
-    error = F.coalesce("error", "http.fault", F.when(is_altered, "the payload has another digest"))
+    altered = F.when(is_altered, "the payload has another digest")
+    error = F.coalesce("error", "http.fault", "streamed.fault", altered)
+    size = F.coalesce(F.length("body").cast("bigint"), "streamed.bytes")
     return decoded.withColumns(
         {
-            "status": F.col("http.status"),
+            "status": F.coalesce("http.status", "streamed.status"),
             "payload": F.when(F.isnull(error), F.col("body")),
-            "payload_bytes": F.when(F.isnull(error), F.length("body").cast("bigint")),
+            "payload_bytes": F.when(F.isnull(error), size),
             "payload_digest": F.when(F.isnull(error), F.col("digest")),
-            "error": error,
+            "error": F.coalesce(error, F.when(F.isnotnull("streamed"), TOO_LARGE)),
         }
     )
 
@@ -167,5 +227,10 @@ def _decoded(block: bytes) -> tuple:
         return None, None, str(error)
 
 
+def _is_http() -> Column:
+    is_message = F.lower(_header("content-type")).startswith("application/http")
+    return (F.col("record_type") == "response") & is_message
+
+
 def _header(name: str) -> Column:
     return F.col("headers")[name]
