@@ -2,7 +2,8 @@
 
 A file stream takes files by age, and the files of a topic may hold any offsets: its partitions
 interleave, and a restore shuffles their dates. So each range is parsed into a folder of its own,
-and only its offsets and event ids are sorted, into files whose age follows their order.
+and only its offsets and event ids are sorted, into files whose age follows their order. A file is
+one task's share of a micro-batch, so a longer topic means more batches and not larger tasks.
 """
 
 import json
@@ -10,10 +11,11 @@ import math
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schema import MESSAGE_SCHEMA, ddl
+from tillstream.session import shuffle_tasks
 from tillstream.sources.file_streams import (
     ALL_AT_ONCE,
     FILE_LISTING,
@@ -29,8 +31,11 @@ from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.jobs import StreamJob
 
 _IDS = {"delivery": "bigint", "offset": "bigint", "event_id": "string", "range": "string"}
-# The ids of a range are a small part of its bytes, so they need fewer files than there are cores.
-_CORES_PER_ID_FILE = 16
+# A task sorts the ids that it reads, at about 300 bytes each.
+_MOST_IDS_PER_FILE = 500_000
+# Less than this, in ids or in bytes of the topic, isn't worth a file and a task of its own.
+_FEWEST_IDS_PER_FILE = 10_000
+_FEWEST_BYTES_PER_FILE = 1024 * 1024
 
 
 class SequencedTopic:
@@ -49,7 +54,7 @@ class SequencedTopic:
         self._topic, self._prepare, self._spark = topic, prepare, warehouse.spark
         self._schema = prepare(topic.stream()).schema
         self._ids, self._checkpoint = warehouse.log(name, _IDS), warehouse.checkpoint(name)
-        self._id_files = math.ceil(self._spark.sparkContext.defaultParallelism / _CORES_PER_ID_FILE)
+        self._files_per_batch = _id_files_per_batch(self._spark, topic)
 
     @property
     def job(self) -> StreamJob:
@@ -64,9 +69,9 @@ class SequencedTopic:
         """A stream of ``delivery``, ``offset``, ``event_id``, ``range`` and ``file``.
 
         A delivery is what the job found in one look at the topic; offsets rise within it. A
-        micro-batch holds about one range.
+        micro-batch holds about one range, or a part of one that has too many ids.
         """
-        stream = self._ids.stream(**{MAX_FILES: str(self._id_files)})
+        stream = self._ids.stream(**{MAX_FILES: str(self._files_per_batch)})
         return stream.withColumn("file", F.col("_metadata.file_name"))
 
     def entries(self, range_name: str) -> DataFrame:
@@ -101,11 +106,28 @@ class SequencedTopic:
             name = f"_ranges/{parsed.name}"
             marks = {"delivery": F.lit(delivery).cast("bigint"), "range": F.lit(name)}
             ids = self.entries(name).withColumns(marks).select(*_IDS)
-            ids.repartitionByRange(self._id_files, "offset").write.parquet(folder)
+            files = _id_file_count(ids.count(), self._files_per_batch)
+            ids.repartitionByRange(files, "offset").write.parquet(folder)
 
         return self._ids.folder.add(write, load_id, in_order=True)
 
 
+def _id_files_per_batch(spark: SparkSession, topic: Topic) -> int:
+    """One for each task that can run at once, or fewer if the topic asks for small batches."""
+    tasks = min(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
+    if not isinstance(topic, FileTopic):
+        return tasks
+    [(measure, bound)] = batch_bound(spark, topic.options).items()
+    per_file = {MAX_FILES: 1, MAX_BYTES: _FEWEST_BYTES_PER_FILE}[measure]
+    return min(tasks, math.ceil(int(bound) / per_file))
+
+
+def _id_file_count(ids: int, per_batch: int) -> int:
+    """Enough files to fill whole micro-batches, unless there are too few ids to share out."""
+    batches = math.ceil(ids / (per_batch * _MOST_IDS_PER_FILE))
+    return max(1, min(batches * per_batch, ids // _FEWEST_IDS_PER_FILE))
+
+
 def _offset_ranges(messages: DataFrame, count: int, record: StorePath) -> list[Column]:
     """Filters for rising ranges with equal numbers of messages. A replay gets the same ones."""
     if count <= 1 and not record.exists():
