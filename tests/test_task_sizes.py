@@ -1,17 +1,20 @@
 """More input means more tasks and batches, not larger ones, and the results stay the same."""
 
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_rows
 from tests.faults import crash_before_commit
-from tests.rows import deliver, event, message_rows
+from tests.rows import at, deliver, event, message_rows
 from tillstream.plans.ingest import deduplicating_ingest_job
 from tillstream.session import overriding
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming import sequencing
+from tillstream.streaming import carts, sequencing
+from tillstream.streaming.first_seen import _spans_and_resends
 from tillstream.streaming.jobs import StreamJob, run_to_end
 
 IDS_PER_FILE = 10
@@ -39,6 +42,21 @@ def drop_resends_in_small_tasks(job: StreamJob, warehouse: Warehouse, messages:
     assert not list(logs.glob("*_in_order/**/*.parquet"))
 
 
+def widest_stage(rows: DataFrame) -> int:
+    """The most tasks that any stage runs to compute ``rows``."""
+    context, group = rows.sparkSession.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows.write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numCompletedTasks for stage in stages if stage)
+
+
 def test_the_first_sends_of_a_long_range_land_once(small_tasks, warehouse, table, inbox, topic):
     sent = [event(event_id=f"id{n % 25}" if n < 58 else "", quantity=n) for n in range(60)]
     deliver(inbox, message_rows(sent)[::-1])
@@ -47,3 +65,24 @@ def test_the_first_sends_of_a_long_range_land_once(small_tasks, warehouse, table
         table.read().select("event_id", "quantity"),
         [*[(f"id{n}", n) for n in range(25)], ("", 58), ("", 59)],
     )
+
+
+def test_sends_meet_their_first_positions_in_all_tasks(spark):
+    marks = spark.range(199, numPartitions=1).selectExpr(
+        "struct(0L AS delivery, id % 100 AS offset) AS position",
+        "string(id % 100 % 99) AS event_id",
+        "if(id < 100, 'f', NULL) AS file",
+        "if(id < 100, 'r', NULL) AS range",
+    )
+    verdicts = _spans_and_resends(marks)
+    assert_same_rows(verdicts, [("f", "r", None, 0, 98), ("f", "r", 99, 99, 99)])
+    assert widest_stage(verdicts) == 8
+
+
+def test_a_cart_counts_each_addition_of_a_long_range_once(small_tasks, warehouse, inbox, topic):
+    fields = {"cart_id": "c", "product_id": "p", "price": 2.0}
+    sent = [event("add_to_cart", event_id=f"id{n % 15}", quantity=n, **fields) for n in range(24)]
+    deliver(inbox, message_rows(sent))
+    view = carts.cart_state(topic, warehouse)
+    drop_resends_in_small_tasks(view.job.upstream, warehouse, len(sent))
+    assert_same_rows(view.caught_up(), [("c", "add_to_cart", at(), 1, 105, 210.0)])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.values import non_empty
 from tillstream.operators.parsing import OFFSET
 from tillstream.schema import quoted
+from tillstream.session import shuffle_tasks
 from tillstream.sources.loads import Appendable, Batch
 from tillstream.sources.scratch import freeing_scratch, materialize
 from tillstream.sources.topics import Topic
@@ -81,8 +82,12 @@ def append_first_sends(
 
 def _spans_and_resends(marks: DataFrame) -> DataFrame:
     """For each ``file`` and ``range``, a row per ``resend`` and one for all other offsets."""
-    passes = F.bool_or(F.isnull("file") | (F.col("event_id") == "")).alias("passes")
-    paired = marks.groupBy("position").agg(*[F.max(c).alias(c) for c in ("file", "range")], passes)
+    passes = (F.isnull("file") | (F.col("event_id") == "")).alias("passes")
+    # These rows compress so well that adaptive execution would give millions of them to one task.
+    tasks = shuffle_tasks(marks.sparkSession)
+    spread = marks.select("position", "file", "range", passes).repartition(tasks, "position")
+    merged = [F.max(name).alias(name) for name in ("file", "range", "passes")]
+    paired = spread.groupBy("position").agg(*merged)
     offset = F.col("position.offset")
     return (
         paired.where(F.isnotnull("file"))
