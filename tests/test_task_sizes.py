@@ -86,3 +86,13 @@ def test_a_cart_counts_each_addition_of_a_long_range_once(small_tasks, warehouse
     view = carts.cart_state(topic, warehouse)
     drop_resends_in_small_tasks(view.job.upstream, warehouse, len(sent))
     assert_same_rows(view.caught_up(), [("c", "add_to_cart", at(), 1, 105, 210.0)])
+
+
+def test_a_checkout_meets_its_payment_across_a_long_range(small_tasks, warehouse, inbox, topic):
+    checkout = event("checkout", cart_id="c")
+    payment = event("payment_success", cart_id="c", timestamp=at(1))
+    sent = [checkout] * 20 + [payment] * 4
+    deliver(inbox, message_rows(sent))
+    view = carts.checkout_payment_match(topic, warehouse)
+    drop_resends_in_small_tasks(view.job.upstream, warehouse, len(sent))
+    assert_same_rows(view.caught_up(), [(0, 20, "c", at(), "payment_success", 60.0)])
