@@ -96,3 +96,11 @@ def test_a_checkout_meets_its_payment_across_a_long_range(small_tasks, warehouse
     view = carts.checkout_payment_match(topic, warehouse)
     drop_resends_in_small_tasks(view.job.upstream, warehouse, len(sent))
     assert_same_rows(view.caught_up(), [(0, 20, "c", at(), "payment_success", 60.0)])
+
+
+def test_failures_resent_all_over_a_long_range_count_once(small_tasks, warehouse, inbox, topic):
+    sent = [event("payment_failure") for _ in range(3)] * 8 + [event("payment_success")]
+    deliver(inbox, message_rows(sent))
+    view = carts.payment_failure_alerts(topic, warehouse)
+    drop_resends_in_small_tasks(view.job.upstream, warehouse, len(sent))
+    assert_same_rows(view.caught_up(), [(at(-minutes), 4, 3, 0.75) for minutes in (0, 15, 30, 45)])
