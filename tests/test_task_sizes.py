@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck, rows_of
 from tests.faults import crash_before_commit
-from tests.rows import at, deliver, event, message_rows
+from tests.rows import at, deliver, event, landed, message_rows, write_data
+from tillstream.plans import queries
 from tillstream.plans.ingest import deduplicating_ingest_job
 from tillstream.session import overriding
 from tillstream.sources.warehouse import Warehouse
+from tillstream.specs import spec_sql
 from tillstream.streaming import carts, sequencing
 from tillstream.streaming.first_seen import _spans_and_resends
 from tillstream.streaming.jobs import StreamJob, run_to_end
@@ -104,3 +106,17 @@ def test_failures_resent_all_over_a_long_range_count_once(small_tasks, warehouse
     view = carts.payment_failure_alerts(topic, warehouse)
     drop_resends_in_small_tasks(view.job.upstream, warehouse, len(sent))
     assert_same_rows(view.caught_up(), [(at(-minutes), 4, 3, 0.75) for minutes in (0, 15, 30, 45)])
+
+
+def test_the_traffic_report_takes_more_tasks_for_a_larger_table(spark, tmp_path, monkeypatch):
+    rows = [
+        landed(kind, user_id=n % 199, device=[None, "", "mobile"][n % 3], location=place)
+        for n in range(300)
+        for kind, place in [("login", None), ("checkout", f"town {n % 7}")] * 2
+    ]
+    folder = write_data(tmp_path, landed_events=rows)
+    size = (tmp_path / "landed_events.parquet").stat().st_size
+    monkeypatch.setattr(queries, "_TABLE_BYTES_PER_TASK", size // 20, raising=False)
+    report = queries.sql_over_events(spark, folder)
+    assert_same_rows(report, rows_of(duck(tmp_path).sql(spec_sql(queries.sql_over_events))))
+    assert widest_stage(report) == 20

@@ -19,6 +19,7 @@ from tillstream.plans.ingest import (
     topic_archive,
 )
 from tillstream.schema import ENVELOPE, PAYMENT_TYPES
+from tillstream.session import shuffle_tasks
 from tillstream.sources.datasets import (
     api_requests,
     backfill_events,
@@ -33,28 +34,48 @@ from tillstream.sources.warehouse import Warehouse, run_sql
 from tillstream.streaming.jobs import run_to_end, running
 from tillstream.streaming.sinks import sink_invalid_log, stream_route
 
-# Counting per user first shrinks the rows that the cube multiplies by eight.
+# Counting per user first shrinks the rows that the subsets multiply by eight, a robot's above all.
+# Adaptive execution would size tasks by the rows before they multiply, so their number is given.
+# Unlike CUBE, explode keeps each user in one task, so the multiplied rows are never shuffled.
 TRAFFIC_REPORT = """
     WITH per_user AS (
-        SELECT event_type, device, location, user_id, count(*) AS events
+        SELECT /*+ REPARTITION(:tasks, user_id) */
+            event_type, device, location, user_id, count(*) AS events
         FROM IDENTIFIER(:events)
         GROUP BY ALL
+    ),
+    per_subset_and_user AS (
+        SELECT
+            by_type,
+            by_device,
+            by_location,
+            if(by_type, event_type, NULL) AS event_type,
+            if(by_device, device, NULL) AS device,
+            if(by_location, location, NULL) AS location,
+            user_id,
+            sum(events) AS events
+        FROM per_user
+        LATERAL VIEW explode(array(true, false)) types AS by_type
+        LATERAL VIEW explode(array(true, false)) devices AS by_device
+        LATERAL VIEW explode(array(true, false)) locations AS by_location
+        GROUP BY ALL
     )
     SELECT
         concat_ws(
             ',',
-            if(grouping(event_type) = 0, 'event_type', NULL),
-            if(grouping(device) = 0, 'device', NULL),
-            if(grouping(location) = 0, 'location', NULL)
+            if(by_type, 'event_type', NULL),
+            if(by_device, 'device', NULL),
+            if(by_location, 'location', NULL)
         ) AS grouped_by,
         event_type,
         device,
         location,
         sum(events) AS event_count,
-        count(DISTINCT user_id) AS user_count
-    FROM per_user
-    GROUP BY CUBE (event_type, device, location)
+        count(user_id) AS user_count
+    FROM per_subset_and_user
+    GROUP BY by_type, by_device, by_location, event_type, device, location
 """
+_TABLE_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def ingest_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,5 +188,7 @@ def sql_over_events(
     spark: SparkSession, data_dir: str, statement: str = TRAFFIC_REPORT, **arguments: object
 ) -> DataFrame:
     """A SQL statement over the landed events; by default, traffic by type, device and location."""
-    table = Warehouse.scratch(spark).attach_events(dataset_path(spark, data_dir, "landed_events"))
-    return run_sql(spark, statement, table, arguments)
+    files = dataset_path(spark, data_dir, "landed_events")
+    table = Warehouse.scratch(spark).attach_events(files)
+    tasks = max(shuffle_tasks(spark), files.size() // _TABLE_BYTES_PER_TASK)
+    return run_sql(spark, statement, table, {"tasks": tasks, **arguments})

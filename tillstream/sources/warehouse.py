@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schema import TABLE_SCHEMA, ddl, sql_text
-from tillstream.session import configure
+from tillstream.session import configure, shuffle_tasks
 from tillstream.sources.event_table import EventTable
 from tillstream.sources.iceberg_table import IcebergEventTable, iceberg_settings
 from tillstream.sources.loads import AppendLog
@@ -117,9 +117,11 @@ def run_sql(
 ) -> DataFrame:
     """Run any Spark SQL, with ``arguments`` bound to its ``:name`` markers.
 
-    The statement can name the event table directly, or as ``IDENTIFIER(:events)``.
+    The statement can name the event table directly, or as ``IDENTIFIER(:events)``. ``:tasks`` is
+    for ``REPARTITION`` hints; unless given, it is the session's number of shuffle partitions.
     """
-    return spark.sql(statement, args={"events": table, **(arguments or {})})
+    defaults = {"events": table, "tasks": shuffle_tasks(spark)}
+    return spark.sql(statement, args={**defaults, **(arguments or {})})
 
 
 def _plain_name(name: str) -> str:
