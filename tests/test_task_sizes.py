@@ -1,6 +1,7 @@
 """More input means more tasks and batches, not larger ones, and the results stay the same."""
 
 from pathlib import Path
+from types import ModuleType
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -13,9 +14,10 @@ from tests.rows import at, deliver, event, landed, message_rows, write_data
 from tillstream.plans import queries
 from tillstream.plans.ingest import deduplicating_ingest_job
 from tillstream.session import overriding
+from tillstream.sources.scratch import materialize
 from tillstream.sources.warehouse import Warehouse
 from tillstream.specs import spec_sql
-from tillstream.streaming import carts, sequencing
+from tillstream.streaming import carts, first_seen, sequencing
 from tillstream.streaming.first_seen import _spans_and_resends
 from tillstream.streaming.jobs import StreamJob, run_to_end
 
@@ -31,6 +33,38 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def merged_by_size(spark):
+    """Tasks are merged as on a cluster, and a few rows are joined and shared out like many."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overriding(spark, settings):
+        yield
+
+
+def busiest_share(written: DataFrame) -> float:
+    """The share of some stored rows that the busiest task wrote."""
+    files = [file.removeprefix("file://") for file in written.inputFiles()]
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    return max(sizes) / sum(sizes)
+
+
+def record_busiest_shares(monkeypatch, module: ModuleType) -> list[float]:
+    """A list that gets the ``busiest_share`` of all that ``module`` materializes."""
+    shares = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        written = materialize(rows)
+        shares.append(busiest_share(written))
+        return written
+
+    monkeypatch.setattr(module, "materialize", recording)
+    return shares
+
+
 def drop_resends_in_small_tasks(job: StreamJob, warehouse: Warehouse, messages: int) -> None:
     """Run the job, with a crash inside the range, and check that no task gets too many ids."""
     run_to_end(job.upstream)
@@ -108,6 +142,16 @@ def test_failures_resent_all_over_a_long_range_count_once(small_tasks, warehouse
     assert_same_rows(view.caught_up(), [(at(-minutes), 4, 3, 0.75) for minutes in (0, 15, 30, 45)])
 
 
+def test_no_task_holds_all_resends(merged_by_size, monkeypatch, warehouse, inbox, topic):
+    shares = record_busiest_shares(monkeypatch, first_seen)
+    sent = [event("payment_failure" if n % 4 else "payment_success") for n in range(200)]
+    deliver(inbox, message_rows(sent * 5))
+    alerts = carts.payment_failure_alerts(topic, warehouse).caught_up()
+    assert_same_rows(alerts, [(at(-minutes), 200, 150, 0.75) for minutes in (0, 15, 30, 45)])
+    assert max(shares) < 0.6
+    assert busiest_share(warehouse.log("cart_events", {"msg_offset": "bigint"}).read()) < 0.6
+
+
 def test_the_traffic_report_takes_more_tasks_for_a_larger_table(spark, tmp_path, monkeypatch):
     rows = [
         landed(kind, user_id=n % 199, device=[None, "", "mobile"][n % 3], location=place)

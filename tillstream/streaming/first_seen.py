@@ -3,7 +3,7 @@
 ``dropDuplicates`` would keep an arbitrary one of a batch's copies and send all copies of a hot id
 to one task. Instead an aggregation holds the first position of each id. It is reduced before the
 shuffle, and neither the stream nor its state carries a payload. The events are then read again,
-less the few resends.
+less the resends. After a replay these can be nearly all of a batch, so all cores share them too.
 """
 
 from collections.abc import Callable
@@ -66,7 +66,8 @@ def append_first_sends(
         parts, names = [], set()
         for range_name, first, last, files in spans.collect():
             resends = verdicts.where(F.col("range") == range_name).select("resend")
-            in_batch = sequenced.entries(range_name).where(F.col("offset").between(first, last))
+            in_range = sequenced.entries(range_name, marks.sparkSession)
+            in_batch = in_range.where(F.col("offset").between(first, last))
             parts.append(in_batch.join(resends.toDF("offset"), "offset", "left_anti"))
             names |= {range_name, *files}
         if parts:
@@ -77,7 +78,9 @@ def append_first_sends(
 
     marks = sends.unionByName(firsts, allowMissingColumns=True)
     checkpoint = warehouse.checkpoint(name)
-    return StreamJob(marks, write, checkpoint, sequenced.job, finish=lambda: hold_only(set()))
+    return StreamJob(
+        marks, write, checkpoint, sequenced.job, finish=lambda: hold_only(set()), on_all_cores=True
+    )
 
 
 def _spans_and_resends(marks: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ _STATE_ON_DISK = {
 }
 # Spark plans stateful queries without adaptive execution; what follows the state may use it.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+# Tasks are merged by their compressed size, which says little about the memory of narrow rows.
+_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "true"}
 _POLL_SECONDS = 0.2
 
 
@@ -41,6 +43,8 @@ class StreamJob:
     ``Batch``, and returns false if it has no need to read it. ``upstream`` is the job that produces
     this one's input, if there is one. ``finish`` is called when the input has run out and every
     batch is committed.
+    With ``on_all_cores``, the shuffles of a large batch aren't merged into a few tasks. That holds
+    for what ``write`` runs in the batch's own session, which is a copy of the caller's.
     """
 
     rows: DataFrame
@@ -48,13 +52,15 @@ class StreamJob:
     checkpoint: StorePath
     upstream: StreamJob | None = None
     finish: Callable[[], None] = lambda: None
+    on_all_cores: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume: a micro-batch ``every`` interval, or else until the input runs out."""
         spark, writer_id = self.rows.sparkSession, self._writer_id()
+        settings = _ADAPTIVE | (_ON_ALL_CORES if self.on_all_cores else {})
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            with overriding(rows.sparkSession, _ADAPTIVE):
+            with overriding(rows.sparkSession, settings):
                 was_read = self.write(rows, Batch(writer_id, number))
             if not was_read:
                 # Spark commits a batch's state only as its rows are read, and fails without it.

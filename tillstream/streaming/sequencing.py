@@ -74,9 +74,10 @@ class SequencedTopic:
         stream = self._ids.stream(**{MAX_FILES: str(self._files_per_batch)})
         return stream.withColumn("file", F.col("_metadata.file_name"))
 
-    def entries(self, range_name: str) -> DataFrame:
-        """The entries of a range."""
-        return self._spark.read.schema(self._schema).parquet((self._ids.location / range_name).uri)
+    def entries(self, range_name: str, spark: SparkSession | None = None) -> DataFrame:
+        """The entries of a range, in the session ``spark`` if one is given."""
+        reader = (spark or self._spark).read.schema(self._schema)
+        return reader.parquet((self._ids.location / range_name).uri)
 
     def release(self, names: Iterable[str]) -> None:
         """Free ranges and files of ids that no replay will need."""
