@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tests.compare import assert_same_rows, duck, rows_of
 from tests.faults import crash_before_commit
 from tests.rows import at, deliver, event, landed, message_rows, write_data
+from tillstream.operators import joins
 from tillstream.plans import queries
 from tillstream.plans.ingest import deduplicating_ingest_job
 from tillstream.session import overriding
@@ -152,6 +153,22 @@ def test_no_task_holds_all_resends(merged_by_size, monkeypatch, warehouse, inbox
     assert busiest_share(warehouse.log("cart_events", {"msg_offset": "bigint"}).read()) < 0.6
 
 
+def test_no_task_sorts_all_carts(merged_by_size, monkeypatch, warehouse, inbox, topic):
+    shares = record_busiest_shares(monkeypatch, joins)
+    checkouts = [event("checkout", cart_id=f"c{n}") for n in range(200)]
+    payments = [event("payment_success", cart_id=f"c{n}", timestamp=at(1)) for n in range(200)]
+    view = carts.checkout_payment_match(topic, warehouse)
+    deliver(inbox, message_rows(checkouts[:100] + payments[100:]))
+    run_to_end(view.job)
+    deliver(inbox, message_rows(payments[:100] + checkouts[100:], 200))
+    offsets = [(n, n + 200) if n < 100 else (n + 200, n) for n in range(200)]
+    assert_same_rows(
+        view.caught_up(),
+        [(*pair, f"c{n}", at(), "payment_success", 60.0) for n, pair in enumerate(offsets)],
+    )
+    assert max(shares) < 0.6
+
+
 def test_the_traffic_report_takes_more_tasks_for_a_larger_table(spark, tmp_path, monkeypatch):
     rows = [
         landed(kind, user_id=n % 199, device=[None, "", "mobile"][n % 3], location=place)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,10 +41,13 @@ class ResultTable:
         parts = self._parts()
         return parts[-1].version if parts else None
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters and semi joins on key columns reach the files."""
+    def read(self, spark: SparkSession | None = None) -> DataFrame:
+        """The current rows, in the session ``spark`` if one is given.
+
+        Filters and semi joins on key columns reach the files.
+        """
         parts = self._parts()
-        stored = self._stored(parts)
+        stored = self._stored(parts, spark)
         return (self._latest(stored) if len(parts) > 1 else stored).drop("_version", "_withdrawn")
 
     def upsert(self, rows: DataFrame, batch: Batch, withdraw: Column | None = None) -> bool:
@@ -106,9 +109,9 @@ class ResultTable:
             parts.append(_Part(int(version), writer, folder))
         return parts
 
-    def _stored(self, parts: list[_Part]) -> DataFrame:
+    def _stored(self, parts: list[_Part], spark: SparkSession | None = None) -> DataFrame:
         folders = [(self.location / part.folder).uri for part in parts]
-        return self.location.spark.read.schema(self._schema).parquet(*folders)
+        return (spark or self.location.spark).read.schema(self._schema).parquet(*folders)
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         newest = first_per_group(stored, self.key, [F.desc("_version")])

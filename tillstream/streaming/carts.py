@@ -134,9 +134,8 @@ def checkout_payment_match(
         if seen.version() is not None:
             days = in_carts.select(F.explode(F.sequence(*reach)).alias("day"))
             carts = in_carts.select("cart_id").distinct()
-            old = materialize(
-                seen.read().where(covers_days_of(days)).join(carts, "cart_id", "semi")
-            )
+            in_days = seen.read(rows.sparkSession).where(covers_days_of(days))
+            old = materialize(in_days.join(carts, "cart_id", "semi"))
             pairs = pairs.union(_pairs(in_carts, old, within)).union(_pairs(old, in_carts, within))
         # The matches go first, or a replay would find this batch among the earlier events.
         table.upsert(_match_changes(new, pairs), batch, withdraw=F.col("stops_waiting"))
@@ -144,7 +143,7 @@ def checkout_payment_match(
         return True
 
     checkpoint = warehouse.checkpoint("checkout_payment_match")
-    return LiveView(StreamJob(steps, write, checkpoint, upstream), table.read)
+    return LiveView(StreamJob(steps, write, checkpoint, upstream, on_all_cores=True), table.read)
 
 
 def _pairs(with_checkouts: DataFrame, with_payments: DataFrame, within: timedelta) -> DataFrame:
