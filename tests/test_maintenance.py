@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.costs import counting_work
 from tests.faults import PowerCut, cut_power
 from tests.rows import as_tuples, at, event, frame, landed, messages
 from tillstream.maintenance import corrections, erasure, evolution, housekeeping
@@ -10,7 +11,7 @@ from tillstream.maintenance.filling import fill_dropped_fields
 from tillstream.maintenance.replay import LEDGER_SCHEMA, replay_new_rejects
 from tillstream.maintenance.summary import DailySummary
 from tillstream.plans.ingest import archive_of, quarantine_of
-from tillstream.schema import BACKFILL_SCHEMA
+from tillstream.schema import BACKFILL_SCHEMA, ERASURE_SCHEMA
 
 BYSTANDER = landed("checkout", user_id=99, timestamp=at(days=20))
 
@@ -161,6 +162,49 @@ def test_erasure_reaches_raw_logs_and_finishes_after_a_stop(spark, warehouse, ta
     assert set(untouched) < set(archive.folder.files()) and not warehouse.retired_folders()
 
 
+def erasure_requests(spark, *users: int | None):
+    rows = [{"user_id": user, "requested_at": at(number)} for number, user in enumerate(users)]
+    return frame(spark, rows, ERASURE_SCHEMA)
+
+
+def test_an_erasure_report_reads_each_store_three_times(spark, warehouse, table):
+    rows, archive = [landed(user_id=user) for user in [1, *[2] * 999]], archive_of(warehouse)
+    table.append(frame(spark, rows))
+    archive.append(messages(spark, rows))
+    with counting_work(spark) as work:
+        erasure.erasure_report(erasure_requests(spark, 1), table, {"archive": archive}).collect()
+    assert 2 < work["read"] / (2 * len(rows)) < 3.1
+
+
+def test_an_erasure_report_counts_odd_owners_and_outlives_later_changes(spark, warehouse, table):
+    logs = {"archive": archive_of(warehouse), "quarantine": quarantine_of(warehouse)}
+    table.append(frame(spark, [BYSTANDER, landed("login", user_id=None)]))
+    # The broken JSON is made up for the test.
+    logs["archive"].append(messages(spark, [event(user_id=99), None, '{"user_id": 7']))
+    untouched = {*table.folder.files(), *logs["archive"].folder.files()}
+    table.append(frame(spark, [landed("", event_date=""), landed(None, event_date=None)] * 2))
+    logs["archive"].append(messages(spark, [event(user_id=u) for u in (7, "7", 2**40, 7.5)]))
+
+    report = erasure.erasure_report(erasure_requests(spark, 7, 7, None, 2**40, 5), table, logs)
+    assert untouched < {*table.folder.files(), *logs["archive"].folder.files()}
+    erasure.erase_users(erasure_requests(spark, 99), table, *logs.values())
+    assert_same_rows(
+        report,
+        [
+            (None, None, 1, 1, 3, 3, 0, 0),
+            (5, at(4), 0, 0, 0, 0, 0, 0),
+            (7, at(), 4, 0, 2, 0, 0, 0),
+            (99, None, 1, 1, 1, 1, 0, 0),
+            (2**40, at(3), 0, 0, 1, 0, 0, 0),
+        ],
+    )
+
+
+def test_an_erasure_report_without_requests_or_rows_is_empty(spark, warehouse, table):
+    logs = {"archive": archive_of(warehouse)}
+    assert erasure.erasure_report(erasure_requests(spark), table, logs).isEmpty()
+
+
 def test_dropped_fields_come_from_the_first_message_of_the_same_event(spark, table):
     row, other_time = landed(event_id="a"), landed(event_id="a", timestamp=at(1))
     table.append(frame(spark, [row, row, other_time, BYSTANDER]))

@@ -4,18 +4,26 @@ Replaced files that this run wrote are deleted. Those of earlier runs leave the
 ``retired`` folder, and the erasure is complete once their owner has deleted them there.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.json_values import whole_number
 from tillstream.operators.parsing import parse_messages
+from tillstream.schema import PARTITION_COLUMNS
 from tillstream.sources.event_table import EventTable
-from tillstream.sources.loads import AppendLog
+from tillstream.sources.loads import LOG_FILE, AppendLog
 from tillstream.sources.scratch import materialize
 
+Search = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+"""Finds the partitions or files that hold some users.
+
+It takes a store's rows, the users, and the columns that name a row's place, which it must return.
+"""
+
 
 def dormant_users(events: DataFrame, since: datetime) -> DataFrame:
     """The ``user_id`` of everyone who has no event from a time on."""
@@ -23,19 +31,26 @@ def dormant_users(events: DataFrame, since: datetime) -> DataFrame:
     return last_seen.where(F.col("last_seen") < since).select("user_id")
 
 
-def erase_users(users: DataFrame, table: EventTable, *logs: AppendLog) -> None:
+def _places_of(rows: DataFrame, users: DataFrame, place: Sequence[str]) -> DataFrame:
+    return rows.join(users, "user_id", "left_semi").select(*place)
+
+
+def erase_users(
+    users: DataFrame, table: EventTable, *logs: AppendLog, search: Search = _places_of
+) -> None:
     """Remove the events of ``users`` from the table, and their messages from some raw logs.
 
-    Only the partitions and log files that hold one are rewritten. Null ids erase nothing.
+    Only the partitions and log files that hold one are rewritten. ``search`` finds them, and is
+    called once for each store, in the order given. Null ids erase nothing.
     """
     leaving = materialize(users.select(F.col("user_id").cast("bigint")).dropna().distinct())
     table.rewrite(
-        table.partitions_of(table.open().read().join(leaving, "user_id", "left_semi")),
+        table.partitions_of(search(table.open().read(), leaving, PARTITION_COLUMNS)),
         lambda rows: rows.join(leaving, "user_id", "left_anti"),
     )
     for log in logs:
         log.rewrite(
-            lambda rows: with_owner(rows).join(leaving, "user_id", "left_semi"),
+            lambda rows: search(with_owner(rows), leaving, [LOG_FILE]),
             lambda rows: with_owner(rows).join(leaving, "user_id", "left_anti"),
         )
 
@@ -49,24 +64,48 @@ def with_owner(messages: DataFrame) -> DataFrame:
 def erasure_report(
     requests: DataFrame, table: EventTable, logs: Mapping[str, AppendLog]
 ) -> DataFrame:
-    """Carry out erasure requests, and count every owner's rows in each store before and after."""
-    counts = {}
-
-    def count_stores(when: str) -> None:
-        stores = {"table": table.read()} | {n: with_owner(log.read()) for n, log in logs.items()}
-        for name, rows in stores.items():
-            by_owner = rows.groupBy(F.col("user_id").cast("bigint").alias("user_id"))
-            counts[name, when] = materialize(by_owner.agg(F.count("*").alias(f"{name}_{when}")))
-
-    count_stores("before")
-    erase_users(requests, table, *logs.values())
-    count_stores("after")
-
-    stacked = requests.select("user_id", "requested_at").dropna(subset="user_id")
-    for each in counts.values():
-        stacked = stacked.unionByName(each, allowMissingColumns=True)
-    columns = [f"{name}_{when}" for name in ("table", *logs) for when in ("before", "after")]
+    """Carry out erasure requests, and count every owner's rows in each store before and after.
+
+    The pass that finds what to rewrite in a store also gives its counts before.
+    """
+    names, before = ["table", *logs], []
+
+    def search_and_count(rows: DataFrame, leaving: DataFrame, place: Sequence[str]) -> DataFrame:
+        census = materialize(_census(rows, leaving, place))
+        before.append(census.where(~F.col("is_place")))
+        return census.where(F.col("is_place") & F.col("is_affected"))
+
+    def named(counts: Sequence[DataFrame], when: str) -> list[DataFrame]:
+        return [
+            by_owner.select(F.col("user_id").cast("bigint"), F.col("count").alias(f"{name}_{when}"))
+            for name, by_owner in zip(names, counts, strict=True)
+        ]
+
+    erase_users(requests, table, *logs.values(), search=search_and_count)
+    remaining = [table.read(), *[with_owner(log.read()) for log in logs.values()]]
+    after = [rows.groupBy("user_id").count() for rows in remaining]
+
+    stacked = _stacked(
+        requests.select("user_id", "requested_at").dropna(subset="user_id"),
+        *named(before, "before"),
+        materialize(_stacked(*named(after, "after"))),
+    )
+    columns = [f"{name}_{when}" for name in names for when in ("before", "after")]
     return stacked.groupBy("user_id").agg(
         F.min("requested_at").alias("requested_at"),
         *[F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns],
     )
+
+
+def _census(rows: DataFrame, leaving: DataFrame, place: Sequence[str]) -> DataFrame:
+    """One row per owner and one per place: its ``count`` of rows, and whether any is to go."""
+    marked = rows.join(leaving.withColumn("is_leaving", F.lit(True)), "user_id", "left")
+    return marked.groupingSets([["user_id"], place], "user_id", *place).agg(
+        (F.grouping("user_id") == 1).alias("is_place"),
+        F.count("*").alias("count"),
+        F.bool_or(F.isnotnull("is_leaving")).alias("is_affected"),
+    )
+
+
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

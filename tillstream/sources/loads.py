@@ -21,6 +21,7 @@ from tillstream.schema import ddl
 from tillstream.sources.file_streams import file_stream
 from tillstream.sources.paths import OwnFolder, StorePath
 
+LOG_FILE = "_file"
 _COMMITTED = "_committed"
 _MOVING_THREADS = 16
 _movers = ThreadPoolExecutor(_MOVING_THREADS)
@@ -189,11 +190,12 @@ class AppendLog:
     ) -> None:
         """Apply ``change`` to the files that hold an ``affected`` row, and leave all others.
 
+        ``affected`` gets the rows with their ``LOG_FILE``, the only column that it has to return.
         A stream on the log takes the rewritten files for new ones.
         """
         self.folder.finish_replacing()
-        located = self.read().withColumn("_file", F.col("_metadata.file_name"))
-        if files := [name for (name,) in affected(located).select("_file").distinct().collect()]:
+        located = self.read().withColumn(LOG_FILE, F.col("_metadata.file_name"))
+        if files := [name for (name,) in affected(located).select(LOG_FILE).distinct().collect()]:
             self.folder.replace(files, self._sized(change(self.read(files))).write.parquet)
 
     def read(self, files: Sequence[str] = ("",)) -> DataFrame:
