@@ -67,6 +67,18 @@ def test_misfiled_rows_join_those_of_their_utc_day(table, check):
     check(lambda: corrections.repair_dates(table), before, [right, misfiled])
 
 
+def test_a_repair_of_some_days_searches_no_others_but_moves_rows_there(spark, table):
+    right, misfiled = landed(), landed()
+    rows = [right, *[BYSTANDER] * 1000]
+    table.append(frame(spark, [*rows, misfiled | {"event_date": "2025-02-28"}]))
+    with counting_work(spark) as work:
+        assert corrections.repair_dates(table, []).isEmpty()
+        moves = corrections.repair_dates(table, ["2025-02-28"])
+    assert 0 < work["read"] < 1000
+    assert_same_rows(moves, [("product_view", "2025-02-28", "2025-03-01", 1)])
+    assert_same_rows(table.read(), as_tuples([*rows, misfiled]))
+
+
 def test_erasing_dormant_users_keeps_the_old_events_of_active_ones(table, check):
     def erase():
         erasure.erase_users(erasure.dormant_users(table.read(), at(days=20)), table)

@@ -1,6 +1,6 @@
 """Jobs that correct the rows of an event table. Running any of them again changes no row."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,12 +72,18 @@ def rebuild_days(messages: DataFrame, table: EventTable, days: Sequence[str]) ->
     )
 
 
-def repair_dates(table: EventTable) -> DataFrame:
+def repair_dates(table: EventTable, days: Collection[str] | None = None) -> DataFrame:
     """Move rows that are filed under another day than their UTC day.
 
+    Ingest never misfiles a row. Given the stored ``days`` that other writers have added to, only
+    those are searched, and their rows still move to any day.
+
     Returns the moves made: ``event_type``, ``from_date``, ``to_date`` and ``row_count``.
     """
-    dates = table.read().select(
+    rows = table.read()
+    if days is not None:
+        rows = rows.where(F.col("event_date").isin(sorted(days)))
+    dates = rows.select(
         "event_type",
         F.col("event_date").alias("from_date"),
         derive_event_date("timestamp").alias("to_date"),
