@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.costs import counting_work
 from tests.rows import at, event, frame, landed, message_rows, write_data
 from tillstream.analytics.queries import product_navigation_rank, referrer_removal_effect
+from tillstream.analytics.sessions import event_transitions
 from tillstream.functions.event_time import time_then
 from tillstream.operators import windows
 from tillstream.operators.baskets import recurring_pairs
@@ -58,6 +60,65 @@ def test_a_key_with_a_stuck_clock_is_still_cut_up(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "crowd",
+    [[], [("a", at(), n) for n in range(500)], [("a", at(), 1)] * 500],
+    ids=["hot keys", "stuck clock", "flood of copies"],
+)
+def test_next_rows_skip_copies_and_put_nulls_first_however_keys_are_cut(spark, monkeypatch, crowd):
+    monkeypatch.setattr(windows, "_COUNT_ONE_IN", 1)
+    rows = [(None if key == "b" else key, *rest) for key, *rest in timed_rows(1)] + crowd
+    rows += [(k, t, n) for k in ("a", "small", None) for t in (None, at()) for n in (None, 1)]
+    rows += [("a", None, None), ("a", None, 1), ("small", at(), 1), (None, at(), None)]
+    given = literal_rows(spark, rows, TIMED)
+    sliced = windows._sliced(given, ["key"], ["timestamp", "number"], has_copies=True)
+    assert_same_rows(sliced.where("_slice IS NULL").select("key").distinct(), [("small",)])
+
+    in_order = sorted(set(rows), key=lambda row: [(value is not None, value) for value in row])
+    linked = with_next(given, ["key"], ["number"], ["timestamp", "number"], drop_copies=True)
+    assert_same_rows(
+        linked.select(*given.columns, F.isnotnull("next"), F.col("next.number").alias("then")),
+        [
+            (*a, True, b[2]) if a[0] == b[0] else (*a, False, None)
+            for a, b in pairwise([*in_order, ("end",)])
+        ],
+    )
+
+
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark):
+    copies = spark.range(100_000).select(
+        F.lit("robot").alias("key"), F.lit(at()).alias("timestamp"), (F.col("id") % 2).alias("n")
+    )
+    with counting_work(spark) as work:
+        linked = with_next(copies, ["key"], ["n"], ["n"], drop_copies=True).collect()
+    assert len(linked) == 2 and 0 < work["shuffled"] < 1000
+
+
+@pytest.mark.parametrize("robot_events", [0, 10_000])
+def test_transitions_shuffle_each_event_once(spark, robot_events):
+    size = 30_000
+    events = spark.range(size).selectExpr(
+        f"if(id < {robot_events}, 'robot', string(id DIV 4)) AS session_id",
+        "timestamp_seconds(id) AS timestamp",
+        "string(id) AS event_id",
+        "string(id % 3) AS event_type",
+    )
+    with counting_work(spark) as work:
+        transitions = event_transitions(events).collect()
+    assert sum(row.transition_count for row in transitions) == size
+    assert size <= work["shuffled"] < 1.05 * size
+
+
+def test_transitions_keep_null_times_ids_and_types_but_need_a_session(spark):
+    outside = [landed(session_id=None), landed(session_id="")]
+    assert event_transitions(frame(spark, outside)).isEmpty()
+    rows = [landed("x") | {"timestamp": None}, landed(None, event_id=None), landed("")]
+    assert_same_rows(
+        event_transitions(frame(spark, [*rows, *outside] * 2)),
+        [("x", None, 1, 1.0, None), (None, "", 1, 1.0, 0.0), ("", None, 1, 1.0, None)],
+    )
+
+
 def test_totals_as_of_include_the_same_instant(spark):
     asked, history = [*timed_rows(2), (None, at(), -1), ("unknown", at(), -2)], timed_rows(3)[:99]
     totals = totals_as_of(

@@ -92,9 +92,8 @@ def event_transitions(events: DataFrame) -> DataFrame:
     steps = events.where(non_empty("session_id")).select(
         "session_id", "timestamp", "event_id", "event_type"
     )
-    linked = with_next(
-        steps.distinct(), ["session_id"], ["event_id", "event_type"], ["event_type", "timestamp"]
-    )
+    ties = ["event_id", "event_type"]
+    linked = with_next(steps, ["session_id"], ties, ["event_type", "timestamp"], drop_copies=True)
     transitions = linked.groupBy(
         F.col("event_type").alias("from_type"), F.col("next.event_type").alias("to_type")
     ).agg(

@@ -1,15 +1,15 @@
 """Window functions for keys that may be hot.
 
 An ordinary window sends all rows of a key to one task, and one robot can hold a third of a table.
-These operators cut every key into slices, work on the slices in parallel, and then connect the
-slices of a key through at most two rows each. Their results are exact.
+These operators cut keys into slices, work on the slices in parallel, and then connect the slices
+of a key through at most two rows each. Their results are exact.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import period_number
@@ -21,6 +21,8 @@ SALTS = 1024
 # One row in this many is counted to choose how to slice. No result depends on that choice.
 _COUNT_ONE_IN = 500
 _TOO_FEW_TO_TELL = 20
+_PARTS_PER_TASK = 4
+_SLICE_WITHOUT_TIME = -(2**62)
 
 
 class Measure(NamedTuple):
@@ -89,43 +91,97 @@ def with_running(
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], ties: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    ties: Sequence[str],
+    columns: Sequence[str],
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``next``: a struct of ``columns`` from the key's following row, null on its last.
 
     Rows are ordered by ``timestamp`` and then ``ties``, which together must be unique per key.
+    ``drop_copies`` makes them so, without the shuffle that a ``distinct`` beforehand would take.
     """
-    order, item = ["timestamp", *ties], F.struct(*columns)
+    order = ["timestamp", *ties]
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    linked = _sliced(rows, keys, order).withColumns(
-        {"next": F.lead(item).over(in_slice), "_opens_slice": F.row_number().over(in_slice) == 1}
+    equals_next = _following(order, in_slice).eqNullSafe(F.struct(*order))
+    linked = _sliced(rows, keys, order, drop_copies).withColumns(
+        {
+            "next": _following(columns, in_slice),
+            "_is_copy": equals_next if drop_copies else F.lit(False),
+            "_place_in_slice": F.when(F.isnotnull("_slice"), F.row_number().over(in_slice)),
+        }
     )
-    closes_slice = F.col("next").isNull()
+    opens_slice = F.col("_place_in_slice") == 1
+    closes_slice = F.isnotnull("_place_in_slice") & F.isnull("next")
+    in_key = Window.partitionBy(*keys).orderBy("_slice", "_place_in_slice")
     across_slices = (
-        linked.where(F.col("_opens_slice") | closes_slice)
-        .withColumn("_following", F.lead(item).over(Window.partitionBy(*keys).orderBy(*order)))
+        linked.where(opens_slice | closes_slice)
+        .withColumn("_following", _following(columns, in_key))
         .where(closes_slice)
         .select(*rows.columns, F.col("_following").alias("next"))
     )
-    return linked.where(~closes_slice).select(*rows.columns, "next").unionByName(across_slices)
+    settled = linked.where(~closes_slice & ~F.col("_is_copy"))
+    return settled.select(*rows.columns, "next").unionByName(across_slices)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _following(columns: Sequence[str], window: WindowSpec) -> Column:
+    """A struct of the next row's ``columns``, null on the last row.
+
+    For a single ``lead``, Spark would build the struct before the shuffle and send it along.
+    """
+    values = [F.lead(name).over(window).alias(name) for name in columns]
+    return F.when(F.lead(F.lit(True)).over(window), F.struct(*values))
+
+
+def _sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], has_copies: bool = False
+) -> DataFrame:
     """Add ``_slice``, which never falls along ``order`` and leaves no task much over its share.
 
-    Slices of time cost nothing and nearly always do. A burst or a stuck clock can crowd one,
-    though, and then Spark cuts the rows into equal ranges at the price of one more shuffle.
+    It is null for a key that is small enough to stay whole. For a hot key, slices of time nearly
+    always do. A burst or a stuck clock can crowd one, though, and then Spark cuts the rows into
+    equal ranges at the price of one more shuffle.
     """
-    by_time = rows.withColumn("_slice", time_slice())
-    counted = by_time.where(F.xxhash64(*keys, *order) % _COUNT_ONE_IN == 0)
-    sizes = counted.groupBy(*keys, "_slice").count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    tasks = shuffle_tasks(rows.sparkSession)
-    if largest <= max(total / tasks, _TOO_FEW_TO_TELL):
-        return by_time
+    key, tasks = F.xxhash64(*keys), shuffle_tasks(rows.sparkSession)
+    parts = _PARTS_PER_TASK * tasks
+    if has_copies:
+        # A choice by hash would count all copies of a row or none.
+        counted = rows.sample(1 / _COUNT_ONE_IN, seed=0)
+    else:
+        counted = rows.where(F.xxhash64(*keys, *order) % _COUNT_ONE_IN == 0)
+    overall, *largest = _key_sizes(counted, key, order, parts)
+    share = max(overall.size / tasks, _TOO_FEW_TO_TELL)
+    part_size = share / _PARTS_PER_TASK
+    is_hot = key.isin([each.key for each in largest if each.size > part_size])
+
+    if overall.copies > part_size:
+        # No cut can part a flood of copies, so each task first drops its own.
+        rows = rows.dropDuplicates([*keys, *order])
+    if overall.fullest_slice <= share:
+        by_time = F.coalesce(time_slice(), F.lit(_SLICE_WITHOUT_TIME))
+        return rows.withColumn("_slice", F.when(is_hot, by_time))
     # The ranges are drawn at random, so they are written down before anything reads them twice.
-    in_ranges = rows.repartitionByRange(4 * tasks, *keys, *order)
-    return materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(parts, *keys, *order)
+    return materialize(in_ranges.withColumn("_slice", F.when(is_hot, F.spark_partition_id())))
+
+
+def _key_sizes(rows: DataFrame, key: Column, order: Sequence[str], count: int) -> list[Row]:
+    """Sizes for all keys together, and then for the ``count`` largest. ``key`` is never null.
+
+    ``size`` and ``fullest_slice`` count distinct rows, and ``copies`` the others.
+    """
+    distinct = rows.groupBy(key.alias("key"), *order).count()
+    slices = distinct.groupBy("key", time_slice()).agg(
+        F.count("*").alias("size"), F.sum(F.col("count") - 1).alias("copies")
+    )
+    sizes = slices.rollup("key").agg(
+        F.sum("size").alias("size"),
+        F.max("size").alias("fullest_slice"),
+        F.sum("copies").alias("copies"),
+    )
+    ranked = sizes.orderBy(F.desc("size"), F.asc_nulls_first("key")).head(1 + count)
+    return ranked if len(ranked) > 1 else [Row(size=0, fullest_slice=0, copies=0)]
 
 
 def with_group_totals(
