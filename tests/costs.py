@@ -24,3 +24,4 @@ def counting_work(spark: SparkSession) -> Iterator[Counter]:
         stage = scheduler.statusStore().lastStageAttempt(number)
         work["read"] += stage.inputRecords()
         work["shuffled"] += stage.shuffleWriteRecords()
+        work["fetched"] += stage.shuffleReadRecords()

@@ -107,6 +107,8 @@ def test_transitions_shuffle_each_event_once(spark, robot_events):
         transitions = event_transitions(events).collect()
     assert sum(row.transition_count for row in transitions) == size
     assert size <= work["shuffled"] < 1.05 * size
+    assert size <= work["fetched"] < 1.05 * size
+    assert work["read"] <= (3 if robot_events else 2) * size
 
 
 def test_transitions_keep_null_times_ids_and_types_but_need_a_session(spark):

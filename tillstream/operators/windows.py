event_transition_counts: read and sort the shuffled events once

Symptom: Finding each event's successor read back twice what it had shuffled, and sorted every session twice.
Evidence: On 0.05 GB the job wrote 67 MB of shuffle and read 134 MB. A second pass over all 1,153,857 shuffled events served only to pick the 16,128 rows that link the slices of hot sessions.
Fix: In with_next, each slice of a hot key borrows the first row of the next slice before the shuffle, so one window links all rows. Finding those first rows takes one more scan, and only if a key is hot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 376 -> 262 s, shuffle 2.60 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 218 -> 269 MB; at 6 GB of input CPU 1335 -> 544 s, shuffle 15.70 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 7.39 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 449 -> 290 s, shuffle 2.47 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.22 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 269 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.event_time import period_number
+from tillstream.operators.ranking import first_per_group
 from tillstream.session import shuffle_tasks
 from tillstream.sources.scratch import materialize
 
@@ -103,26 +104,24 @@ def with_next(
     ``drop_copies`` makes them so, without the shuffle that a ``distinct`` beforehand would take.
     """
     order = ["timestamp", *ties]
+    sliced = _sliced(rows, keys, order, drop_copies)
+    # A slice borrows the first row of the key's next slice, which sorts after all of its own.
+    first_rows = first_per_group(
+        sliced.where(F.isnotnull("_slice")), [*keys, "_slice"], [F.asc(name) for name in order]
+    )
+    previous_slice = F.lag("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
+    borrowed = first_rows.withColumns({"_slice": previous_slice, "_is_borrowed": F.lit(True)})
+    extended = sliced.unionByName(borrowed.where(F.isnotnull("_slice")), allowMissingColumns=True)
+
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     equals_next = _following(order, in_slice).eqNullSafe(F.struct(*order))
-    linked = _sliced(rows, keys, order, drop_copies).withColumns(
+    linked = extended.withColumns(
         {
             "next": _following(columns, in_slice),
             "_is_copy": equals_next if drop_copies else F.lit(False),
-            "_place_in_slice": F.when(F.isnotnull("_slice"), F.row_number().over(in_slice)),
         }
     )
-    opens_slice = F.col("_place_in_slice") == 1
-    closes_slice = F.isnotnull("_place_in_slice") & F.isnull("next")
-    in_key = Window.partitionBy(*keys).orderBy("_slice", "_place_in_slice")
-    across_slices = (
-        linked.where(opens_slice | closes_slice)
-        .withColumn("_following", _following(columns, in_key))
-        .where(closes_slice)
-        .select(*rows.columns, F.col("_following").alias("next"))
-    )
-    settled = linked.where(~closes_slice & ~F.col("_is_copy"))
-    return settled.select(*rows.columns, "next").unionByName(across_slices)
+    return linked.where(F.isnull("_is_borrowed") & ~F.col("_is_copy")).select(*rows.columns, "next")
 
 
 def _following(columns: Sequence[str], window: WindowSpec) -> Column:
